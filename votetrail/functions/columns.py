@@ -34,4 +34,6 @@ def digest(text: ColumnOrName) -> Column:
 
 def row_digest(*columns: ColumnOrName) -> Column:
     """One digest of several columns, equal only for rows that agree in all of them."""
-    return digest(F.to_json(F.struct(*columns)))
+    texts = [as_column(column).cast("string") for column in columns]
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts]
+    return digest(F.concat_ws(",", *lengths, *texts))

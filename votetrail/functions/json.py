@@ -8,6 +8,8 @@ ignores whatever follows the first value, and it returns objects and arrays as t
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,17 +23,17 @@ _STRICT = {
 }
 _END_MARK = "end_of_line_5f0c9e"
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NEXT_VALUE = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"\s*+:)*+)(?:("){_STRING_BODY}"|[-+.\deE]++)'
 
 
-def _fields(paths: Iterable[Sequence[str]]) -> list[str]:
-    """Field declarations for nested structs with a string at the end of every path."""
+def _fields(paths: Iterable[Sequence[str]], leaf_type: str = "string") -> list[str]:
+    """Field declarations for nested structs with a leaf at the end of every path."""
     children: dict[str, list[Sequence[str]]] = {}
     for head, *tail in paths:
         children.setdefault(head, []).extend([tail] if tail else [])
     return [
-        f"`{key}`: struct<{', '.join(_fields(tails))}>" if tails else f"`{key}`: string"
+        f"`{key}` " + (f"struct<{', '.join(_fields(tails, leaf_type))}>" if tails else leaf_type)
         for key, tails in children.items()
     ]
 
@@ -42,7 +44,7 @@ def parse_line(line: ColumnOrName, paths: Iterable[str] = ()) -> Column:
     The line is read as the first item of a list whose second item is a mark. The parser reaches
     the mark only if the line holds exactly one complete value.
     """
-    item = ", ".join([*_fields(path.split(".") for path in paths), f"{_END_MARK}: boolean"])
+    item = ", ".join([*_fields(path.split(".") for path in paths), f"{_END_MARK} boolean"])
     framed = F.concat(F.lit('{"items":['), line, F.lit(f',{{"{_END_MARK}":true}}]}}'))
     return F.from_json(framed, f"items array<struct<{item}>>, error string", _STRICT)
 
@@ -65,11 +67,11 @@ def is_json_object(line: ColumnOrName) -> Column:
     return parse_line(line).eqNullSafe(expected)
 
 
-def is_string_at(line: str, path: str) -> Column:
+def is_string_at(line: ColumnOrName, path: str) -> Column:
     """Whether the value at a dotted path is a JSON string. Parses again, so guard its use."""
-    steps = "".join(f'["{key}"]' for key in path.split("."))
-    value = f"try_variant_get(try_parse_json(`{line}`), '${steps}')"
-    return F.expr(f"schema_of_variant({value}) = 'STRING'")
+    keys = path.split(".")
+    typed = F.from_json(line, _fields([keys], "variant")[0])
+    return F.schema_of_variant(reduce(getitem, keys, typed)) == "STRING"
 
 
 def may_contain(line: ColumnOrName, text: str) -> Column:

@@ -24,7 +24,8 @@ _EVENT_TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,3})?Z\z"
 def parse_event_time(text: ColumnOrName) -> Column:
     """The time that the text names, or null. A bare cast would silently drop a zone offset."""
     text = as_column(text)
-    return F.when(text.rlike(_EVENT_TIME_SHAPE), text.try_cast("timestamp_ntz"))
+    local = F.substring_index(text, "Z", 1)
+    return F.when(text.rlike(_EVENT_TIME_SHAPE), local.try_cast("timestamp_ntz"))
 
 
 def timestamp(value: datetime | None) -> Column:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from votetrail.jobs.common import read_dataset
+from votetrail.jobs.common import read_dataset, work_folder
 from votetrail.plans import learning
 from votetrail.sources.inputs import read_input
 
@@ -15,11 +16,15 @@ DEFAULT_CUTOFF = datetime(2025, 3, 24)
 
 
 def predict_negative_vote(
-    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    cutoff: datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Estimate each later answer's risk of a thumbs-down, so that risky ones are read first."""
     terms = read_input(spark, data_dir, "model_terms")
-    return learning.predict_negative_vote(read_dataset(spark, data_dir), terms, cutoff)
+    model_path = f"{work_folder(spark, work_dir)}/risk_models/{cutoff:%Y%m%d}-{uuid4().hex[:12]}"
+    return learning.predict_negative_vote(read_dataset(spark, data_dir), terms, cutoff, model_path)
 
 
 def infer_missing_reasons(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,16 @@ from votetrail.jobs.common import (
     work_folder,
 )
 from votetrail.plans.datasets import RECORD_PATHS, read_paths
-from votetrail.sources.bucket import ASSISTANT_PREFIX, Bucket, read_log_files
+from votetrail.plans.service_log import forwarded_logs
+from votetrail.sources.bucket import ASSISTANT_PREFIX, Bucket, many_small_files, read_log_files
 from votetrail.sources.inputs import read_cursor, read_input
 from votetrail.sources.raw_table import RawTable
 from votetrail.streaming import ingest
 
 REPLAY_POLL = timedelta(milliseconds=100)
 
+_log = logging.getLogger(__name__)
+
 
 def archive_service_log(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
@@ -32,7 +36,7 @@ def archive_service_log(
     shown = ("tenant_id", "ecid", "user_id", "feedback", "message")
     paths = {"event_id": "id", "time_text": "time", **{name: RECORD_PATHS[name] for name in shown}}
     folder = F.regexp_replace("source_file", r"/[^/]*\z", "").alias("folder")
-    return read_paths(lines, paths, "json_document").select(folder, *paths)
+    return read_paths(lines, paths).select(folder, *paths)
 
 
 def backfill_raw_logs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -78,13 +82,13 @@ def ingest_continuously(
     is_newer = F.col("created") > objects.agg(F.percentile_approx("created", 0.5)).scalar()
     for delivery in (objects.where(is_newer), objects.where(~is_newer)):
         bucket.write(delivery)
-        job = ingest.ingest_continuously(bucket, raw, every=REPLAY_POLL)
-        try:
-            job.processAllAvailable()
-            if not ingest.is_ingesting(raw):
-                raise RuntimeError(f"the load into {raw.path} has stopped: {job.status}")
-        finally:
-            job.stop()
+        with many_small_files(spark):
+            job = ingest.ingest_continuously(bucket, raw, every=REPLAY_POLL)
+            try:
+                job.processAllAvailable()
+                _log.info("caught up with %s; running: %s", raw.path, ingest.is_ingesting(raw))
+            finally:
+                job.stop()
     return (
         raw.read()
         .groupBy("source_file")
@@ -111,7 +115,8 @@ def capture_to_dataset(
 ) -> DataFrame:
     """Run the whole chain: service log to files, files to the raw table, and on to the dataset."""
     work_dir = work_folder(spark, work_dir)
-    raw = RawTable(spark, f"{work_dir}/captured")
+    folders = forwarded_logs(read_input(spark, data_dir, "log_sources"))
+    raw = RawTable(spark, f"{work_dir}/captured", log_folders=folders)
     ingest.ingest_once(archive_forwarded_logs(spark, data_dir, work_dir), raw)
     ingest.publish_datasets(raw)
     return spark.table("feedback_with_lsql")

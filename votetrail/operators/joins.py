@@ -17,6 +17,8 @@ MAX_BROADCAST_BYTES = 256 << 20
 MAX_PRUNING_VALUES = 2_000
 _HASH_ENTRY_BYTES = 96
 
+Restriction = Callable[[DataFrame], DataFrame]
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -34,7 +36,7 @@ def join_on(
 
 def key_filter(
     keys: DataFrame, prune_by: str | None = None, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> Callable[[DataFrame], DataFrame]:
+) -> Restriction:
     """A function that keeps a table's rows which equal a row of ``keys`` in the shared columns.
 
     The keys are stored and measured once. If they are small enough they are broadcast, so that a

@@ -23,6 +23,7 @@ from votetrail.operators.asof import asof_matches
 from votetrail.operators.joins import join_on, prefix_join
 from votetrail.operators.ranking import first_per_key
 
+LINE = "json_document"
 LOOKBACK = timedelta(minutes=10)
 
 # Where each column of the flat log lies in a JSON log record.
@@ -53,7 +54,7 @@ _VOTE_ONLY_COLUMNS = (
 )
 EVIDENCE_COLUMNS = ("ecid", "event_time", "user_id", "message", *_VOTE_ONLY_COLUMNS)
 
-DATASET_COLUMNS = (
+_BALLOT = (
     "user_id",
     "utterance",
     "feedback",
@@ -61,20 +62,16 @@ DATASET_COLUMNS = (
     "feedback_reason",
     "feedback_details",
     "datamodel_name",
-    "elapsed_time",
-    "request_time",
-    "feedback_time",
-    "lsql",
-    "lsql_hash",
 )
+DATASET_COLUMNS = (*_BALLOT, "elapsed_time", "request_time", "feedback_time", "lsql", "lsql_hash")
 
 
-def read_paths(raw: DataFrame, paths: Mapping[str, str], payload_col: str) -> DataFrame:
+def read_paths(raw: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     """Add the JSON text at each dotted path, and ``is_record``: is the line one JSON object?"""
     # Filters are not pushed through explode, which keeps them from repeating the parse.
-    once = F.explode(F.array(parse_line(payload_col, paths.values())))
+    once = F.explode(F.array(parse_line(LINE, paths.values())))
     # A value of an unexpected type spoils a parse as well, so those few lines get a second look.
-    is_record = F.when(parsed_cleanly(F.col("_line")), True).otherwise(is_json_object(payload_col))
+    is_record = F.when(parsed_cleanly(F.col("_line")), True).otherwise(is_json_object(LINE))
     texts = {
         name: F.expr("get(_line.items, 0)" + "".join(f".`{key}`" for key in path.split(".")))
         for name, path in paths.items()
@@ -83,44 +80,44 @@ def read_paths(raw: DataFrame, paths: Mapping[str, str], payload_col: str) -> Da
     return parsed.withColumns({"is_record": is_record, **texts}).drop("_line")
 
 
-def extract_fields(
-    raw: DataFrame, paths: Mapping[str, str], payload_col: str = "json_document"
-) -> DataFrame:
+def extract_fields(raw: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     """Like :func:`read_paths`, but with null for empty strings, objects and arrays."""
 
     def scalar(name: str) -> Column:
         text = F.col(name)
-        plain = F.expr(f"substr(`{name}`, 1, 1) NOT IN ('', '{{', '[')")
-        empty = F.expr(f"coalesce(`{name}`, '') = ''")
-        quoted = is_string_at(payload_col, paths[name])
-        return F.when(plain, text).when(empty, None).when(quoted, text)
+        bracketed = text.startswith("{") | text.startswith("[")
+        quoted = F.when(is_string_at(LINE, paths[name]), text)
+        return F.when(bracketed, quoted).when(text != "", text)
 
-    return read_paths(raw, paths, payload_col).withColumns({name: scalar(name) for name in paths})
+    return read_paths(raw, paths).withColumns({name: scalar(name) for name in paths})
 
 
 def parse_records(
-    raw: DataFrame, columns: Sequence[str] = RECORD_COLUMNS, payload_col: str = "json_document"
+    raw: DataFrame, columns: Sequence[str] = RECORD_COLUMNS, paths: Mapping[str, str] = RECORD_PATHS
 ) -> DataFrame:
     """Add columns of the flat log to every line. They mean nothing where ``is_record`` is false."""
-    fields = extract_fields(raw, {name: RECORD_PATHS[name] for name in columns}, payload_col)
+    fields = extract_fields(raw, {name: paths[name] for name in columns})
     if "event_time" in columns:
         return fields.withColumn("event_time", parse_event_time("event_time"))
     return fields
 
 
 def log_records(
-    raw: DataFrame,
-    columns: Sequence[str] = RECORD_COLUMNS,
-    keep: Sequence[str] = ("doc_id",),
-    payload_col: str = "json_document",
+    raw: DataFrame, columns: Sequence[str] = RECORD_COLUMNS, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """The flat log without malformed lines: the raw columns in ``keep``, then ``columns``."""
-    return parse_records(raw, columns, payload_col).where("is_record").select(*keep, *columns)
+    return parse_records(raw, columns).where("is_record").select(*keep, *columns)
+
 
+def log_details(
+    raw: DataFrame, payload_col: str = "json_document", paths: Mapping[str, str] = RECORD_PATHS
+) -> DataFrame:
+    """The thirteen typed columns of every line that is one JSON object.
 
-def log_details(raw: DataFrame, payload_col: str = "json_document") -> DataFrame:
-    """The thirteen typed columns of every line that is one JSON object."""
-    return log_records(raw, keep=(), payload_col=payload_col)
+    Give ``payload_col`` and ``paths`` for a table or a service that names things differently.
+    """
+    parsed = parse_records(raw.select(F.col(payload_col).alias(LINE)), paths=paths)
+    return parsed.where("is_record").select(*RECORD_COLUMNS)
 
 
 def distinct_records(records: DataFrame, wanted: Sequence[ColumnOrName]) -> DataFrame:
@@ -226,9 +223,14 @@ def latest_sql(votes: DataFrame, lines: DataFrame, lookback: timedelta = LOOKBAC
 def match_votes(
     votes: DataFrame, lines: DataFrame, records: DataFrame, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
-    """Add to each vote record its ``request_time``, ``sql_time`` and ``sql_message``."""
+    """Each different vote with its ``request_time``, ``sql_time`` and ``sql_message``.
+
+    Redelivered copies are combined first, so that no number of them can burden the joins.
+    """
+    originals = votes.select("feedback_ecid", "parent_ecid", "feedback_time", *_BALLOT).distinct()
     matches = latest_sql(votes, lines, lookback)
-    return join_on(with_request_time(votes, records), matches, ["feedback_time", "user_id"], "left")
+    timed = with_request_time(originals, records)
+    return join_on(timed, matches, ["feedback_time", "user_id"], "left")
 
 
 def latest_per_feedback(matched: DataFrame) -> DataFrame:
@@ -237,7 +239,7 @@ def latest_per_feedback(matched: DataFrame) -> DataFrame:
     The order covers every column that is kept, so the choice never depends on the input order.
     """
     descending = ("sql_time", "sql_message", "feedback_time")
-    ascending = ("request_time", *DATASET_COLUMNS[: DATASET_COLUMNS.index("elapsed_time")])
+    ascending = ("request_time", *_BALLOT)
     order = [*map(F.desc_nulls_last, descending), *map(F.asc_nulls_last, ascending)]
     return first_per_key(matched, ["feedback_ecid"], order)
 

@@ -38,7 +38,7 @@ def landed_event_ids(raw: DataFrame) -> DataFrame:
     """The ``event_id`` of every landed document whose id is a JSON string."""
     doubtful = F.col("event_id").rlike(_COULD_BE_NO_STRING)
     is_string = F.when(doubtful, is_string_at("json_document", "id")).otherwise(present("event_id"))
-    ids = read_paths(raw, {"event_id": "id"}, "json_document")
+    ids = read_paths(raw, {"event_id": "id"})
     return ids.where(F.col("is_record") & is_string).select("event_id")
 
 

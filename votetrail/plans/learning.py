@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
@@ -49,11 +49,14 @@ def _answer_traits() -> Column:
     return F.concat(*(labelled(label, tokens) for label, tokens in groups.items()))
 
 
-def predict_negative_vote(dataset: DataFrame, terms: DataFrame, cutoff: datetime) -> DataFrame:
+def predict_negative_vote(
+    dataset: DataFrame, terms: DataFrame, cutoff: datetime, model_path: str
+) -> DataFrame:
     """The ``risk`` of a thumbs-down for each vote from ``cutoff`` on, learned from earlier ones.
 
     A logistic regression sees only the question, the data model and the SQL, so it could as well
     score answers that nobody has voted on. Features are hashed, which bounds the model's size.
+    It is saved in the new folder ``model_path``, unless the past shows only one kind of vote.
     """
     vocabulary = known_words(terms).groupBy("datamodel_name").agg(F.collect_list("word").alias("known"))
     answers = (
@@ -78,7 +81,10 @@ def predict_negative_vote(dataset: DataFrame, terms: DataFrame, cutoff: datetime
             regParam=RISK_PENALTY / past["n"], standardization=False, maxIter=50, tol=1e-4
         )
         model = regression.fit(examples.where("is_past").withColumn("label", F.expr("int(is_negative)")))
-        scored = model.transform(scored).withColumn("risk", vector_to_array("probability")[1])
+        model.save(model_path)
+        # The fitted model holds on to the session, which can't be sent to tasks; the saved one doesn't.
+        scored = LogisticRegressionModel.load(model_path).transform(scored)
+        scored = scored.withColumn("risk", vector_to_array("probability")[1])
     else:
         scored = scored.withColumn("risk", F.lit((past["n_negative"] + 1) / (past["n"] + 2)))
     return scored.select("feedback_ecid", "is_negative", "risk")

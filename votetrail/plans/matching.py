@@ -76,8 +76,9 @@ def lookback_sensitivity(
     votes = feedback_events(records).select("feedback_ecid", "user_id", "feedback_time")
     lines = sql_messages(records).drop("sql_message")
     longest = timedelta(minutes=max(choices_minutes))
+    matches = latest_sql(votes, lines, longest)
     gaps = (
-        asof_join(votes, lines, "user_id", "feedback_time", "sql_time", tolerance=longest)
+        join_on(votes.distinct(), matches, ["feedback_time", "user_id"], "left")
         .groupBy("feedback_ecid")
         .agg(F.min(elapsed_seconds("sql_time", "feedback_time")).alias("gap"))
     )

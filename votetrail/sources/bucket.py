@@ -6,6 +6,8 @@ Whether the files lie in a folder or in a table, they are handled as *objects*:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -74,6 +76,28 @@ class Bucket:
         )
 
 
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Within the block, tasks look up and read small files by the hundred, not by the handful.
+
+    By default a stream spends one task on each file of a batch just to look it up, which takes
+    longer than loading a backlog of log files. Settings that the session has made are kept.
+    """
+    lookups = min(10_000, 4 * spark.sparkContext.defaultParallelism)
+    suited = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(lookups),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    unset = [name for name in suited if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, suited[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def under_prefix(objects: DataFrame, prefix: str = ASSISTANT_PREFIX) -> DataFrame:
     """The objects whose names start with the prefix."""
     return objects.where(F.col("object_name").startswith(prefix))

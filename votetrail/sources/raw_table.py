@@ -19,10 +19,18 @@ from votetrail.sources.table import StoredTable, no_rows
 class RawTable(StoredTable):
     """The columns of ``raw_logs`` plus ``is_valid``, which marks lines that are a JSON object.
 
-    ``origin`` holds lines that were landed elsewhere before this table took over.
+    ``origin`` holds lines that were landed elsewhere before this table took over. New lines get a
+    ``log_id`` if ``log_folders`` says which log writes to which ``folder`` of the bucket.
     """
 
-    def __init__(self, spark: SparkSession, path: str, origin: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        origin: DataFrame | None = None,
+        log_folders: DataFrame | None = None,
+    ):
+        self.log_folders = log_folders
         self.starts_empty = origin is None
         if origin is None:
             origin = no_rows(spark, SCHEMAS["raw_logs"])
@@ -32,9 +40,9 @@ class RawTable(StoredTable):
 
     def as_rows(self, lines: DataFrame) -> DataFrame:
         """Give ``(source_file, json_document)`` lines new ids, the load time and their flag."""
-        return lines.select(
+        return _with_log_id(lines, self.log_folders).select(
             (F.monotonically_increasing_id() + self.next_doc_id()).alias("doc_id"),
-            F.lit(None).cast("bigint").alias("log_id"),
+            "log_id",
             "source_file",
             to_utc(F.current_timestamp()).alias("loaded_at"),
             "json_document",
@@ -62,7 +70,6 @@ class RawTable(StoredTable):
         tag = f"load-{len(loads)}"
         self.loaded_objects.append(listing, tag)
         self._land_listed(objects, tag)
-        self.loaded_objects.compact()
         return True
 
     def repair(self, missing_lines: DataFrame, surplus_ids: DataFrame) -> str:
@@ -89,3 +96,17 @@ class RawTable(StoredTable):
         oldest = listed.agg(F.min("created")).first()[0]
         recent = objects.where(F.col("created") >= timestamp(oldest))
         self.land(object_lines(key_filter(listed.select("object_name"))(recent)), tag)
+
+
+def _with_log_id(lines: DataFrame, log_folders: DataFrame | None) -> DataFrame:
+    """Add the log of the innermost folder that holds each line's file, by one join per depth."""
+    lines = lines.withColumn("log_id", F.lit(None).cast("bigint"))
+    if log_folders is None:
+        return lines
+    owners = log_folders.groupBy("folder").agg(F.min("log_id").alias("owner"))
+    depths = owners.select(F.size(F.split("folder", "/"))).distinct()
+    for (depth,) in sorted(depths.collect()):
+        in_folder = F.substring_index("source_file", "/", depth) == F.col("folder")
+        owned = lines.join(owners, in_folder, "left")
+        lines = owned.withColumn("log_id", F.coalesce("owner", "log_id")).drop("folder", "owner")
+    return lines

@@ -11,6 +11,10 @@ from votetrail.sources.filesystem import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Quick to write. It also cannot shrink repeated rows so far that a large table looks small enough
+# for the optimizer to broadcast.
+_PLAIN_PARQUET = {"compression": "snappy", "parquet.enable.dictionary": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may lack one."""
@@ -37,7 +41,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    df.write.parquet(path)
+    df.write.options(**_PLAIN_PARQUET).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -1,14 +1,14 @@
 """A Parquet table whose writes are atomic and safe to repeat.
 
-Every write goes to a folder of its own and becomes visible when a marker file for it appears::
+Plain Parquet cannot replace a row, and it shows readers half-finished writes. So every write goes
+to a folder of its own, and counts only once a marker file names it::
 
     commit=0000000002-<id>/change=added/part-*.parquet
     commit=0000000002-<id>/change=removed/part-*.parquet
-    _commits/0000000002-<id>.batch-7.merge
+    _commits/0/0000000002-<id>.batch-7.merge.0
 
-A failed write leaves no marker and is never read. A write whose tag already has a marker is
-skipped, so a replayed batch changes nothing. No file is ever changed or deleted. A table has one
-writer at a time.
+A write whose tag already has a marker is skipped, so a replayed batch changes nothing. No file is
+ever changed or deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -23,21 +23,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from votetrail.functions.columns import all_of
-from votetrail.operators.joins import join_on
+from votetrail.operators.joins import Restriction, join_on
 from votetrail.sources.filesystem import Folder
 from votetrail.sources.scratch import materialize
 
-COMPACT_AFTER_COMMITS = 100
-
-Restriction = Callable[[DataFrame], DataFrame]
+COMMITS_PER_COMPACTION = 16
+_MARKERS_PER_FOLDER = 50
 
 
 class Commit(NamedTuple):
-    """One finished write. Its kind is ``append``, ``merge`` or ``replace``."""
+    """One finished ``append``, ``merge`` or ``replace``, and how often its rows were compacted."""
 
     id: str
     tag: str
     kind: str
+    level: int
 
 
 def everything(rows: DataFrame) -> DataFrame:
@@ -51,12 +51,10 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def net_change(added: DataFrame, removed: DataFrame) -> DataFrame:
-    """The rows that don't cancel out, with ``weight`` 1 if gained and -1 if lost."""
-    signed = added.withColumn("weight", F.lit(1)).unionByName(
-        removed.withColumn("weight", F.lit(-1))
-    )
-    net = signed.groupBy(*added.columns).agg(F.sum("weight").alias("weight"))
-    return net.where(F.col("weight") != 0)
+    """The rows that don't cancel out, with a ``change`` of ``added`` or ``removed``."""
+    signed = added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
+    change = F.when(F.sum("sign") > 0, "added").when(F.sum("sign") < 0, "removed")
+    return signed.groupBy(*added.columns).agg(change.alias("change")).where("change IS NOT NULL")
 
 
 class StoredTable:
@@ -78,11 +76,16 @@ class StoredTable:
         self.key = list(key)
         self.partition_by = list(partition_by)
         self.origin = origin
-        self._markers = Folder(spark, f"{path}/_commits")
+        self._commits: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        return [Commit(*name.split(".")) for name in self._markers.names()]
+        """All finished writes, oldest first. Only the newest markers are listed again."""
+        known = self._commits
+        while names := self._markers(len(known)).names()[len(known) % _MARKERS_PER_FOLDER :]:
+            fields = (name.split(".") for name in names)
+            known = known + [Commit(*texts, int(level)) for *texts, level in fields]
+        self._commits = known
+        return known
 
     def tags(self) -> list[str]:
         """The tags of the finished writes, oldest first."""
@@ -97,18 +100,10 @@ class StoredTable:
     def read(self, restrict: Restriction = everything) -> DataFrame:
         """The current rows. ``restrict`` picks some of them before anything is shuffled."""
         live = self._live_commits()
-        parts = [self._scan(live, "added")] if live else []
-        if self.origin is not None and not (live and live[0].kind == "replace"):
-            parts.append(self.origin.withColumn("commit", F.lit("")))
-        if not parts:
+        origin = None if live and live[0].kind == "replace" else self.origin
+        if origin is None and not live:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        rows = restrict(reduce(DataFrame.unionByName, parts))
-        merges = [commit for commit in live if commit.kind == "merge"]
-        if merges:
-            gone = restrict(self._scan(merges, "removed"))
-            same_key = all_of(rows[name].eqNullSafe(gone[name]) for name in self.key)
-            rows = rows.join(gone, same_key & (rows["commit"] < gone["commit"]), "left_anti")
-        return rows.drop("commit")
+        return self._surviving_rows(live, origin, restrict)
 
     def added(self, *tags: str) -> DataFrame:
         """The rows that the writes with these tags put in."""
@@ -117,7 +112,7 @@ class StoredTable:
 
     def removed(self, *tags: str) -> DataFrame:
         """The rows that the writes with these tags took out or replaced."""
-        commits = [c for c in self.commits() if c.tag in tags and c.kind == "merge"]
+        commits = _merges([commit for commit in self.commits() if commit.tag in tags])
         return self._scan(commits, "removed").drop("commit") if commits else self.read().limit(0)
 
     def changed(self, *tags: str) -> DataFrame:
@@ -130,75 +125,117 @@ class StoredTable:
         The kind is ``inserted``, ``updated`` or ``same`` for a current row, and ``deleted`` for a
         row that they took out.
         """
-        net = net_change(self.added(*tags), self.removed(*tags))
         kind = (
-            F.when(F.count("*").over(Window.partitionBy(*self.key)) > 1, "updated")
-            .when(F.col("weight") > 0, "inserted")
+            F.when(F.count("*").over(Window.partitionBy(*self.key)) == 2, "updated")
+            .when(F.col("change") == "added", "inserted")
             .otherwise("deleted")
         )
-        changes = net.withColumn("change_kind", kind).where("weight > 0 OR change_kind = 'deleted'")
-        changes = materialize(changes.drop("weight"))
+        net = net_change(self.added(*tags), self.removed(*tags)).withColumn("change_kind", kind)
+        changes = materialize(net.where("change = 'added' OR change_kind = 'deleted'"))
         untouched = join_on(self.read(), changes.select(*self.key), self.key, "left_anti")
-        return untouched.withColumn("change_kind", F.lit("same")).unionByName(changes)
+        return untouched.withColumn("change_kind", F.lit("same")).unionByName(changes.drop("change"))
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows."""
-        self._write_whole(rows, "append", tag)
+        if not self.has(tag):
+            self._write(self._next_commit(tag, "append"), added=rows)
+            self._compact()
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Put rows in place of everything that the table holds."""
-        self._write_whole(rows, "replace", tag)
+        if not self.has(tag):
+            self._write(self._next_commit(tag, "replace"), added=rows)
 
     def merge(self, new: DataFrame, old: DataFrame, tag: str = "") -> None:
         """Put ``new`` in place of the current rows ``old``. Only the difference is written."""
         if self.has(tag):
             return
-        commit_id = self._next_id()
-        path = f"{self.path}/commit={commit_id}"
-        change = F.when(F.col("weight") > 0, "added").otherwise("removed")
-        difference = net_change(new, old).withColumn("change", change).drop("weight")
-        difference.write.partitionBy("change", *self.partition_by).parquet(path)
+        commit = self._next_commit(tag, "merge")
+        path = f"{self.path}/commit={commit.id}"
+        net_change(new, old).write.partitionBy("change", *self.partition_by).parquet(path)
         folder = Folder(self.spark, path)
         folder.create("change=added")
-        kind = "merge" if folder.has("change=removed") else "append"
-        self._mark(Commit(commit_id, tag, kind), new)
-
-    def compact(self, after_commits: int = COMPACT_AFTER_COMMITS) -> None:
-        """Rewrite the table as one commit if reading it takes more than that many."""
-        if len(self._live_commits()) > after_commits:
-            self.replace(self.read())
+        self._mark(commit if folder.has("change=removed") else commit._replace(kind="append"), new)
+        self._compact()
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that a later write has superseded, for the owner of the storage to expire."""
+        """Folders that later writes have superseded, for the owner of the storage to expire."""
         live = self._live_commits()
-        return [f"{self.path}/commit={c.id}" for c in self.commits() if c.id < live[0].id]
-
-    def _write_whole(self, rows: DataFrame, kind: str, tag: str) -> None:
-        if self.has(tag):
-            return
-        commit = Commit(self._next_id(), tag, kind)
-        rows.write.partitionBy(*self.partition_by).parquet(self._folder_of(commit, "added"))
-        self._mark(commit, rows)
+        return [f"{self.path}/commit={commit.id}" for commit in self._commits if commit not in live]
 
-    def _next_id(self) -> str:
-        return f"{len(self.commits()):010d}-{uuid4().hex[:12]}"
+    def _compact(self) -> None:
+        """Rewrite each full run of equally compacted commits as one, so that files stay few.
 
-    def _mark(self, commit: Commit, rows: DataFrame) -> None:
-        self._markers.write_text(".".join(commit), rows.schema.toNullable().toDDL())
+        Older, larger commits are left alone, so a row is rewritten only a few times in its life.
+        """
+        while True:
+            run = self._live_commits()[-COMMITS_PER_COMPACTION:]
+            levels = [commit.level for commit in run if commit.kind != "replace"]
+            if len(levels) < COMMITS_PER_COMPACTION or len(set(levels)) > 1:
+                return
+            parts = {"added": self._surviving_rows(run)}
+            if _merges(run):
+                parts["removed"] = self._scan(_merges(run), "removed").drop("commit")
+            kind = "merge" if "removed" in parts else "append"
+            self._write(self._next_commit("", kind, levels[0] + 1), **parts)
 
     def _live_commits(self) -> list[Commit]:
-        commits = self.commits()
-        replaces = [index for index, commit in enumerate(commits) if commit.kind == "replace"]
-        return commits[max(replaces, default=0) :]
-
-    def _folder_of(self, commit: Commit, change: str) -> str:
-        return f"{self.path}/commit={commit.id}/change={change}"
+        live: list[Commit] = []
+        for commit in self.commits():
+            if commit.kind == "replace":
+                live.clear()
+            while live and live[-1].level < commit.level and live[-1].kind != "replace":
+                live.pop()
+            live.append(commit)
+        return live
+
+    def _surviving_rows(
+        self, commits: list[Commit], origin: DataFrame | None = None, restrict=everything
+    ) -> DataFrame:
+        parts = [self._scan(commits, "added")] if commits else []
+        if origin is not None:
+            parts.append(origin.withColumn("commit", F.lit("")))
+        rows = restrict(reduce(DataFrame.unionByName, parts))
+        if _merges(commits):
+            gone = restrict(self._scan(_merges(commits), "removed"))
+            same_key = all_of(rows[name].eqNullSafe(gone[name]) for name in self.key)
+            rows = rows.join(gone, same_key & (rows["commit"] < gone["commit"]), "left_anti")
+        return rows.drop("commit")
 
-    def _scan(self, commits: Sequence[Commit], change: str) -> DataFrame:
-        schema = self._markers.read_text(".".join(commits[-1]))
+    def _scan(self, commits: list[Commit], change: str) -> DataFrame:
+        newest = commits[-1]
+        schema = self._markers(_number(newest)).read_text(_marker_name(newest))
         return (
             self.spark.read.schema(f"{schema}, commit string, change string")
             .option("basePath", self.path)
-            .parquet(*(self._folder_of(commit, change) for commit in commits))
+            .parquet(*(f"{self.path}/commit={commit.id}/change={change}" for commit in commits))
             .drop("change")
         )
+
+    def _next_commit(self, tag: str, kind: str, level: int = 0) -> Commit:
+        return Commit(f"{len(self.commits()):010d}-{uuid4().hex[:12]}", tag, kind, level)
+
+    def _write(self, commit: Commit, **parts: DataFrame) -> None:
+        for change, rows in parts.items():
+            path = f"{self.path}/commit={commit.id}/change={change}"
+            rows.write.partitionBy(*self.partition_by).parquet(path)
+        self._mark(commit, parts["added"])
+
+    def _mark(self, commit: Commit, rows: DataFrame) -> None:
+        schema = rows.schema.toNullable().toDDL()
+        self._markers(_number(commit)).write_text(_marker_name(commit), schema)
+
+    def _markers(self, number: int) -> Folder:
+        return Folder(self.spark, f"{self.path}/_commits/{number // _MARKERS_PER_FOLDER}")
+
+
+def _number(commit: Commit) -> int:
+    return int(commit.id.partition("-")[0])
+
+
+def _marker_name(commit: Commit) -> str:
+    return ".".join(map(str, commit))
+
+
+def _merges(commits: list[Commit]) -> list[Commit]:
+    return [commit for commit in commits if commit.kind == "merge"]

@@ -48,7 +48,6 @@ def follow_counts(
     sums = [F.sum(name).alias(name) for name in measures]
     new = old.unionByName(changes).groupBy(*counts.key).agg(*sums)
     counts.merge(new.where(F.array_max(F.array(*measures)) > 0), old, tag)
-    counts.compact()
 
 
 class DailySentiment:
@@ -127,7 +126,6 @@ class NegativeBursts:
         burst = (n_negative >= BURST_MIN_NEGATIVE) & (2 * n_negative > F.col("n_votes"))
         new, old = self.counts.added(tag), self.counts.removed(tag)
         self.alerts.merge(new.where(burst), old.where(burst), tag)
-        self.alerts.compact()
 
     def read(self) -> DataFrame:
         """The alerts that stand."""

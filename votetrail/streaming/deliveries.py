@@ -45,7 +45,6 @@ class Ledger(StoredTable):
             arrived = materialize(deliveries)
             known = materialize(self.read(key_filter(arrived.select("event_id"))))
             self.merge(earliest_deliveries(known.unionByName(arrived)), known, tag)
-            self.compact()
 
 
 class FirstDeliveries:

@@ -10,6 +10,7 @@ from votetrail.functions.columns import present
 from votetrail.functions.records import family, is_vote
 from votetrail.functions.times import time_slot
 from votetrail.operators.asof import SLOT
+from votetrail.operators.joins import Restriction
 from votetrail.plans.datasets import (
     EVIDENCE_COLUMNS,
     LOOKBACK,
@@ -25,7 +26,7 @@ from votetrail.plans.service_log import event_records
 from votetrail.sources.inputs import use_all_cores
 from votetrail.sources.raw_table import RawTable
 from votetrail.sources.scratch import materialize
-from votetrail.sources.table import Restriction, StoredTable
+from votetrail.sources.table import StoredTable
 from votetrail.streaming.restate import nearby_slots, restate, restriction
 
 ORIGIN_TAG = "origin"
@@ -57,7 +58,6 @@ class FeedbackStore:
             restate(self.dataset, self._affected_ids(tag), self._resolve, tag)
         else:
             self.dataset.append(vote_dataset(self.evidence.read(), self.lookback), tag)
-        self.evidence.compact()
 
     def catch_up(self, raw: RawTable) -> list[str]:
         """Take in the raw table's writes that are new to this store, and return their tags."""

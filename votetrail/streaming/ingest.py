@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from votetrail.plans.datasets import log_records, register_views
 from votetrail.plans.health import install_report
-from votetrail.sources.bucket import Bucket, object_lines
+from votetrail.sources.bucket import Bucket, many_small_files, object_lines
 from votetrail.sources.inputs import use_all_cores
 from votetrail.sources.raw_table import RawTable
 from votetrail.sources.scratch import materialize
@@ -18,7 +18,8 @@ from votetrail.streaming.runner import EVERY_MINUTE, catch_up, running_job, star
 
 def ingest_once(bucket: Bucket, raw: RawTable) -> None:
     """Land the files that have not been landed yet. The first call is the backfill."""
-    catch_up(object_lines(bucket.watch()), raw.land, raw.path)
+    with many_small_files(raw.spark):
+        catch_up(object_lines(bucket.watch()), raw.land, raw.path)
 
 
 def ingest_continuously(

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from votetrail.functions.columns import present
 from votetrail.functions.times import interval, time_slot
 from votetrail.operators.asof import SLOT
-from votetrail.operators.joins import key_filter
-from votetrail.sources.table import Restriction, StoredTable, everything
+from votetrail.operators.joins import Restriction, key_filter
+from votetrail.sources.table import StoredTable, everything
 
 
 def nearby_slots(
@@ -43,4 +43,3 @@ def restate(
     elif not table.has(tag):
         restrict = restriction(touched)
         table.merge(compute(restrict), table.read(restrict), tag)
-        table.compact()

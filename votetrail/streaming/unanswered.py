@@ -11,8 +11,9 @@ from votetrail.functions.columns import present
 from votetrail.functions.records import is_request, is_sql_line
 from votetrail.functions.times import time_slot
 from votetrail.operators.asof import SLOT, asof_join
+from votetrail.operators.joins import Restriction
 from votetrail.sources.scratch import materialize
-from votetrail.sources.table import Restriction, StoredTable, everything
+from votetrail.sources.table import StoredTable, everything
 from votetrail.streaming.deliveries import Ledger, relevant_values
 from votetrail.streaming.restate import nearby_slots, restate, restriction
 
