@@ -43,7 +43,7 @@ SQL_MESSAGES = [
     "SQL Request: SELECT 1",
 ]
 OTHER_MESSAGES = ["error 503: busy", "error 42\nat step", ":odd", "SQL Request select 1", "", None]
-BAD_TIMES = ["2025-02-30T10:00:00Z", "2025-03-09T02:00:00.000+02:00", "2025-03-09T02:00:00Z\n", None]
+BAD_TIMES = ["2025-02-30T10:00:00Z", "2025-03-09T02:00:00+02:00", "2025-03-09T02:00:00Z\n", None]
 BAD_LINES = ['{"id": "cut', "null", "[{}]", "503", '{"id": "e1"} tail', "{}{}", "{'id': 'e1'}"]
 ODD_RECORDS = [
     "{}",
@@ -69,7 +69,8 @@ FILE_NAMES = [
 
 def _fields(rng: random.Random) -> dict[str, object]:
     day = rng.choice([0, 0, 0, 1, 6, 7, 8, 14, 16, 21])
-    seconds = day * DAY + rng.choice([0, 0.001, 60, 60.001, 600, 600, 600.001, 1200, 2400, 4200.001])
+    time_of_day = rng.choice([0, 0.001, 60, 60.001, 600, 600, 600.001, 1200, 2400, 4200.001])
+    seconds = day * DAY + time_of_day
     fields = {
         "event_time": stamp(seconds) if rng.random() < 0.93 else rng.choice(BAD_TIMES),
         "tenant_id": rng.choice(["t1", "t2", None]),

@@ -42,7 +42,9 @@ def _texts(names: str) -> dict[str, pa.DataType]:
     return dict.fromkeys(names.split(), _TEXT)
 
 
-_DETAILS = "user_id utterance datamodel_name parent_ecid feedback feedback_category feedback_details"
+_DETAILS = (
+    "user_id utterance datamodel_name parent_ecid feedback feedback_category feedback_details"
+)
 ARROW_SCHEMAS = {
     "service_log": {
         "event_id": _TEXT,

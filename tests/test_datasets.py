@@ -8,7 +8,8 @@ from votetrail.sources.scratch import materialize
 
 
 def vote(seconds, vote_id, user="ann", **fields):
-    return line(**{"feedback": "negative", **fields}, event_time=stamp(seconds), ecid=vote_id, user_id=user)
+    fields.setdefault("feedback", "negative")
+    return line(event_time=stamp(seconds), ecid=vote_id, user_id=user, **fields)
 
 
 def sql(seconds, pattern, user="ann", **fields):
@@ -105,8 +106,9 @@ def test_votes_that_share_an_id_collapse_by_a_fixed_order(spark):
         vote(700, "changed too late", feedback="positive"),
         *(vote(30, None, user) for user in ("bo", "ann", "cy")),
     )
+    chosen = datasets.vote_dataset(log)
     assert_rows(
-        datasets.vote_dataset(log).select("feedback_ecid", "feedback", "feedback_time", "lsql_hash"),
+        chosen.select("feedback_ecid", "feedback", "feedback_time", "lsql_hash"),
         [
             ("changed", "positive", at(20), "b"),
             ("changed too late", "negative", at(10), "b"),

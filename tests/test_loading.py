@@ -126,7 +126,8 @@ def test_repair_makes_the_table_match_the_bucket(spark, data_dir, history, tmp_p
     before = Counter(history.landed)
     after = Counter(pair for pair in history.landed if pair[0] not in history.due)
     after.update(pair for pair in history.lines if pair[0] in history.due)
-    states = [by_file(state.elements()) for state in (before, after - before, before - after, after)]
+    tallies = (before, after - before, before - after, after)
+    states = [by_file(tally.elements()) for tally in tallies]
     expected = [(name, *(len(state[name]) for state in states)) for name in by_file(before + after)]
     assert_rows(upkeep.repair_raw_logs(spark, data_dir, str(tmp_path)), expected)
 

@@ -58,7 +58,7 @@ def test_asof_join_finds_the_nearest_row(spark, direction, minutes, left, right,
     sign = 1 if direction == "backward" else -1
     expected = []
     for row in left:
-        near = [other for other in partners(row, right) if least <= sign * (row[1] - other[1]) <= most]
+        near = [one for one in partners(row, right) if least <= sign * (row[1] - one[1]) <= most]
         best = min(near, key=lambda other: (abs(row[1] - other[1]), -other[2]), default=[None] * 3)
         expected.append((*row, *best[1:]))
     rules = {"direction": direction, "tolerance": tolerance, "strict": strict}
@@ -103,9 +103,10 @@ def test_key_filter_keeps_the_same_rows_with_and_without_broadcast(spark, limit)
 def test_rows_are_numbered_across_chunks(spark, override):
     override({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(1)
-    rows = [(rng.choice(["hot"] * 8 + ["cold", None]), n, rng.choice([None, n])) for n in range(400)]
+    keys = rng.choices(["hot", "cold", None], weights=[8, 1, 1], k=400)
+    rows = [(key, time, rng.choice([None, time])) for time, key in enumerate(keys)]
     expected = []
-    for _, group in groupby(sorted(rows, key=lambda row: (str(row[0]), row[1])), lambda row: row[0]):
+    for _, group in groupby(sorted(rows, key=lambda row: str(row[0])), lambda row: row[0]):
         members = list(group)
         following = [row[2] for row in members[1:]] + [None]
         expected += [(*row, n + 1, following[n]) for n, row in enumerate(members)]
@@ -155,7 +156,8 @@ def test_components_of_a_long_path_a_hub_and_a_loop(spark):
 
 def test_itemsets_equal_counting_every_subset(spark):
     rng = random.Random(4)
-    baskets = [(sorted(rng.sample("abcdefg", rng.randrange(7))), rng.randrange(3)) for _ in range(40)]
+    contents = [sorted(rng.sample("abcdefg", rng.randrange(7))) for _ in range(40)]
+    baskets = [(items, rng.randrange(3)) for items in contents]
     counts = Counter()
     for items, weight in baskets:
         for size in (1, 2, 3):
@@ -175,7 +177,8 @@ def test_item_effects_reach_the_least_squares_optimum(spark):
     design = np.zeros((len(pairs), 42))
     for row, (rater, item) in enumerate(pairs):
         design[row, [rater, 30 + item]] = 1
-    offsets = np.linalg.solve(design.T @ design + 5 * np.eye(42), design.T @ (scores - scores.mean()))
+    gram = design.T @ design + 5 * np.eye(42)
+    offsets = np.linalg.solve(gram, design.T @ (scores - scores.mean()))
 
     rows = [(*pair, float(score)) for pair, score in zip(pairs, scores)]
     ratings = spark.createDataFrame(rows, "rater int, item int, score double")
@@ -191,7 +194,10 @@ def test_every_set_with_a_partner_finds_one(spark, threshold):
     for size in range(30, 62):
         tokens = rng.sample(range(400), size)
         sets += [tokens, tokens[: int(size * threshold) + rng.randrange(2)]]
-    rows = [(n, n // 2 % 2, tokens, rng.random() < 0.7, rng.random() < 0.7) for n, tokens in enumerate(sets)]
+    rows = [
+        (number, number // 2 % 2, tokens, rng.random() < 0.7, rng.random() < 0.7)
+        for number, tokens in enumerate(sets)
+    ]
     similar = {
         (probe[0], target[0]): similarity
         for probe in rows

@@ -42,7 +42,8 @@ def test_three_deliveries_and_a_crash_equal_one_batch(
     def run():
         return all_jobs()[name](spark, str(tmp_path), str(tmp_path / "work"))
 
-    write_table(tmp_path / "log_sources.parquet", "log_sources", read_rows(awkward_dir, "log_sources"))
+    log_sources = read_rows(awkward_dir, "log_sources")
+    write_table(tmp_path / "log_sources.parquet", "log_sources", log_sources)
     rows = read_rows(awkward_dir, source)
     for number, part in enumerate([rows[:500], rows[500:-25], rows[-25:]]):
         write_table(tmp_path / f"{source}.parquet/part-{number}.parquet", source, part)

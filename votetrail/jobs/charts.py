@@ -34,7 +34,7 @@ def elapsed_vs_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tuning_workbook(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Replace the four starter charts' tables from one state of the dataset, and list their rows."""
+    """Replace the four starter charts' tables from one state of the dataset, and list them."""
     work_dir = work_folder(spark, work_dir)
     dataset = materialize(read_dataset(spark, data_dir).drop("feedback_ecid"))
     dataset.createOrReplaceTempView("feedback_with_lsql")
@@ -43,8 +43,8 @@ def tuning_workbook(spark: SparkSession, data_dir: str, work_dir: str | None = N
         table = StoredTable(spark, f"{work_dir}/workbook/{name}")
         table.replace(chart)
         first = F.col(chart.columns[0])
-        label = first.cast("date") if name == "sentiment_trend" else first
-        listings.append(table.read().withColumns({"chart": F.lit(name), "label": label.cast("string")}))
+        label = (first.cast("date") if name == "sentiment_trend" else first).cast("string")
+        listings.append(table.read().withColumns({"chart": F.lit(name), "label": label}))
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), listings)
     return rows.select("chart", "label", "n_feedback", "n_negative", "satisfaction_rate")
 

@@ -103,7 +103,7 @@ def ingest_continuously(
 def install_and_verify(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, prefix: str = ASSISTANT_PREFIX
 ) -> DataFrame:
-    """Start from nothing: backfill the bucket, publish the three datasets and check their health."""
+    """Start from nothing: backfill the bucket, publish the datasets and check their health."""
     work_dir = work_folder(spark, work_dir)
     bucket = restore_bucket(spark, data_dir, work_dir, prefix)
     newest = read_objects(spark, data_dir, prefix).agg(F.max("created")).first()[0]

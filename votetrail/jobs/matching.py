@@ -39,5 +39,5 @@ def trace_negative_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def messages_behind_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the errors and other messages behind disliked answers with those behind liked ones."""
+    """Compare the errors and other messages behind disliked answers and behind liked ones."""
     return matching.messages_behind_votes(store_records(spark, data_dir, [*_VERDICTS, "utterance"]))

@@ -1,4 +1,4 @@
--- The vote dataset of "log" the long way round: form all pairs, then keep one per vote id.
+-- The vote dataset of "log" by brute force: form all pairs, then keep one per vote id.
 WITH lines AS (
     SELECT user_id AS sql_user, event_time AS sql_time, message, lsql, lsql_hash
     FROM log

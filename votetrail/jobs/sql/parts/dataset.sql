@@ -5,5 +5,6 @@ SELECT *,
        feedback_category = 'negative' AS disliked,
        regexp_extract_all(lower(utterance), '[\pL\p{Nd}]+') AS words,
        nullif(array_to_string(words, ' '), '') AS prompt,
-       list_sort(list_distinct(regexp_extract_all(lsql, '"[^"]+"\."[^"]+"\."[^"]+"'))) AS used_columns
+       list_sort(list_distinct(regexp_extract_all(lsql, '"[^"]+"\."[^"]+"\."[^"]+"')))
+           AS used_columns
 FROM {{chosen_votes}}

@@ -8,5 +8,6 @@ WITH votes AS (
 ), members AS (
     SELECT family, event_time AS request_time, ecid AS request_ecid FROM log
 )
-SELECT * EXCLUDE (family), date_diff('millisecond', request_time, feedback_time) / 1000 AS elapsed_time
+SELECT * EXCLUDE (family),
+       date_diff('millisecond', request_time, feedback_time) / 1000 AS elapsed_time
 FROM votes LEFT JOIN members USING (family)

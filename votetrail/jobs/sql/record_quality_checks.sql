@@ -5,7 +5,8 @@ WITH checks AS (
         {name: 'vote_no_id', applies: feedback IS NOT NULL, fails: ecid IS NULL},
         {name: 'vote_no_user', applies: feedback IS NOT NULL, fails: user_id IS NULL},
         {name: 'vote_no_parent', applies: feedback IS NOT NULL, fails: parent_ecid IS NULL},
-        {name: 'negative_no_reason', applies: sentiment = 'negative', fails: feedback_category IS NULL},
+        {name: 'negative_no_reason', applies: sentiment = 'negative',
+         fails: feedback_category IS NULL},
         {name: 'sql_no_user', applies: is_sql, fails: user_id IS NULL},
         {name: 'sql_no_hash', applies: is_sql, fails: lsql_hash IS NULL},
         {name: 'sql_cut', applies: is_sql, fails: regexp_extract(message, '(?s)SELECT.*') <> lsql}

@@ -1,5 +1,6 @@
 WITH patterns AS (
-    SELECT datamodel_name, prompt, lsql_hash, count(*) AS n, sum(liked::INT - disliked::INT) AS score
+    SELECT datamodel_name, prompt, lsql_hash,
+           count(*) AS n, sum(liked::INT - disliked::INT) AS score
     FROM {{dataset}}
     WHERE prompt IS NOT NULL AND lsql_hash IS NOT NULL
     GROUP BY ALL

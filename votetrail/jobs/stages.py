@@ -123,7 +123,9 @@ def interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     votes = datasets.feedback_events(records).select("doc_id", "user_id", "feedback_time")
     lines = records.where(is_sql_line())
     lines = lines.selectExpr("user_id", "doc_id AS sql_doc_id", "event_time AS sql_time")
-    return asof.interval_join(votes, lines, "user_id", "feedback_time", "sql_time", datasets.LOOKBACK)
+    return asof.interval_join(
+        votes, lines, "user_id", "feedback_time", "sql_time", datasets.LOOKBACK
+    )
 
 
 def asof_join(spark: SparkSession, data_dir: str) -> DataFrame:

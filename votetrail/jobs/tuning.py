@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from votetrail.jobs.common import read_dataset
-from votetrail.plans import intents, prompts, releases, vocabulary
+from votetrail.plans import intents, layers, prompts, releases, vocabulary
 from votetrail.sources.inputs import read_input
 
 
@@ -30,7 +30,7 @@ def review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFram
 
 
 def synonym_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find words that users type, that the data model does not know, and that go with thumbs-down."""
+    """Find words that users type, that the data model lacks, and that go with thumbs-down."""
     terms = read_input(spark, data_dir, "model_terms")
     return vocabulary.synonym_gaps(read_dataset(spark, data_dir), terms)
 
@@ -41,6 +41,18 @@ def suggest_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.suggest_synonyms(read_dataset(spark, data_dir), terms)
 
 
+def ambiguous_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find phrases that name several columns of a data model, and how questions with them fare."""
+    terms = read_input(spark, data_dir, "model_terms")
+    return vocabulary.ambiguous_synonyms(read_dataset(spark, data_dir), terms)
+
+
+def model_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find votes that a misspelled or unlisted model name keeps out of their model's reports."""
+    terms = read_input(spark, data_dir, "model_terms")
+    return vocabulary.model_name_variants(read_dataset(spark, data_dir), terms)
+
+
 def prompt_intent_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group questions that mean the same, and give the satisfaction of each such intent."""
     terms = read_input(spark, data_dir, "model_terms")
@@ -49,7 +61,7 @@ def prompt_intent_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_tuning_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each recurring failure whether it needs a synonym, an instruction or knowledge."""
-    return intents.recommend_tuning_layer(
+    return layers.recommend_tuning_layer(
         read_dataset(spark, data_dir),
         read_input(spark, data_dir, "model_terms"),
         read_input(spark, data_dir, "model_releases"),

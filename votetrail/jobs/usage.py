@@ -48,7 +48,7 @@ def tenant_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_users(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each model's users per day, and estimate daily and weekly users from them."""
+    """Estimate each model's daily and weekly users from small stored sketches, one per day."""
     records = read_records(spark, data_dir, ["user_id", "datamodel_name", "event_time"])
     sketches = StoredTable(spark, f"{work_folder(spark, work_dir)}/user_sketches")
     sketches.replace(usage.daily_user_sketches(records))

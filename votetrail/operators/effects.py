@@ -25,7 +25,9 @@ def item_effects(ratings: DataFrame, penalty: float, tolerance: float) -> DataFr
     ends when that bound is within ``tolerance``.
     """
     cells, overall = materialize_measured(
-        ratings.groupBy("rater", "item").agg(F.count("*").alias("n"), F.sum("score").alias("total")),
+        ratings.groupBy("rater", "item").agg(
+            F.count("*").alias("n"), F.sum("score").alias("total")
+        ),
         mean=F.sum("total") / F.sum("n"),
     )
     mean = F.lit(overall["mean"]).cast("double")
@@ -33,7 +35,8 @@ def item_effects(ratings: DataFrame, penalty: float, tolerance: float) -> DataFr
         (F.sum("n") + penalty).alias("rater_mass"),
         (F.sum("total") - mean * F.sum("n")).alias("rater_excess"),
     )
-    cells = materialize(join_on(cells, raters, ["rater"]).withColumn("share", F.expr("n / rater_mass")))
+    share = F.col("n") / F.col("rater_mass")
+    cells = materialize(join_on(cells, raters, ["rater"]).withColumn("share", share))
     state = cells.groupBy("item").agg(
         F.sum("n").alias("n"),
         (F.sum("total") / F.sum("n")).alias("raw_score"),

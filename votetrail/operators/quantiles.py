@@ -29,9 +29,8 @@ def exact_percentiles(
     binned = counts.withColumn("_bin", F.shiftright(value, BIN_BITS))
     group = Window.partitionBy(*keys)
     bins = binned.groupBy(*keys, "_bin").agg(F.sum("n").alias("n"))
-    spans = bins.withColumns(
-        {"_below": F.sum("n").over(group.orderBy("_bin")) - F.col("n"), "_all": F.sum("n").over(group)}
-    )
+    below = F.sum("n").over(group.orderBy("_bin")) - F.col("n")
+    spans = bins.withColumns({"_below": below, "_all": F.sum("n").over(group)})
     targets = (
         spans.withColumn("_percent", F.explode(F.lit(sorted(set(percents.values())))))
         .withColumn("_position", F.expr("(_all * _percent + 99) div 100 - _below"))

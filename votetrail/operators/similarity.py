@@ -80,7 +80,8 @@ def _signatures(ordered: DataFrame, threshold: Fraction, as_target: bool) -> Dat
     """
     top, bottom = threshold.numerator, threshold.denominator
     least_overlap = f"int((size * {top} + {bottom - 1}) div {bottom})"
-    smallest, largest = (least_overlap, f"size * {bottom} div {top}") if as_target else ("size",) * 2
+    smallest = least_overlap if as_target else "size"
+    largest = f"size * {bottom} div {top}" if as_target else "size"
     min_size_for_pairs = bottom // top + 1
 
     def positions(first: str, last: str) -> Column:
@@ -93,9 +94,8 @@ def _signatures(ordered: DataFrame, threshold: Fraction, as_target: bool) -> Dat
     pairs = (
         starts.where(f"{largest} >= {min_size_for_pairs} AND {smallest} <= {MAX_SIZE_FOR_PAIRS}")
         .withColumn("j", positions("i + 1", f"least(size - {least_overlap} + 1, size - 1)"))
-        .selectExpr(
-            "id", "size", "xxhash64(scope, tokens[i], tokens[j]) AS signature", "size - j + 1 AS reach"
-        )
+        .withColumn("signature", F.expr("xxhash64(scope, tokens[i], tokens[j])"))
+        .selectExpr("id", "size", "signature", "size - j + 1 AS reach")
     )
     return singles.unionByName(pairs)
 

@@ -68,7 +68,7 @@ def workbook(dataset: DataFrame) -> dict[str, DataFrame]:
 def feedback_cube(dataset: DataFrame) -> DataFrame:
     """Vote counts for every mix of week, data model and reason.
 
-    ``rolled_up`` tells totals from real nulls: 4 for all weeks, 2 for all models, 1 for all reasons.
+    ``rolled_up`` tells totals from nulls: it adds 4 for all weeks, 2 for models and 1 for reasons.
     """
     dimensions = ["week_start", "datamodel_name", "feedback_reason"]
     cells = (

@@ -87,9 +87,8 @@ def ingest_lag_profile(raw: DataFrame) -> DataFrame:
         (F.sum(on_time) / F.sum("n")).alias("on_time_share"),
     )
     percentiles = exact_percentiles(counts, keys, "lag", {"median_lag": 50, "p95_lag": 95})
-    seconds = (
-        (F.col(name) / MICROS_PER_SECOND).alias(name) for name in ("median_lag", "p95_lag", "max_lag")
-    )
+    names = ("median_lag", "p95_lag", "max_lag")
+    seconds = ((F.col(name) / MICROS_PER_SECOND).alias(name) for name in names)
     return join_on(totals, percentiles, keys).select(*keys, "n_records", *seconds, "on_time_share")
 
 
@@ -182,7 +181,7 @@ def without_redeliveries(raw: DataFrame) -> DataFrame:
 
     Copies are combined before parsing, so each different line is parsed once.
     """
-    # Log lines all start alike. A hash in front of the key gives the sort something to tell them by.
+    # Log lines all start alike, so sorting them is much faster with a hash in front of the key.
     originals = raw.groupBy(F.xxhash64("json_document"), "json_document").agg(
         F.min(F.struct("loaded_at", "doc_id"))["doc_id"].alias("doc_id"),
         F.count("*").alias("n_copies"),

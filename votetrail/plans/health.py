@@ -72,7 +72,7 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
 
 
 def raw_log_count(raw: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Count documents, different documents and the :func:`rejected_lines`, without parsing again."""
+    """Count documents, different documents and :func:`rejected_lines`, without parsing again."""
 
     def tally(lines: DataFrame, sign: int) -> DataFrame:
         n_texts = F.count_distinct(digest("json_document")).alias("n_texts")
@@ -181,7 +181,7 @@ def sentiment_rule_audit(records: DataFrame) -> DataFrame:
 
 
 def collapsed_votes_audit(records: DataFrame) -> DataFrame:
-    """The vote ids that stand for several records, which the dataset folds into one row, and why."""
+    """The vote ids with several records, which the dataset folds into one row, and why."""
     versions = records.where(is_vote()).groupBy(*RECORD_COLUMNS).agg(F.count("*").alias("copies"))
     n_sentiments = sum(F.bool_or(F.col("sentiment") == kind).cast("bigint") for kind in SENTIMENTS)
     cause = (

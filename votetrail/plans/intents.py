@@ -6,21 +6,23 @@ A question is read in three steps:
 2. The other words are explained by the liked answers. A word is a *value* if the SQL quotes it,
    *filler* if the SQL needs no column beyond the named ones, and an *alias* of a column that the
    SQL keeps using unasked. No stop word list or dictionary is involved, so any language works.
-3. Readings whose most liked SQL is the same are merged into one intent.
+3. The columns and values make up the question's *reading*. Questions with one reading share an
+   intent. A reading with unexplained words joins a clearer one that has the same best liked SQL.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from votetrail.functions.columns import present
 from votetrail.functions.lsql import column_parts, literals, used_columns
-from votetrail.functions.sentiment import is_negative, is_positive, satisfaction_rate, vote_counts
-from votetrail.functions.text import normalized, words
+from votetrail.functions.sentiment import is_positive, satisfaction_rate, vote_counts
+from votetrail.functions.text import words
 from votetrail.operators.joins import join_on
 from votetrail.operators.ranking import first_per_key
 from votetrail.plans.prompts import PROMPT_KEY, with_prompt
+from votetrail.plans.vocabulary import with_listed_name
 from votetrail.sources.scratch import materialize
 
 # The least share of a word's liked answers that must speak for each role.
@@ -28,61 +30,70 @@ VALUE_SHARE = 0.5
 FILLER_SHARE = 0.15
 ALIAS_SHARE = 0.6
 
-# Reason codes that fault how an answer was put together, not how the question was understood.
-PRESENTATION_REASONS = ("WRONG_CHART", "TOO_SLOW", "INCOMPLETE_ANSWER")
+INTENT_KEY = ("datamodel_name", "intent")
+_READING_KEY = ("datamodel_name", "reading")
 
-_INTENT_KEY = ["datamodel_name", "intent"]
+
+def prompt_intent_clusters(dataset: DataFrame, terms: DataFrame) -> DataFrame:
+    """One row per model and prompt: its intent, and the votes and satisfaction of that intent."""
+    votes = interpret_votes(dataset, terms)
+    prompts = materialize(votes.groupBy(*PROMPT_KEY, "intent").agg(*vote_counts()))
+    intents = prompts.groupBy(*INTENT_KEY).agg(
+        F.count("*").alias("n_prompts"),
+        *(F.sum(name).alias(name) for name in ("n_feedback", "n_positive", "n_negative")),
+        satisfaction_rate(F.sum("n_positive"), F.sum("n_negative")),
+    )
+    return join_on(prompts.select(*PROMPT_KEY, "intent"), intents, INTENT_KEY)
 
 
 def interpret_votes(dataset: DataFrame, terms: DataFrame) -> DataFrame:
     """The votes that have a prompt, each with how its question was read.
 
-    Adds ``intent``, the ``asked`` columns, the ``used`` columns of the SQL, the intent's
-    ``liked_hash``, and one ``unknown_word`` of the question with its ``suggested_column``. Model
-    names are corrected to their spelling in ``terms``.
+    Adds ``intent``, the columns ``asked`` for, the columns ``used`` by the SQL, the reading's best
+    ``liked_hash``, and the ``unknown`` words, each with the column that it seems to mean. Model
+    names get their spelling in ``terms``, and a missing one is taken from the SQL.
     """
-    spellings = terms.groupBy(normalized("datamodel_name").alias("model_key")).agg(
-        F.min("datamodel_name").alias("listed_name")
-    )
-    used = F.transform(used_columns("lsql"), lambda column: column_parts(column)[-1])
-    votes = materialize(
-        with_prompt(dataset)
-        .join(spellings, normalized("datamodel_name") == F.col("model_key"), "left")
-        .select(
-            F.coalesce("listed_name", F.trim("datamodel_name")).alias("datamodel_name"),
-            "prompt",
-            "user_id",
-            "feedback_time",
-            "feedback_category",
-            "feedback_reason",
-            "lsql_hash",
-            used.alias("used"),
-            words(F.array_join(literals("lsql"), " ")).alias("quoted"),
-        )
-    )
+    votes = materialize(_questions_and_answers(dataset, terms))
     prompts = materialize(_match_vocabulary(votes.select(*PROMPT_KEY).distinct(), terms))
     # SQL is matched to votes by time, so a liked statement counts only if it fits the question.
+    fits = F.expr("size(asked) > 0 AND size(array_except(asked, used)) = 0")
     liked = materialize(
-        join_on(votes.where(is_positive() & present("lsql_hash")), prompts, PROMPT_KEY).where(
-            (F.size("asked") > 0) & (F.size(F.array_except("asked", "used")) == 0)
-        )
+        join_on(votes.where(is_positive() & present("lsql_hash")), prompts, PROMPT_KEY).where(fits)
     )
     readings = materialize(_read_prompts(prompts, _word_roles(liked)))
-    intents = join_on(readings, _merge_readings(readings, liked), ["datamodel_name", "reading"], "left")
-    intents = intents.withColumn("intent", F.coalesce("intent", "reading")).drop("reading")
-    return join_on(votes.drop("quoted"), intents, PROMPT_KEY)
+    intents = join_on(readings, _merge_readings(readings, liked), _READING_KEY, "left")
+    intents = intents.withColumn("intent", F.coalesce("intent", "reading"))
+    return join_on(votes.drop("quoted"), intents.drop("reading", "is_clear"), PROMPT_KEY)
+
+
+def _questions_and_answers(dataset: DataFrame, terms: DataFrame) -> DataFrame:
+    columns = used_columns("lsql")
+    model = F.coalesce("datamodel_name", column_parts(F.get(columns, 0))[0])
+    named = with_listed_name(with_prompt(dataset).withColumn("datamodel_name", model), terms)
+    return named.select(
+        F.coalesce("listed_name", F.trim("datamodel_name")).alias("datamodel_name"),
+        "prompt",
+        "user_id",
+        "feedback_time",
+        "feedback_category",
+        "feedback_reason",
+        "lsql_hash",
+        F.transform(columns, lambda column: column_parts(column)[-1]).alias("used"),
+        words(F.array_join(literals("lsql"), " ")).alias("quoted"),
+    )
 
 
 def _match_vocabulary(prompts: DataFrame, terms: DataFrame) -> DataFrame:
     """Add the columns ``asked`` for by name or synonym, and the ``leftover`` words."""
     names = F.array_prepend(F.coalesce("synonyms", F.array()), F.col("model_column"))
+    own_name_first = F.expr("(name != model_column, model_column)")
     phrases = (
         terms.withColumn("name", F.explode(names))
         .groupBy("datamodel_name", words("name").alias("phrase"))
-        .agg(F.min_by("model_column", F.expr("(name != model_column, model_column)")).alias("column"))
+        .agg(F.min_by("model_column", own_name_first).alias("column"))
         .withColumn("word", F.get("phrase", 0))
     )
-    longest_phrase = phrases.agg(F.max(F.size("phrase"))).scalar()
+    longest_phrase = phrases.agg(F.max(F.size("phrase"))).first()[0] or 0
     starts = (
         prompts.withColumn("words", F.split("prompt", " "))
         .select("*", F.posexplode("words").alias("first", "word"))
@@ -94,30 +105,29 @@ def _match_vocabulary(prompts: DataFrame, terms: DataFrame) -> DataFrame:
         .groupBy(*PROMPT_KEY)
         .agg(F.expr("collect_list(struct(first, first + size(phrase) AS stop, column)) AS spans"))
     )
-    inside_longer = "t.first <= s.first AND s.stop <= t.stop AND t != s"
+    in_longer_span = "exists(spans, t -> t.first <= s.first AND s.stop <= t.stop AND t != s)"
+    in_any_span = "exists(spans, s -> s.first <= i AND i < s.stop)"
     return (
         join_on(prompts, spans, PROMPT_KEY, "left")
-        .withColumn("spans", F.coalesce("spans", F.array()))
+        .withColumns({"spans": F.coalesce("spans", F.array()), "words": F.split("prompt", " ")})
         .selectExpr(
             *PROMPT_KEY,
-            f"array_distinct(filter(spans, s -> NOT exists(spans, t -> {inside_longer})).column) AS asked",
-            """array_distinct(filter(split(prompt, ' '),
-                (word, i) -> NOT exists(spans, s -> s.first <= i AND i < s.stop))) AS leftover""",
+            f"array_distinct(filter(spans, s -> NOT {in_longer_span}).column) AS asked",
+            f"array_distinct(filter(words, (word, i) -> NOT {in_any_span})) AS leftover",
         )
     )
 
 
 def _word_roles(liked: DataFrame) -> DataFrame:
-    """Per leftover ``word``, its ``role`` and, for an alias, its column. Models pool their evidence."""
-    uses = liked.select(
-        F.explode("leftover").alias("word"), "quoted", F.array_except("used", "asked").alias("unasked")
-    )
+    """Each leftover ``word``, its ``role``, and the ``column`` of an alias, over all models."""
+    unasked = F.array_except("used", "asked").alias("unasked")
+    uses = liked.select(F.explode("leftover").alias("word"), "quoted", unasked)
     totals = uses.groupBy("word").agg(
         F.count("*").alias("n"),
         F.count_if(F.array_contains("quoted", F.col("word"))).alias("n_quoted"),
         F.count_if(F.size("unasked") == 0).alias("n_needless"),
     )
-    pairs = uses.select("word", F.explode("unasked").alias("column")).groupBy("word", "column").count()
+    pairs = uses.withColumn("column", F.explode("unasked")).groupBy("word", "column").count()
     popularity = pairs.groupBy("column").agg(F.sum("count").alias("popularity"))
     likeliest = first_per_key(
         join_on(pairs, popularity, ["column"]), ["word"], [F.desc("count"), "popularity", "column"]
@@ -133,128 +143,43 @@ def _word_roles(liked: DataFrame) -> DataFrame:
 
 
 def _read_prompts(prompts: DataFrame, roles: DataFrame) -> DataFrame:
-    """Each prompt's ``reading``: its columns in brackets, then its values and unexplained words."""
+    """Each prompt's ``reading``: its columns in brackets, then its values and unexplained words.
+
+    The lists that are collected hold at most the words of one prompt.
+    """
     role, word = F.col("role"), F.col("word")
-    unexplained = role.isNull() & ~word.rlike(r"\A\d+\z")
-    unknown = F.when(
-        unexplained | (role == "alias"), F.struct(role.isNull().alias("unexplained"), word, "column")
-    )
-    leftovers = prompts.withColumn("word", F.explode_outer("leftover"))
+    by_default = F.when(word.rlike(r"\A\d+\z"), "value").otherwise("unexplained")
+    unknown = F.when(role.isin("alias", "unexplained"), F.struct("word", "column"))
     parts = (
-        join_on(leftovers, roles, ["word"], "left")
+        join_on(prompts.withColumn("word", F.explode("leftover")), roles, ["word"], "left")
+        .withColumn("role", F.coalesce(role, by_default))
+        .unionByName(prompts.where(F.size("leftover") == 0), allowMissingColumns=True)
         .groupBy(*PROMPT_KEY, "asked")
         .agg(
             F.collect_list("column").alias("implied"),
-            F.collect_list(F.when(role.isNull() | (role == "value"), word)).alias("values"),
-            F.min(unknown).alias("unknown"),
+            F.collect_list(F.when(role.isin("value", "unexplained"), word)).alias("kept"),
+            F.collect_list(unknown).alias("unknown"),
+            (F.count_if(role == "unexplained") == 0).alias("is_clear"),
         )
     )
     columns = F.transform(
         F.array_union("asked", "implied"), lambda column: F.format_string("[%s]", column)
     )
-    reading = F.concat_ws(" ", F.sort_array(columns), F.sort_array("values"))
-    return parts.select(
-        *PROMPT_KEY,
-        "asked",
-        F.coalesce(F.nullif(reading, F.lit("")), "prompt").alias("reading"),
-        F.col("unknown.word").alias("unknown_word"),
-        F.col("unknown.column").alias("suggested_column"),
-    )
+    reading = F.concat_ws(" ", F.sort_array(columns), F.sort_array("kept"))
+    reading = F.coalesce(F.nullif(reading, F.lit("")), "prompt")
+    return parts.withColumn("reading", reading).drop("implied", "kept")
 
 
 def _merge_readings(readings: DataFrame, liked: DataFrame) -> DataFrame:
-    """Give readings with the same most liked SQL one ``intent``: the best attested of them."""
+    """The ``liked_hash`` and the ``intent`` of each reading that has a liked answer."""
     support = (
         join_on(liked.select(*PROMPT_KEY, "lsql_hash"), readings, PROMPT_KEY)
-        .groupBy("datamodel_name", "reading", F.col("lsql_hash").alias("liked_hash"))
+        .groupBy(*_READING_KEY, "is_clear", F.col("lsql_hash").alias("liked_hash"))
         .count()
     )
     answer = ["datamodel_name", "liked_hash"]
-    best = first_per_key(support, ["datamodel_name", "reading"], [F.desc("count"), "liked_hash"])
-    names = first_per_key(best, answer, [F.desc("count"), "reading"])
-    return join_on(best.drop("count"), names.select(*answer, F.col("reading").alias("intent")), answer)
-
-
-def prompt_intent_clusters(dataset: DataFrame, terms: DataFrame) -> DataFrame:
-    """One row per model and prompt: its intent, and the votes and satisfaction of that intent."""
-    prompts = interpret_votes(dataset, terms).groupBy(*PROMPT_KEY, "intent").agg(*vote_counts())
-    prompts = materialize(prompts)
-    intents = prompts.groupBy(*_INTENT_KEY).agg(
-        F.count("*").alias("n_prompts"),
-        *(F.sum(name).alias(name) for name in ("n_feedback", "n_positive", "n_negative")),
-        satisfaction_rate(F.sum("n_positive"), F.sum("n_negative")),
-    )
-    return join_on(prompts.select(*PROMPT_KEY, "intent"), intents, _INTENT_KEY)
-
-
-def _blamed_layer() -> Column:
-    """The layer that one interpreted thumbs-down points at."""
-    ignored_a_column = F.size(F.array_except("asked", "used")) > 0
-    return (
-        F.when(F.upper("feedback_reason").isin(*PRESENTATION_REASONS), "instruction")
-        .when(F.col("lsql_hash") == F.col("liked_hash"), "knowledge")
-        .when(present("unknown_word"), "synonym")
-        .when(present("liked_hash") | F.isnull("used") | ignored_a_column, "instruction")
-        .otherwise("knowledge")
-    )
-
-
-def recommend_tuning_layer(
-    dataset: DataFrame, terms: DataFrame, releases: DataFrame, min_negative: int = 2
-) -> DataFrame:
-    """For each intent that keeps failing, the layer that most of its thumbs-down point at.
-
-    ``synonym``      the question had a word that the model lacks, and the SQL went astray
-    ``instruction``  the words were known, but the SQL or the presentation was not what was wanted
-    ``knowledge``    the SQL was what was asked for, so the definitions behind it are in dispute
-
-    ``last_tuned_at`` is the model's latest release of that layer, and ``n_negative_since`` tells
-    whether the failure has outlived it.
-    """
-    layers = ("synonym", "instruction", "knowledge")
-    tuned = releases.groupBy("datamodel_name").agg(
-        *(
-            F.max(F.when(F.col("tuned_layer") == layer, F.col("published_at"))).alias(layer)
-            for layer in layers
-        )
-    )
-    complaints = materialize(
-        interpret_votes(dataset, terms).where(is_negative()).withColumn("blamed", _blamed_layer())
-    )
-    cases = [
-        F.struct(
-            F.count_if(F.col("blamed") == layer).alias("n_blaming"),
-            F.lit(-index).alias("ease"),
-            F.lit(layer).alias("layer"),
-            F.max(layer).alias("last_tuned_at"),
-            F.count_if(F.isnull(layer) | (F.col("feedback_time") >= F.col(layer))).alias("n_since"),
-        )
-        for index, layer in enumerate(layers)
-    ]
-    failures = (
-        complaints.join(tuned, "datamodel_name", "left")
-        .groupBy(*_INTENT_KEY)
-        .agg(
-            F.count("*").alias("n_negative"),
-            F.count_distinct("user_id").alias("n_users"),
-            F.max("feedback_time").alias("last_negative"),
-            F.min("prompt").alias("sample_prompt"),
-            F.greatest(*cases).alias("best"),
-        )
-        .where(F.col("n_negative") >= min_negative)
-    )
-    gap = ["unknown_word", "suggested_column"]
-    gaps = complaints.where("blamed = 'synonym'").groupBy(*_INTENT_KEY, *gap).count()
-    worst_gap = first_per_key(gaps, _INTENT_KEY, [F.desc("count"), *gap])
-    return join_on(failures, worst_gap, _INTENT_KEY, "left").selectExpr(
-        *_INTENT_KEY,
-        "best.layer AS recommended_layer",
-        "best.n_blaming / n_negative AS confidence",
-        "n_negative",
-        "n_users",
-        *gap,
-        "sample_prompt",
-        "last_negative",
-        "best.last_tuned_at",
-        "best.n_since AS n_negative_since",
+    best = first_per_key(support, _READING_KEY, [F.desc("count"), "liked_hash"])
+    clearest = first_per_key(best, answer, [F.desc("is_clear"), F.desc("count"), "reading"])
+    return join_on(best, clearest.selectExpr(*answer, "reading AS clearest"), answer).selectExpr(
+        *_READING_KEY, "liked_hash", "IF(is_clear, reading, clearest) AS intent"
     )

@@ -58,7 +58,8 @@ def predict_negative_vote(
     score answers that nobody has voted on. Features are hashed, which bounds the model's size.
     It is saved in the new folder ``model_path``, unless the past shows only one kind of vote.
     """
-    vocabulary = known_words(terms).groupBy("datamodel_name").agg(F.collect_list("word").alias("known"))
+    by_model = known_words(terms).groupBy("datamodel_name")
+    vocabulary = by_model.agg(F.collect_list("word").alias("known"))
     answers = (
         dataset.where(is_decided() & present("feedback_time"))
         .join(vocabulary, "datamodel_name", "left")
@@ -69,7 +70,9 @@ def predict_negative_vote(
             _answer_traits().alias("traits"),
         )
     )
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=RISK_FEATURES, binary=True)
+    hashing = HashingTF(
+        inputCol="traits", outputCol="features", numFeatures=RISK_FEATURES, binary=True
+    )
     examples, past = materialize_measured(
         hashing.transform(answers).drop("traits"),
         n=F.count_if("is_past"),
@@ -80,9 +83,9 @@ def predict_negative_vote(
         regression = LogisticRegression(
             regParam=RISK_PENALTY / past["n"], standardization=False, maxIter=50, tol=1e-4
         )
-        model = regression.fit(examples.where("is_past").withColumn("label", F.expr("int(is_negative)")))
-        model.save(model_path)
-        # The fitted model holds on to the session, which can't be sent to tasks; the saved one doesn't.
+        lessons = examples.where("is_past").withColumn("label", F.col("is_negative").cast("int"))
+        regression.fit(lessons).save(model_path)
+        # A freshly fitted model holds on to the session, which cannot be sent to tasks.
         scored = LogisticRegressionModel.load(model_path).transform(scored)
         scored = scored.withColumn("risk", vector_to_array("probability")[1])
     else:
@@ -136,9 +139,9 @@ def infer_missing_reasons(dataset: DataFrame, cutoff: datetime) -> DataFrame:
     candidates = join_on(join_on(gains, familiar, ["feedback_ecid"]), reasons, ["reason"])
     score = F.expr("prior + gain - count * cost_per_word")
     best = first_per_key(candidates, ["feedback_ecid"], [score.desc(), "reason"])
-    return join_on(pending, best, ["feedback_ecid"], "left").select(
-        "feedback_ecid", "given_reason", F.coalesce("reason", commonest.scalar()).alias("predicted_reason")
-    )
+    predicted = F.coalesce("reason", commonest.scalar()).alias("predicted_reason")
+    inferred = join_on(pending, best, ["feedback_ecid"], "left")
+    return inferred.select("feedback_ecid", "given_reason", predicted)
 
 
 def complaint_topics(dataset: DataFrame, n_topics: int = 20, seed: int = 0) -> DataFrame:
@@ -150,7 +153,9 @@ def complaint_topics(dataset: DataFrame, n_topics: int = 20, seed: int = 0) -> D
     comments = materialize(
         _commented_complaints(dataset).select("feedback_ecid", "feedback_reason", "words")
     )
-    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=TOPIC_FEATURES, binary=True)
+    hashing = HashingTF(
+        inputCol="words", outputCol="counts", numFeatures=TOPIC_FEATURES, binary=True
+    )
     weighted = hashing.transform(comments.groupBy("words").count())
     points, measured = materialize_measured(
         Normalizer(inputCol="counts", outputCol="features").transform(weighted).drop("counts"),

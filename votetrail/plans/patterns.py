@@ -64,7 +64,9 @@ def pattern_exposure(dataset: DataFrame, records: DataFrame) -> DataFrame:
     disliked = (
         voters.where("n_negative > 0")
         .groupBy("lsql_hash")
-        .agg(F.sum("n_negative").alias("n_negative"), F.min("first_negative").alias("first_negative"))
+        .agg(
+            F.sum("n_negative").alias("n_negative"), F.min("first_negative").alias("first_negative")
+        )
     )
     lines = sql_request_lines(records).where(present("lsql_hash"))
     runs = lines.withColumn("lsql", digest("lsql")).distinct()
@@ -156,7 +158,8 @@ def failure_clusters(dataset: DataFrame) -> DataFrame:
         with_prompt(complaints).groupBy(*PROMPT_KEY, "lsql_hash").agg(F.count("*").alias("n"))
     )
     hubs = failures.groupBy(*PROMPT_KEY).agg(F.min("lsql_hash").alias("hub"))
-    components = connected_components(join_on(failures, hubs, PROMPT_KEY).select("lsql_hash", "hub"))
+    links = join_on(failures, hubs, PROMPT_KEY).select("lsql_hash", "hub")
+    components = connected_components(links)
     members = (
         failures.groupBy(F.col("lsql_hash").alias("node"))
         .agg(F.sum("n").alias("n"))

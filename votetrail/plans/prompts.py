@@ -24,7 +24,7 @@ def with_prompt(dataset: DataFrame) -> DataFrame:
 
 
 def failing_prompts(dataset: DataFrame) -> DataFrame:
-    """The prompts of each model that drew a thumbs-down: how often, from how many, and when last."""
+    """Each model's prompts that drew a thumbs-down: how often, from how many, and when last."""
     negative = is_negative()
     return (
         with_prompt(dataset)
@@ -66,7 +66,7 @@ def similar_liked_prompts(dataset: DataFrame, threshold: Fraction = Fraction(7,
     judged = with_prompt(dataset.where(is_decided() & present("datamodel_name")))
     prompts = materialize(
         judged.groupBy(*PROMPT_KEY)
-        .agg(F.bool_or(is_negative()).alias("is_probe"), F.bool_or(is_positive()).alias("is_target"))
+        .agg(F.max(is_negative()).alias("is_probe"), F.max(is_positive()).alias("is_target"))
         .withColumn("id", F.monotonically_increasing_id())
     )
     word_sets = prompts.withColumns(

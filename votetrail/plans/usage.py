@@ -160,9 +160,8 @@ def retry_after_negative(
 ) -> DataFrame:
     """For each thumbs-down, the user's next question and the sentiment of their next vote."""
     vote_columns = ["feedback_ecid", "user_id", "feedback_time", "utterance"]
-    votes = materialize(
-        dataset.where(present("user_id", "feedback_time")).select(*vote_columns, "feedback_category")
-    )
+    timed = dataset.where(present("user_id", "feedback_time"))
+    votes = materialize(timed.select(*vote_columns, "feedback_category"))
     complaints = votes.where(is_negative()).select(*vote_columns)
     sequels = {
         "retry_time": records.where(is_request()).selectExpr(
@@ -181,7 +180,7 @@ def retry_after_negative(
 
 
 def user_retention_cohorts(dataset: DataFrame, records: DataFrame) -> DataFrame:
-    """How many users are still active some weeks after their first vote, by that vote's sentiment."""
+    """How many users are still active some weeks after their first vote, by its sentiment."""
     first_vote = F.min(F.struct("feedback_time", "feedback_category"))
     voters = (
         dataset.where(present("user_id", "feedback_time"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from votetrail.functions.columns import present
 from votetrail.functions.lsql import column_parts, used_columns
-from votetrail.functions.sentiment import is_decided, is_negative, is_positive
-from votetrail.functions.text import distinct_words
+from votetrail.functions.sentiment import is_decided, is_negative, is_positive, vote_counts
+from votetrail.functions.text import distinct_words, has_words, normalized
 from votetrail.operators.joins import join_on
 from votetrail.operators.ranking import first_per_key
 from votetrail.sources.scratch import materialize
@@ -25,6 +25,52 @@ def known_words(terms: DataFrame) -> DataFrame:
     return terms.select("datamodel_name", F.explode(distinct_words(text)).alias("word")).distinct()
 
 
+def with_listed_name(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add ``listed_name``: the model of ``terms`` whose name has the words of the row's, if any."""
+    spellings = terms.groupBy(normalized("datamodel_name").alias("model_words")).agg(
+        F.min("datamodel_name").alias("listed_name")
+    )
+    same_words = normalized("datamodel_name") == F.col("model_words")
+    return rows.join(spellings, same_words, "left").drop("model_words")
+
+
+def model_name_variants(dataset: DataFrame, terms: DataFrame) -> DataFrame:
+    """The model names in votes that ``terms`` lacks, and which listed name each is a spelling of.
+
+    Reports compare names exactly, so these votes are missing from their model's figures.
+    """
+    names = dataset.groupBy("datamodel_name").agg(*vote_counts())
+    unlisted = with_listed_name(names.join(terms, "datamodel_name", "left_anti"), terms)
+    return unlisted.select("datamodel_name", "listed_name", *names.columns[1:])
+
+
+def ambiguous_synonyms(dataset: DataFrame, terms: DataFrame) -> DataFrame:
+    """The phrases that name several columns of one model, and the votes on questions with them."""
+    names = F.array_prepend(F.coalesce("synonyms", F.array()), F.col("model_column"))
+    column = F.concat_ws(".", "model_table", "model_column")
+    ambiguous = (
+        terms.withColumn("name", F.explode(names))
+        .where(has_words("name"))
+        .groupBy("datamodel_name", normalized("name").alias("phrase"))
+        .agg(F.sort_array(F.collect_set(column)).alias("columns"))
+        .where(F.size("columns") > 1)
+    )
+    by_first_word = ambiguous.withColumn("word", F.substring_index("phrase", " ", 1))
+    padded = F.format_string(" %s ", normalized("utterance"))
+    counts = (
+        dataset.withColumn("word", F.explode(distinct_words("utterance")))
+        .join(by_first_word, _MODEL_WORD)
+        .where(padded.contains(F.format_string(" %s ", "phrase")))
+        .groupBy("datamodel_name", "phrase")
+        .agg(*vote_counts())
+    )
+    return (
+        ambiguous.withColumn("columns", F.array_join("columns", ", "))
+        .join(counts, ["datamodel_name", "phrase"], "left")
+        .fillna(0, ["n_feedback", "n_positive", "n_negative", "n_unknown"])
+    )
+
+
 def synonym_gaps(dataset: DataFrame, terms: DataFrame) -> DataFrame:
     """Unknown words whose questions draw thumbs-down more often than the model's do overall."""
     totals = [F.sum(name).alias(name) for name in ("n_votes", "n_negative")]

@@ -54,7 +54,7 @@ class RawTable(StoredTable):
         self.append(self.as_rows(lines), tag)
 
     def load_new_objects(self, objects: DataFrame, cursor: datetime = EPOCH) -> bool:
-        """Land the objects created after the cursor that no earlier call has; tell if there were any.
+        """Land the objects created after the cursor that are still missing; tell if there were any.
 
         Progress is kept by name. Moving the cursor instead would lose a file that shows up late
         with an old or equal creation time. A load's names are committed before its lines, so a
@@ -80,7 +80,7 @@ class RawTable(StoredTable):
         return tag
 
     def next_doc_id(self) -> int:
-        """An id above all in use. Ids rise from write to write, so one write is enough to look at."""
+        """An id above all in use. Ids rise from write to write, so the newest write tells."""
         for commit in reversed(self._live_commits()):
             greatest = self._scan([commit], "added").agg(F.max("doc_id")).first()[0]
             if greatest is not None:

@@ -14,7 +14,7 @@ ever changed or deleted. A table has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
@@ -133,7 +133,8 @@ class StoredTable:
         net = net_change(self.added(*tags), self.removed(*tags)).withColumn("change_kind", kind)
         changes = materialize(net.where("change = 'added' OR change_kind = 'deleted'"))
         untouched = join_on(self.read(), changes.select(*self.key), self.key, "left_anti")
-        return untouched.withColumn("change_kind", F.lit("same")).unionByName(changes.drop("change"))
+        same = untouched.withColumn("change_kind", F.lit("same"))
+        return same.unionByName(changes.drop("change"))
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows."""

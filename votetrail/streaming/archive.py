@@ -19,6 +19,8 @@ from votetrail.streaming.runner import EVERY_MINUTE, start_job
 
 MAX_FILE_BYTES = 5_000 * 1_000
 
+_FILE_SCHEMA = "folder string, file_bytes binary"
+
 
 def pack_events(
     events: DataFrame, log_sources: DataFrame, max_file_bytes: int = MAX_FILE_BYTES
@@ -32,7 +34,7 @@ def pack_events(
         events.join(forwarded_logs(log_sources), "log_id")
         .select("folder", line)
         .sortWithinPartitions(F.xxhash64("folder"), "folder")
-        .mapInArrow(partial(pack_lines, max_bytes=max_file_bytes), "folder string, file_bytes binary")
+        .mapInArrow(partial(pack_lines, max_bytes=max_file_bytes), _FILE_SCHEMA)
     )
     now = to_utc(F.current_timestamp())
     pattern = f"%s/%s_{uuid4().hex[:12]}_%x.log.gz"
@@ -55,7 +57,11 @@ class Archiver:
     """
 
     def __init__(
-        self, bucket: Bucket, log_sources: DataFrame, path: str, max_file_bytes: int = MAX_FILE_BYTES
+        self,
+        bucket: Bucket,
+        log_sources: DataFrame,
+        path: str,
+        max_file_bytes: int = MAX_FILE_BYTES,
     ):
         self.bucket = bucket
         self.log_sources = log_sources

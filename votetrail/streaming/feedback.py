@@ -88,7 +88,8 @@ class FeedbackStore:
         new = self.evidence.added(tag)
         votes = self.evidence.read().where(is_vote()).withColumn("family", family("parent_ecid"))
         in_new_family = restriction(_families(new, "ecid"))
-        after_new_sql = restriction(nearby_slots(sql_messages(new), "sql_time", after=self.lookback))
+        new_sql = sql_messages(new)
+        after_new_sql = restriction(nearby_slots(new_sql, "sql_time", after=self.lookback))
         affected = (
             new.where(is_vote())
             .select("ecid")

@@ -25,7 +25,7 @@ def ingest_once(bucket: Bucket, raw: RawTable) -> None:
 def ingest_continuously(
     bucket: Bucket, raw: RawTable, every: timedelta = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Start the standing load, replacing a running one. It shares :func:`ingest_once`'s progress."""
+    """Start the standing load in place of any running one. Progress is shared with single loads."""
     return start_job(object_lines(bucket.watch()), raw.land, raw.path, every)
 
 

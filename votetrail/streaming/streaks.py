@@ -54,6 +54,7 @@ def _combine(stretches: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         }
     )
     run_start = F.coalesce(F.max("tail_start").over(earlier), F.lit(0))
+    first_break = F.min(F.when(broken, F.col("lead_end")))
     n_negative = F.sum("n_negative")
     return (
         marked.withColumn("joined_run", F.col("lead_end") - run_start)
@@ -62,7 +63,7 @@ def _combine(stretches: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
             F.sum("n_votes").alias("n_votes"),
             n_negative.alias("n_negative"),
             F.max("last_vote_time").alias("last_vote_time"),
-            F.coalesce(F.min(F.when(broken, F.col("lead_end"))), n_negative).alias("leading_streak"),
+            F.coalesce(first_break, n_negative).alias("leading_streak"),
             F.max(F.greatest("longest_streak", "joined_run")).alias("longest_streak"),
             (n_negative - F.coalesce(F.max("tail_start"), F.lit(0))).alias("current_streak"),
         )
