@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, event, frame, read_rows, sql_message, stamp, write_table
 from tests.compare import assert_matches_sql, assert_rows, connect
 from votetrail.jobs import all_jobs, plain_sql
+from votetrail.sources.inputs import stream_input
 from votetrail.sources.table import StoredTable
 from votetrail.streaming.counts import HourlySentiment, NegativeBursts
+from votetrail.streaming.deliveries import FirstDeliveries
 from votetrail.streaming.flat_log import FlatLog
 from votetrail.streaming.streaks import NegativeStreaks
 from votetrail.streaming.unanswered import UnansweredRequests
@@ -56,10 +60,10 @@ def test_three_deliveries_and_a_crash_equal_one_batch(
     assert_matches_sql(result, connect(awkward_dir), plain_sql(name))
 
 
-def feed(spark, job, tag, *events):
-    """Hand the job one batch twice, as after a failure, and return its table."""
-    for _ in range(2):
-        job.apply(frame(spark, "service_log", list(events)), tag)
+def feed(spark, job, name, *events):
+    """Deliver one more file of the service log to the job, and return its table."""
+    write_table(Path(job.path, f"service_log.parquet/{name}.parquet"), "service_log", list(events))
+    job.run_once(stream_input(spark, job.path, "service_log"))
     return job.read()
 
 
@@ -77,6 +81,15 @@ def test_each_raw_row_is_either_flattened_or_quarantined(spark, awkward_dir, tmp
     assert_rows(both, [(row["doc_id"],) for row in rows])
 
 
+def test_repeats_are_recognised_without_reading_the_table(spark, tmp_path, monkeypatch):
+    job = FirstDeliveries(spark, str(tmp_path))
+    feed(spark, job, "first", event("a", received=1))
+    with monkeypatch.context() as patch:
+        patch.setattr(job.events, "read", lambda *lookup: lookup and pytest.fail("table searched"))
+        feed(spark, job, "second", event("a", received=1), event("a", received=9), event("b"))
+    assert_rows(job.read().select("event_id", "received_at"), [("a", at(1)), ("b", at(0))])
+
+
 def test_an_earlier_delivery_takes_back_what_a_later_one_counted(spark, tmp_path):
     job = HourlySentiment(spark, str(tmp_path))
     counted = feed(spark, job, "first", vote("e", 0, "positive", received=9))

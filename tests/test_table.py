@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import random
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from votetrail.sources import table as table_module
-from votetrail.sources.scratch import CHECKPOINT_SETTING, materialize
+from votetrail.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
 from votetrail.sources.table import StoredTable
 
 
@@ -86,3 +87,11 @@ def test_scratch_tables_go_to_the_configured_shared_folder(spark, tmp_path, over
     override({CHECKPOINT_SETTING: str(tmp_path)})
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(str(tmp_path) in file for file in files)
+
+
+def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside = materialize(spark.range(3)).inputFiles()
+    assert inside and not any(Path(urlparse(file).path).exists() for file in inside)
+    assert outside.count() == 3

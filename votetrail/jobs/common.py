@@ -89,7 +89,7 @@ def archive_forwarded_logs(spark: SparkSession, data_dir: str, work_dir: str) ->
     """Archive what the service log has gained since the last call, and return the archive."""
     archive = Bucket(spark, f"{work_dir}/archive")
     archiver = Archiver(archive, read_input(spark, data_dir, "log_sources"), f"{work_dir}/outbox")
-    archiver.start(stream_input(spark, data_dir, "service_log"), every=None).awaitTermination()
+    archiver.run_once(stream_input(spark, data_dir, "service_log"))
     return archive
 
 

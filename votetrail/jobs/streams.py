@@ -1,6 +1,6 @@
 """Streaming jobs, run over whatever has arrived since their last run in the same ``work_dir``.
 
-To keep one running instead, hand its ``apply`` to :func:`votetrail.streaming.runner.start_job`.
+To keep one running instead, call ``start`` in place of ``run_once``.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from votetrail.streaming.counts import HourlySentiment, NegativeBursts
 from votetrail.streaming.deliveries import FirstDeliveries
 from votetrail.streaming.feedback import FeedbackStore
 from votetrail.streaming.flat_log import FlatLog
-from votetrail.streaming.runner import catch_up
 from votetrail.streaming.streaks import NegativeStreaks
 from votetrail.streaming.unanswered import UnansweredRequests
 
@@ -23,7 +22,7 @@ def stream_log_details(
 ) -> DataFrame:
     """Flatten documents as they land into a stored typed log, setting malformed lines aside."""
     job = FlatLog(spark, f"{work_folder(spark, work_dir)}/flat_log")
-    catch_up(stream_input(spark, data_dir, "raw_logs"), job.apply, job.path)
+    job.run_once(stream_input(spark, data_dir, "raw_logs"))
     return job.read()
 
 
@@ -32,7 +31,7 @@ def stream_first_deliveries(
 ) -> DataFrame:
     """Turn the at-least-once service log into a table that holds each event once."""
     job = FirstDeliveries(spark, f"{work_folder(spark, work_dir)}/first_deliveries")
-    catch_up(stream_input(spark, data_dir, "service_log"), job.apply, job.path)
+    job.run_once(stream_input(spark, data_dir, "service_log"))
     return job.read()
 
 
@@ -41,7 +40,7 @@ def stream_feedback_with_lsql(
 ) -> DataFrame:
     """Keep the vote dataset current straight from the service log, revising votes as needed."""
     job = FeedbackStore(spark, f"{work_folder(spark, work_dir)}/live_feedback")
-    catch_up(stream_input(spark, data_dir, "service_log"), job.apply, job.path)
+    job.run_once(stream_input(spark, data_dir, "service_log"))
     return job.read()
 
 
@@ -50,7 +49,7 @@ def stream_sentiment_windows(
 ) -> DataFrame:
     """Keep hourly vote counts and satisfaction per data model."""
     job = HourlySentiment(spark, f"{work_folder(spark, work_dir)}/hourly_sentiment")
-    catch_up(stream_input(spark, data_dir, "service_log"), job.apply, job.path)
+    job.run_once(stream_input(spark, data_dir, "service_log"))
     return job.read()
 
 
@@ -59,7 +58,7 @@ def stream_negative_bursts(
 ) -> DataFrame:
     """Keep alerts for the sliding hours in which a data model collects mostly thumbs-down."""
     job = NegativeBursts(spark, f"{work_folder(spark, work_dir)}/negative_bursts")
-    catch_up(stream_input(spark, data_dir, "service_log"), job.apply, job.path)
+    job.run_once(stream_input(spark, data_dir, "service_log"))
     return job.read()
 
 
@@ -68,7 +67,7 @@ def stream_negative_streaks(
 ) -> DataFrame:
     """Track each user's run of thumbs-down, to spot people who are losing trust."""
     job = NegativeStreaks(spark, f"{work_folder(spark, work_dir)}/negative_streaks")
-    catch_up(stream_input(spark, data_dir, "service_log"), job.apply, job.path)
+    job.run_once(stream_input(spark, data_dir, "service_log"))
     return job.read()
 
 
@@ -77,5 +76,5 @@ def stream_unanswered_requests(
 ) -> DataFrame:
     """Keep the list of questions for which no SQL followed within a minute."""
     job = UnansweredRequests(spark, f"{work_folder(spark, work_dir)}/unanswered_requests")
-    catch_up(stream_input(spark, data_dir, "service_log"), job.apply, job.path)
+    job.run_once(stream_input(spark, data_dir, "service_log"))
     return job.read()

@@ -31,6 +31,17 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
     return top_per_key(df, keys, order, 1, "_rank").drop("_rank")
 
 
+def ordered_chunks(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Cut the ordered rows into even runs: add their ``_chunk`` and a ``_serial`` that counts on.
+
+    End ``order`` with a unique column, since rows that tie cannot be parted. The borders come from
+    a sample, so the result is stored to give every later scan the same ones.
+    """
+    in_order = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = {"_chunk": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(in_order.withColumns(place))
+
+
 def number_rows(
     df: DataFrame,
     keys: Sequence[str],
@@ -40,16 +51,10 @@ def number_rows(
 ) -> DataFrame:
     """``row_number`` per key, and ``lead`` of the ``look_ahead`` columns as ``next_<name>``.
 
-    A range shuffle cuts large groups into ordered chunks. Rows are numbered within their chunk,
-    and only one summary row per chunk passes through a window over the whole key. End ``order``
-    with a unique column, since rows that tie cannot be parted.
+    Rows are numbered within their :func:`ordered_chunks`, and only one summary row per chunk passes
+    through a window over the whole key.
     """
-    in_order = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    chunks = materialize(
-        in_order.withColumns(
-            {"_chunk": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
+    chunks = ordered_chunks(df, [*keys, *order])
     summaries = chunks.groupBy(*keys, "_chunk").agg(
         F.count("*").alias("_size"),
         F.max("_serial").alias("_last_serial"),

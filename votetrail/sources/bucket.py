@@ -6,8 +6,7 @@ Whether the files lie in a folder or in a table, they are handled as *objects*:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from votetrail.functions.times import timestamp, to_utc
 from votetrail.operators.ranking import number_rows
+from votetrail.session import default_settings
 from votetrail.sources.file_tasks import unpack_blocks, write_files
 from votetrail.sources.filesystem import Folder
 from votetrail.sources.inputs import file_stream_options
@@ -24,7 +24,7 @@ from votetrail.sources.inputs import file_stream_options
 ASSISTANT_PREFIX = "assistant/"
 LARGE_FILE_BYTES = 8 << 20
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 _BLOCK_SCHEMA = "source_file string, block bigint, text binary"
 
 
@@ -76,8 +76,7 @@ class Bucket:
         )
 
 
-@contextmanager
-def many_small_files(spark: SparkSession) -> Iterator[None]:
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, tasks look up and read small files by the hundred, not by the handful.
 
     By default a stream spends one task on each file of a batch just to look it up, which takes
@@ -88,14 +87,7 @@ def many_small_files(spark: SparkSession) -> Iterator[None]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(lookups),
         "spark.sql.files.openCostInBytes": "256k",
     }
-    unset = [name for name in suited if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, suited[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return default_settings(spark, suited)
 
 
 def under_prefix(objects: DataFrame, prefix: str = ASSISTANT_PREFIX) -> DataFrame:

@@ -28,13 +28,6 @@ class Folder:
         """Make sure that this folder, or one of that name inside it, exists."""
         self._fs.mkdirs(self._child(name))
 
-    def create_temporary(self, label: str) -> str:
-        """Make a new folder inside this one that is removed when the application ends."""
-        child = self._child(f"{label}-{uuid4().hex}")
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return self._fs.makeQualified(child).toString()
-
     def names(self) -> list[str]:
         """The names of the entries in ascending order, without hidden ones."""
         if not self._fs.exists(self._path):
@@ -63,3 +56,17 @@ class Folder:
 
     def _child(self, name: str):
         return self._path_class(self._path, name)
+
+
+class TemporaryFolder(Folder):
+    """A new folder inside ``parent`` that is removed when the application ends, or sooner."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/votetrail-{uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder and what was written to it."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from votetrail.sources.filesystem import Folder
+from votetrail.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -15,6 +18,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # for the optimizer to broadcast.
 _PLAIN_PARQUET = {"compression": "snappy", "parquet.enable.dictionary": "false"}
 
+_current_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may lack one."""
@@ -29,8 +34,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the shared one, removed when the application ends."""
-    return Folder(spark, shared_folder(spark)).create_temporary("votetrail")
+    """A new folder in the shared one. It ends with the application or its :func:`scratch_scope`."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scope := _current_scope.get():
+        scope.callback(folder.remove)
+    return folder.uri
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block at its end; store the results before."""
+    with ExitStack() as scope:
+        scope.callback(_current_scope.reset, _current_scope.set(scope))
+        yield
 
 
 def materialize(df: DataFrame) -> DataFrame:

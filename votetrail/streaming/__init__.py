@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current as files and events arrive.
 
-Records may be weeks late and none may be dropped, so no watermark could ever release state held by
-the streaming engine. What a job must remember lives in stored tables instead. Each batch looks up
-the rows that it touches, restates them, and commits under the batch's tag, so replays are harmless.
+Records may be weeks late and none may be dropped, so there is no watermark and no result is ever
+final. Each batch restates the stored rows that it touches and commits under the batch's tag, which
+makes a replay harmless.
 """

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from votetrail.functions.times import day_of, to_utc
 from votetrail.plans.service_log import event_as_json, forwarded_logs
 from votetrail.sources.bucket import Bucket
 from votetrail.sources.file_tasks import pack_lines
 from votetrail.sources.table import StoredTable
-from votetrail.streaming.runner import EVERY_MINUTE, start_job
+from votetrail.streaming.runner import StreamJob
 
 MAX_FILE_BYTES = 5_000 * 1_000
 
@@ -49,8 +47,8 @@ def pack_events(
     )
 
 
-class Archiver:
-    """Writes each event of the forwarded logs to the bucket exactly once.
+class Archiver(StreamJob):
+    """Writes each event of the forwarded logs to the bucket exactly once, a batch a minute.
 
     A batch's files are first committed to an outbox table at ``path`` and only then copied to the
     bucket. A replay after a failure therefore completes the same files instead of cutting new ones.
@@ -63,16 +61,12 @@ class Archiver:
         path: str,
         max_file_bytes: int = MAX_FILE_BYTES,
     ):
+        super().__init__(path)
         self.bucket = bucket
         self.log_sources = log_sources
         self.max_file_bytes = max_file_bytes
         self.outbox = StoredTable(bucket.spark, path)
 
-    def apply(self, events: DataFrame, tag: str) -> None:
-        """Archive one batch of the service log."""
-        self.outbox.replace(pack_events(events, self.log_sources, self.max_file_bytes), tag)
+    def apply(self, batch: DataFrame, tag: str) -> None:
+        self.outbox.replace(pack_events(batch, self.log_sources, self.max_file_bytes), tag)
         self.bucket.write(self.outbox.added(tag))
-
-    def start(self, events: DataFrame, every: timedelta | None = EVERY_MINUTE) -> StreamingQuery:
-        """Archive a stream, flushing at each interval; without one, what has arrived so far."""
-        return start_job(events, self.apply, self.outbox.path, every)

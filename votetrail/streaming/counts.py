@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votetrail.functions.columns import present
@@ -20,7 +21,7 @@ from votetrail.functions.times import day_of, interval, slot_start
 from votetrail.operators.joins import key_filter
 from votetrail.sources.scratch import materialize
 from votetrail.sources.table import StoredTable
-from votetrail.streaming.deliveries import Ledger, relevant_values
+from votetrail.streaming.deliveries import FirstDeliveries, only_where
 
 WINDOW = timedelta(hours=1)
 BURST_STEP = timedelta(minutes=15)
@@ -70,58 +71,55 @@ class DailySentiment:
         return days.agg(*vote_counts()).drop("n_unknown", "satisfaction_rate")
 
 
-def _timed_votes(events: DataFrame) -> DataFrame:
-    return relevant_values(
-        events,
-        present("feedback", "event_time"),
-        event_time=F.col("event_time"),
-        datamodel_name=F.col("datamodel_name"),
-        feedback_category=sentiment(),
-    )
-
-
-class HourlySentiment:
-    """Keeps vote counts per clock hour and data model, straight from the service log."""
+class WindowCounts(FirstDeliveries):
+    """Keeps ``counts`` of votes per time window and data model, straight from the service log."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self.votes = Ledger(spark, f"{path}/events")
+        super().__init__(spark, path)
         self.counts = StoredTable(spark, f"{path}/counts", key=["window_start", "datamodel_name"])
 
-    def apply(self, events: DataFrame, tag: str) -> None:
-        """Take in one batch of the service log."""
-        self.votes.record(_timed_votes(events), tag)
-        follow_counts(self.counts, self.votes, tag, self._count)
+    def values(self) -> list[Column]:
+        return only_where(
+            present("feedback", "event_time"),
+            event_time=F.col("event_time"),
+            datamodel_name=F.col("datamodel_name"),
+            feedback_category=sentiment(),
+        )
+
+    def follow(self, tag: str) -> None:
+        follow_counts(self.counts, self.events, tag, self.count)
+
+    @abstractmethod
+    def count(self, votes: DataFrame) -> DataFrame:
+        """The counts that some of the stored events contribute to their windows."""
+
+
+class HourlySentiment(WindowCounts):
+    """Keeps vote counts per clock hour and data model."""
 
     def read(self) -> DataFrame:
         """The counts and the satisfaction of every hour and model with a vote."""
         rate = satisfaction_rate(F.col("n_positive"), F.col("n_negative"))
         return self.counts.read().select("*", rate)
 
-    @staticmethod
-    def _count(votes: DataFrame) -> DataFrame:
+    def count(self, votes: DataFrame) -> DataFrame:
         hour = slot_start("event_time", WINDOW).alias("window_start")
         timed = votes.where(present("event_time"))
         return timed.groupBy(hour, "datamodel_name").agg(*vote_counts()).drop("satisfaction_rate")
 
 
-class NegativeBursts:
+class NegativeBursts(WindowCounts):
     """Keeps an alert for each sliding hour in which a data model drew mostly thumbs-down.
 
     Late thumbs-up can tip a window back, and its alert is then withdrawn.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        key = ["window_start", "datamodel_name"]
-        self.path = path
-        self.votes = Ledger(spark, f"{path}/events")
-        self.counts = StoredTable(spark, f"{path}/counts", key)
-        self.alerts = StoredTable(spark, f"{path}/alerts", key)
-
-    def apply(self, events: DataFrame, tag: str) -> None:
-        """Take in one batch of the service log."""
-        self.votes.record(_timed_votes(events), tag)
-        follow_counts(self.counts, self.votes, tag, self._count)
+        super().__init__(spark, path)
+        self.alerts = StoredTable(spark, f"{path}/alerts", self.counts.key)
+
+    def follow(self, tag: str) -> None:
+        super().follow(tag)
         n_negative = F.col("n_negative")
         burst = (n_negative >= BURST_MIN_NEGATIVE) & (2 * n_negative > F.col("n_votes"))
         new, old = self.counts.added(tag), self.counts.removed(tag)
@@ -131,8 +129,7 @@ class NegativeBursts:
         """The alerts that stand."""
         return self.alerts.read()
 
-    @staticmethod
-    def _count(votes: DataFrame) -> DataFrame:
+    def count(self, votes: DataFrame) -> DataFrame:
         latest = slot_start("event_time", BURST_STEP)
         starts = [latest - interval(back * BURST_STEP) for back in range(WINDOW // BURST_STEP)]
         return (

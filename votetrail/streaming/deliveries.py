@@ -6,61 +6,79 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votetrail.operators.joins import key_filter
-from votetrail.operators.ranking import first_per_key
 from votetrail.plans.service_log import event_records
 from votetrail.sources.scratch import materialize
 from votetrail.sources.table import StoredTable
+from votetrail.streaming.runner import StreamJob
 
 
-def earliest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Of each ``event_id``, the row with the least ``received_at``."""
-    return first_per_key(deliveries, ["event_id"], ["received_at"])
+def only_where(relevant: Column, **values: Column) -> list[Column]:
+    """The named values, null for the events that a job does not care about.
 
-
-def relevant_values(events: DataFrame, relevant: Column, **values: Column) -> DataFrame:
-    """Deliveries for a :class:`Ledger`, with the values of the flat log that one job needs.
-
-    The values are null where the event is not ``relevant``. Such an event must be remembered all
-    the same, since it outranks any later delivery under its id.
+    Such events cannot just be filtered out, since each outranks later deliveries under its id.
     """
-    kept = (F.when(relevant, value).alias(name) for name, value in values.items())
-    return event_records(events).select("event_id", "received_at", *kept)
+    return [F.when(relevant, value).alias(name) for name, value in values.items()]
+
 
+class FirstDeliveries(StreamJob):
+    """Keeps in ``events`` each event of the service log once, as it was first received.
 
-class Ledger(StoredTable):
-    """The first delivery of every event seen so far.
+    Spark's state store remembers each id's earliest delivery, so a repeat is recognised without
+    reading the table, however late it comes. The table is searched only when an earlier delivery
+    turns up after a later one, to take that one back.
 
-    An earlier delivery may arrive after a later one and then replaces it. So ``added(tag)`` and
-    ``removed(tag)`` tell a job exactly what a batch brought and what it took back.
+    Subclasses choose the :meth:`values` to keep, and :meth:`follow` the changes of ``events``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, key=["event_id"])
+        super().__init__(path)
+        self.events = StoredTable(spark, f"{path}/events", key=["event_id"])
 
-    def record(self, deliveries: DataFrame, tag: str) -> None:
-        """Take in one batch of deliveries."""
-        if not self.commits():
-            self.append(earliest_deliveries(deliveries), tag)
-        elif not self.has(tag):
-            arrived = materialize(deliveries)
-            known = materialize(self.read(key_filter(arrived.select("event_id"))))
-            self.merge(earliest_deliveries(known.unionByName(arrived)), known, tag)
+    def values(self) -> list[Column]:
+        """What to keep of the flat log's columns."""
+        return [F.col(name) for name in ("event_time", "ecid", "user_id", "feedback")]
 
-
-class FirstDeliveries:
-    """Keeps a table with each event of the service log once, however late a repeat comes."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self.events = Ledger(spark, f"{path}/events")
-
-    def apply(self, events: DataFrame, tag: str) -> None:
-        """Take in one batch of the service log."""
-        deliveries = event_records(events).select(
-            "event_id", "log_id", "received_at", "event_time", "ecid", "user_id", "feedback"
-        )
-        self.events.record(deliveries, tag)
+    def follow(self, tag: str) -> None:
+        """Update further tables from what the write with this tag did to ``events``."""
 
     def read(self) -> DataFrame:
         """One row per event."""
         return self.events.read()
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The deliveries that are the earliest so far, and whether each ``overtakes`` another."""
+        # In a stream this is the batch's own time, which a replay of the batch gets again.
+        this_batch = F.current_timestamp()
+        delivery = F.struct(
+            "received_at",
+            this_batch.alias("batch"),
+            F.struct("log_id", "received_at", *self.values()).alias("row"),
+        )
+        seen = (
+            event_records(stream)
+            .select("event_id", delivery.alias("delivery"))
+            .groupBy("event_id")
+            .agg(
+                F.min("delivery").alias("earliest"),
+                (F.min("delivery.batch") != F.max("delivery.batch")).alias("overtakes"),
+            )
+        )
+        news = seen.where(F.col("earliest.batch") == this_batch)
+        return news.select("event_id", "earliest.row.*", "overtakes")
+
+    def apply(self, batch: DataFrame, tag: str) -> None:
+        if self.events.has(tag):
+            # The table is up to date, but the state store advances only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        elif not self.events.commits():
+            self.events.append(batch.drop("overtakes"), tag)
+        else:
+            self._record(materialize(batch), tag)
+        self.follow(tag)
+
+    def _record(self, news: DataFrame, tag: str) -> None:
+        overtaken = news.where("overtakes").select("event_id")
+        if overtaken.isEmpty():
+            self.events.append(news.drop("overtakes"), tag)
+        else:
+            self.events.merge(news.drop("overtakes"), self.events.read(key_filter(overtaken)), tag)

@@ -28,11 +28,12 @@ from votetrail.sources.raw_table import RawTable
 from votetrail.sources.scratch import materialize
 from votetrail.sources.table import StoredTable
 from votetrail.streaming.restate import nearby_slots, restate, restriction
+from votetrail.streaming.runner import StreamJob
 
 ORIGIN_TAG = "origin"
 
 
-class FeedbackStore:
+class FeedbackStore(StreamJob):
     """Keeps ``dataset`` equal to the vote dataset of all records taken in so far.
 
     ``evidence`` holds the few values of each record that can bear on a vote. New records are used
@@ -40,14 +41,14 @@ class FeedbackStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, lookback: timedelta = LOOKBACK):
-        self.path = path
+        super().__init__(path)
         self.lookback = lookback
         self.evidence = StoredTable(spark, f"{path}/evidence")
         self.dataset = StoredTable(spark, f"{path}/dataset", key=["feedback_ecid"])
 
-    def apply(self, events: DataFrame, tag: str) -> None:
+    def apply(self, batch: DataFrame, tag: str) -> None:
         """Take in one batch of the service log."""
-        self.add_records(event_records(events), tag)
+        self.add_records(event_records(batch), tag)
 
     def add_records(self, records: DataFrame, tag: str) -> None:
         """Take in one batch of the flat log."""

@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votetrail.plans.datasets import RECORD_COLUMNS, parse_records
+from votetrail.sources.inputs import use_all_cores
 from votetrail.sources.table import StoredTable
+from votetrail.streaming.runner import StreamJob
 
 
-class FlatLog:
+class FlatLog(StreamJob):
     """Sends each raw row either to the typed table ``records`` or to ``quarantine``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        super().__init__(path)
         self.records = StoredTable(spark, f"{path}/records")
         self.quarantine = StoredTable(spark, f"{path}/quarantine")
 
-    def apply(self, raw: DataFrame, tag: str) -> None:
+    def apply(self, batch: DataFrame, tag: str) -> None:
         """Parse one batch of the raw table once and append it to the two tables."""
         rejected_line = F.when(~F.col("is_record"), F.col("json_document")).alias("json_document")
-        parsed = parse_records(raw).select(
+        parsed = parse_records(use_all_cores(batch, "doc_id")).select(
             "is_record", "doc_id", "source_file", rejected_line, *RECORD_COLUMNS
         )
         parsed.persist()

@@ -13,13 +13,13 @@ from votetrail.sources.bucket import Bucket, many_small_files, object_lines
 from votetrail.sources.inputs import use_all_cores
 from votetrail.sources.raw_table import RawTable
 from votetrail.sources.scratch import materialize
-from votetrail.streaming.runner import EVERY_MINUTE, catch_up, running_job, start_job
+from votetrail.streaming.runner import EVERY_MINUTE, running_job, start_job
 
 
 def ingest_once(bucket: Bucket, raw: RawTable) -> None:
     """Land the files that have not been landed yet. The first call is the backfill."""
     with many_small_files(raw.spark):
-        catch_up(object_lines(bucket.watch()), raw.land, raw.path)
+        start_job(object_lines(bucket.watch()), raw.land, raw.path, every=None).awaitTermination()
 
 
 def ingest_continuously(

@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from votetrail.session import default_settings
+from votetrail.sources.scratch import scratch_scope
+
 EVERY_MINUTE = timedelta(minutes=1)
 
+# State is never evicted, so it belongs on disk, and a checkpoint should hold only what changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def running_job(spark: SparkSession, path: str) -> StreamingQuery | None:
     """The job of this session that is feeding ``path``, if one is running."""
@@ -17,7 +30,7 @@ def running_job(spark: SparkSession, path: str) -> StreamingQuery | None:
 
 
 def start_job(
-    stream: DataFrame, apply: Callable[[DataFrame, str], object], path: str, every: timedelta | None
+    stream: DataFrame, apply: Callable[[DataFrame, str], None], path: str, every: timedelta | None
 ) -> StreamingQuery:
     """Call ``apply(batch, tag)`` on new data at each interval, in place of any job on ``path``.
 
@@ -25,23 +38,50 @@ def start_job(
     ``path``, so it cannot be parted from the tables that it describes. A batch that is replayed
     after a failure comes with the same tag.
     """
+
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply(batch, f"batch-{number}")
+
     previous = running_job(stream.sparkSession, path)
     if previous is not None:
         previous.stop()
     writer = (
         stream.writeStream.queryName(_job_name(path))
+        .outputMode("update")
         .option("checkpointLocation", f"{path}/_checkpoint")
-        .foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
+        .foreachBatch(apply_batch)
     )
     if every is None:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{every.total_seconds():.3f} seconds").start()
-
-
-def catch_up(stream: DataFrame, apply: Callable[[DataFrame, str], object], path: str) -> None:
-    """Run a job over everything that has arrived since its last run, and wait for it."""
-    start_job(stream, apply, path, every=None).awaitTermination()
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{every.total_seconds():.3f} seconds")
+    with default_settings(stream.sparkSession, _STATE_ON_DISK):
+        return writer.start()
 
 
 def _job_name(path: str) -> str:
     return f"votetrail:{path.rstrip('/')}"
+
+
+class StreamJob(ABC):
+    """A job that keeps the tables under ``path`` current."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The part of the work that runs in the stream itself, ahead of :meth:`apply`."""
+        return stream
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, tag: str) -> None:
+        """Take in one batch. Doing so again under the same tag must change nothing."""
+
+    def start(self, stream: DataFrame, every: timedelta = EVERY_MINUTE) -> StreamingQuery:
+        """Keep running, in place of any earlier start."""
+        return start_job(self.prepare(stream), self.apply, self.path, every)
+
+    def run_once(self, stream: DataFrame) -> None:
+        """Work off everything that has arrived since the last run."""
+        start_job(self.prepare(stream), self.apply, self.path, every=None).awaitTermination()

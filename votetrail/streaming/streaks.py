@@ -9,21 +9,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from votetrail.functions.columns import present
 from votetrail.functions.sentiment import NEGATIVE, POSITIVE, sentiment
 from votetrail.functions.times import time_slot
 from votetrail.operators.asof import SLOT
+from votetrail.operators.ranking import ordered_chunks
 from votetrail.sources.table import StoredTable
-from votetrail.streaming.deliveries import Ledger, relevant_values
+from votetrail.streaming.deliveries import FirstDeliveries, only_where
 from votetrail.streaming.restate import restate
 
 
 def slot_stretches(votes: DataFrame) -> DataFrame:
-    """One stretch per user and time slot, from votes with a ``negative`` flag of 0 or 1."""
-    single = votes.where(present("user_id")).withColumns(
+    """One stretch per user and time slot, from votes with a ``negative`` flag of 0 or 1.
+
+    A flood of votes within one slot is summarised in chunks first, so that tasks share it.
+    """
+    slot, order = ["user_id", "slot"], ["event_time", "event_id"]
+    counted = votes.where(present("user_id")).select(*slot, *order, "negative")
+    single = ordered_chunks(counted, [*slot, *order]).withColumns(
         {
             "n_votes": F.lit(1),
             "last_vote_time": F.col("event_time"),
@@ -33,7 +39,7 @@ def slot_stretches(votes: DataFrame) -> DataFrame:
             ),
         }
     )
-    return _combine(single, ["user_id", "slot"], ["event_time", "event_id"])
+    return _combine(_combine(single, [*slot, "_chunk"], ["_serial"]), slot, ["_chunk"])
 
 
 def user_streaks(stretches: DataFrame) -> DataFrame:
@@ -70,31 +76,29 @@ def _combine(stretches: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     )
 
 
-class NegativeStreaks:
+class NegativeStreaks(FirstDeliveries):
     """Keeps one row per user with their longest and their current run of thumbs-down."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self.votes = Ledger(spark, f"{path}/events")
+        super().__init__(spark, path)
         self.stretches = StoredTable(spark, f"{path}/stretches", key=["user_id", "slot"])
         self.users = StoredTable(spark, f"{path}/users", key=["user_id"])
 
-    def apply(self, events: DataFrame, tag: str) -> None:
-        """Take in one batch of the service log."""
-        votes = relevant_values(
-            events,
+    def values(self) -> list[Column]:
+        return only_where(
             present("user_id", "event_time") & sentiment().isin(POSITIVE, NEGATIVE),
             user_id=F.col("user_id"),
             slot=time_slot("event_time", SLOT),
             event_time=F.col("event_time"),
             negative=(sentiment() == NEGATIVE).cast("int"),
         )
-        self.votes.record(votes, tag)
-        touched = self.votes.changed(tag).where(present("user_id"))
+
+    def follow(self, tag: str) -> None:
+        touched = self.events.changed(tag).where(present("user_id"))
         restate(
             self.stretches,
             touched.select("user_id", "slot"),
-            lambda restrict: slot_stretches(self.votes.read(restrict)),
+            lambda restrict: slot_stretches(self.events.read(restrict)),
             tag,
         )
         restate(

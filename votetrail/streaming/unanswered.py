@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votetrail.functions.columns import present
@@ -14,28 +14,25 @@ from votetrail.operators.asof import SLOT, asof_join
 from votetrail.operators.joins import Restriction
 from votetrail.sources.scratch import materialize
 from votetrail.sources.table import StoredTable, everything
-from votetrail.streaming.deliveries import Ledger, relevant_values
+from votetrail.streaming.deliveries import FirstDeliveries, only_where
 from votetrail.streaming.restate import nearby_slots, restate, restriction
 
 PATIENCE = timedelta(seconds=60)
 
 
-class UnansweredRequests:
+class UnansweredRequests(FirstDeliveries):
     """Keeps the requests that no SQL line of the same user follows within ``patience``.
 
     A request is listed as soon as it arrives and withdrawn when its answer does, however late.
     """
 
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = PATIENCE):
-        self.path = path
+        super().__init__(spark, path)
         self.patience = patience
-        self.events = Ledger(spark, f"{path}/events")
         self.unanswered = StoredTable(spark, f"{path}/unanswered", key=["event_id"])
 
-    def apply(self, events: DataFrame, tag: str) -> None:
-        """Take in one batch of the service log."""
-        deliveries = relevant_values(
-            events,
+    def values(self) -> list[Column]:
+        return only_where(
             present("user_id", "event_time") & (is_request() | is_sql_line()),
             user_id=F.col("user_id"),
             slot=time_slot("event_time", SLOT),
@@ -44,7 +41,8 @@ class UnansweredRequests:
             datamodel_name=F.col("datamodel_name"),
             utterance=F.when(is_request(), F.col("utterance")),
         )
-        self.events.record(deliveries, tag)
+
+    def follow(self, tag: str) -> None:
         touched = nearby_slots(self.events.changed(tag), "event_time", before=self.patience)
         restate(self.unanswered, touched, self._find_unanswered, tag)
 
