@@ -6,7 +6,7 @@ import random
 from collections import Counter
 from datetime import timedelta
 from fractions import Fraction
-from itertools import combinations, groupby
+from itertools import combinations, groupby, permutations
 
 import numpy as np
 import pytest
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at
 from tests.compare import assert_rows
+from votetrail.operators import similarity
 from votetrail.operators.asof import asof_join, interval_join
 from votetrail.operators.effects import item_effects
 from votetrail.operators.graphs import connected_components, find_roots
@@ -23,7 +24,6 @@ from votetrail.operators.itemsets import frequent_itemsets
 from votetrail.operators.joins import key_filter, salted_join
 from votetrail.operators.quantiles import exact_percentiles, histogram
 from votetrail.operators.ranking import number_rows, repeat_rows
-from votetrail.operators.similarity import similar_partner
 
 # Whole multiples of ten minutes and their neighbours, so that slot and window edges are hit.
 instants = st.builds(
@@ -187,26 +187,38 @@ def test_item_effects_reach_the_least_squares_optimum(spark):
     assert [row.adjusted_score for row in fitted] == pytest.approx(expected, abs=1e-4)
 
 
-@pytest.mark.parametrize("threshold", [Fraction(7, 10), Fraction(1, 2)])
-def test_every_set_with_a_partner_finds_one(spark, threshold):
+def assert_partners_are_complete(spark, sets, threshold):
     rng = random.Random(6)
-    sets = [rng.sample(range(22), rng.randrange(1, 11)) for _ in range(500)]
-    for size in range(30, 62):
-        tokens = rng.sample(range(400), size)
-        sets += [tokens, tokens[: int(size * threshold) + rng.randrange(2)]]
     rows = [
         (number, number // 2 % 2, tokens, rng.random() < 0.7, rng.random() < 0.7)
         for number, tokens in enumerate(sets)
     ]
-    similar = {
-        (probe[0], target[0]): similarity
-        for probe in rows
-        for target in rows
-        if probe[3] and target[4] and probe is not target and probe[1] == target[1]
-        if (similarity := Fraction(len({*probe[2]} & {*target[2]}), len({*probe[2], *target[2]})))
-        >= threshold
-    }
+    similar = {}
+    for probe, target in permutations(rows, 2):
+        if probe[3] and target[4] and probe[1] == target[1]:
+            jaccard = Fraction(len({*probe[2]} & {*target[2]}), len({*probe[2], *target[2]}))
+            if jaccard >= threshold:
+                similar[probe[0], target[0]] = float(jaccard)
     schema = "id bigint, scope int, tokens array<int>, is_probe boolean, is_target boolean"
-    found = similar_partner(spark.createDataFrame(rows, schema), threshold).collect()
+    found = similarity.similar_partner(spark.createDataFrame(rows, schema), threshold).collect()
     assert sorted(row.id for row in found) == sorted({probe for probe, _ in similar})
-    assert all(row.similarity == float(similar[row.id, row.partner_id]) for row in found)
+    assert all(row.similarity == similar[row.id, row.partner_id] for row in found)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(7, 10), Fraction(1, 2)])
+def test_sets_of_any_size_find_their_partners(spark, monkeypatch, threshold):
+    monkeypatch.setattr(similarity, "PAIRS_PER_PATH", 1)
+    rng = random.Random(7)
+    sets = [rng.sample(range(22), rng.randrange(1, 11)) for _ in range(400)]
+    sets += [[*range(1000, 1050), *rng.sample(range(2000, 2100), 12)] for _ in range(100)]
+    for size in range(30, 62):
+        tokens = rng.sample(range(400), size)
+        sets += [tokens, tokens[: int(size * threshold) + rng.randrange(2)]]
+    assert_partners_are_complete(spark, sets, threshold)
+
+
+def test_partners_are_found_even_if_every_bucket_counts_as_crowded(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIRS_PER_PATH", 0)
+    rng = random.Random(8)
+    sets = [rng.sample(range(14), rng.randrange(1, 8)) for _ in range(300)]
+    assert_partners_are_complete(spark, sets, Fraction(7, 10))

@@ -1,19 +1,33 @@
-"""Finding a similar set for each of many sets, exactly and without comparing all pairs."""
+"""Finding a similar set for each of many sets, exactly and without comparing all pairs.
+
+With tokens ordered from rare to common, two similar sets can skip only a few tokens before each
+one that they share (prefix filtering: Xiao et al., "Efficient Similarity Joins for Near Duplicate
+Detection", 2008). A *path* is one guess at a set's first shared tokens, and paths with the same
+tokens meet in a *bucket*.
+
+A small bucket is compared in full. A crowded one is compared with just its smallest target, which
+settles crowds of near copies at once, and its paths then grow by one token to split it. No partner
+is missed: paths that grow long enough prove a partnership, and one with the smallest target too.
+"""
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from votetrail.operators.joins import join_on, salted_join
 from votetrail.operators.ranking import first_per_key
-from votetrail.sources.scratch import materialize
+from votetrail.sources.scratch import materialize, materialize_measured
 
-MAX_SIZE_FOR_PAIRS = 40
+# A bucket is crowded if it has this many times more pairs than it would have paths after growing.
+PAIRS_PER_PATH = 12
 
-_SHELF = ["signature", "target_size", "target_reach"]
+# Larger sets may skip so many tokens that growing their paths would cost more than it saves.
+MAX_GROWING_SIZE = 40
 
 
 def similar_partner(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -22,38 +36,35 @@ def similar_partner(sets: DataFrame, threshold: Fraction) -> DataFrame:
     ``sets`` has a unique ``id``, a ``scope``, an array of distinct ``tokens`` and the flags
     ``is_probe`` and ``is_target``; it is scanned twice. A partner is another set of the same scope
     that is a target and whose Jaccard similarity reaches the threshold.
-
-    With tokens ordered from rare to common, similar sets must share their first common tokens
-    early on (prefix filtering: Xiao et al., "Efficient Similarity Joins for Near Duplicate
-    Detection", 2008). Targets are put on shelves by such a signature, their size and the overlap
-    still possible, and a probe visits only the shelves that could hold a partner. It first tries
-    two targets per shelf, which settles crowds of near copies in linear time. Probes still without
-    a partner then try the rest, so none is missed.
     """
     ordered = materialize(_rarest_first(sets))
-    shelved = materialize(
-        _signatures(ordered.where("is_target"), threshold, as_target=True).withColumnsRenamed(
-            {"id": "partner_id", "size": "target_size", "reach": "target_reach"}
+    paths = _empty_paths(ordered, threshold)
+    found = []
+    for length in count():
+        paths, seen = materialize_measured(
+            _in_buckets(materialize(_grow(paths, length)), threshold, length),
+            n_crowded=F.count_if("crowded"),
         )
-    )
-    shelves = shelved.groupBy(*_SHELF).agg(
-        F.array(F.min("partner_id"), F.max("partner_id")).alias("samples"),
-        F.count("*").alias("n_targets"),
-    )
-    probes = _signatures(ordered.where("is_probe"), threshold, as_target=False)
-    best_case = _reaches(F.least("reach", "target_reach"), F.expr("size + target_size"), threshold)
-    visits = materialize(join_on(probes, shelves, ["signature"]).where(best_case))
-
-    sampled = visits.select("id", F.explode("samples").alias("partner_id"))
-    settled = materialize(_best_partner(sampled, ordered, threshold))
-    unsettled = visits.where("n_targets > 2").join(settled, "id", "left_anti")
-    remaining = salted_join(unsettled.select("id", *_SHELF), shelved, _SHELF)
-    return settled.unionByName(_best_partner(remaining, ordered, threshold))
+        found.append(materialize(_best_partner(_candidates(paths, threshold), ordered, threshold)))
+        if not seen["n_crowded"]:
+            return reduce(DataFrame.unionByName, found)
+        searching = ordered.join(found[-1], "id", "left").selectExpr(
+            "id", "tokens", "partner_id IS NULL AS searching"
+        )
+        paths = paths.where("crowded").join(searching, "id")
+        paths = paths.withColumn("is_probe", F.expr("is_probe AND searching"))
 
 
 def _reaches(overlap: Column, size_sum: Column, threshold: Fraction) -> Column:
     """Whether that overlap gives a similarity of at least the threshold, in exact arithmetic."""
-    return overlap * (threshold.numerator + threshold.denominator) >= size_sum * threshold.numerator
+    top, bottom = threshold.as_integer_ratio()
+    return overlap * (top + bottom) >= size_sum * top
+
+
+def _may_skip(partner_skipped: str, threshold: Fraction) -> Column:
+    """How many tokens a set may skip in all, if its partner has skipped at least so many."""
+    top, bottom = threshold.as_integer_ratio()
+    return F.expr(f"int(floor((size * {bottom - top} - {partner_skipped} * {top}) / {bottom}))")
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
@@ -71,38 +82,80 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(ordered: DataFrame, threshold: Fraction, as_target: bool) -> DataFrame:
-    """Each ``signature`` that a set may share with a partner, and the overlap it can ``reach``.
+def _empty_paths(ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    """Small and large probes start in their own buckets; a target joins all that it may fit."""
+    top, bottom = threshold.as_integer_ratio()
+    size, grows = F.col("size"), F.col("grows")
+    fits = F.when(grows, size * top <= MAX_GROWING_SIZE * bottom).otherwise(
+        size * bottom > MAX_GROWING_SIZE * top
+    )
+    return ordered.withColumn("grows", F.explode(F.lit([True, False]))).withColumns(
+        {
+            "is_probe": F.col("is_probe") & (grows == (size <= MAX_GROWING_SIZE)),
+            "is_target": F.col("is_target") & fits,
+            "bucket": F.xxhash64("scope", grows),
+            "skipped": F.col("n_private"),
+            "may_skip": _may_skip("0", threshold),
+        }
+    )
 
-    A signature is the first two common tokens, which is far more selective than the first alone.
-    Probes too small to need two, or so large that their pairs would be too many, use one token;
-    a target is filed in each way that a probe of a fitting size would look for it.
-    """
-    top, bottom = threshold.numerator, threshold.denominator
-    least_overlap = f"int((size * {top} + {bottom - 1}) div {bottom})"
-    smallest = least_overlap if as_target else "size"
-    largest = f"size * {bottom} div {top}" if as_target else "size"
-    min_size_for_pairs = bottom // top + 1
-
-    def positions(first: str, last: str) -> Column:
-        return F.expr(f"explode(IF({first} <= {last}, sequence({first}, {last}), NULL))")
-
-    starts = ordered.withColumn("i", positions("n_private", f"size - {least_overlap}"))
-    singles = starts.where(
-        f"{smallest} < {min_size_for_pairs} OR {largest} > {MAX_SIZE_FOR_PAIRS}"
-    ).selectExpr("id", "size", "xxhash64(scope, tokens[i]) AS signature", "size - i AS reach")
-    pairs = (
-        starts.where(f"{largest} >= {min_size_for_pairs} AND {smallest} <= {MAX_SIZE_FOR_PAIRS}")
-        .withColumn("j", positions("i + 1", f"least(size - {least_overlap} + 1, size - 1)"))
-        .withColumn("signature", F.expr("xxhash64(scope, tokens[i], tokens[j])"))
-        .selectExpr("id", "size", "signature", "size - j + 1 AS reach")
+
+def _grow(paths: DataFrame, length: int) -> DataFrame:
+    """Add one token to paths of that length, in every way. Large sets get a first token only."""
+    moves = F.col("grows") | F.lit(length == 0)
+    last = F.when(moves, F.least("may_skip", F.col("size") - (length + 1)))
+    live = paths.withColumn("last", F.coalesce(last, "skipped"))
+    longer = F.xxhash64("bucket", F.get("tokens", F.col("skipped") + length))
+    return (
+        live.where("(is_probe OR is_target) AND skipped <= last")
+        .withColumn("skipped", F.explode(F.sequence("skipped", "last")))
+        .withColumn("bucket", F.when(moves, longer).otherwise(F.col("bucket")))
+        .select("bucket", "id", "size", "skipped", "is_probe", "is_target", "grows")
+    )
+
+
+def _in_buckets(paths: DataFrame, threshold: Fraction, length: int) -> DataFrame:
+    """The paths that can still meet a partner, with what their bucket looks like."""
+    n_pairs = F.count_if("is_probe").cast("double") * F.count_if("is_target")
+    n_grown = F.sum(_may_skip("0", threshold) - F.col("skipped") + 1)
+    can_wait = F.bool_and("grows") | F.lit(length == 0)
+    buckets = paths.groupBy("bucket").agg(
+        F.count("*").alias("n_paths"),
+        (can_wait & (n_pairs > PAIRS_PER_PATH * n_grown)).alias("crowded"),
+        F.expr("min(skipped) FILTER (WHERE is_probe) AS probe_skipped"),
+        F.expr("min(skipped) FILTER (WHERE is_target) AS target_skipped"),
+        F.expr("min((size, id, is_probe)) FILTER (WHERE is_target) AS smallest"),
+    )
+    opposite = "least(IF(is_probe, target_skipped, NULL), IF(is_target, probe_skipped, NULL))"
+    return (
+        join_on(paths, buckets.where("n_paths > 1").dropna(), ["bucket"])
+        .withColumn("may_skip", _may_skip(opposite, threshold))
+        .where("skipped <= may_skip")
+        .select(*paths.columns, "may_skip", "crowded", "smallest")
+    )
+
+
+def _candidates(paths: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs in small buckets, and in crowded ones the pairs with the smallest target."""
+    roomy = paths.where("NOT crowded").withColumn("left", F.expr("size - skipped"))
+    probes = roomy.where("is_probe").select("bucket", "id", "size", "left")
+    targets = roomy.where("is_target").selectExpr(
+        "bucket", "id AS partner_id", "size AS partner_size", "left AS partner_left"
+    )
+    hopeful = _reaches(F.least("left", "partner_left"), F.expr("size + partner_size"), threshold)
+    crowded = paths.where("crowded")
+    return (
+        salted_join(probes, targets, ["bucket"])
+        .where(hopeful)
+        .select("id", "partner_id")
+        .union(crowded.where("is_probe").select("id", "smallest.id"))
+        .union(crowded.where("is_target AND smallest.is_probe").select("smallest.id", "id"))
     )
-    return singles.unionByName(pairs)
 
 
 def _best_partner(candidates: DataFrame, ordered: DataFrame, threshold: Fraction) -> DataFrame:
     """Compare candidate pairs in full and keep each probe's most similar partner."""
-    pairs = candidates.select("id", "partner_id").where("id != partner_id").distinct()
+    pairs = candidates.where("id != partner_id").distinct()
     partners = ordered.selectExpr("id AS partner_id", "tokens AS partner_tokens")
     compared = join_on(join_on(pairs, ordered, ["id"]), partners, ["partner_id"]).selectExpr(
         "id",
