@@ -56,7 +56,8 @@ def test_a_large_file_is_split_at_line_ends(spark):
 
 
 def test_starting_the_load_again_replaces_it_and_takes_old_files(spark, tmp_path):
-    bucket, raw = Bucket(spark, f"{tmp_path}/bucket"), RawTable(spark, f"{tmp_path}/raw")
+    bucket = Bucket(spark, f"{tmp_path}/bucket").create()
+    raw = RawTable(spark, f"{tmp_path}/raw")
     often = timedelta(milliseconds=100)
     assert not ingest.is_ingesting(raw)
     first = ingest.ingest_continuously(bucket, raw, often)
@@ -143,3 +144,23 @@ def test_late_records_revise_a_published_vote_and_its_day(spark, tmp_path):
     wrongly_landed = raw.read().where("source_file = 'sql'")
     raw.repair(wrongly_landed.limit(0), wrongly_landed.select("doc_id"))
     assert_rows(publish(), [("up", 1e7, None)])
+
+
+def test_a_backlog_and_a_failed_refresh_are_made_up_by_one_write(spark, tmp_path, monkeypatch):
+    raw, store = RawTable(spark, f"{tmp_path}/raw"), FeedbackStore(spark, f"{tmp_path}/store")
+
+    def load(name, seconds, **fields):
+        text = line(ecid=name, event_time=stamp(seconds), **fields)
+        raw.load_new_objects(objects(spark, log_object(name, text)))
+
+    load("vote", 7, feedback="up", parent_ecid="request")
+    store.catch_up(raw)
+    load("request", 0)
+    with monkeypatch.context() as patch, pytest.raises(PlannedFailure):
+        patch.setattr(store, "_touched_votes", fail)
+        store.catch_up(raw)
+    load("other vote", 9, feedback="up")
+    assert store.catch_up(raw) == ["load-2"]
+    assert store.catch_up(raw) == []
+    elapsed = store.read().select("feedback_ecid", "elapsed_time")
+    assert_rows(elapsed, [("vote", 7.0), ("other vote", None)])

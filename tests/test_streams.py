@@ -60,10 +60,14 @@ def test_three_deliveries_and_a_crash_equal_one_batch(
     assert_matches_sql(result, connect(awkward_dir), plain_sql(name))
 
 
-def feed(spark, job, name, *events):
-    """Deliver one more file of the service log to the job, and return its table."""
+def deliver(spark, job, name, *events):
+    """Run the job over one more file of the service log."""
     write_table(Path(job.path, f"service_log.parquet/{name}.parquet"), "service_log", list(events))
     job.run_once(stream_input(spark, job.path, "service_log"))
+
+
+def feed(spark, job, name, *events):
+    deliver(spark, job, name, *events)
     return job.read()
 
 
@@ -83,10 +87,10 @@ def test_each_raw_row_is_either_flattened_or_quarantined(spark, awkward_dir, tmp
 
 def test_repeats_are_recognised_without_reading_the_table(spark, tmp_path, monkeypatch):
     job = FirstDeliveries(spark, str(tmp_path))
-    feed(spark, job, "first", event("a", received=1))
+    deliver(spark, job, "first", event("a", received=1))
     with monkeypatch.context() as patch:
-        patch.setattr(job.events, "read", lambda *lookup: lookup and pytest.fail("table searched"))
-        feed(spark, job, "second", event("a", received=1), event("a", received=9), event("b"))
+        patch.setattr(job.events, "read", lambda *_: pytest.fail("the table was read"))
+        deliver(spark, job, "second", event("a", received=1), event("a", received=9), event("b"))
     assert_rows(job.read().select("event_id", "received_at"), [("a", at(1)), ("b", at(0))])
 
 

@@ -80,14 +80,14 @@ def restore_bucket(
     spark: SparkSession, data_dir: str, work_dir: str, prefix: str = ASSISTANT_PREFIX
 ) -> Bucket:
     """Lay all of ``log_objects`` out as files, and return the part under the prefix."""
-    bucket = Bucket(spark, f"{work_dir}/bucket", prefix)
+    bucket = Bucket(spark, f"{work_dir}/bucket", prefix).create()
     bucket.write(use_all_cores(read_input(spark, data_dir, "log_objects"), "object_name"))
     return bucket
 
 
 def archive_forwarded_logs(spark: SparkSession, data_dir: str, work_dir: str) -> Bucket:
     """Archive what the service log has gained since the last call, and return the archive."""
-    archive = Bucket(spark, f"{work_dir}/archive")
+    archive = Bucket(spark, f"{work_dir}/archive").create()
     archiver = Archiver(archive, read_input(spark, data_dir, "log_sources"), f"{work_dir}/outbox")
     archiver.run_once(stream_input(spark, data_dir, "service_log"))
     return archive

@@ -76,7 +76,7 @@ def ingest_continuously(
     The newer files are delivered first, so the restarted job must pick up files that look old.
     """
     work_dir = work_folder(spark, work_dir)
-    bucket = Bucket(spark, f"{work_dir}/bucket", ASSISTANT_PREFIX)
+    bucket = Bucket(spark, f"{work_dir}/bucket", ASSISTANT_PREFIX).create()
     raw = RawTable(spark, f"{work_dir}/landed")
     objects = read_input(spark, data_dir, "log_objects")
     is_newer = F.col("created") > objects.agg(F.percentile_approx("created", 0.5)).scalar()

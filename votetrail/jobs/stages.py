@@ -91,7 +91,8 @@ def classify_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def elapsed_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for each vote record the seconds since its request."""
     records = store_records(spark, data_dir, _LINKS)
-    timed = datasets.with_request_time(datasets.feedback_events(records), records)
+    votes = datasets.feedback_events(records)
+    timed = datasets.with_request_time(votes, datasets.family_starts(records))
     elapsed = times.elapsed_seconds("request_time", "feedback_time").alias("elapsed_time")
     return timed.select("doc_id", "request_time", "feedback_time", elapsed)
 
@@ -141,10 +142,11 @@ def asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_per_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which vote stands for each vote id, with the times that decided it."""
     records = store_evidence(spark, data_dir)
-    matched = datasets.match_votes(
-        datasets.classified_votes(records), datasets.sql_messages(records), records
-    )
-    return datasets.latest_per_feedback(matched).select(
+    votes = datasets.classified_votes(records)
+    starts = datasets.family_starts(records)
+    timed = datasets.with_request_time(datasets.distinct_votes(votes), starts)
+    matches = datasets.latest_sql(votes, datasets.sql_messages(records))
+    return datasets.latest_per_feedback(timed, matches).select(
         "feedback_ecid", "user_id", "feedback", "sql_time", "feedback_time", "request_time"
     )
 

@@ -201,15 +201,21 @@ def vote_evidence(records: DataFrame) -> DataFrame:
     )
 
 
-def with_request_time(votes: DataFrame, records: DataFrame) -> DataFrame:
-    """Add the time of each vote's request: the earliest in the id family of its parent."""
-    starts = (
-        records.where(F.col("ecid").isNotNull())
-        .groupBy(family("ecid").alias("_family"))
-        .agg(F.min("event_time").alias("request_time"))
-    )
-    keyed = votes.withColumn("_family", family("parent_ecid"))
-    return join_on(keyed, starts, ["_family"], "left").drop("_family")
+def distinct_votes(votes: DataFrame) -> DataFrame:
+    """The votes without redelivered copies, so that no number of those can burden the joins."""
+    return votes.select("feedback_ecid", "parent_ecid", "feedback_time", *_BALLOT).distinct()
+
+
+def family_starts(records: DataFrame) -> DataFrame:
+    """Each id ``family`` with its earliest time, which is taken as its ``request_time``."""
+    families = records.where(F.isnotnull("ecid")).groupBy(family("ecid").alias("family"))
+    return families.agg(F.min("event_time").alias("request_time"))
+
+
+def with_request_time(votes: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add to each vote the time that :func:`family_starts` gives for its parent's family."""
+    keyed = votes.withColumn("family", family("parent_ecid"))
+    return join_on(keyed, starts, ["family"], "left").drop("family")
 
 
 def latest_sql(votes: DataFrame, lines: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
@@ -220,41 +226,26 @@ def latest_sql(votes: DataFrame, lines: DataFrame, lookback: timedelta = LOOKBAC
     return asof_matches(votes, lines, "user_id", "feedback_time", "sql_time", tolerance=lookback)
 
 
-def match_votes(
-    votes: DataFrame, lines: DataFrame, records: DataFrame, lookback: timedelta = LOOKBACK
-) -> DataFrame:
-    """Each different vote with its ``request_time``, ``sql_time`` and ``sql_message``.
-
-    Redelivered copies are combined first, so that no number of them can burden the joins.
-    """
-    originals = votes.select("feedback_ecid", "parent_ecid", "feedback_time", *_BALLOT).distinct()
-    matches = latest_sql(votes, lines, lookback)
-    timed = with_request_time(originals, records)
-    return join_on(timed, matches, ["feedback_time", "user_id"], "left")
-
+def latest_per_feedback(timed_votes: DataFrame, matches: DataFrame) -> DataFrame:
+    """Give votes their :func:`latest_sql`, and keep for each vote id the one with the newest.
 
-def latest_per_feedback(matched: DataFrame) -> DataFrame:
-    """One row per vote id, the one with the newest SQL. Votes without an id count as one.
-
-    The order covers every column that is kept, so the choice never depends on the input order.
+    Votes without an id count as one. Ties are settled on every column that the dataset shows, so
+    the choice never depends on the input order.
     """
-    descending = ("sql_time", "sql_message", "feedback_time")
-    ascending = ("request_time", *_BALLOT)
-    order = [*map(F.desc_nulls_last, descending), *map(F.asc_nulls_last, ascending)]
-    return first_per_key(matched, ["feedback_ecid"], order)
+    matched = join_on(timed_votes, matches, ["feedback_time", "user_id"], "left")
+    descending = map(F.desc_nulls_last, ("sql_time", "sql_message", "feedback_time"))
+    ascending = map(F.asc_nulls_last, ("request_time", *_BALLOT))
+    return first_per_key(matched, ["feedback_ecid"], [*descending, *ascending])
 
 
-def resolve_votes(
-    votes: DataFrame, lines: DataFrame, records: DataFrame, lookback: timedelta = LOOKBACK
-) -> DataFrame:
-    """The dataset rows of some votes, given the SQL lines and the records that concern them."""
+def dataset_rows(chosen: DataFrame) -> DataFrame:
+    """The dataset's columns for the votes that :func:`latest_per_feedback` has chosen."""
     derived = {
         "elapsed_time": elapsed_seconds("request_time", "feedback_time"),
         "lsql": extract_lsql("sql_message"),
         "lsql_hash": extract_lsql_hash("sql_message"),
     }
-    chosen = latest_per_feedback(match_votes(votes, lines, records, lookback)).withColumns(derived)
-    return chosen.select("feedback_ecid", *DATASET_COLUMNS)
+    return chosen.withColumns(derived).select("feedback_ecid", *DATASET_COLUMNS)
 
 
 def vote_dataset(records: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
@@ -262,7 +253,10 @@ def vote_dataset(records: DataFrame, lookback: timedelta = LOOKBACK) -> DataFram
 
     Each vote looks up one request time and one SQL line; it is never paired with all candidates.
     """
-    return resolve_votes(classified_votes(records), sql_messages(records), records, lookback)
+    votes = classified_votes(records)
+    timed = with_request_time(distinct_votes(votes), family_starts(records))
+    matches = latest_sql(votes, sql_messages(records), lookback)
+    return dataset_rows(latest_per_feedback(timed, matches))
 
 
 def feedback_with_lsql(records: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from votetrail.functions.times import timestamp, to_utc
 from votetrail.operators.ranking import number_rows
@@ -49,6 +50,11 @@ class Bucket:
         """The folder that is read."""
         return f"{self.root.rstrip('/')}/{self.prefix}"
 
+    def create(self) -> Bucket:
+        """Make sure that the folder exists, so that it can be read before any file has come."""
+        Folder(self.spark, self.location).create()
+        return self
+
     def read(self) -> DataFrame:
         """The non-empty objects at any depth. Their bytes are fetched only if they are used."""
         return self._load(self.spark.read)
@@ -63,8 +69,7 @@ class Bucket:
         contents = objects.select("object_name", "created", "file_bytes")
         return contents.mapInArrow(write, "n_files bigint").agg(F.sum("n_files")).first()[0] or 0
 
-    def _load(self, reader) -> DataFrame:
-        Folder(self.spark, self.location).create()
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         files = reader.load(self.location, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
         name = F.substr("path", F.lit(len(Folder(self.spark, self.root).uri) + 2))
         unescaped = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

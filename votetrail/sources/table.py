@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -91,6 +90,11 @@ class StoredTable:
         """The tags of the finished writes, oldest first."""
         return [commit.tag for commit in self.commits() if commit.tag]
 
+    def tags_new_to(self, follower: StoredTable) -> list[str]:
+        """The tags after that of the follower's last write, which tells how far it has followed."""
+        own, taken = self.tags(), follower.tags()
+        return own[own.index(taken[-1]) + 1 :] if taken and taken[-1] in own else own
+
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
         if not re.fullmatch(r"[\w-]*", tag):
@@ -101,19 +105,15 @@ class StoredTable:
         """The current rows. ``restrict`` picks some of them before anything is shuffled."""
         live = self._live_commits()
         origin = None if live and live[0].kind == "replace" else self.origin
-        if origin is None and not live:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
         return self._surviving_rows(live, origin, restrict)
 
     def added(self, *tags: str) -> DataFrame:
         """The rows that the writes with these tags put in."""
-        commits = [commit for commit in self.commits() if commit.tag in tags]
-        return self._scan(commits, "added").drop("commit") if commits else self.read().limit(0)
+        return self._scan(self._tagged(tags), "added").drop("commit")
 
     def removed(self, *tags: str) -> DataFrame:
         """The rows that the writes with these tags took out or replaced."""
-        commits = _merges([commit for commit in self.commits() if commit.tag in tags])
-        return self._scan(commits, "removed").drop("commit") if commits else self.read().limit(0)
+        return self._scan(_merges(self._tagged(tags)), "removed").drop("commit")
 
     def changed(self, *tags: str) -> DataFrame:
         """The rows that the writes with these tags put in or took out."""
@@ -174,7 +174,7 @@ class StoredTable:
             levels = [commit.level for commit in run if commit.kind != "replace"]
             if len(levels) < COMMITS_PER_COMPACTION or len(set(levels)) > 1:
                 return
-            parts = {"added": self._surviving_rows(run)}
+            parts = {"added": self._surviving_rows(run, None, everything)}
             if _merges(run):
                 parts["removed"] = self._scan(_merges(run), "removed").drop("commit")
             kind = "merge" if "removed" in parts else "append"
@@ -190,13 +190,18 @@ class StoredTable:
             live.append(commit)
         return live
 
+    def _tagged(self, tags: Sequence[str]) -> list[Commit]:
+        wanted = set(tags)
+        return [commit for commit in self.commits() if commit.tag in wanted]
+
     def _surviving_rows(
-        self, commits: list[Commit], origin: DataFrame | None = None, restrict=everything
+        self, commits: list[Commit], origin: DataFrame | None, restrict: Restriction
     ) -> DataFrame:
-        parts = [self._scan(commits, "added")] if commits else []
+        """The rows that the commits added, unless a later one of them removed their key."""
+        rows = self._scan(commits, "added")
         if origin is not None:
-            parts.append(origin.withColumn("commit", F.lit("")))
-        rows = restrict(reduce(DataFrame.unionByName, parts))
+            rows = rows.unionByName(origin.withColumn("commit", F.lit("")))
+        rows = restrict(rows)
         if _merges(commits):
             gone = restrict(self._scan(_merges(commits), "removed"))
             same_key = all_of(rows[name].eqNullSafe(gone[name]) for name in self.key)
@@ -204,14 +209,20 @@ class StoredTable:
         return rows.drop("commit")
 
     def _scan(self, commits: list[Commit], change: str) -> DataFrame:
-        newest = commits[-1]
-        schema = self._markers(_number(newest)).read_text(_marker_name(newest))
-        return (
-            self.spark.read.schema(f"{schema}, commit string, change string")
-            .option("basePath", self.path)
-            .parquet(*(f"{self.path}/commit={commit.id}/change={change}" for commit in commits))
-            .drop("change")
-        )
+        schema = f"{self._schema()}, commit string"
+        if not commits:
+            return no_rows(self.spark, schema)
+        folders = (f"{self.path}/commit={commit.id}/change={change}" for commit in commits)
+        reader = self.spark.read.schema(f"{schema}, change string").option("basePath", self.path)
+        return reader.parquet(*folders).drop("change")
+
+    def _schema(self) -> str:
+        """The columns, which each marker records because a write of no rows may leave no file."""
+        if commits := self.commits():
+            return self._markers(_number(commits[-1])).read_text(_marker_name(commits[-1]))
+        if self.origin is None:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return _declaration(self.origin)
 
     def _next_commit(self, tag: str, kind: str, level: int = 0) -> Commit:
         return Commit(f"{len(self.commits()):010d}-{uuid4().hex[:12]}", tag, kind, level)
@@ -223,13 +234,16 @@ class StoredTable:
         self._mark(commit, parts["added"])
 
     def _mark(self, commit: Commit, rows: DataFrame) -> None:
-        schema = rows.schema.toNullable().toDDL()
-        self._markers(_number(commit)).write_text(_marker_name(commit), schema)
+        self._markers(_number(commit)).write_text(_marker_name(commit), _declaration(rows))
 
     def _markers(self, number: int) -> Folder:
         return Folder(self.spark, f"{self.path}/_commits/{number // _MARKERS_PER_FOLDER}")
 
 
+def _declaration(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()
+
+
 def _number(commit: Commit) -> int:
     return int(commit.id.partition("-")[0])
 

@@ -29,22 +29,25 @@ BURST_MIN_NEGATIVE = 3
 
 
 def follow_counts(
-    counts: StoredTable, source: StoredTable, tag: str, count: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Keep ``counts`` equal to ``count(source)`` across the source's write with this tag.
+    counts: StoredTable, source: StoredTable, count: Callable[[DataFrame], DataFrame]
+) -> list[str]:
+    """Make ``counts`` equal ``count(source)`` again, and return the tags of the writes to it.
 
-    What the write added is counted in and what it removed is counted out, so the rest of the
-    source is not read. A group whose counts all fall to zero is deleted.
+    What the source has since added is counted in and what it has removed is counted out, so the
+    rest of it is not read. A group whose counts all fall to zero is deleted.
     """
-    if counts.has(tag):
-        return
-    gained = count(source.added(tag))
-    if not counts.commits():
-        counts.append(gained, tag)
-        return
+    tags = source.tags_new_to(counts)
+    if tags and counts.commits():
+        _add_counts(counts, count(source.added(*tags)), count(source.removed(*tags)), tags[-1])
+    elif tags:
+        counts.append(count(source.read()), tags[-1])
+    return tags[-1:]
+
+
+def _add_counts(counts: StoredTable, gained: DataFrame, lost: DataFrame, tag: str) -> None:
     measures = [name for name in gained.columns if name not in counts.key]
-    lost = count(source.removed(tag)).withColumns({name: -F.col(name) for name in measures})
-    changes = materialize(gained.unionByName(lost))
+    taken_back = lost.withColumns({name: -F.col(name) for name in measures})
+    changes = materialize(gained.unionByName(taken_back))
     old = counts.read(key_filter(changes.select(*counts.key)))
     sums = [F.sum(name).alias(name) for name in measures]
     new = old.unionByName(changes).groupBy(*counts.key).agg(*sums)
@@ -58,12 +61,8 @@ class DailySentiment:
         self.counts = StoredTable(spark, path, key=["feedback_day", "datamodel_name"])
 
     def catch_up(self, dataset: StoredTable) -> list[str]:
-        """Restate the groups that the dataset's new writes touch, and return those writes' tags."""
-        done = set(self.counts.tags())
-        pending = [tag for tag in dataset.tags() if tag not in done]
-        for tag in pending:
-            follow_counts(self.counts, dataset, tag, self._count)
-        return pending
+        """Restate the groups that the dataset's new writes touch; see :func:`follow_counts`."""
+        return follow_counts(self.counts, dataset, self._count)
 
     @staticmethod
     def _count(dataset: DataFrame) -> DataFrame:
@@ -87,7 +86,7 @@ class WindowCounts(FirstDeliveries):
         )
 
     def follow(self, tag: str) -> None:
-        follow_counts(self.counts, self.events, tag, self.count)
+        follow_counts(self.counts, self.events, self.count)
 
     @abstractmethod
     def count(self, votes: DataFrame) -> DataFrame:

@@ -5,29 +5,32 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from votetrail.functions.columns import present
-from votetrail.functions.records import family, is_vote
+from votetrail.functions.records import family
 from votetrail.functions.times import time_slot
 from votetrail.operators.asof import SLOT
-from votetrail.operators.joins import Restriction
 from votetrail.plans.datasets import (
     EVIDENCE_COLUMNS,
     LOOKBACK,
     classified_votes,
+    dataset_rows,
+    distinct_votes,
+    family_starts,
+    latest_per_feedback,
+    latest_sql,
     log_records,
     register_views,
-    resolve_votes,
     sql_messages,
-    vote_dataset,
     vote_evidence,
+    with_request_time,
 )
 from votetrail.plans.service_log import event_records
 from votetrail.sources.inputs import use_all_cores
 from votetrail.sources.raw_table import RawTable
 from votetrail.sources.scratch import materialize
 from votetrail.sources.table import StoredTable
-from votetrail.streaming.restate import nearby_slots, restate, restriction
+from votetrail.streaming.restate import nearby_slots, restriction
 from votetrail.streaming.runner import StreamJob
 
 ORIGIN_TAG = "origin"
@@ -36,92 +39,110 @@ ORIGIN_TAG = "origin"
 class FeedbackStore(StreamJob):
     """Keeps ``dataset`` equal to the vote dataset of all records taken in so far.
 
-    ``evidence`` holds the few values of each record that can bear on a vote. New records are used
-    to find the vote ids that they might change, and only those ids are worked out again.
+    ``evidence`` holds the few values of each record that can bear on a vote, and ``starts`` the
+    earliest time of each id family. A new record can only strengthen a vote's claim to stand for
+    its id, by giving it newer SQL or an earlier request. So only the votes that a batch touches are
+    matched again, and they compete just with the present holders of their ids.
     """
 
     def __init__(self, spark: SparkSession, path: str, lookback: timedelta = LOOKBACK):
         super().__init__(path)
         self.lookback = lookback
         self.evidence = StoredTable(spark, f"{path}/evidence")
+        self.starts = StoredTable(spark, f"{path}/starts", key=["family"])
         self.dataset = StoredTable(spark, f"{path}/dataset", key=["feedback_ecid"])
 
+    def read(self) -> DataFrame:
+        """One row per vote id."""
+        return self.dataset.read()
+
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Take in one batch of the service log."""
         self.add_records(event_records(batch), tag)
 
     def add_records(self, records: DataFrame, tag: str) -> None:
         """Take in one batch of the flat log."""
-        if self.dataset.has(tag):
-            return
-        self.evidence.append(_slotted_evidence(records), tag)
-        if self.dataset.commits():
-            restate(self.dataset, self._affected_ids(tag), self._resolve, tag)
-        else:
-            self.dataset.append(vote_dataset(self.evidence.read(), self.lookback), tag)
+        if not self.dataset.commits():
+            self.dataset.append(self._start_over(records, tag), tag)
+        elif not self.dataset.has(tag):
+            self.evidence.append(_slotted_evidence(records), tag)
+            self._update_starts(tag)
+            self._revise(materialize(self._touched_votes(tag)), tag)
 
     def catch_up(self, raw: RawTable) -> list[str]:
-        """Take in the raw table's writes that are new to this store, and return their tags."""
-        done = set(self.dataset.tags())
-        if ORIGIN_TAG not in done and not raw.starts_empty:
-            origin = use_all_cores(raw.origin, "doc_id")
-            self.add_records(log_records(origin, EVIDENCE_COLUMNS), ORIGIN_TAG)
-        for commit in raw.commits():
-            if not commit.tag or commit.tag in done:
-                continue
-            if commit.kind == "merge":
-                self._rebuild(log_records(raw.read(), EVIDENCE_COLUMNS), commit.tag)
-            else:
-                self.add_records(log_records(raw.added(commit.tag), EVIDENCE_COLUMNS), commit.tag)
-        return [tag for tag in self.dataset.tags() if tag not in done]
-
-    def read(self) -> DataFrame:
-        """One row per vote id."""
-        return self.dataset.read()
+        """Take in what the raw table has gained, and return the tags of the dataset's writes."""
+        loads = raw.tags_new_to(self.dataset)
+        tag = loads[-1] if loads else ORIGIN_TAG
+        if not self.dataset.commits():
+            self.add_records(_parse(raw.read()), tag)
+        elif not loads:
+            return []
+        elif raw.removed(*loads).isEmpty():
+            self.add_records(_parse(raw.added(*loads)), tag)
+        else:
+            # A repair has deleted lines, and evidence cannot be taken back piecemeal.
+            self.dataset.merge(self._start_over(_parse(raw.read()), tag), self.read(), tag)
+        return [tag]
 
-    def _rebuild(self, records: DataFrame, tag: str) -> None:
-        """Start over after a repair has deleted lines, since evidence can only be added."""
+    def _start_over(self, records: DataFrame, tag: str) -> DataFrame:
+        """Make these records all the evidence there is, and return their dataset."""
         self.evidence.replace(_slotted_evidence(records), tag)
-        self.dataset.merge(vote_dataset(self.evidence.read(), self.lookback), self.read(), tag)
-
-    def _affected_ids(self, tag: str) -> DataFrame:
-        """Ids of new votes, and of votes with a new record in their family or look-back."""
-        new = self.evidence.added(tag)
-        votes = self.evidence.read().where(is_vote()).withColumn("family", family("parent_ecid"))
-        in_new_family = restriction(_families(new, "ecid"))
-        new_sql = sql_messages(new)
-        after_new_sql = restriction(nearby_slots(new_sql, "sql_time", after=self.lookback))
-        affected = (
-            new.where(is_vote())
-            .select("ecid")
-            .unionByName(in_new_family(votes).select("ecid"))
-            .unionByName(after_new_sql(votes).select("ecid"))
+        known = self.evidence.read()
+        self.starts.replace(family_starts(known), tag)
+        votes = classified_votes(known)
+        timed = with_request_time(distinct_votes(votes), self.starts.read())
+        matches = latest_sql(votes, sql_messages(known), self.lookback)
+        return dataset_rows(latest_per_feedback(timed, matches))
+
+    def _update_starts(self, tag: str) -> None:
+        seen = family_starts(self.evidence.added(tag))
+        known = materialize(self.starts.read(restriction(seen.select("family"))))
+        earliest = F.min("request_time").alias("request_time")
+        self.starts.merge(seen.unionByName(known).groupBy("family").agg(earliest), known, tag)
+
+    def _touched_votes(self, tag: str) -> DataFrame:
+        """New votes, votes whose family now starts earlier, and votes that follow new SQL."""
+        new, votes = self.evidence.added(tag), classified_votes(self.evidence.read())
+        # A failed attempt may have moved starts under another tag.
+        moved = self.starts.added(*self.starts.tags_new_to(self.dataset))
+        slots = nearby_slots(sql_messages(new), "sql_time", after=self.lookback)
+        touched = (
+            classified_votes(new)
+            .unionByName(restriction(moved.select("family"))(_by_parent(votes)).drop("family"))
+            .unionByName(restriction(slots)(votes))
         )
-        return affected.withColumnRenamed("ecid", "feedback_ecid")
+        return distinct_votes(touched)
 
-    def _resolve(self, with_affected_id: Restriction) -> DataFrame:
-        records = self.evidence.read()
-        votes = materialize(with_affected_id(classified_votes(records)))
-        before_vote = restriction(nearby_slots(votes, "feedback_time", before=self.lookback))
-        in_voted_family = restriction(_families(votes, "parent_ecid"))
-        members = in_voted_family(records.withColumn("family", family("ecid")))
-        return resolve_votes(votes, sql_messages(before_vote(records)), members, self.lookback)
-
-
-def _slotted_evidence(records: DataFrame) -> DataFrame:
-    return vote_evidence(records).withColumn("slot", time_slot("event_time", SLOT))
-
-
-def _families(rows: DataFrame, ecid: str) -> DataFrame:
-    return rows.where(present(ecid)).select(family(ecid).alias("family"))
+    def _revise(self, votes: DataFrame, tag: str) -> None:
+        holders = materialize(self.dataset.read(restriction(votes.select("feedback_ecid"))))
+        starts = self.starts.read(restriction(_by_parent(votes).select("family")))
+        contenders = materialize(
+            with_request_time(votes, starts).unionByName(holders, allowMissingColumns=True)
+        )
+        before_vote = restriction(nearby_slots(contenders, "feedback_time", before=self.lookback))
+        lines = sql_messages(self.evidence.read(before_vote))
+        winners = latest_per_feedback(contenders, latest_sql(contenders, lines, self.lookback))
+        self.dataset.merge(dataset_rows(winners), holders, tag)
 
 
 def refresh_feedback(raw: RawTable, store: FeedbackStore) -> list[str]:
     """Bring the store and the named datasets up to date with the raw table.
 
-    Returns the tags of the loads that were taken in. A view keeps the file listing that it was
-    made with, so the views are registered afresh.
+    Returns the tags of the dataset's new writes. A view keeps the file listing that it was made
+    with, so the views are registered afresh.
     """
     tags = store.catch_up(raw)
-    register_views(log_records(raw.read()), store.read() if store.dataset.commits() else None)
+    register_views(log_records(raw.read()), store.read())
     return tags
+
+
+def _parse(raw: DataFrame) -> DataFrame:
+    return log_records(use_all_cores(raw, "doc_id"), EVIDENCE_COLUMNS)
+
+
+def _slotted_evidence(records: DataFrame) -> DataFrame:
+    return vote_evidence(records).withColumn("slot", time_slot("event_time", SLOT))
+
+
+def _by_parent(votes: DataFrame) -> DataFrame:
+    return votes.withColumn("family", family("parent_ecid"))
