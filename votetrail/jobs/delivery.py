@@ -35,6 +35,11 @@ def capture_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redelivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per log how often events are delivered again, and how much later."""
+    return delivery.redelivery_profile(read_input(spark, data_dir, "service_log"))
+
+
 def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per log and day how long events take to land, against the expected five minutes."""
     return delivery.ingest_lag_profile(read_raw(spark, data_dir))

@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from votetrail.functions.times import timestamp
-from votetrail.jobs.common import read_dataset, read_raw, read_vote_records, work_folder
+from votetrail.jobs.common import (
+    read_dataset,
+    read_raw,
+    read_vote_records,
+    store_evidence,
+    work_folder,
+)
 from votetrail.plans import health
+from votetrail.plans.datasets import vote_dataset
 from votetrail.sources.inputs import read_cursor
 from votetrail.sources.scratch import materialize
 from votetrail.sources.table import StoredTable
@@ -55,3 +62,9 @@ def sentiment_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def collapsed_votes_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which votes the dataset folds into one row because they share an id or have none."""
     return health.collapsed_votes_audit(read_vote_records(spark, data_dir))
+
+
+def stale_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find votes that the dataset still counts although the voter has changed their mind."""
+    records = store_evidence(spark, data_dir)
+    return health.stale_votes(vote_dataset(records), records)

@@ -16,7 +16,8 @@ from votetrail.jobs.common import (
     restore_bucket,
     work_folder,
 )
-from votetrail.plans.datasets import RECORD_PATHS, read_paths
+from votetrail.operators.json_fields import read_paths
+from votetrail.plans.datasets import RECORD_PATHS
 from votetrail.plans.service_log import forwarded_logs
 from votetrail.sources.bucket import ASSISTANT_PREFIX, Bucket, many_small_files, read_log_files
 from votetrail.sources.inputs import read_cursor, read_input
@@ -50,7 +51,10 @@ def backfill_raw_logs(spark: SparkSession, data_dir: str, work_dir: str | None =
 def ingest_new_objects(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Append the files created after the cursor to the raw table, and count its rows per file."""
+    """Append the files created after the cursor to the raw table, and count its rows per file.
+
+    The load is run again until it finds nothing new, which its stored progress ensures at once.
+    """
     raw = adopt_raw_logs(spark, data_dir, work_folder(spark, work_dir))
     first_new_id = raw.next_doc_id()
     objects, cursor = read_objects(spark, data_dir), read_cursor(spark, data_dir)

@@ -19,7 +19,7 @@ from votetrail.jobs.common import (
     store_records,
     work_folder,
 )
-from votetrail.operators import asof, joins
+from votetrail.operators import asof, joins, json_fields
 from votetrail.plans import datasets
 from votetrail.sources import bucket
 from votetrail.sources.inputs import read_cursor
@@ -66,13 +66,13 @@ def ingest_once(spark: SparkSession, data_dir: str, work_dir: str | None = None)
 def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull the twelve text fields out of each landed document."""
     paths = {name: path for name, path in datasets.RECORD_PATHS.items() if name != "event_time"}
-    fields = datasets.extract_fields(read_raw(spark, data_dir), paths)
+    fields = json_fields.extract_fields(read_raw(spark, data_dir), paths)
     return fields.where("is_record").select("doc_id", *paths)
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each document's time as it was sent and as it is understood."""
-    texts = datasets.extract_fields(read_raw(spark, data_dir), {"time_text": "time"})
+    texts = json_fields.extract_fields(read_raw(spark, data_dir), {"time_text": "time"})
     event_time = times.parse_event_time("time_text").alias("event_time")
     return texts.where("is_record").select("doc_id", "time_text", event_time)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from votetrail.jobs.common import read_dataset
+from votetrail.jobs.common import read_dataset, read_sql_records
 from votetrail.plans import intents, layers, prompts, releases, vocabulary
 from votetrail.sources.inputs import read_input
 
@@ -47,6 +47,12 @@ def ambiguous_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.ambiguous_synonyms(read_dataset(spark, data_dir), terms)
 
 
+def column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which model columns are never used, lack synonyms, or are used but not listed."""
+    records = read_sql_records(spark, data_dir, ["message", "event_time"])
+    return vocabulary.column_coverage(records, read_input(spark, data_dir, "model_terms"))
+
+
 def model_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find votes that a misspelled or unlisted model name keeps out of their model's reports."""
     terms = read_input(spark, data_dir, "model_terms")

@@ -10,20 +10,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from votetrail.functions.columns import ColumnOrName, row_digest
-from votetrail.functions.json import is_json_object, is_string_at, parse_line, parsed_cleanly
 from votetrail.functions.lsql import extract_lsql, extract_lsql_hash
 from votetrail.functions.records import FAMILY_LENGTH, family, is_sql_line, is_vote
 from votetrail.functions.sentiment import sentiment
 from votetrail.functions.times import elapsed_seconds, parse_event_time
 from votetrail.operators.asof import asof_matches
 from votetrail.operators.joins import join_on, prefix_join
+from votetrail.operators.json_fields import LINE, extract_fields
 from votetrail.operators.ranking import first_per_key
 
-LINE = "json_document"
 LOOKBACK = timedelta(minutes=10)
 
 # Where each column of the flat log lies in a JSON log record.
@@ -54,6 +53,7 @@ _VOTE_ONLY_COLUMNS = (
 )
 EVIDENCE_COLUMNS = ("ecid", "event_time", "user_id", "message", *_VOTE_ONLY_COLUMNS)
 
+# What a vote says, apart from its ids and its time.
 _BALLOT = (
     "user_id",
     "utterance",
@@ -66,32 +66,6 @@ _BALLOT = (
 DATASET_COLUMNS = (*_BALLOT, "elapsed_time", "request_time", "feedback_time", "lsql", "lsql_hash")
 
 
-def read_paths(raw: DataFrame, paths: Mapping[str, str]) -> DataFrame:
-    """Add the JSON text at each dotted path, and ``is_record``: is the line one JSON object?"""
-    # Filters are not pushed through explode, which keeps them from repeating the parse.
-    once = F.explode(F.array(parse_line(LINE, paths.values())))
-    # A value of an unexpected type spoils a parse as well, so those few lines get a second look.
-    is_record = F.when(parsed_cleanly(F.col("_line")), True).otherwise(is_json_object(LINE))
-    texts = {
-        name: F.expr("get(_line.items, 0)" + "".join(f".`{key}`" for key in path.split(".")))
-        for name, path in paths.items()
-    }
-    parsed = raw.withColumn("_line", once)
-    return parsed.withColumns({"is_record": is_record, **texts}).drop("_line")
-
-
-def extract_fields(raw: DataFrame, paths: Mapping[str, str]) -> DataFrame:
-    """Like :func:`read_paths`, but with null for empty strings, objects and arrays."""
-
-    def scalar(name: str) -> Column:
-        text = F.col(name)
-        bracketed = text.startswith("{") | text.startswith("[")
-        quoted = F.when(is_string_at(LINE, paths[name]), text)
-        return F.when(bracketed, quoted).when(text != "", text)
-
-    return read_paths(raw, paths).withColumns({name: scalar(name) for name in paths})
-
-
 def parse_records(
     raw: DataFrame, columns: Sequence[str] = RECORD_COLUMNS, paths: Mapping[str, str] = RECORD_PATHS
 ) -> DataFrame:
@@ -169,6 +143,7 @@ def feedback_analysis(records: DataFrame) -> DataFrame:
     A vote appears once per such record, so count votes on :func:`feedback_with_lsql` instead.
     """
     votes = classified_votes(records)
+    # The document ids are not shown, but let the join part equal records between tasks.
     members = records.selectExpr(
         "doc_id AS request_doc_id", "event_time AS request_time", "ecid AS request_ecid"
     )

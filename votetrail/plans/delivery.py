@@ -22,9 +22,10 @@ from votetrail.functions.times import (
     timestamp,
 )
 from votetrail.operators.joins import join_on
+from votetrail.operators.json_fields import read_paths
 from votetrail.operators.quantiles import exact_percentiles, histogram
 from votetrail.operators.ranking import number_rows, repeat_rows
-from votetrail.plans.datasets import log_records, read_paths
+from votetrail.plans.datasets import log_records
 from votetrail.sources.bucket import object_lines
 from votetrail.sources.scratch import materialize
 
@@ -70,6 +71,27 @@ def capture_loss_audit(
     )
 
 
+def redelivery_profile(events: DataFrame) -> DataFrame:
+    """Per log, how many events were delivered more than once, and how long a repeat can take."""
+    delay = elapsed_seconds(F.min("received_at"), F.max("received_at"))
+    return (
+        events.groupBy("event_id")
+        .agg(
+            F.min_by("log_id", "received_at").alias("log_id"),
+            F.count("*").alias("n"),
+            delay.alias("delay"),
+        )
+        .groupBy("log_id")
+        .agg(
+            F.count("*").alias("n_events"),
+            F.sum("n").alias("n_deliveries"),
+            F.count_if(F.col("n") > 1).alias("n_repeated"),
+            F.count_if(F.col("delay") > EXPECTED_LAG.total_seconds()).alias("n_repeated_late"),
+            F.max("delay").alias("max_delay_seconds"),
+        )
+    )
+
+
 def ingest_lag_profile(raw: DataFrame) -> DataFrame:
     """Per log and load day, how many seconds events took from happening to landing."""
     timed = log_records(raw, ["event_time"], keep=["log_id", "loaded_at"])

@@ -14,7 +14,7 @@ from votetrail.functions.lsql import extract_lsql_hash, is_lsql_cut
 from votetrail.functions.records import family, is_sql_line, is_vote
 from votetrail.functions.sentiment import NEGATIVE, SENTIMENTS, UNKNOWN, sentiment, sentiment_rule
 from votetrail.functions.times import interval
-from votetrail.plans.datasets import RECORD_COLUMNS, parse_records
+from votetrail.plans.datasets import RECORD_COLUMNS, classified_votes, parse_records
 
 FRESHNESS = timedelta(hours=1)
 
@@ -200,3 +200,23 @@ def collapsed_votes_audit(records: DataFrame) -> DataFrame:
         )
         .where("n_records > 1")
     )
+
+
+def stale_votes(dataset: DataFrame, records: DataFrame) -> DataFrame:
+    """The dataset rows whose voter has since changed that vote to another sentiment.
+
+    The dataset prefers the vote with the newest SQL, so a change after the look-back loses.
+    """
+    voter = ["feedback_ecid", "user_id"]
+    last_word = F.max(F.struct("feedback_time", "feedback_category"))
+    last_words = (
+        classified_votes(records)
+        .groupBy(*voter)
+        .agg(
+            last_word["feedback_category"].alias("latest_category"),
+            last_word["feedback_time"].alias("latest_time"),
+        )
+    )
+    shown = dataset.select(*voter, "datamodel_name", "feedback_category", "feedback_time")
+    compared = shown.join(last_words, voter)
+    return compared.where("latest_time > feedback_time AND latest_category != feedback_category")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from votetrail.functions.columns import present
 from votetrail.functions.lsql import column_parts, used_columns
+from votetrail.functions.records import is_sql_line
 from votetrail.functions.sentiment import is_decided, is_negative, is_positive, vote_counts
 from votetrail.functions.text import distinct_words, has_words, normalized
 from votetrail.operators.joins import join_on
@@ -71,6 +72,28 @@ def ambiguous_synonyms(dataset: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
+def column_coverage(records: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each column that ``terms`` lists or SQL lines use, with its synonyms and its uses counted.
+
+    A much used column without synonyms, or a listed one that is never used, is worth a look.
+    """
+    uses = (
+        records.where(is_sql_line())
+        .select(F.explode(used_columns("message")).alias("column"), "event_time")
+        .groupBy("column")
+        .agg(F.count("*").alias("n_runs"), F.max("event_time").alias("last_used"))
+        .select(*column_parts("column"), "n_runs", "last_used")
+        .withColumnRenamed("model_name", "datamodel_name")
+    )
+    phrases = F.transform(F.coalesce("synonyms", F.array()), lambda synonym: normalized(synonym))
+    n_synonyms = F.size(F.array_except(phrases, F.lit(["", None])))
+    return (
+        terms.select(*_MODEL_COLUMN, F.lit(True).alias("is_listed"), n_synonyms.alias("n_synonyms"))
+        .join(uses, _MODEL_COLUMN, "full")
+        .fillna({"is_listed": False, "n_synonyms": 0, "n_runs": 0})
+    )
+
+
 def synonym_gaps(dataset: DataFrame, terms: DataFrame) -> DataFrame:
     """Unknown words whose questions draw thumbs-down more often than the model's do overall."""
     totals = [F.sum(name).alias(name) for name in ("n_votes", "n_negative")]
