@@ -100,3 +100,10 @@ def test_advice_is_given_for_recurring_failures_only(spark, data_dir):
     assert len(advice) and not advice.duplicated(["datamodel_name", "intent"]).any()
     assert (advice.n_negative >= 2).all() and advice.confidence.between(1 / 3, 1).all()
     assert advice[advice.recommended_layer == "synonym"].unknown_word.notna().all()
+
+
+def test_a_very_long_question_is_read_to_its_end(spark, terms):
+    question = "net revenue by " * 30_000 + "town"
+    votes = [vote("positive", text, "Net Revenue", "City") for text in (question, "sales by city")]
+    clusters = prompt_intent_clusters(dataset(spark, votes), terms)
+    assert_rows(clusters.select("intent", "n_prompts"), 2 * [("[City] [Net Revenue]", 2)])

@@ -205,9 +205,12 @@ def assert_partners_are_complete(spark, sets, threshold):
     assert all(row.similarity == similar[row.id, row.partner_id] for row in found)
 
 
-@pytest.mark.parametrize("threshold", [Fraction(7, 10), Fraction(1, 2)])
-def test_sets_of_any_size_find_their_partners(spark, monkeypatch, threshold):
+@pytest.mark.parametrize(
+    ("threshold", "closing"), [(Fraction(7, 10), 0), (Fraction(1, 2), 0), (Fraction(7, 10), 3)]
+)
+def test_sets_of_any_size_find_their_partners(spark, monkeypatch, threshold, closing):
     monkeypatch.setattr(similarity, "PAIRS_PER_PATH", 1)
+    monkeypatch.setattr(similarity, "CLOSING_PAIRS_PER_SET", closing)
     rng = random.Random(7)
     sets = [rng.sample(range(22), rng.randrange(1, 11)) for _ in range(400)]
     sets += [[*range(1000, 1050), *rng.sample(range(2000, 2100), 12)] for _ in range(100)]
@@ -219,6 +222,7 @@ def test_sets_of_any_size_find_their_partners(spark, monkeypatch, threshold):
 
 def test_partners_are_found_even_if_every_bucket_counts_as_crowded(spark, monkeypatch):
     monkeypatch.setattr(similarity, "PAIRS_PER_PATH", 0)
+    monkeypatch.setattr(similarity, "CLOSING_PAIRS_PER_SET", 0)
     rng = random.Random(8)
     sets = [rng.sample(range(14), rng.randrange(1, 8)) for _ in range(300)]
     assert_partners_are_complete(spark, sets, Fraction(7, 10))

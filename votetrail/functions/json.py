@@ -8,8 +8,6 @@ ignores whatever follows the first value, and it returns objects and arrays as t
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -67,11 +65,35 @@ def is_json_object(line: ColumnOrName) -> Column:
     return parse_line(line).eqNullSafe(expected)
 
 
-def is_string_at(line: ColumnOrName, path: str) -> Column:
+def text_at(parsed: str, path: str) -> Column:
+    """The JSON text at a dotted path, from a column that :func:`parse_line` has filled."""
+    return F.expr(f"get(`{parsed}`.items, 0).{_quoted(path)}")
+
+
+def is_string_at(line: str, path: str) -> Column:
     """Whether the value at a dotted path is a JSON string. Parses again, so guard its use."""
-    keys = path.split(".")
-    typed = F.from_json(line, _fields([keys], "variant")[0])
-    return F.schema_of_variant(reduce(getitem, keys, typed)) == "STRING"
+    return F.expr(_is_string(line, path))
+
+
+def scalar_only(text: str, line: str, path: str) -> Column:
+    """A :func:`text_at` that path of the line, or null for an empty string, object or array.
+
+    Only a text that starts with a bracket is in doubt, so few lines are parsed again.
+    """
+    return F.expr(
+        f"""CASE WHEN startswith(`{text}`, '{{') OR startswith(`{text}`, '[')
+                 THEN IF({_is_string(line, path)}, `{text}`, NULL)
+                 WHEN `{text}` != '' THEN `{text}` END"""
+    )
+
+
+def _is_string(line: str, path: str) -> str:
+    (schema,) = _fields([path.split(".")], "variant")
+    return f"schema_of_variant(from_json(`{line}`, '{schema}').{_quoted(path)}) = 'STRING'"
+
+
+def _quoted(path: str) -> str:
+    return ".".join(f"`{key}`" for key in path.split("."))
 
 
 def may_contain(line: ColumnOrName, text: str) -> Column:

@@ -39,20 +39,19 @@ def key_filter(
 ) -> Restriction:
     """A function that keeps a table's rows which equal a row of ``keys`` in the shared columns.
 
-    The keys are stored and measured once. If they are small enough they are broadcast, so that a
-    long history is filtered where it is scanned; otherwise both sides are shuffled. If the integer
-    key ``prune_by``, never null, has few values, they also go to the scan, which then skips files.
+    The keys are measured now and read again at each use, so they should come from stored rows. If
+    they are small enough they are broadcast, so that a long history is filtered where it is
+    scanned; otherwise both sides are shuffled. If the integer key ``prune_by``, never null, has few
+    values, they also go to the scan, which then skips files.
     """
-    row_bytes = 2 * F.octet_length(F.concat_ws("", *keys.columns)) + _HASH_ENTRY_BYTES
-    stored, measured = materialize_measured(keys.distinct(), size=F.sum(row_bytes))
-    possible = "true"
-    if prune_by:
-        values = stored.select(prune_by).distinct().take(MAX_PRUNING_VALUES + 1)
-        if 0 < len(values) <= MAX_PRUNING_VALUES:
-            possible = f"`{prune_by}` IN ({', '.join(str(value) for (value,) in values)})"
-    if (measured["size"] or 0) <= max_broadcast_bytes:
-        stored = F.broadcast(stored)
-    return lambda rows: join_on(rows.where(possible), stored, keys.columns, "left_semi")
+    size = F.sum(2 * F.octet_length(F.concat_ws("", *keys.columns)) + _HASH_ENTRY_BYTES)
+    sizes = dict(keys.groupBy(prune_by).agg(size).take(MAX_PRUNING_VALUES + 1)) if prune_by else {}
+    if 0 < len(sizes) <= MAX_PRUNING_VALUES:
+        possible, n_bytes = f"`{prune_by}` IN ({', '.join(map(str, sizes))})", sum(sizes.values())
+    else:
+        possible, n_bytes = "true", keys.agg(size).first()[0] or 0
+    wanted = F.broadcast(keys) if n_bytes <= max_broadcast_bytes else keys.distinct()
+    return lambda rows: join_on(rows.where(possible), wanted, keys.columns, "left_semi")
 
 
 def salted_join(

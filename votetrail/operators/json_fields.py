@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from votetrail.functions.json import is_json_object, is_string_at, parse_line, parsed_cleanly
+from votetrail.functions.json import (
+    is_json_object,
+    parse_line,
+    parsed_cleanly,
+    scalar_only,
+    text_at,
+)
 
 LINE = "json_document"
 
@@ -18,21 +24,12 @@ def read_paths(raw: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     once = F.explode(F.array(parse_line(LINE, paths.values())))
     # A value of an unexpected type spoils a parse as well, so those few lines get a second look.
     is_record = F.when(parsed_cleanly(F.col("_line")), True).otherwise(is_json_object(LINE))
-    texts = {
-        name: F.expr("get(_line.items, 0)" + "".join(f".`{key}`" for key in path.split(".")))
-        for name, path in paths.items()
-    }
+    texts = {name: text_at("_line", path) for name, path in paths.items()}
     parsed = raw.withColumn("_line", once)
     return parsed.withColumns({"is_record": is_record, **texts}).drop("_line")
 
 
 def extract_fields(raw: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     """Like :func:`read_paths`, but with null for empty strings, objects and arrays."""
-
-    def scalar(name: str) -> Column:
-        text = F.col(name)
-        bracketed = text.startswith("{") | text.startswith("[")
-        quoted = F.when(is_string_at(LINE, paths[name]), text)
-        return F.when(bracketed, quoted).when(text != "", text)
-
-    return read_paths(raw, paths).withColumns({name: scalar(name) for name in paths})
+    scalars = {name: scalar_only(name, LINE, path) for name, path in paths.items()}
+    return read_paths(raw, paths).withColumns(scalars)

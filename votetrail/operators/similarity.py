@@ -8,6 +8,7 @@ tokens meet in a *bucket*.
 A small bucket is compared in full. A crowded one is compared with just its smallest target, which
 settles crowds of near copies at once, and its paths then grow by one token to split it. No partner
 is missed: paths that grow long enough prove a partnership, and one with the smallest target too.
+Growing ends once the pairs left in crowded buckets are within a fixed multiple of the input.
 """
 
 from __future__ import annotations
@@ -24,7 +25,11 @@ from votetrail.operators.ranking import first_per_key
 from votetrail.sources.scratch import materialize, materialize_measured
 
 # A bucket is crowded if it has this many times more pairs than it would have paths after growing.
-PAIRS_PER_PATH = 12
+# Most pairs are ruled out by their signatures, which is far cheaper than shuffling a path.
+PAIRS_PER_PATH = 40
+
+# Crowded buckets are compared in full after all once they hold at most so many pairs per input set.
+CLOSING_PAIRS_PER_SET = 200
 
 # Larger sets may skip so many tokens that growing their paths would cost more than it saves.
 MAX_GROWING_SIZE = 40
@@ -37,16 +42,19 @@ def similar_partner(sets: DataFrame, threshold: Fraction) -> DataFrame:
     ``is_probe`` and ``is_target``; it is scanned twice. A partner is another set of the same scope
     that is a target and whose Jaccard similarity reaches the threshold.
     """
-    ordered = materialize(_rarest_first(sets))
+    ordered, measured = materialize_measured(_rarest_first(sets), n_sets=F.count("*"))
     paths = _empty_paths(ordered, threshold)
     found = []
     for length in count():
-        paths, seen = materialize_measured(
-            _in_buckets(materialize(_grow(paths, length)), threshold, length),
-            n_crowded=F.count_if("crowded"),
+        paths, waiting = materialize_measured(
+            _in_buckets(_grow(paths, length), threshold, length),
+            n_pairs=F.expr("sum(IF(crowded AND is_probe, double(n_targets), 0))"),
         )
+        is_last = (waiting["n_pairs"] or 0) <= CLOSING_PAIRS_PER_SET * measured["n_sets"]
+        if is_last:
+            paths = paths.withColumn("crowded", F.lit(False))
         found.append(materialize(_best_partner(_candidates(paths, threshold), ordered, threshold)))
-        if not seen["n_crowded"]:
+        if is_last:
             return reduce(DataFrame.unionByName, found)
         searching = ordered.join(found[-1], "id", "left").selectExpr(
             "id", "tokens", "partner_id IS NULL AS searching"
@@ -68,15 +76,22 @@ def _may_skip(partner_skipped: str, threshold: Fraction) -> Column:
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Order each set's tokens by how many sets have them, and count those that no other has."""
-    tokens = sets.withColumn("token", F.explode("tokens")).drop("tokens")
-    spread = tokens.groupBy("token", "scope").agg(F.count("*").alias("n_sets"))
+    """Order each set's tokens by how many sets have them, and count those that no other has.
+
+    Tokens become 64-bit hashes, which are much quicker to shuffle, sort and intersect than texts.
+    Each flips one bit of its set's ``signature``, so two sets differ in at least as many tokens as
+    their signatures do in bits.
+    """
+    hashes = F.transform("tokens", lambda token: F.xxhash64("scope", token))
+    tokens = sets.select("id", "scope", "is_probe", "is_target", F.explode(hashes).alias("token"))
+    spread = tokens.groupBy("token").agg(F.count("*").alias("n_sets"))
     return (
-        join_on(tokens, spread, ["token", "scope"])
+        join_on(tokens, spread, ["token"])
         .groupBy("id", "scope", "is_probe", "is_target")
         .agg(
             F.sort_array(F.collect_list(F.struct("n_sets", "token")))["token"].alias("tokens"),
             F.count_if(F.col("n_sets") == 1).cast("int").alias("n_private"),
+            F.expr("bit_xor(shiftleft(1L, int(token & 63))) AS signature"),
         )
         .withColumn("size", F.size("tokens"))
     )
@@ -110,7 +125,7 @@ def _grow(paths: DataFrame, length: int) -> DataFrame:
         live.where("(is_probe OR is_target) AND skipped <= last")
         .withColumn("skipped", F.explode(F.sequence("skipped", "last")))
         .withColumn("bucket", F.when(moves, longer).otherwise(F.col("bucket")))
-        .select("bucket", "id", "size", "skipped", "is_probe", "is_target", "grows")
+        .select("bucket", "id", "size", "signature", "skipped", "is_probe", "is_target", "grows")
     )
 
 
@@ -121,6 +136,7 @@ def _in_buckets(paths: DataFrame, threshold: Fraction, length: int) -> DataFrame
     can_wait = F.bool_and("grows") | F.lit(length == 0)
     buckets = paths.groupBy("bucket").agg(
         F.count("*").alias("n_paths"),
+        F.count_if("is_target").alias("n_targets"),
         (can_wait & (n_pairs > PAIRS_PER_PATH * n_grown)).alias("crowded"),
         F.expr("min(skipped) FILTER (WHERE is_probe) AS probe_skipped"),
         F.expr("min(skipped) FILTER (WHERE is_target) AS target_skipped"),
@@ -131,18 +147,21 @@ def _in_buckets(paths: DataFrame, threshold: Fraction, length: int) -> DataFrame
         join_on(paths, buckets.where("n_paths > 1").dropna(), ["bucket"])
         .withColumn("may_skip", _may_skip(opposite, threshold))
         .where("skipped <= may_skip")
-        .select(*paths.columns, "may_skip", "crowded", "smallest")
+        .select(*paths.columns, "may_skip", "crowded", "n_targets", "smallest")
     )
 
 
 def _candidates(paths: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs in small buckets, and in crowded ones the pairs with the smallest target."""
     roomy = paths.where("NOT crowded").withColumn("left", F.expr("size - skipped"))
-    probes = roomy.where("is_probe").select("bucket", "id", "size", "left")
+    traits = ("size", "signature", "left")
+    probes = roomy.where("is_probe").select("bucket", "id", *traits)
     targets = roomy.where("is_target").selectExpr(
-        "bucket", "id AS partner_id", "size AS partner_size", "left AS partner_left"
+        "bucket", *(f"{name} AS partner_{name}" for name in ("id", *traits))
     )
-    hopeful = _reaches(F.least("left", "partner_left"), F.expr("size + partner_size"), threshold)
+    size_sum = F.expr("size + partner_size")
+    by_signature = (size_sum - F.expr("bit_count(signature ^ partner_signature)")) / 2
+    hopeful = _reaches(F.least("left", "partner_left", by_signature), size_sum, threshold)
     crowded = paths.where("crowded")
     return (
         salted_join(probes, targets, ["bucket"])

@@ -8,14 +8,17 @@ A question is read in three steps:
    SQL keeps using unasked. No stop word list or dictionary is involved, so any language works.
 3. The columns and values make up the question's *reading*. Questions with one reading share an
    intent. A reading with unexplained words joins a clearer one that has the same best liked SQL.
+
+Rows for single words carry the short ``prompt_id`` rather than the prompt, so the work stays linear
+in the length of a question.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from votetrail.functions.columns import present
+from votetrail.functions.columns import present, row_digest
 from votetrail.functions.lsql import column_parts, literals, used_columns
 from votetrail.functions.sentiment import is_positive, satisfaction_rate, vote_counts
 from votetrail.functions.text import words
@@ -49,21 +52,22 @@ def prompt_intent_clusters(dataset: DataFrame, terms: DataFrame) -> DataFrame:
 def interpret_votes(dataset: DataFrame, terms: DataFrame) -> DataFrame:
     """The votes that have a prompt, each with how its question was read.
 
-    Adds ``intent``, the columns ``asked`` for, the columns ``used`` by the SQL, the reading's best
-    ``liked_hash``, and the ``unknown`` words, each with the column that it seems to mean. Model
-    names get their spelling in ``terms``, and a missing one is taken from the SQL.
+    Adds ``prompt_id``, ``intent``, the columns ``asked`` for, the columns ``used`` by the SQL, the
+    reading's best ``liked_hash``, and the ``unknown`` words, each with the column that it seems to
+    mean. Model names get their spelling in ``terms``, and a missing one is taken from the SQL.
     """
     votes = materialize(_questions_and_answers(dataset, terms))
-    prompts = materialize(_match_vocabulary(votes.select(*PROMPT_KEY).distinct(), terms))
+    texts = votes.select("prompt_id", *PROMPT_KEY).distinct()
+    prompts = materialize(_match_vocabulary(texts, terms))
     # SQL is matched to votes by time, so a liked statement counts only if it fits the question.
     fits = F.expr("size(asked) > 0 AND size(array_except(asked, used)) = 0")
-    liked = materialize(
-        join_on(votes.where(is_positive() & present("lsql_hash")), prompts, PROMPT_KEY).where(fits)
-    )
+    answers = votes.where(is_positive() & present("lsql_hash"))
+    answers = answers.select("prompt_id", "lsql_hash", "used", "quoted")
+    liked = materialize(join_on(answers, prompts, ["prompt_id"]).where(fits))
     readings = materialize(_read_prompts(prompts, _word_roles(liked)))
     intents = join_on(readings, _merge_readings(readings, liked), _READING_KEY, "left")
-    intents = intents.withColumn("intent", F.coalesce("intent", "reading"))
-    return join_on(votes.drop("quoted"), intents.drop("reading", "is_clear"), PROMPT_KEY)
+    read = join_on(votes.drop("quoted"), intents.drop("datamodel_name", "is_clear"), ["prompt_id"])
+    return read.withColumn("intent", F.coalesce("intent", "reading", "prompt")).drop("reading")
 
 
 def _questions_and_answers(dataset: DataFrame, terms: DataFrame) -> DataFrame:
@@ -79,41 +83,43 @@ def _questions_and_answers(dataset: DataFrame, terms: DataFrame) -> DataFrame:
         "feedback_reason",
         "lsql_hash",
         F.transform(columns, lambda column: column_parts(column)[-1]).alias("used"),
-        words(F.array_join(literals("lsql"), " ")).alias("quoted"),
-    )
+        F.when(is_positive(), words(F.array_join(literals("lsql"), " "))).alias("quoted"),
+    ).withColumn("prompt_id", row_digest(*PROMPT_KEY))
 
 
 def _match_vocabulary(prompts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Add the columns ``asked`` for by name or synonym, and the ``leftover`` words."""
+    """Each prompt's columns ``asked`` for by name or synonym, and its ``leftover`` words.
+
+    A phrase that lies inside a longer one does not count.
+    """
     names = F.array_prepend(F.coalesce("synonyms", F.array()), F.col("model_column"))
     own_name_first = F.expr("(name != model_column, model_column)")
     phrases = (
         terms.withColumn("name", F.explode(names))
-        .groupBy("datamodel_name", words("name").alias("phrase"))
+        .groupBy(F.col("datamodel_name").alias("model"), words("name").alias("phrase"))
         .agg(F.min_by("model_column", own_name_first).alias("column"))
-        .withColumn("word", F.get("phrase", 0))
     )
-    longest_phrase = phrases.agg(F.max(F.size("phrase"))).first()[0] or 0
-    starts = (
-        prompts.withColumn("words", F.split("prompt", " "))
-        .select("*", F.posexplode("words").alias("first", "word"))
-        .withColumn("ahead", F.slice("words", F.col("first") + 1, longest_phrase))
+    longest_phrase = phrases.agg(F.max(F.size("phrase"))).first()[0] or 1
+    ahead = F.transform("words", lambda _, index: F.slice("words", index + 1, longest_phrase))
+    starts = prompts.withColumn("words", F.split("prompt", " ")).select(
+        "prompt_id", "datamodel_name", F.posexplode_outer(ahead).alias("first", "ahead")
     )
-    spans = (
-        starts.join(phrases, ["datamodel_name", "word"])
-        .where("slice(ahead, 1, size(phrase)) = phrase")
-        .groupBy(*PROMPT_KEY)
-        .agg(F.expr("collect_list(struct(first, first + size(phrase) AS stop, column)) AS spans"))
+    opens_phrase = F.expr(
+        "datamodel_name = model AND get(ahead, 0) = get(phrase, 0)"
+        " AND slice(ahead, 1, size(phrase)) = phrase"
     )
-    in_longer_span = "exists(spans, t -> t.first <= s.first AND s.stop <= t.stop AND t != s)"
-    in_any_span = "exists(spans, s -> s.first <= i AND i < s.stop)"
+    spans = starts.join(phrases, opens_phrase, "left").selectExpr(
+        *starts.columns[:-1], "get(ahead, 0) AS word", "first + size(phrase) AS stop", "column"
+    )
+    earlier = Window.partitionBy("prompt_id").orderBy("first", F.desc("stop"))
+    covered = F.max("stop").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        join_on(prompts, spans, PROMPT_KEY, "left")
-        .withColumns({"spans": F.coalesce("spans", F.array()), "words": F.split("prompt", " ")})
-        .selectExpr(
-            *PROMPT_KEY,
-            f"array_distinct(filter(spans, s -> NOT {in_longer_span}).column) AS asked",
-            f"array_distinct(filter(words, (word, i) -> NOT {in_any_span})) AS leftover",
+        spans.withColumn("covered", F.coalesce(covered, F.lit(0)))
+        .where("coalesce(stop, first + 1) > covered")
+        .groupBy("prompt_id", "datamodel_name")
+        .agg(
+            F.collect_set("column").alias("asked"),
+            F.collect_set(F.when(F.isnull("column"), F.col("word"))).alias("leftover"),
         )
     )
 
@@ -145,35 +151,41 @@ def _word_roles(liked: DataFrame) -> DataFrame:
 def _read_prompts(prompts: DataFrame, roles: DataFrame) -> DataFrame:
     """Each prompt's ``reading``: its columns in brackets, then its values and unexplained words.
 
-    The lists that are collected hold at most the words of one prompt.
+    It is null for mere filler. The lists that are collected hold at most the words of one prompt.
     """
     role, word = F.col("role"), F.col("word")
     by_default = F.when(word.rlike(r"\A\d+\z"), "value").otherwise("unexplained")
     unknown = F.when(role.isin("alias", "unexplained"), F.struct("word", "column"))
+    typed = prompts.select("prompt_id", F.explode("leftover").alias("word"))
     parts = (
-        join_on(prompts.withColumn("word", F.explode("leftover")), roles, ["word"], "left")
+        join_on(typed, roles, ["word"], "left")
         .withColumn("role", F.coalesce(role, by_default))
-        .unionByName(prompts.where(F.size("leftover") == 0), allowMissingColumns=True)
-        .groupBy(*PROMPT_KEY, "asked")
+        .where(role != "filler")
+        .groupBy("prompt_id")
         .agg(
             F.collect_list("column").alias("implied"),
-            F.collect_list(F.when(role.isin("value", "unexplained"), word)).alias("kept"),
+            F.collect_list(F.when(role != "alias", word)).alias("kept"),
             F.collect_list(unknown).alias("unknown"),
-            (F.count_if(role == "unexplained") == 0).alias("is_clear"),
+            F.bool_and(role != "unexplained").alias("is_clear"),
         )
     )
-    columns = F.transform(
-        F.array_union("asked", "implied"), lambda column: F.format_string("[%s]", column)
-    )
+    meant = F.coalesce(F.array_union("asked", "implied"), "asked")
+    columns = F.transform(meant, lambda column: F.concat(F.lit("["), column, F.lit("]")))
     reading = F.concat_ws(" ", F.sort_array(columns), F.sort_array("kept"))
-    reading = F.coalesce(F.nullif(reading, F.lit("")), "prompt")
-    return parts.withColumn("reading", reading).drop("implied", "kept")
+    return prompts.join(parts, "prompt_id", "left").select(
+        "prompt_id",
+        "datamodel_name",
+        "asked",
+        "unknown",
+        F.coalesce("is_clear", F.lit(True)).alias("is_clear"),
+        F.nullif(reading, F.lit("")).alias("reading"),
+    )
 
 
 def _merge_readings(readings: DataFrame, liked: DataFrame) -> DataFrame:
     """The ``liked_hash`` and the ``intent`` of each reading that has a liked answer."""
     support = (
-        join_on(liked.select(*PROMPT_KEY, "lsql_hash"), readings, PROMPT_KEY)
+        join_on(liked.select("prompt_id", "lsql_hash"), readings, ["prompt_id"])
         .groupBy(*_READING_KEY, "is_clear", F.col("lsql_hash").alias("liked_hash"))
         .count()
     )

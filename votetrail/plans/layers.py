@@ -15,7 +15,6 @@ from votetrail.functions.sentiment import is_decided, is_negative
 from votetrail.operators.joins import join_on
 from votetrail.operators.ranking import first_per_key
 from votetrail.plans.intents import INTENT_KEY, interpret_votes
-from votetrail.plans.prompts import PROMPT_KEY
 from votetrail.sources.scratch import materialize, materialize_measured
 
 # From the least work for an author to the most, which is also how ties are settled.
@@ -41,7 +40,7 @@ def recommend_tuning_layer(
         interpret_votes(dataset, terms).where(is_decided()), rate=F.avg(is_negative().cast("int"))
     )
     suspects = _harmful_words(votes, overall["rate"] or 0.0)
-    complaints = join_on(votes.where(is_negative()), suspects, PROMPT_KEY, "left")
+    complaints = join_on(votes.where(is_negative()), suspects, ["prompt_id"], "left")
     complaints = materialize(complaints.withColumn("blamed", _blamed_layer()))
 
     last_tuned = releases.groupBy("datamodel_name").pivot("tuned_layer", list(LAYERS))
@@ -76,15 +75,11 @@ def recommend_tuning_layer(
 
 def _harmful_words(votes: DataFrame, usual_rate: float) -> DataFrame:
     """Per prompt, its unknown word that draws thumbs-down most often, if that is often enough."""
-    uses = (
-        votes.groupBy(*PROMPT_KEY, "unknown")
-        .agg(F.count("*").alias("n"), F.count_if(is_negative()).alias("n_negative"))
-        .select("*", F.inline("unknown"))
-    )
-    rates = uses.groupBy("word").agg(F.expr("sum(n_negative) / sum(n) AS rate"))
+    uses = votes.select("prompt_id", "feedback_category", F.inline("unknown"))
+    rates = uses.groupBy("word").agg(F.avg(is_negative().cast("int")).alias("rate"))
     harmful = join_on(uses, rates.where(F.col("rate") >= HARMFUL_LIFT * usual_rate), ["word"])
-    return first_per_key(harmful, PROMPT_KEY, [F.desc("rate"), "word"]).selectExpr(
-        *PROMPT_KEY, "word AS unknown_word", "column AS suggested_column"
+    return first_per_key(harmful, ["prompt_id"], [F.desc("rate"), "word"]).selectExpr(
+        "prompt_id", "word AS unknown_word", "column AS suggested_column"
     )
 
 

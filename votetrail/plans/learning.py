@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from math import ceil
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
@@ -11,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from votetrail.functions.columns import present
+from votetrail.functions.columns import ColumnOrName, present
 from votetrail.functions.lsql import used_columns
 from votetrail.functions.sentiment import is_decided, is_negative
 from votetrail.functions.text import distinct_words, has_words, words
@@ -23,30 +24,34 @@ from votetrail.sources.scratch import materialize, materialize_measured
 
 RISK_FEATURES = 1 << 17
 RISK_PENALTY = 10.0
+RISK_ROWS_PER_TASK = 50_000
 SMOOTHING = 0.5
 TOPIC_FEATURES = 1 << 13
 WORDS_PER_TOPIC = 5
 
 
-def _answer_traits() -> Column:
-    """Tokens that describe a question and its SQL, given the model's ``known`` words."""
-    model = F.coalesce("datamodel_name", F.lit(""))
-    typed = F.coalesce(distinct_words("utterance"), F.array())
-    known = F.coalesce("known", F.array())
-    absent = F.array_except(typed, F.coalesce(words("lsql"), F.array()))
-    groups = {
-        "model": F.array(model),
-        "pattern": F.array(F.coalesce("lsql_hash", F.isnull("lsql").cast("string"))),
-        "column": F.coalesce(used_columns("lsql"), F.array()),
-        "word": typed,
-        "unknown": F.array_except(absent, known),
-        "unused": F.array_intersect(absent, known),
-    }
-
-    def labelled(label: str, tokens: Column) -> Column:
+def _with_traits(answers: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add ``traits``: tokens that describe the question, its SQL and the words that it left out."""
+    by_model = known_words(terms).groupBy("datamodel_name")
+    vocabulary = by_model.agg(F.collect_list(F.xxhash64("word")).alias("known"))
+
+    def labelled(label: str, tokens: ColumnOrName) -> Column:
         return F.transform(tokens, lambda token: F.concat(F.lit(f"{label}:"), token))
 
-    return F.concat(*(labelled(label, tokens) for label, tokens in groups.items()))
+    def left_out(word: Column) -> Column:
+        is_known = F.array_contains("known", F.xxhash64(word))
+        return F.concat(F.when(is_known, "unused:").otherwise("unknown:"), word)
+
+    question, statement = (F.coalesce(name, F.lit("")) for name in ("utterance", "lsql"))
+    traits = F.concat(
+        labelled("model", F.array(F.coalesce("datamodel_name", F.lit("")))),
+        labelled("pattern", F.array(F.coalesce("lsql_hash", F.isnull("lsql").cast("string")))),
+        labelled("column", used_columns(statement)),
+        labelled("word", "typed"),
+        F.transform(F.array_except("typed", words(statement)), left_out),
+    )
+    typed = answers.withColumn("typed", distinct_words(question))
+    return typed.join(vocabulary, "datamodel_name", "left").withColumn("traits", traits)
 
 
 def predict_negative_vote(
@@ -58,17 +63,11 @@ def predict_negative_vote(
     score answers that nobody has voted on. Features are hashed, which bounds the model's size.
     It is saved in the new folder ``model_path``, unless the past shows only one kind of vote.
     """
-    by_model = known_words(terms).groupBy("datamodel_name")
-    vocabulary = by_model.agg(F.collect_list("word").alias("known"))
-    answers = (
-        dataset.where(is_decided() & present("feedback_time"))
-        .join(vocabulary, "datamodel_name", "left")
-        .select(
-            "feedback_ecid",
-            is_negative().alias("is_negative"),
-            (F.col("feedback_time") < timestamp(cutoff)).alias("is_past"),
-            _answer_traits().alias("traits"),
-        )
+    answers = _with_traits(dataset.where(is_decided() & present("feedback_time")), terms).select(
+        "feedback_ecid",
+        is_negative().alias("is_negative"),
+        (F.col("feedback_time") < timestamp(cutoff)).alias("is_past"),
+        "traits",
     )
     hashing = HashingTF(
         inputCol="traits", outputCol="features", numFeatures=RISK_FEATURES, binary=True
@@ -84,7 +83,8 @@ def predict_negative_vote(
             regParam=RISK_PENALTY / past["n"], standardization=False, maxIter=50, tol=1e-4
         )
         lessons = examples.where("is_past").withColumn("label", F.col("is_negative").cast("int"))
-        regression.fit(lessons).save(model_path)
+        # Every task returns a dense gradient at each step, so tasks should not be small.
+        regression.fit(lessons.coalesce(ceil(past["n"] / RISK_ROWS_PER_TASK))).save(model_path)
         # A freshly fitted model holds on to the session, which cannot be sent to tasks.
         scored = LogisticRegressionModel.load(model_path).transform(scored)
         scored = scored.withColumn("risk", vector_to_array("probability")[1])

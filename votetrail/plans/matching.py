@@ -128,9 +128,10 @@ def trace_negative_feedback(records: DataFrame) -> DataFrame:
         .select("feedback_ecid", family("parent_ecid").alias("family_id"))
         .distinct()
     )
-    members = records.select(
+    log = records.select(
         family("ecid").alias("family_id"), "event_time", "ecid", "message", "doc_id"
-    ).join(complaints, "family_id", "left_semi")
+    )
+    members = join_on(log, complaints.select("family_id").distinct(), ["family_id"], "left_semi")
     order = [F.asc_nulls_last(name) for name in ("event_time", "ecid", "message", "doc_id")]
     steps = materialize(number_rows(members, ["family_id"], order, "step", look_ahead=["message"]))
     return salted_join(complaints, steps, ["family_id"]).select(

@@ -6,12 +6,14 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 class Folder:
     """A folder on HDFS, in an object store or on the local disk. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, _PATH_CLASS)
         self._path = self._path_class(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 

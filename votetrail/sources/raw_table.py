@@ -76,7 +76,7 @@ class RawTable(StoredTable):
         """Insert lines and delete rows by ``doc_id`` in one write, and return its tag."""
         tag = f"repair-{len(self.commits())}"
         inserts = materialize(self.as_rows(missing_lines))
-        self.merge(inserts, self.read(key_filter(surplus_ids)), tag)
+        self.merge(inserts, self.read(key_filter(materialize(surplus_ids))), tag)
         return tag
 
     def next_doc_id(self) -> int:

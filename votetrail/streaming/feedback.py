@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from votetrail.functions.columns import present
 from votetrail.functions.records import family
 from votetrail.functions.times import time_slot
 from votetrail.operators.asof import SLOT
@@ -39,17 +40,18 @@ ORIGIN_TAG = "origin"
 class FeedbackStore(StreamJob):
     """Keeps ``dataset`` equal to the vote dataset of all records taken in so far.
 
-    ``evidence`` holds the few values of each record that can bear on a vote, and ``starts`` the
-    earliest time of each id family. A new record can only strengthen a vote's claim to stand for
-    its id, by giving it newer SQL or an earlier request. So only the votes that a batch touches are
-    matched again, and they compete just with the present holders of their ids.
+    ``evidence`` holds the few values of each record that can bear on a vote, and ``starts`` gains a
+    row whenever an id family turns out to start earlier than was known. A new record can only
+    strengthen a vote's claim to stand for its id, by giving it newer SQL or an earlier request. So
+    only the votes that a batch touches are matched again, and they compete just with the present
+    holders of their ids.
     """
 
     def __init__(self, spark: SparkSession, path: str, lookback: timedelta = LOOKBACK):
         super().__init__(path)
         self.lookback = lookback
         self.evidence = StoredTable(spark, f"{path}/evidence")
-        self.starts = StoredTable(spark, f"{path}/starts", key=["family"])
+        self.starts = StoredTable(spark, f"{path}/starts")
         self.dataset = StoredTable(spark, f"{path}/dataset", key=["feedback_ecid"])
 
     def read(self) -> DataFrame:
@@ -66,7 +68,7 @@ class FeedbackStore(StreamJob):
             self.dataset.append(self._start_over(records, tag), tag)
         elif not self.dataset.has(tag):
             self.evidence.append(_slotted_evidence(records), tag)
-            self._update_starts(tag)
+            self.starts.append(self._earlier_starts(self.evidence.added(tag)), tag)
             self._revise(materialize(self._touched_votes(tag)), tag)
 
     def catch_up(self, raw: RawTable) -> list[str]:
@@ -94,11 +96,13 @@ class FeedbackStore(StreamJob):
         matches = latest_sql(votes, sql_messages(known), self.lookback)
         return dataset_rows(latest_per_feedback(timed, matches))
 
-    def _update_starts(self, tag: str) -> None:
-        seen = family_starts(self.evidence.added(tag))
-        known = materialize(self.starts.read(restriction(seen.select("family"))))
-        earliest = F.min("request_time").alias("request_time")
-        self.starts.merge(seen.unionByName(known).groupBy("family").agg(earliest), known, tag)
+    def _earlier_starts(self, new: DataFrame) -> DataFrame:
+        """The families to which the new evidence gives their first or an earlier start."""
+        timed = new.where(present("ecid", "event_time"))
+        seen = family_starts(timed)
+        known = self.starts.read(restriction(timed.select(family("ecid").alias("family"))))
+        as_early = (known.family == seen.family) & (known.request_time <= seen.request_time)
+        return seen.join(known, as_early, "left_anti")
 
     def _touched_votes(self, tag: str) -> DataFrame:
         """New votes, votes whose family now starts earlier, and votes that follow new SQL."""
@@ -114,11 +118,15 @@ class FeedbackStore(StreamJob):
         return distinct_votes(touched)
 
     def _revise(self, votes: DataFrame, tag: str) -> None:
-        holders = materialize(self.dataset.read(restriction(votes.select("feedback_ecid"))))
         starts = self.starts.read(restriction(_by_parent(votes).select("family")))
+        earliest = starts.groupBy("family").agg(F.min("request_time").alias("request_time"))
+        held = self.dataset.read(restriction(votes.select("feedback_ecid")))
         contenders = materialize(
-            with_request_time(votes, starts).unionByName(holders, allowMissingColumns=True)
+            with_request_time(votes, earliest).unionByName(
+                held.withColumn("is_holder", F.lit(True)), allowMissingColumns=True
+            )
         )
+        holders = contenders.where("is_holder").select(*held.columns)
         before_vote = restriction(nearby_slots(contenders, "feedback_time", before=self.lookback))
         lines = sql_messages(self.evidence.read(before_vote))
         winners = latest_per_feedback(contenders, latest_sql(contenders, lines, self.lookback))
