@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import gzip
+import inspect
 
 import pytest
 
@@ -8,6 +9,7 @@ from tests.builders import line, sql_message, stamp
 from tests.compare import assert_rows
 from votetrail.cli import main
 from votetrail.jobs import all_jobs
+from votetrail.reports import REPORTS
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -36,6 +38,31 @@ def test_install_then_ingest_then_query(spark, tmp_path, capsys):
     assert "late_hash" in capsys.readouterr().out
 
 
+def test_published_reports_follow_the_store_and_answer_by_name(spark, awkward_dir, tmp_path):
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    store = ["--store", f"{tmp_path}/store"]
+    for name in ("first", "second"):
+        (logs / name).write_text(line(ecid=name, feedback="negative", datamodel_name="SHOP"))
+        main(["ingest", "--once", "--source", f"{logs}/", *store])
+        main(["publish", *store, "--data", awkward_dir, "--reports", "model_name_variants"])
+    statement = "SELECT datamodel_name, listed_name, n_negative FROM model_name_variants"
+    main(["sql", *store, "--output", f"{tmp_path}/result", statement])
+    assert_rows(spark.read.parquet(f"{tmp_path}/result"), [("SHOP", "Shop", 2)])
+
+
+def test_each_report_is_a_job_and_is_given_the_tables_that_it_takes():
+    for name, (plan, inputs) in REPORTS.items():
+        assert plan.__name__ == name and name in all_jobs()
+        inspect.signature(plan).bind("dataset", *inputs)
+
+
+def test_a_report_without_its_further_tables_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        main(["publish", "--store", "store", "--reports", "synonym_gaps"])
+    assert "also read model_terms" in capsys.readouterr().err
+
+
 def test_a_source_without_its_last_slash_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["install", "--source", "logs", "--store", "store"])

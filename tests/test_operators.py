@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at
 from tests.compare import assert_rows
-from votetrail.operators import similarity
+from votetrail.operators import joins, similarity
 from votetrail.operators.asof import asof_join, interval_join
 from votetrail.operators.effects import item_effects
 from votetrail.operators.graphs import connected_components, find_roots
@@ -92,7 +92,8 @@ def test_salted_join_equals_the_plain_join(spark, how):
 
 
 @pytest.mark.parametrize("limit", [0, 1 << 20])
-def test_key_filter_keeps_the_same_rows_with_and_without_broadcast(spark, limit):
+def test_key_filter_keeps_the_same_rows_within_and_beyond_its_limits(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_PRUNING_VALUES", limit)
     schema = "user string, slot bigint"
     table = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), (None, 2), ("b", 1)], schema)
     keys = spark.createDataFrame([("a", 1), ("a", 1), (None, 2), ("c", 3)], schema)

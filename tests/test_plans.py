@@ -7,10 +7,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_rows
 from votetrail.jobs import datasets, delivery
-from votetrail.operators.joins import join_on, key_filter, salted_join
+from votetrail.operators.joins import join_on, key_filter, keys_first, salted_join
+from votetrail.session import default_settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+ONE_FILE_PER_TASK = {"spark.sql.files.openCostInBytes": "1g"}
 
 
 @pytest.fixture
@@ -72,3 +75,15 @@ def test_keys_are_broadcast_only_within_the_size_limit(spark, override, plan_of)
     table, keys = spark.range(1000), spark.range(100)
     assert "BroadcastHashJoin" in plan_of(key_filter(keys)(table))
     assert "Broadcast" not in plan_of(key_filter(keys, max_broadcast_bytes=1000)(table))
+
+
+@pytest.mark.parametrize(("max_files", "n_read"), [(2, 2), (1, 8)])
+def test_a_lookup_reads_only_the_files_that_hold_its_keys(spark, tmp_path, max_files, n_read):
+    rows = spark.range(80, numPartitions=8).selectExpr("md5(string(id)) AS key", "id")
+    rows.write.parquet(f"{tmp_path}/rows")
+    wanted = rows.where("id IN (3, 4, 71)")
+    restrict = keys_first(key_filter(wanted.select("key")), max_files)
+    found = restrict(spark.read.parquet(f"{tmp_path}/rows"))
+    assert_rows(found, wanted.collect())
+    with default_settings(spark, ONE_FILE_PER_TASK):
+        assert found.select("id").rdd.getNumPartitions() == n_read

@@ -7,6 +7,7 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import PythonException
 
 from tests.builders import at, ecid, event, frame, line, log_object, sql_message, stamp
 from tests.compare import assert_rows
@@ -55,6 +56,14 @@ def test_a_large_file_is_split_at_line_ends(spark):
     assert_rows(object_lines(large, large_file_bytes=100), [("large", text) for text in lines])
 
 
+def test_a_damaged_file_stops_the_load_and_is_named(spark):
+    whole = log_object("cut.log.gz", "line\n" * 100, zipped=True)
+    # The damage is made up for the test.
+    cut = objects(spark, {**whole, "file_bytes": whole["file_bytes"][:-9]})
+    with pytest.raises(PythonException, match="damaged gzip file: cut.log.gz"):
+        object_lines(cut).collect()
+
+
 def test_starting_the_load_again_replaces_it_and_takes_old_files(spark, tmp_path):
     bucket = Bucket(spark, f"{tmp_path}/bucket").create()
     raw = RawTable(spark, f"{tmp_path}/raw")
@@ -164,3 +173,4 @@ def test_a_backlog_and_a_failed_refresh_are_made_up_by_one_write(spark, tmp_path
     assert store.catch_up(raw) == []
     elapsed = store.read().select("feedback_ecid", "elapsed_time")
     assert_rows(elapsed, [("vote", 7.0), ("other vote", None)])
+    assert_rows(store.records.read().select("ecid"), [("vote",), ("request",), ("other vote",)])

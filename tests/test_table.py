@@ -35,6 +35,20 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert_rows(table.read(), [("a", 1)])
 
 
+def test_a_write_that_another_writer_overtakes_is_refused(spark, tmp_path, monkeypatch):
+    slow, quick = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
+    mark = slow._mark
+
+    def mark_late(commit, rows):
+        quick.append(pairs(spark, [("quick", 1)]), "batch-0")
+        mark(commit, rows)
+
+    monkeypatch.setattr(slow, "_mark", mark_late)
+    with pytest.raises(FileExistsError, match="another writer"):
+        slow.append(pairs(spark, [("slow", 1)]), "batch-0")
+    assert_rows(slow.read(), [("quick", 1)])
+
+
 def test_replacing_leaves_earlier_readers_their_files(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), partition_by=["value"])
     table.replace(pairs(spark, [("a", 1), ("b", None)]))

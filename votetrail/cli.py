@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame
 
 from votetrail.functions.times import timestamp
 from votetrail.jobs import all_jobs
+from votetrail.plans.charts import WORKBOOK
+from votetrail.reports import REPORTS, publish_reports, register_reports
 from votetrail.session import get_session
 from votetrail.sources.bucket import Bucket
+from votetrail.sources.inputs import read_input
 from votetrail.sources.raw_table import RawTable
 from votetrail.streaming import ingest
 from votetrail.streaming.feedback import FeedbackStore, refresh_feedback
@@ -24,6 +27,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.command is _run and args.work_dir and not _writes_tables(args.job):
         parser.error(f"{args.job} writes no tables, so it takes no --work-dir")
+    if args.command is _publish and not args.data and (needed := _inputs_of(args.reports)):
+        parser.error(f"give --data: these reports also read {' and '.join(needed)}")
     args.command(args)
     return 0
 
@@ -53,10 +58,27 @@ def _ingest(args: argparse.Namespace) -> None:
         ingest.ingest_continuously(bucket, raw, timedelta(seconds=args.every)).awaitTermination()
 
 
+def _publish(args: argparse.Namespace) -> None:
+    inputs = {name: read_input(get_session(), args.data, name) for name in _inputs_of(args.reports)}
+    publish_reports(_refreshed_store(args).read(), f"{args.store}/reports", args.reports, inputs)
+
+
 def _sql(args: argparse.Namespace) -> None:
+    spark = get_session()
+    _refreshed_store(args)
+    register_reports(spark, f"{args.store}/reports")
+    _deliver(spark.sql(args.statement), args)
+
+
+def _refreshed_store(args: argparse.Namespace) -> FeedbackStore:
     raw = _raw_table(args)
-    refresh_feedback(raw, FeedbackStore(raw.spark, f"{args.store}/feedback"))
-    _deliver(raw.spark.sql(args.statement), args)
+    store = FeedbackStore(raw.spark, f"{args.store}/feedback")
+    refresh_feedback(raw, store)
+    return store
+
+
+def _inputs_of(reports: Sequence[str]) -> list[str]:
+    return sorted({table for name in reports for table in REPORTS[name].inputs})
 
 
 def _raw_table(args: argparse.Namespace) -> RawTable:
@@ -106,6 +128,16 @@ def _parser() -> argparse.ArgumentParser:
     load = add("ingest", _ingest, "keep landing new log files in a store", source, store)
     load.add_argument("--every", type=float, default=60, help="seconds between looks for new files")
     load.add_argument("--once", action="store_true", help="land what is new, then end")
-    query = add("sql", _sql, "refresh a store's three datasets and query them", store, result)
+    publish = add("publish", _publish, "refresh a store and replace its report tables", store)
+    publish.add_argument(
+        "--reports",
+        nargs="+",
+        choices=REPORTS,
+        default=list(WORKBOOK),
+        metavar="REPORT",
+        help="the workbook's four charts by default; any of: %(choices)s",
+    )
+    publish.add_argument("--data", help="folder of model_terms and model_releases, if needed")
+    query = add("sql", _sql, "refresh a store and query its datasets and reports", store, result)
     query.add_argument("statement")
     return parser

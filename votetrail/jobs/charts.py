@@ -39,7 +39,8 @@ def tuning_workbook(spark: SparkSession, data_dir: str, work_dir: str | None = N
     dataset = materialize(read_dataset(spark, data_dir).drop("feedback_ecid"))
     dataset.createOrReplaceTempView("feedback_with_lsql")
     listings = []
-    for name, chart in charts.workbook(dataset).items():
+    for name, draw in charts.WORKBOOK.items():
+        chart = draw(dataset)
         table = StoredTable(spark, f"{work_dir}/workbook/{name}")
         table.replace(chart)
         first = F.col(chart.columns[0])

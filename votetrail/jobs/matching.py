@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from votetrail.jobs.common import store_records
+from votetrail.jobs.common import store_evidence, store_records
 from votetrail.plans import matching
+from votetrail.plans.datasets import vote_dataset
 
 _TIMELINE = ("user_id", "ecid", "event_time", "message", "feedback")
 _VERDICTS = ("ecid", "parent_ecid", "message", "feedback", "feedback_category")
@@ -26,6 +27,17 @@ def lookback_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.lookback_sensitivity(store_records(spark, data_dir, _TIMELINE))
 
 
+def missing_sql_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain why a vote has no SQL: no user or time, a late vote, wrong clocks or no answer."""
+    records = store_evidence(spark, data_dir)
+    return matching.missing_sql_causes(vote_dataset(records), records)
+
+
+def shared_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find user ids that several tenants have, and count votes that got another tenant's SQL."""
+    return matching.shared_user_ids(store_records(spark, data_dir))
+
+
 def requests_with_lsql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every question, voted on or not, with the first SQL that followed in its id family."""
     columns = [*_TIMELINE, "utterance", "datamodel_name"]

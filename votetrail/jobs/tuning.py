@@ -19,6 +19,11 @@ def unstable_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts.unstable_prompts(read_dataset(spark, data_dir))
 
 
+def trusted_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List questions with SQL that several users liked and none disliked, to retest releases on."""
+    return prompts.trusted_answers(read_dataset(spark, data_dir))
+
+
 def similar_liked_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each disliked question a similarly worded one that was liked."""
     return prompts.similar_liked_prompts(read_dataset(spark, data_dir))

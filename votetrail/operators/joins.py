@@ -15,6 +15,7 @@ MAX_SALTS = 4_096
 MAX_SALTED_KEYS = 10_000
 MAX_BROADCAST_BYTES = 256 << 20
 MAX_PRUNING_VALUES = 2_000
+MAX_PRUNING_FILES = 10_000
 _HASH_ENTRY_BYTES = 96
 
 Restriction = Callable[[DataFrame], DataFrame]
@@ -41,19 +42,39 @@ def key_filter(
 
     The keys are measured now and read again at each use, so they should come from stored rows. If
     they are small enough they are broadcast, so that a long history is filtered where it is
-    scanned; otherwise both sides are shuffled. If the integer key ``prune_by``, never null, has few
-    values, they also go to the scan, which then skips files.
+    scanned; otherwise both sides are shuffled. The values of the integer key ``prune_by``, never
+    null, also go to the scan, as a list or else as a range, so that it can skip files.
     """
     size = F.sum(2 * F.octet_length(F.concat_ws("", *keys.columns)) + _HASH_ENTRY_BYTES)
     sizes = dict(keys.groupBy(prune_by).agg(size).take(MAX_PRUNING_VALUES + 1)) if prune_by else {}
-    if 0 < len(sizes) <= MAX_PRUNING_VALUES:
+    if not sizes:
+        possible, n_bytes = "true", keys.agg(size).first()[0] or 0
+    elif len(sizes) <= MAX_PRUNING_VALUES:
         possible, n_bytes = f"`{prune_by}` IN ({', '.join(map(str, sizes))})", sum(sizes.values())
     else:
-        possible, n_bytes = "true", keys.agg(size).first()[0] or 0
+        least, greatest, n_bytes = keys.agg(F.min(prune_by), F.max(prune_by), size).first()
+        possible = f"`{prune_by}` BETWEEN {least} AND {greatest}"
     wanted = F.broadcast(keys) if n_bytes <= max_broadcast_bytes else keys.distinct()
     return lambda rows: join_on(rows.where(possible), wanted, keys.columns, "left_semi")
 
 
+def keys_first(restrict: Restriction, max_files: int = MAX_PRUNING_FILES) -> Restriction:
+    """The same restriction for a file scan of wide rows, of which it keeps only a few.
+
+    File statistics say nothing about random ids. So a first pass reads just the key columns to find
+    the files with a match, and only those are read in full, unless there are too many to list.
+    """
+
+    def restricted(scan: DataFrame) -> DataFrame:
+        named = scan.withColumn("_file", F.col("_metadata.file_name"))
+        hits = restrict(named).select("_file").distinct().take(max_files + 1)
+        if len(hits) <= max_files:
+            named = named.where(F.col("_file").isin([name for (name,) in hits]))
+        return restrict(named.drop("_file"))
+
+    return restricted
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

@@ -8,37 +8,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from votetrail.operators.joins import join_on
-from votetrail.sources.scratch import materialize
-
-BIN_BITS = 22
+from votetrail.operators.ranking import ordered_chunks
 
 
 def histogram(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The stored number ``n`` of rows per group and value."""
-    return materialize(df.groupBy(*keys, value).agg(F.count("*").alias("n")))
+    """The number ``n`` of rows per group and value, stored as :func:`ordered_chunks`."""
+    return ordered_chunks(df.groupBy(*keys, value).agg(F.count("*").alias("n")), [*keys, value])
 
 
 def exact_percentiles(
     counts: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Per group of a :func:`histogram` of integers, one column for each named percentile.
+    """Per group of a :func:`histogram`, one column for each named percentile.
 
-    Percentile p of n values is the one at position n * p / 100, rounded up. A first pass over
-    coarse bins finds the bin that holds this position; only that bin's values are then sorted.
+    Percentile p of n values is the one at position n * p / 100, rounded up. The totals of the
+    chunks tell which one holds this position, and only that chunk's values are gone through. Chunks
+    are of even size however the values are spread.
     """
-    binned = counts.withColumn("_bin", F.shiftright(value, BIN_BITS))
     group = Window.partitionBy(*keys)
-    bins = binned.groupBy(*keys, "_bin").agg(F.sum("n").alias("n"))
-    below = F.sum("n").over(group.orderBy("_bin")) - F.col("n")
-    spans = bins.withColumns({"_below": below, "_all": F.sum("n").over(group)})
+    chunks = counts.groupBy(*keys, "_chunk").agg(F.sum("n").alias("n"))
+    below = F.sum("n").over(group.orderBy("_chunk")) - F.col("n")
+    spans = chunks.withColumns({"_below": below, "_all": F.sum("n").over(group)})
     targets = (
         spans.withColumn("_percent", F.explode(F.lit(sorted(set(percents.values())))))
         .withColumn("_position", F.expr("(_all * _percent + 99) div 100 - _below"))
         .where("_position BETWEEN 1 AND n")
-        .select(*keys, "_bin", "_percent", "_position")
+        .select(*keys, "_chunk", "_percent", "_position")
     )
     reached = F.sum("n").over(Window.partitionBy(*keys, "_percent").orderBy(value))
-    candidates = join_on(binned, targets, [*keys, "_bin"]).withColumn("_reached", reached)
+    candidates = join_on(counts, targets, [*keys, "_chunk"]).withColumn("_reached", reached)
     picks = [
         F.min(F.when(F.col("_percent") == percent, F.col(value))).alias(name)
         for name, percent in percents.items()

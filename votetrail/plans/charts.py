@@ -55,14 +55,13 @@ def elapsed_vs_satisfaction(dataset: DataFrame, edges: Sequence[int] = ELAPSED_E
     return dataset.groupBy(band.alias("elapsed_band")).agg(*vote_counts())
 
 
-def workbook(dataset: DataFrame) -> dict[str, DataFrame]:
-    """The four starter charts by name. The first column of each labels its rows."""
-    return {
-        "sentiment_trend": sentiment_trend(dataset),
-        "top_negative_patterns": top_negative_patterns(dataset),
-        "feedback_by_datamodel": feedback_by_datamodel(dataset),
-        "elapsed_vs_satisfaction": elapsed_vs_satisfaction(dataset),
-    }
+# The workbook's starter charts. The first column of each labels its rows.
+WORKBOOK = {
+    "sentiment_trend": sentiment_trend,
+    "top_negative_patterns": top_negative_patterns,
+    "feedback_by_datamodel": feedback_by_datamodel,
+    "elapsed_vs_satisfaction": elapsed_vs_satisfaction,
+}
 
 
 def feedback_cube(dataset: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from votetrail.functions.records import family, is_request, is_sql_line, is_vote
 from votetrail.functions.sentiment import is_negative, is_positive
 from votetrail.functions.times import elapsed_seconds
 from votetrail.operators.asof import asof_join, asof_matches, interval_join
-from votetrail.operators.joins import join_on, salted_join
+from votetrail.operators.joins import join_on, key_filter, salted_join
 from votetrail.operators.ranking import number_rows
 from votetrail.plans.datasets import (
     LOOKBACK,
@@ -27,6 +27,7 @@ from votetrail.plans.datasets import (
 from votetrail.sources.scratch import materialize
 
 LOOKBACK_CHOICES_MINUTES = (1, 2, 5, 10, 30, 60)
+LATE_VOTE = timedelta(hours=1)
 
 
 def vote_sql_candidates(records: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
@@ -94,6 +95,58 @@ def lookback_sensitivity(
     return counts.withColumn("coverage", F.try_divide("n_with_lsql", "n_feedback"))
 
 
+def missing_sql_causes(
+    dataset: DataFrame, records: DataFrame, lookback: timedelta = LOOKBACK
+) -> DataFrame:
+    """Each vote without SQL, how far off its user's nearest SQL lines are, and the likely cause.
+
+    A ``late_vote`` would find its SQL with a look-back of an hour, ``sql_after_vote`` hints at
+    clocks that disagree, and ``no_sql`` at a failed answer or a lost line.
+    """
+    unmatched = dataset.where(F.isnull("lsql"))
+    votes = materialize(unmatched.select("feedback_ecid", "user_id", "feedback_time"))
+    lines = sql_messages(records).drop("sql_message")
+    sides = (votes, lines, "user_id", "feedback_time", "sql_time")
+    nearest = {
+        "seconds_since_sql": asof_matches(*sides),
+        "seconds_until_sql": asof_matches(*sides, direction="forward", tolerance=lookback),
+    }
+    moment, distance = ["feedback_time", "user_id"], elapsed_seconds("sql_time", "feedback_time")
+    for name, matches in nearest.items():
+        votes = join_on(votes, matches.select(*moment, F.abs(distance).alias(name)), moment, "left")
+    cause = (
+        F.when(F.isnull("user_id"), "no_user")
+        .when(F.isnull("feedback_time"), "no_time")
+        .when(F.col("seconds_since_sql") <= LATE_VOTE.total_seconds(), "late_vote")
+        .when(present("seconds_until_sql"), "sql_after_vote")
+        .otherwise("no_sql")
+    )
+    return votes.withColumn("cause", cause)
+
+
+def shared_user_ids(records: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
+    """The user ids that occur in several tenants, with their votes and how many are ``n_crossed``.
+
+    Votes find their SQL by user id alone, and a crossed vote has found that of another tenant.
+    """
+    tenants = F.count_distinct("tenant_id").alias("n_tenants")
+    users = records.where(present("user_id")).groupBy("user_id").agg(tenants)
+    shared = materialize(users.where("n_tenants > 1"))
+    theirs = key_filter(shared.select("user_id"))(records)
+    needed = ["user_id", "tenant_id", F.col("event_time").alias("feedback_time")]
+    votes = materialize(distinct_records(theirs.where(is_vote()), needed))
+    lines = theirs.where(is_sql_line()).selectExpr(
+        "user_id", "event_time AS sql_time", "message", "tenant_id AS sql_tenant_id"
+    )
+    crossed = F.col("tenant_id") != F.col("sql_tenant_id")
+    counts = (
+        asof_join(votes, lines, "user_id", "feedback_time", "sql_time", tolerance=lookback)
+        .groupBy("user_id")
+        .agg(F.count("*").alias("n_votes"), F.count_if(crossed).alias("n_crossed"))
+    )
+    return shared.join(counts, "user_id", "left").fillna(0)
+
+
 def requests_with_lsql(records: DataFrame) -> DataFrame:
     """Every question, voted on or not, with the first SQL that followed it in its id family."""
     requests = records.where(is_request()).select(

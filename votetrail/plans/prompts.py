@@ -11,7 +11,7 @@ from votetrail.functions.columns import present
 from votetrail.functions.sentiment import is_decided, is_negative, is_positive
 from votetrail.functions.text import has_words, normalized
 from votetrail.operators.joins import join_on
-from votetrail.operators.ranking import top_per_key
+from votetrail.operators.ranking import first_per_key, top_per_key
 from votetrail.operators.similarity import similar_partner
 from votetrail.sources.scratch import materialize
 
@@ -61,6 +61,26 @@ def unstable_prompts(dataset: DataFrame) -> DataFrame:
     )
 
 
+def trusted_answers(dataset: DataFrame, min_users: int = 2) -> DataFrame:
+    """Per prompt, the SQL that the most users liked and nobody disliked, if enough of them did.
+
+    Authors can ask these questions again before a release, to see that tuning broke none of them.
+    """
+    approved = (
+        with_prompt(dataset.where(is_decided() & present("lsql_hash")))
+        .groupBy(*PROMPT_KEY, "lsql_hash")
+        .agg(
+            F.count("*").alias("n_positive"),
+            F.count_distinct("user_id").alias("n_users"),
+            F.max("feedback_time").alias("last_liked"),
+            F.min("lsql").alias("lsql"),
+            F.bool_and(is_positive()).alias("undisputed"),
+        )
+        .where(F.col("undisputed") & (F.col("n_users") >= min_users))
+    )
+    return first_per_key(approved.drop("undisputed"), PROMPT_KEY, [F.desc("n_users"), "lsql_hash"])
+
+
 def similar_liked_prompts(dataset: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
     """For each disliked prompt, a liked one of the same model that shares most of its words."""
     judged = with_prompt(dataset.where(is_decided() & present("datamodel_name")))

@@ -8,6 +8,7 @@ import os
 import posixpath
 import re
 import sys
+import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 from urllib.parse import quote
@@ -34,16 +35,23 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield tuple(cell.as_py() for cell in cells)
 
 
+def _blocks(name: str, content: bytes) -> Iterator[bytes]:
+    stream = io.BytesIO(content)
+    reader = gzip.GzipFile(fileobj=stream) if content.startswith(GZIP_MAGIC) else stream
+    try:
+        while text := reader.read(BLOCK_BYTES) + reader.readline():
+            yield text
+    except (OSError, EOFError, zlib.error) as error:
+        raise ValueError(f"damaged gzip file: {name}") from error
+
+
 def unpack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(name, bytes)`` of plain or gzip files to ``(source_file, block, text)`` of whole lines."""
     pending, pending_bytes = [], 0
     for name, content in _rows(batches):
-        stream = io.BytesIO(content)
-        reader = gzip.GzipFile(fileobj=stream) if content.startswith(GZIP_MAGIC) else stream
-        block = 0
-        while text := reader.read(BLOCK_BYTES) + reader.readline():
+        for block, text in enumerate(_blocks(name, content)):
             pending.append({"source_file": name, "block": block, "text": text})
-            block, pending_bytes = block + 1, pending_bytes + len(text)
+            pending_bytes += len(text)
             if pending_bytes >= BLOCK_BYTES:
                 yield pa.RecordBatch.from_pylist(pending)
                 pending, pending_bytes = [], 0

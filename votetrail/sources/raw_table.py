@@ -76,7 +76,9 @@ class RawTable(StoredTable):
         """Insert lines and delete rows by ``doc_id`` in one write, and return its tag."""
         tag = f"repair-{len(self.commits())}"
         inserts = materialize(self.as_rows(missing_lines))
-        self.merge(inserts, self.read(key_filter(materialize(surplus_ids))), tag)
+        deletes = self.read(key_filter(materialize(surplus_ids)))
+        # Flagging these few lines afresh spares parsing every line of the origin.
+        self.merge(inserts, deletes.withColumn("is_valid", is_json_object("json_document")), tag)
         return tag
 
     def next_doc_id(self) -> int:

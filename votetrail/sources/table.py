@@ -8,7 +8,7 @@ to a folder of its own, and counts only once a marker file names it::
     _commits/0/0000000002-<id>.batch-7.merge.0
 
 A write whose tag already has a marker is skipped, so a replayed batch changes nothing. No file is
-ever changed or deleted. A table has one writer at a time.
+ever changed or deleted. A table has one writer at a time; a write that another has overtaken fails.
 """
 
 from __future__ import annotations
@@ -234,6 +234,8 @@ class StoredTable:
         self._mark(commit, parts["added"])
 
     def _mark(self, commit: Commit, rows: DataFrame) -> None:
+        if len(self.commits()) != _number(commit):
+            raise FileExistsError(f"another writer has changed {self.path} during this write")
         self._markers(_number(commit)).write_text(_marker_name(commit), _declaration(rows))
 
     def _markers(self, number: int) -> Folder:

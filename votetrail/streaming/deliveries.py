@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votetrail.operators.joins import key_filter
+from votetrail.operators.joins import key_filter, keys_first
 from votetrail.plans.service_log import event_records
 from votetrail.sources.scratch import materialize
 from votetrail.sources.table import StoredTable
@@ -81,4 +81,5 @@ class FirstDeliveries(StreamJob):
         if overtaken.isEmpty():
             self.events.append(news.drop("overtakes"), tag)
         else:
-            self.events.merge(news.drop("overtakes"), self.events.read(key_filter(overtaken)), tag)
+            later_deliveries = self.events.read(keys_first(key_filter(overtaken)))
+            self.events.merge(news.drop("overtakes"), later_deliveries, tag)

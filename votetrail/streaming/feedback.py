@@ -11,8 +11,8 @@ from votetrail.functions.columns import present
 from votetrail.functions.records import family
 from votetrail.functions.times import time_slot
 from votetrail.operators.asof import SLOT
+from votetrail.operators.joins import keys_first
 from votetrail.plans.datasets import (
-    EVIDENCE_COLUMNS,
     LOOKBACK,
     classified_votes,
     dataset_rows,
@@ -40,17 +40,16 @@ ORIGIN_TAG = "origin"
 class FeedbackStore(StreamJob):
     """Keeps ``dataset`` equal to the vote dataset of all records taken in so far.
 
-    ``evidence`` holds the few values of each record that can bear on a vote, and ``starts`` gains a
-    row whenever an id family turns out to start earlier than was known. A new record can only
-    strengthen a vote's claim to stand for its id, by giving it newer SQL or an earlier request. So
-    only the votes that a batch touches are matched again, and they compete just with the present
-    holders of their ids.
+    ``records`` holds those records, and ``starts`` gains a row whenever an id family turns out to
+    start earlier than was known. A new record can only strengthen a vote's claim to stand for its
+    id, by giving it newer SQL or an earlier request. So only the votes that a batch touches are
+    matched again, and they compete just with the present holders of their ids.
     """
 
     def __init__(self, spark: SparkSession, path: str, lookback: timedelta = LOOKBACK):
         super().__init__(path)
         self.lookback = lookback
-        self.evidence = StoredTable(spark, f"{path}/evidence")
+        self.records = StoredTable(spark, f"{path}/records")
         self.starts = StoredTable(spark, f"{path}/starts")
         self.dataset = StoredTable(spark, f"{path}/dataset", key=["feedback_ecid"])
 
@@ -59,17 +58,18 @@ class FeedbackStore(StreamJob):
         return self.dataset.read()
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        """Take in one batch of the service log."""
-        self.add_records(event_records(batch), tag)
+        """Take in one batch of the service log, keeping only what can bear on a vote."""
+        self.add_records(vote_evidence(event_records(batch)), tag)
 
     def add_records(self, records: DataFrame, tag: str) -> None:
         """Take in one batch of the flat log."""
         if not self.dataset.commits():
             self.dataset.append(self._start_over(records, tag), tag)
         elif not self.dataset.has(tag):
-            self.evidence.append(_slotted_evidence(records), tag)
-            self.starts.append(self._earlier_starts(self.evidence.added(tag)), tag)
-            self._revise(materialize(self._touched_votes(tag)), tag)
+            self.records.append(_with_slot(records), tag)
+            new = self._pending(self.records)
+            self.starts.append(self._earlier_starts(new), tag)
+            self._revise(materialize(self._touched_votes(new)), tag)
 
     def catch_up(self, raw: RawTable) -> list[str]:
         """Take in what the raw table has gained, and return the tags of the dataset's writes."""
@@ -80,47 +80,46 @@ class FeedbackStore(StreamJob):
         elif not loads:
             return []
         elif raw.removed(*loads).isEmpty():
-            self.add_records(_parse(raw.added(*loads)), tag)
+            self.add_records(_parse(raw.added(*raw.tags_new_to(self.records))), tag)
         else:
-            # A repair has deleted lines, and evidence cannot be taken back piecemeal.
+            # A repair has deleted lines, and records cannot be taken back piecemeal.
             self.dataset.merge(self._start_over(_parse(raw.read()), tag), self.read(), tag)
         return [tag]
 
     def _start_over(self, records: DataFrame, tag: str) -> DataFrame:
-        """Make these records all the evidence there is, and return their dataset."""
-        self.evidence.replace(_slotted_evidence(records), tag)
-        known = self.evidence.read()
+        """Put these records in place of all earlier ones, and return their dataset."""
+        self.records.replace(_with_slot(records), tag)
+        known = self.records.read()
         self.starts.replace(family_starts(known), tag)
         votes = classified_votes(known)
         timed = with_request_time(distinct_votes(votes), self.starts.read())
         matches = latest_sql(votes, sql_messages(known), self.lookback)
         return dataset_rows(latest_per_feedback(timed, matches))
 
+    def _pending(self, table: StoredTable) -> DataFrame:
+        """What the table has gained since the dataset's last write, failed attempts included."""
+        return table.added(*table.tags_new_to(self.dataset))
+
     def _earlier_starts(self, new: DataFrame) -> DataFrame:
-        """The families to which the new evidence gives their first or an earlier start."""
+        """The families to which the new records give their first or an earlier start."""
         timed = new.where(present("ecid", "event_time"))
         seen = family_starts(timed)
         known = self.starts.read(restriction(timed.select(family("ecid").alias("family"))))
         as_early = (known.family == seen.family) & (known.request_time <= seen.request_time)
         return seen.join(known, as_early, "left_anti")
 
-    def _touched_votes(self, tag: str) -> DataFrame:
+    def _touched_votes(self, new: DataFrame) -> DataFrame:
         """New votes, votes whose family now starts earlier, and votes that follow new SQL."""
-        new, votes = self.evidence.added(tag), classified_votes(self.evidence.read())
-        # A failed attempt may have moved starts under another tag.
-        moved = self.starts.added(*self.starts.tags_new_to(self.dataset))
+        votes, moved = classified_votes(self.records.read()), self._pending(self.starts)
         slots = nearby_slots(sql_messages(new), "sql_time", after=self.lookback)
-        touched = (
-            classified_votes(new)
-            .unionByName(restriction(moved.select("family"))(_by_parent(votes)).drop("family"))
-            .unionByName(restriction(slots)(votes))
-        )
-        return distinct_votes(touched)
+        moved_votes = keys_first(restriction(moved.select("family")))(_by_parent(votes))
+        touched = classified_votes(new).unionByName(restriction(slots)(votes))
+        return distinct_votes(touched.unionByName(moved_votes.drop("family")))
 
     def _revise(self, votes: DataFrame, tag: str) -> None:
         starts = self.starts.read(restriction(_by_parent(votes).select("family")))
         earliest = starts.groupBy("family").agg(F.min("request_time").alias("request_time"))
-        held = self.dataset.read(restriction(votes.select("feedback_ecid")))
+        held = self.dataset.read(keys_first(restriction(votes.select("feedback_ecid"))))
         contenders = materialize(
             with_request_time(votes, earliest).unionByName(
                 held.withColumn("is_holder", F.lit(True)), allowMissingColumns=True
@@ -128,7 +127,7 @@ class FeedbackStore(StreamJob):
         )
         holders = contenders.where("is_holder").select(*held.columns)
         before_vote = restriction(nearby_slots(contenders, "feedback_time", before=self.lookback))
-        lines = sql_messages(self.evidence.read(before_vote))
+        lines = sql_messages(self.records.read(before_vote))
         winners = latest_per_feedback(contenders, latest_sql(contenders, lines, self.lookback))
         self.dataset.merge(dataset_rows(winners), holders, tag)
 
@@ -136,20 +135,20 @@ class FeedbackStore(StreamJob):
 def refresh_feedback(raw: RawTable, store: FeedbackStore) -> list[str]:
     """Bring the store and the named datasets up to date with the raw table.
 
-    Returns the tags of the dataset's new writes. A view keeps the file listing that it was made
-    with, so the views are registered afresh.
+    Returns the tags of the dataset's new writes. Each line is parsed once, when it is taken in, and
+    the views read stored columns. A view keeps its file listing, so they are registered afresh.
     """
     tags = store.catch_up(raw)
-    register_views(log_records(raw.read()), store.read())
+    register_views(store.records.read().drop("slot"), store.read())
     return tags
 
 
 def _parse(raw: DataFrame) -> DataFrame:
-    return log_records(use_all_cores(raw, "doc_id"), EVIDENCE_COLUMNS)
+    return log_records(use_all_cores(raw, "doc_id"))
 
 
-def _slotted_evidence(records: DataFrame) -> DataFrame:
-    return vote_evidence(records).withColumn("slot", time_slot("event_time", SLOT))
+def _with_slot(records: DataFrame) -> DataFrame:
+    return records.withColumn("slot", time_slot("event_time", SLOT))
 
 
 def _by_parent(votes: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from votetrail.plans.datasets import RECORD_COLUMNS, parse_records
+from votetrail.operators.joins import key_filter
+from votetrail.plans.datasets import log_records
 from votetrail.sources.inputs import use_all_cores
+from votetrail.sources.scratch import materialize
 from votetrail.sources.table import StoredTable
 from votetrail.streaming.runner import StreamJob
 
@@ -20,18 +21,11 @@ class FlatLog(StreamJob):
         self.quarantine = StoredTable(spark, f"{path}/quarantine")
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        """Parse one batch of the raw table once and append it to the two tables."""
-        rejected_line = F.when(~F.col("is_record"), F.col("json_document")).alias("json_document")
-        parsed = parse_records(use_all_cores(batch, "doc_id")).select(
-            "is_record", "doc_id", "source_file", rejected_line, *RECORD_COLUMNS
-        )
-        parsed.persist()
-        try:
-            self.records.append(parsed.where("is_record").select("doc_id", *RECORD_COLUMNS), tag)
-            rejected = parsed.where("NOT is_record")
-            self.quarantine.append(rejected.select("doc_id", "source_file", "json_document"), tag)
-        finally:
-            parsed.unpersist()
+        """Parse one batch of the raw table once. Its rejects are the rows that gave no record."""
+        self.records.append(log_records(use_all_cores(batch, "doc_id")), tag)
+        missing = batch.select("doc_id").exceptAll(self.records.added(tag).select("doc_id"))
+        rejected = key_filter(materialize(missing))(batch)
+        self.quarantine.append(rejected.select("doc_id", "source_file", "json_document"), tag)
 
     def read(self) -> DataFrame:
         """``doc_id`` and the columns of the flat log."""
