@@ -2,6 +2,10 @@ from __future__ import annotations
 
 import gzip
 import inspect
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -38,6 +42,26 @@ def test_install_then_ingest_then_query(spark, tmp_path, capsys):
     assert "late_hash" in capsys.readouterr().out
 
 
+def test_install_starts_its_own_session(tmp_path):
+    (tmp_path / "logs").mkdir()
+    places = ["--source", f"{tmp_path}/logs/", "--store", f"{tmp_path}/store"]
+    finished = subprocess.run(
+        [sys.executable, "-m", "votetrail", "install", *places],
+        cwd=Path(__file__).parents[1],
+        env={**os.environ, "PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"},
+        capture_output=True,
+        text=True,
+        timeout=300,
+    )
+    assert "n_documents | 0" in finished.stdout, finished.stderr
+
+
+def test_a_store_that_was_never_installed_is_refused(spark, tmp_path):
+    with pytest.raises(SystemExit, match="run install first"):
+        main(["publish", "--store", f"{tmp_path}/mistyped"])
+    assert not list(tmp_path.iterdir())
+
+
 def test_published_reports_follow_the_store_and_answer_by_name(spark, awkward_dir, tmp_path):
     logs = tmp_path / "logs"
     logs.mkdir()

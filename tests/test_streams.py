@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -94,6 +95,16 @@ def test_repeats_are_recognised_without_reading_the_table(spark, tmp_path, monke
     assert_rows(job.read().select("event_id", "received_at"), [("a", at(1)), ("b", at(0))])
 
 
+@pytest.mark.parametrize("is_chosen", [False, True])
+def test_state_has_a_partition_per_core_unless_told_otherwise(spark, override, tmp_path, is_chosen):
+    override({"spark.sql.shuffle.partitions": "3"})
+    if not is_chosen:
+        spark.conf.unset("spark.sql.shuffle.partitions")
+    deliver(spark, FirstDeliveries(spark, str(tmp_path)), "first", event("a"))
+    partitions = list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))
+    assert len(partitions) == (3 if is_chosen else spark.sparkContext.defaultParallelism)
+
+
 def test_an_earlier_delivery_takes_back_what_a_later_one_counted(spark, tmp_path):
     job = HourlySentiment(spark, str(tmp_path))
     counted = feed(spark, job, "first", vote("e", 0, "positive", received=9))
@@ -101,6 +112,20 @@ def test_an_earlier_delivery_takes_back_what_a_later_one_counted(spark, tmp_path
     assert_rows(feed(spark, job, "second", event("e", received=1)), [])
 
 
+def test_a_standing_job_counts_files_as_they_arrive(spark, tmp_path):
+    job = HourlySentiment(spark, str(tmp_path))
+    deliver(spark, job, "first", vote("a", 0, "positive"))
+    query = job.start(stream_input(spark, job.path, "service_log"), timedelta(milliseconds=100))
+    try:
+        draft = tmp_path / "draft.parquet"
+        write_table(draft, "service_log", [vote("a", 0, "positive"), vote("b", 1, "negative")])
+        draft.rename(tmp_path / "service_log.parquet/second.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.read(), [(at(-3000), None, 2, 1, 1, 0, 0.5)])
+
+
 def test_late_thumbs_up_withdraw_an_alert(spark, tmp_path):
     job = NegativeBursts(spark, str(tmp_path))
     assert feed(spark, job, "first", *(vote(f"n{n}", n, "negative") for n in range(3))).count() == 4

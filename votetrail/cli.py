@@ -14,7 +14,8 @@ from votetrail.jobs import all_jobs
 from votetrail.plans.charts import WORKBOOK
 from votetrail.reports import REPORTS, publish_reports, register_reports
 from votetrail.session import get_session
-from votetrail.sources.bucket import Bucket
+from votetrail.sources.bucket import Bucket, many_small_files
+from votetrail.sources.filesystem import Folder
 from votetrail.sources.inputs import read_input
 from votetrail.sources.raw_table import RawTable
 from votetrail.streaming import ingest
@@ -44,8 +45,8 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _install(args: argparse.Namespace) -> None:
-    now = timestamp(datetime.now(timezone.utc).replace(tzinfo=None))
     raw = _raw_table(args)
+    now = timestamp(datetime.now(timezone.utc).replace(tzinfo=None))
     ingest.install(Bucket(raw.spark, args.source), raw, now).show(truncate=False, vertical=True)
 
 
@@ -54,7 +55,8 @@ def _ingest(args: argparse.Namespace) -> None:
     bucket = Bucket(raw.spark, args.source)
     if args.once:
         ingest.ingest_once(bucket, raw)
-    else:
+        return
+    with many_small_files(raw.spark):
         ingest.ingest_continuously(bucket, raw, timedelta(seconds=args.every)).awaitTermination()
 
 
@@ -72,6 +74,8 @@ def _sql(args: argparse.Namespace) -> None:
 
 def _refreshed_store(args: argparse.Namespace) -> FeedbackStore:
     raw = _raw_table(args)
+    if not Folder(raw.spark, raw.path).names():
+        raise SystemExit(f"there is no store at {args.store}; run install first")
     store = FeedbackStore(raw.spark, f"{args.store}/feedback")
     refresh_feedback(raw, store)
     return store

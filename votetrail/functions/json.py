@@ -8,6 +8,8 @@ ignores whatever follows the first value, and it returns objects and arrays as t
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -96,9 +98,9 @@ def _quoted(path: str) -> str:
     return ".".join(f"`{key}`" for key in path.split("."))
 
 
-def may_contain(line: ColumnOrName, text: str) -> Column:
-    """A cheap test before parsing: false only if the line lacks the ASCII text, even escaped."""
-    return F.contains(line, F.lit(text)) | F.contains(line, F.lit("\\u00"))
+def may_contain(line: ColumnOrName, *texts: str) -> Column:
+    """A cheap test before parsing: false only if the line lacks every ASCII text, even escaped."""
+    return reduce(or_, (F.contains(line, F.lit(text)) for text in (*texts, "\\u00")))
 
 
 def skeleton(line: ColumnOrName) -> Column:

@@ -21,44 +21,60 @@ from votetrail.sources.raw_table import RawTable
 from votetrail.sources.scratch import materialize, scratch_folder
 from votetrail.streaming.archive import Archiver
 
+# Texts that a line must hold to be a vote, a question, an SQL line or about a data model.
+VOTES = ('"feedback"',)
+QUESTIONS = ('"utterance"',)
+SQL_LINES = (SQL_MARKER,)
+MODEL_USES = ('"datamodelName"',)
+
 
 def work_folder(spark: SparkSession, work_dir: str | None) -> str:
     """The given folder, or else a new one that lasts as long as the application."""
     return work_dir or scratch_folder(spark)
 
 
-def read_raw(spark: SparkSession, data_dir: str, holding: str | None = None) -> DataFrame:
-    """The raw table, ready for parsing; without the lines that cannot be ``holding`` a text."""
+def read_raw(spark: SparkSession, data_dir: str, holding: Sequence[str] = ()) -> DataFrame:
+    """The raw table, ready for parsing.
+
+    A job that uses only some kinds of record names them in ``holding``. Lines that cannot be of any
+    such kind are then passed over without being parsed.
+    """
     raw = read_input(spark, data_dir, "raw_logs")
     if holding:
-        raw = raw.where(may_contain("json_document", holding))
+        raw = raw.where(may_contain("json_document", *holding))
     return use_all_cores(raw, "doc_id")
 
 
 def read_records(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = RECORD_COLUMNS
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = RECORD_COLUMNS,
+    holding: Sequence[str] = (),
 ) -> DataFrame:
     """Columns of the flat log, for a plan that scans them once."""
-    return log_records(read_raw(spark, data_dir), columns)
+    return log_records(read_raw(spark, data_dir, holding), columns)
 
 
 def store_records(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = RECORD_COLUMNS
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = RECORD_COLUMNS,
+    holding: Sequence[str] = (),
 ) -> DataFrame:
     """Columns of the flat log, parsed once and stored, for a plan that scans them repeatedly."""
-    return materialize(read_records(spark, data_dir, columns))
+    return materialize(read_records(spark, data_dir, columns, holding))
 
 
 def read_vote_records(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = RECORD_COLUMNS
 ) -> DataFrame:
-    """Records that include all votes. Most other lines are skipped without being parsed."""
-    return log_records(read_raw(spark, data_dir, holding='"feedback"'), columns)
+    """Records that include all votes."""
+    return read_records(spark, data_dir, columns, VOTES)
 
 
 def read_sql_records(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    """Records that include all SQL lines. Most other lines are skipped without being parsed."""
-    return log_records(read_raw(spark, data_dir, holding=SQL_MARKER), columns)
+    """Records that include all SQL lines."""
+    return read_records(spark, data_dir, columns, SQL_LINES)
 
 
 def store_evidence(spark: SparkSession, data_dir: str) -> DataFrame:

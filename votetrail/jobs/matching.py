@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from votetrail.jobs.common import store_evidence, store_records
+from votetrail.jobs.common import SQL_LINES, VOTES, store_evidence, store_records
 from votetrail.plans import matching
 from votetrail.plans.datasets import vote_dataset
 
@@ -14,17 +14,19 @@ _VERDICTS = ("ecid", "parent_ecid", "message", "feedback", "feedback_category")
 
 def vote_sql_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for each vote all of the same user's SQL lines in the ten minutes before it."""
-    return matching.vote_sql_candidates(store_records(spark, data_dir, _TIMELINE))
+    records = store_records(spark, data_dir, _TIMELINE, VOTES + SQL_LINES)
+    return matching.vote_sql_candidates(records)
 
 
 def id_vs_time_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per tenant how often matching a vote's SQL by id family and by time agree."""
-    return matching.id_vs_time_match(store_records(spark, data_dir))
+    return matching.id_vs_time_match(store_records(spark, data_dir, holding=VOTES + SQL_LINES))
 
 
 def lookback_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many votes find their SQL under shorter and longer look-backs."""
-    return matching.lookback_sensitivity(store_records(spark, data_dir, _TIMELINE))
+    records = store_records(spark, data_dir, _TIMELINE, VOTES + SQL_LINES)
+    return matching.lookback_sensitivity(records)
 
 
 def missing_sql_causes(spark: SparkSession, data_dir: str) -> DataFrame:

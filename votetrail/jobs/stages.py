@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from votetrail.functions import lsql, times
 from votetrail.functions.records import FAMILY_LENGTH, is_sql_line
 from votetrail.jobs.common import (
+    SQL_LINES,
+    VOTES,
     adopt_raw_logs,
     archive_forwarded_logs,
     read_objects,
@@ -120,7 +122,7 @@ def prefix_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each vote record to every SQL document of its user in the look-back."""
-    records = store_records(spark, data_dir, _TIMELINE)
+    records = store_records(spark, data_dir, _TIMELINE, VOTES + SQL_LINES)
     votes = datasets.feedback_events(records).select("doc_id", "user_id", "feedback_time")
     lines = records.where(is_sql_line())
     lines = lines.selectExpr("user_id", "doc_id AS sql_doc_id", "event_time AS sql_time")
@@ -131,7 +133,7 @@ def interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each vote record the whole message of its user's latest SQL line in the look-back."""
-    records = store_records(spark, data_dir, _TIMELINE)
+    records = store_records(spark, data_dir, _TIMELINE, VOTES + SQL_LINES)
     votes = datasets.feedback_events(records).select("doc_id", "user_id", "feedback_time")
     lines = datasets.sql_messages(records)
     return asof.asof_join(

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from votetrail.jobs.common import read_records, store_records, work_folder
+from votetrail.jobs.common import (
+    MODEL_USES,
+    QUESTIONS,
+    VOTES,
+    read_records,
+    store_records,
+    work_folder,
+)
 from votetrail.plans import usage
 from votetrail.plans.datasets import EVIDENCE_COLUMNS, vote_dataset
 from votetrail.sources.table import StoredTable
@@ -49,7 +56,7 @@ def approx_active_users(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Estimate each model's daily and weekly users from small stored sketches, one per day."""
-    records = read_records(spark, data_dir, ["user_id", "datamodel_name", "event_time"])
+    records = read_records(spark, data_dir, ["user_id", "datamodel_name", "event_time"], MODEL_USES)
     sketches = StoredTable(spark, f"{work_folder(spark, work_dir)}/user_sketches")
     sketches.replace(usage.daily_user_sketches(records))
     return usage.active_users(sketches.read())
@@ -58,4 +65,4 @@ def approx_active_users(
 def conversation_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow follow-up questions back to the question that opened the conversation."""
     columns = [*_REQUESTS, "parent_ecid", "feedback_category"]
-    return usage.conversation_threads(store_records(spark, data_dir, columns))
+    return usage.conversation_threads(store_records(spark, data_dir, columns, QUESTIONS + VOTES))

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from votetrail.functions.columns import present
-from votetrail.sources.scratch import materialize_measured
 
 ROWS_PER_SALT = 1_000
 MAX_SALTS = 4_096

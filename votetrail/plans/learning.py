@@ -80,7 +80,7 @@ def predict_negative_vote(
     scored = examples.where("NOT is_past")
     if 0 < past["n_negative"] < past["n"]:
         regression = LogisticRegression(
-            regParam=RISK_PENALTY / past["n"], standardization=False, maxIter=50, tol=1e-4
+            regParam=RISK_PENALTY / past["n"], standardization=False, maxIter=30, tol=1e-4
         )
         lessons = examples.where("is_past").withColumn("label", F.col("is_negative").cast("int"))
         # Every task returns a dense gradient at each step, so tasks should not be small.

@@ -9,10 +9,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from votetrail.session import default_settings
+from votetrail.session import default_settings, is_local
 from votetrail.sources.scratch import scratch_scope
 
 EVERY_MINUTE = timedelta(minutes=1)
+MIN_CLUSTER_PARTITIONS = 200
 
 # State is never evicted, so it belongs on disk, and a checkpoint should hold only what changed.
 _STATE_ON_DISK = {
@@ -56,10 +57,17 @@ def start_job(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every.total_seconds():.3f} seconds")
-    with default_settings(stream.sparkSession, _STATE_ON_DISK):
+    with default_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
         return writer.start()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State keeps the partitions of its first start, so on a cluster it is given room to grow."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(2 * cores, MIN_CLUSTER_PARTITIONS)
+    return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}
+
+
 def _job_name(path: str) -> str:
     return f"votetrail:{path.rstrip('/')}"
 
