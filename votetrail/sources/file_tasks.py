@@ -85,15 +85,19 @@ def escape_name(object_name: str) -> str:
     return _UNLISTABLE.sub(lambda match: f"%{ord(match[0]):02X}", quote(object_name, safe="/="))
 
 
+def open_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system that serves a location as Hadoop spells it, and the path there."""
+    if uri.startswith("file:"):
+        return arrow_fs.LocalFileSystem(), uri.removeprefix("file:")
+    return arrow_fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
+
+
 def write_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     """Write ``(name, created, bytes)`` under the URI ``root`` and report ``n_files``.
 
     A file appears whole or not at all, and one that exists is left alone, so retries are safe.
     """
-    if root.startswith("file:"):
-        files, base = arrow_fs.LocalFileSystem(), root.removeprefix("file:")
-    else:
-        files, base = arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root))
+    files, base = open_file_system(root)
     n_files = 0
     for name, created, content in _rows(batches):
         path = f"{base}/{escape_name(name)}"

@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from votetrail.session import is_local
+from votetrail.session import default_settings, is_local
 from votetrail.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -19,6 +19,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # for the optimizer to broadcast.
 _PLAIN_PARQUET = {"compression": "snappy", "parquet.enable.dictionary": "false"}
 
+# Once rows are stored, nothing reads the shuffle files that led to them.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _current_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -58,7 +61,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    df.write.options(**_PLAIN_PARQUET).parquet(path)
+    with default_settings(spark, _DROP_SHUFFLE_FILES):
+        df.write.options(**_PLAIN_PARQUET).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
