@@ -10,9 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votetrail.functions.columns import digest
-from votetrail.llm import bpe, packing, records, rules, sharding, token_counts, top_k
+from votetrail.llm import (
+    bpe,
+    jaccard,
+    packing,
+    quality,
+    records,
+    rules,
+    sharding,
+    token_counts,
+    top_k,
+    toxicity,
+)
 from votetrail.llm.frames import doc_id, whole_text
-from votetrail.llm.tables import read_table
+from votetrail.llm.tables import held_out, read_table, toxicity_examples, trusted_documents
 from votetrail.llm.tokenizer import ID_TYPE, tokenizer_file
 from votetrail.sources.scratch import materialize, scratch_folder
 
@@ -25,6 +36,8 @@ N_SHARDS = 16
 N_NEIGHBOURS = 10
 QUERY_ID_DIVISOR = 100
 VECTOR_SCALE = 1_024
+JOIN_SHINGLE_WORDS = 4
+JOIN_MIN_PERCENT = 85
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +57,27 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, toxicity_examples(spark, data_dir))
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the trusted ones, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality.classify_quality(docs, trusted_documents(spark, data_dir)).drop("text_hash")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies and near copies, named by its smallest id."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = jaccard.similar_groups(docs, JOIN_SHINGLE_WORDS, JOIN_MIN_PERCENT)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def token_records(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write the documents as binary token records, and report what the files hold."""
     path = work_dir or scratch_folder(spark)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from votetrail.llm.toxicity import labelled_texts
 from votetrail.operators.joins import key_filter
 from votetrail.sources.scratch import materialize
 
@@ -32,3 +33,9 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
     restrict = key_filter(materialize(good.select("doc_id")))
     return restrict(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
+
+
+def toxicity_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts with their toxicity labels, from outside the :func:`held_out` fold."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return labelled_texts(read_table(spark, data_dir, "documents"), labels)
