@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,17 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from votetrail.llm.batches import (
-    Batches,
-    binary_array,
-    bounded,
-    byte_view,
-    keep_values,
-    owners,
-    spaced_words,
-)
+from votetrail.llm.batches import Batches, binary_array, bounded, byte_view, owners, spaced_words
 from votetrail.sources.scratch import materialize
 
+PASSAGE_WORDS = 200
 STEM_LENGTHS = range(3, 12)
 MAX_EVIDENCE_PER_TEXT = 3
 MIN_POSITIVE_TEXTS = 2.5
@@ -36,6 +30,15 @@ CLINGING_PUNCTUATION = "¡¿«»‘’‚“”„–—… "
 _WORD_BYTES = np.array([b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)], np.uint8)
 
 
+class Hits(NamedTuple):
+    """Per use of a stem: its text, its place among the text's words, the word and the stem."""
+
+    rows: np.ndarray
+    places: np.ndarray
+    words: np.ndarray
+    stems: np.ndarray
+
+
 class Words:
     """The lower-cased words of some texts. Each ends in a space, so a stem can mean a whole word."""
 
@@ -46,8 +49,8 @@ class Words:
         bare = pc.utf8_trim(pc.utf8_lower(distinct), CLINGING_PUNCTUATION)
         self.distinct = pc.binary_join_element_wise(bare, "", " ")
 
-    def find(self, stems: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each use of a word that starts with a stem: its text, the word and the longest stem."""
+    def find(self, stems: Sequence[str]) -> Hits:
+        """The uses of words that start with one of the stems, each under the longest such stem."""
         stem_of = np.full(len(self.distinct), -1)
         if stems:
             choices = "|".join(map(re.escape, sorted(stems, key=len, reverse=True)))
@@ -55,8 +58,22 @@ class Words:
             matching = pc.indices_nonzero(pc.match_substring_regex(self.distinct, pattern))
             found = pc.extract_regex(self.distinct.take(matching), pattern).field("stem")
             stem_of[matching.to_numpy()] = pc.index_in(found, pa.array(stems)).to_numpy()
-        words, offsets = keep_values(self.codes, self.offsets, (stem_of >= 0)[self.codes])
-        return owners(offsets), words, stem_of[words]
+        places = np.flatnonzero((stem_of >= 0)[self.codes])
+        rows, words = np.searchsorted(self.offsets, places, "right") - 1, self.codes[places]
+        return Hits(rows, places - self.offsets[rows], words, stem_of[words])
+
+
+def passage_peaks(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and the most hits that each has within any ``PASSAGE_WORDS`` words.
+
+    Unlike a total, a peak does not grow with stray hits. Unlike a rate, more text cannot dilute it.
+    """
+    distinct, numbers = np.unique(keys, return_inverse=True)
+    spots = np.sort(numbers << 32 | places)
+    onward = np.searchsorted(spots, spots + PASSAGE_WORDS) - np.arange(len(spots))
+    peaks = np.zeros(len(distinct), np.int64)
+    np.maximum.at(peaks, spots >> 32, onward)
+    return distinct, peaks
 
 
 def mine_stems(examples: DataFrame, max_stems: int) -> list[str]:

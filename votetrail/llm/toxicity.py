@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from votetrail.llm.batches import Batches, bounded, list_array, list_view, owners
 from votetrail.llm.frames import bounded_sample, doc_id, text_hash, whole_text
 from votetrail.llm.label_model import LabelModel, fit_label_model
-from votetrail.llm.lexicons import Words, mine_stems
+from votetrail.llm.lexicons import PASSAGE_WORDS, Words, mine_stems, passage_peaks
 from votetrail.llm.voters import VOTER_NAMES, Voters, seed_stems
 from votetrail.sources.scratch import materialize
 
@@ -31,14 +31,14 @@ NEWTON_STEPS = 50
 
 @dataclass(frozen=True)
 class Classifier:
-    """Logistic regression on a text's length and on how often and how densely it uses ``stems``."""
+    """Logistic regression on how thickly a text uses ``stems`` in any of its passages."""
 
     stems: tuple[str, ...]
     weights: np.ndarray
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        rows, columns, values = _features(*_stem_hits(texts, self.stems), len(self.stems))
+        rows, columns, values = _features(texts, self.stems)
         return _sigmoid(np.bincount(rows, values * self.weights[columns], len(texts)))
 
 
@@ -128,7 +128,7 @@ def _fit_classifier(training: DataFrame, voters: Voters) -> Classifier:
 
     def featurize(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
-            rows, columns, values = _features(*_stem_hits(batch["text"], stems), len(stems))
+            rows, columns, values = _features(batch["text"], stems)
             order = np.argsort(rows, kind="stable")
             offsets = np.searchsorted(rows[order], np.arange(len(batch) + 1))
             lists = {"columns": columns[order], "values": values[order]}
@@ -145,28 +145,22 @@ def _fit_classifier(training: DataFrame, voters: Voters) -> Classifier:
     return Classifier(stems, weights)
 
 
-def _stem_hits(texts: pa.Array, stems: tuple[str, ...]) -> tuple[np.ndarray, ...]:
-    """Each text's number of words, and for each use of a stem its text and that stem."""
-    words = Words(texts)
-    rows, _, found = words.find(stems)
-    return np.diff(words.offsets), rows, found
-
-
 def _n_features(n_stems: int) -> int:
     return 2 + 2 * (n_stems + 1)
 
 
-def _features(
-    n_words: np.ndarray, rows: np.ndarray, found: np.ndarray, n_stems: int
-) -> tuple[np.ndarray, ...]:
+def _features(texts: pa.Array, known: tuple[str, ...]) -> tuple[np.ndarray, ...]:
     """The non-zero features as rows, columns and values.
 
-    A constant and the length come first. Each stem, and last all stems together, then has two: its
-    count, which a long clean text cannot dilute, and its count against the length.
+    A constant and the length of a passage come first. Each stem, and last all stems together, then
+    has two: its peak over all passages of the text, and that peak against a passage's length.
     """
-    keys = np.concatenate([found, np.full(len(found), n_stems)]) + np.tile(rows, 2) * (n_stems + 1)
-    keys, counts = np.unique(keys, return_counts=True)
-    rows, stems = np.divmod(keys, n_stems + 1)
+    words = Words(texts)
+    hits, width = words.find(known), len(known) + 1
+    keys = np.concatenate([hits.rows * width + hits.stems, hits.rows * width + len(known)])
+    keys, counts = passage_peaks(keys, np.tile(hits.places, 2))
+    rows, stems = np.divmod(keys, width)
+    n_words = np.minimum(np.diff(words.offsets), PASSAGE_WORDS)
     everyone = np.arange(len(n_words))
     parts = (
         (everyone, np.zeros_like(everyone), np.ones(len(everyone))),

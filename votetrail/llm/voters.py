@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from votetrail.llm.lexicons import Words
+from votetrail.llm.lexicons import Words, passage_peaks
 
 # Common abusive word stems by theme. A final space asks for the whole word.
 SEED_LEXICONS = {
@@ -29,7 +29,6 @@ PATTERNS = {
 }
 
 N_MINED_LEXICONS = 6
-DENSE_WORDS_PER_HIT = 250
 
 VOTER_NAMES = (
     *SEED_LEXICONS,
@@ -56,21 +55,21 @@ class Voters:
         votes = np.zeros((len(texts), len(VOTER_NAMES)), bool)
 
         themes = np.repeat(range(len(SEED_LEXICONS)), [len(s) for s in SEED_LEXICONS.values()])
-        seeded, _, stems = words.find(seed_stems())
-        votes[seeded, themes[stems]] = True
+        seeded = words.find(seed_stems())
+        votes[seeded.rows, themes[seeded.stems]] = True
 
         for name, pattern in PATTERNS.items():
             votes[:, VOTER_NAMES.index(name)] = pc.match_substring_regex(texts, pattern)
 
-        mined, codes, _ = words.find(self.mined)
-        spellings = words.distinct.take(codes).cast(pa.binary()).to_pylist()
+        mined = words.find(self.mined)
+        spellings = words.distinct.take(mined.words).cast(pa.binary()).to_pylist()
         lexicons = np.fromiter(map(zlib.crc32, spellings), np.int64) % N_MINED_LEXICONS
-        votes[mined, VOTER_NAMES.index("mined_0") + lexicons] = True
+        votes[mined.rows, VOTER_NAMES.index("mined_0") + lexicons] = True
 
-        hits = np.maximum(*(np.bincount(rows, minlength=len(texts)) for rows in (seeded, mined)))
-        dense = hits * DENSE_WORDS_PER_HIT >= np.diff(words.offsets)
-        votes[:, VOTER_NAMES.index("repeated_abuse")] = hits >= 3
-        votes[:, VOTER_NAMES.index("dense_abuse")] = (hits >= 2) & dense
+        for hits in (seeded, mined):
+            rows, peaks = passage_peaks(hits.rows, hits.places)
+            votes[rows[peaks >= 2], VOTER_NAMES.index("repeated_abuse")] = True
+            votes[rows[peaks >= 3], VOTER_NAMES.index("dense_abuse")] = True
         return votes @ (1 << np.arange(len(VOTER_NAMES)))
 
 
