@@ -98,7 +98,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _words_in_repeated_windows(F.col("words")),
         "n_lines": F.size("lines"),
-        "n_letters": _count_characters(text, r"\p{IsAlphabetic}"),
+        "n_letters": _count_characters(text, r"\p{L}\p{M}"),
         "n_capitals": _count_characters(text, r"\p{Lu}"),
     }
     return split.select("doc_id", *(n.cast("bigint").alias(name) for name, n in counts.items()))
