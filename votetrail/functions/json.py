@@ -1,8 +1,8 @@
 """Strict reading of JSON lines.
 
 ``from_json`` reads a dozen fields about three times as fast as parsing to a variant and looking
-each one up, so it does the bulk of the work. It is lenient in two ways that are corrected here: it
-ignores whatever follows the first value, and it returns objects and arrays as text.
+each one up, so it does the bulk of the work. Three of its habits are corrected here: it ignores
+whatever follows the first value, returns objects and arrays as text, and respells fractions.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,10 +22,17 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
-_END_MARK = "end_of_line_5f0c9e"
+
+# Drawn afresh by each application, so that no line can hold it.
+_END_MARK = f"end_{uuid4().hex}"
 
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _NEXT_VALUE = rf'\G((?:[^"\d-]++|"{_STRING_BODY}"\s*+:)*+)(?:("){_STRING_BODY}"|[-+.\deE]++)'
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)([-+.\deE]++)'
+
+# What the parser makes of a number with a fraction or an exponent, and of -0.
+_RESPELLED_NUMBER = r'\A(?:-?\d++\.\d++(?:E-?\d++)?|"-?Infinity"|0)\z'
+_MAX_RESPELLED_BYTES = 25
 
 
 def _fields(paths: Iterable[Sequence[str]], leaf_type: str = "string") -> list[str]:
@@ -74,24 +82,30 @@ def text_at(parsed: str, path: str) -> Column:
 
 def is_string_at(line: str, path: str) -> Column:
     """Whether the value at a dotted path is a JSON string. Parses again, so guard its use."""
-    return F.expr(_is_string(line, path))
+    return F.schema_of_variant(F.expr(_variant_at(f"`{line}`", path))) == "STRING"
 
 
 def scalar_only(text: str, line: str, path: str) -> Column:
     """A :func:`text_at` that path of the line, or null for an empty string, object or array.
 
-    Only a text that starts with a bracket is in doubt, so few lines are parsed again.
+    A number keeps the spelling that it has in the line. Only a text that starts with a bracket or
+    looks like a respelled number is in doubt, so few lines are parsed again: with their numbers
+    quoted, after which a value counts exactly if it is a string.
     """
+    quoted = f"""regexp_replace(`{line}`, r'{_NEXT_NUMBER}', '$1"$2"')"""
     return F.expr(
         f"""CASE WHEN startswith(`{text}`, '{{') OR startswith(`{text}`, '[')
-                 THEN IF({_is_string(line, path)}, `{text}`, NULL)
+                      OR octet_length(`{text}`) <= {_MAX_RESPELLED_BYTES} AND `{text}` < 'A'
+                         AND `{text}` RLIKE r'{_RESPELLED_NUMBER}'
+                 THEN transform(array({_variant_at(quoted, path)}),
+                                v -> IF(schema_of_variant(v) = 'STRING', string(v), NULL))[0]
                  WHEN `{text}` != '' THEN `{text}` END"""
     )
 
 
-def _is_string(line: str, path: str) -> str:
+def _variant_at(document: str, path: str) -> str:
     (schema,) = _fields([path.split(".")], "variant")
-    return f"schema_of_variant(from_json(`{line}`, '{schema}').{_quoted(path)}) = 'STRING'"
+    return f"from_json({document}, '{schema}').{_quoted(path)}"
 
 
 def _quoted(path: str) -> str:
