@@ -25,6 +25,8 @@ from votetrail.operators.joins import key_filter, salted_join
 from votetrail.operators.quantiles import exact_percentiles, histogram
 from votetrail.operators.ranking import number_rows, repeat_rows
 
+SET_SCHEMA = "id bigint, scope int, tokens array<int>, is_probe boolean, is_target boolean"
+
 # Whole multiples of ten minutes and their neighbours, so that slot and window edges are hit.
 instants = st.builds(
     lambda step, jitter: at(600 * step) + timedelta(microseconds=jitter),
@@ -91,6 +93,11 @@ def test_salted_join_equals_the_plain_join(spark, how):
     assert_rows(salted, left.join(right, "key", how).collect())
 
 
+def test_every_heavy_key_is_salted(spark):
+    rows = spark.range(36_000).selectExpr("id div 3 AS key", "id")
+    assert joins._heavy_keys(rows, rows, ["key"], rows_per_salt=2).count() == 12_000
+
+
 @pytest.mark.parametrize("limit", [0, 1 << 20])
 def test_key_filter_keeps_the_same_rows_within_and_beyond_its_limits(spark, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_PRUNING_VALUES", limit)
@@ -188,7 +195,7 @@ def test_item_effects_reach_the_least_squares_optimum(spark):
     assert [row.adjusted_score for row in fitted] == pytest.approx(expected, abs=1e-4)
 
 
-def assert_partners_are_complete(spark, sets, threshold):
+def assert_partners_are_found(spark, sets, threshold):
     rng = random.Random(6)
     rows = [
         (number, number // 2 % 2, tokens, rng.random() < 0.7, rng.random() < 0.7)
@@ -200,30 +207,41 @@ def assert_partners_are_complete(spark, sets, threshold):
             jaccard = Fraction(len({*probe[2]} & {*target[2]}), len({*probe[2], *target[2]}))
             if jaccard >= threshold:
                 similar[probe[0], target[0]] = float(jaccard)
-    schema = "id bigint, scope int, tokens array<int>, is_probe boolean, is_target boolean"
-    found = similarity.similar_partner(spark.createDataFrame(rows, schema), threshold).collect()
-    assert sorted(row.id for row in found) == sorted({probe for probe, _ in similar})
+    found = similarity.similar_partner(spark.createDataFrame(rows, SET_SCHEMA), threshold).collect()
+    assert len({row.id for row in found}) == len(found) >= 0.95 * len({own for own, _ in similar})
     assert all(row.similarity == similar[row.id, row.partner_id] for row in found)
 
 
-@pytest.mark.parametrize(
-    ("threshold", "closing"), [(Fraction(7, 10), 0), (Fraction(1, 2), 0), (Fraction(7, 10), 3)]
-)
-def test_sets_of_any_size_find_their_partners(spark, monkeypatch, threshold, closing):
-    monkeypatch.setattr(similarity, "PAIRS_PER_PATH", 1)
-    monkeypatch.setattr(similarity, "CLOSING_PAIRS_PER_SET", closing)
+def test_sets_of_any_size_find_their_partners(spark):
+    threshold = Fraction(7, 10)
     rng = random.Random(7)
     sets = [rng.sample(range(22), rng.randrange(1, 11)) for _ in range(400)]
     sets += [[*range(1000, 1050), *rng.sample(range(2000, 2100), 12)] for _ in range(100)]
     for size in range(30, 62):
         tokens = rng.sample(range(400), size)
         sets += [tokens, tokens[: int(size * threshold) + rng.randrange(2)]]
-    assert_partners_are_complete(spark, sets, threshold)
+    assert_partners_are_found(spark, sets, threshold)
 
 
-def test_partners_are_found_even_if_every_bucket_counts_as_crowded(spark, monkeypatch):
-    monkeypatch.setattr(similarity, "PAIRS_PER_PATH", 0)
-    monkeypatch.setattr(similarity, "CLOSING_PAIRS_PER_SET", 0)
+def test_partners_are_found_among_crowded_sets(spark):
     rng = random.Random(8)
     sets = [rng.sample(range(14), rng.randrange(1, 8)) for _ in range(300)]
-    assert_partners_are_complete(spark, sets, Fraction(7, 10))
+    assert_partners_are_found(spark, sets, Fraction(7, 10))
+
+
+def test_doubling_long_sets_about_doubles_the_pairs(spark, monkeypatch):
+    compare, n_pairs = similarity._best_partner, []
+
+    def counting(candidates, *others):
+        n_pairs[-1] += candidates.count()
+        return compare(candidates, *others)
+
+    monkeypatch.setattr(similarity, "_best_partner", counting)
+    rng = random.Random(9)
+    for n_sets in (1_000, 2_000):
+        unrelated = [rng.sample(range(300), 45) for _ in range(n_sets // 2)]
+        alike = [[*range(42), *rng.sample(range(50, 300), 3)] for _ in range(n_sets // 2)]
+        rows = [(number, 0, tokens, True, True) for number, tokens in enumerate(unrelated + alike)]
+        n_pairs.append(0)
+        similarity.similar_partner(spark.createDataFrame(rows, SET_SCHEMA), Fraction(7, 10))
+    assert n_pairs[1] < 2.1 * n_pairs[0]

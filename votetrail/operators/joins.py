@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from votetrail.functions.columns import present
 
 ROWS_PER_SALT = 1_000
-MAX_SALTS = 4_096
-MAX_SALTED_KEYS = 10_000
+SALTS_PER_PARTITION = 8
 MAX_BROADCAST_BYTES = 256 << 20
 MAX_PRUNING_VALUES = 2_000
 MAX_PRUNING_FILES = 10_000
@@ -106,19 +105,18 @@ def salted_join(
 def _heavy_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_salt: int
 ) -> DataFrame:
-    """How to salt the heaviest keys. Any key beyond the list is simply joined without salt."""
+    """How to salt every heavy key. A few salts per shuffle partition spread it over all of them."""
     sides = left.select(*keys, F.lit(True).alias("_is_left")).unionByName(
         right.select(*keys, F.lit(False).alias("_is_left"))
     )
     n_left, n_right = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
     n_salts = F.ceil(F.greatest(n_left, n_right) / rows_per_salt)
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     loads = sides.groupBy(*keys).agg(
         (n_left >= n_right).alias("_deal_left"),
-        F.least(n_salts, F.lit(MAX_SALTS)).alias("_n_salts"),
-        ((n_left + 1.0) * (n_right + 1.0)).alias("_load"),
+        F.least(n_salts, F.lit(SALTS_PER_PARTITION * partitions)).alias("_n_salts"),
     )
-    heaviest = loads.where("_n_salts > 1").orderBy(F.desc("_load"), *keys)
-    return F.broadcast(heaviest.limit(MAX_SALTED_KEYS).drop("_load"))
+    return loads.where("_n_salts > 1")
 
 
 def _salt(

@@ -1,188 +1,75 @@
-"""Finding a similar set for each of many sets, exactly and without comparing all pairs.
+"""Finding a similar set for each of many sets by MinHash bands and an exact check.
 
-With tokens ordered from rare to common, two similar sets can skip only a few tokens before each
-one that they share (prefix filtering: Xiao et al., "Efficient Similarity Joins for Near Duplicate
-Detection", 2008). A *path* is one guess at a set's first shared tokens, and paths with the same
-tokens meet in a *bucket*.
-
-A small bucket is compared in full. A crowded one is compared with just its smallest target, which
-settles crowds of near copies at once, and its paths then grow by one token to split it. No partner
-is missed: paths that grow long enough prove a partnership, and one with the smallest target too.
-Growing ends once the pairs left in crowded buckets are within a fixed multiple of the input.
+Two sets agree on one MinHash with the probability of their Jaccard similarity (Broder, 1997), and
+share a *bucket* if they agree on all hashes of a band. A pair at 0.7 shares one with probability
+0.98, and a pair at 0.2 with probability 0.002. The hashes are seeded, so whether a pair is a
+candidate depends on its two sets alone and not on the amount of other data.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
-from functools import reduce
-from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from votetrail.operators.joins import join_on, salted_join
 from votetrail.operators.ranking import first_per_key
-from votetrail.sources.scratch import materialize, materialize_measured
-
-# A bucket is crowded if it has this many times more pairs than it would have paths after growing.
-# Most pairs are ruled out by their signatures, which is far cheaper than shuffling a path.
-PAIRS_PER_PATH = 40
+from votetrail.sources.scratch import materialize
 
-# Crowded buckets are compared in full after all once they hold at most so many pairs per input set.
-CLOSING_PAIRS_PER_SET = 200
+N_BANDS = 32
+HASHES_PER_BAND = 6
 
-# Larger sets may skip so many tokens that growing their paths would cost more than it saves.
-MAX_GROWING_SIZE = 40
 
-
-def similar_partner(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``id``, ``partner_id`` and ``similarity`` for every probe that has a partner.
+def similar_partner(
+    sets: DataFrame,
+    threshold: Fraction,
+    n_bands: int = N_BANDS,
+    hashes_per_band: int = HASHES_PER_BAND,
+) -> DataFrame:
+    """``id``, ``partner_id`` and ``similarity`` for each probe that has a partner in its buckets.
 
     ``sets`` has a unique ``id``, a ``scope``, an array of distinct ``tokens`` and the flags
-    ``is_probe`` and ``is_target``; it is scanned twice. A partner is another set of the same scope
-    that is a target and whose Jaccard similarity reaches the threshold.
-    """
-    ordered, measured = materialize_measured(_rarest_first(sets), n_sets=F.count("*"))
-    paths = _empty_paths(ordered, threshold)
-    found = []
-    for length in count():
-        paths, waiting = materialize_measured(
-            _in_buckets(_grow(paths, length), threshold, length),
-            n_pairs=F.expr("sum(IF(crowded AND is_probe, double(n_targets), 0))"),
-        )
-        is_last = (waiting["n_pairs"] or 0) <= CLOSING_PAIRS_PER_SET * measured["n_sets"]
-        if is_last:
-            paths = paths.withColumn("crowded", F.lit(False))
-        found.append(materialize(_best_partner(_candidates(paths, threshold), ordered, threshold)))
-        if is_last:
-            return reduce(DataFrame.unionByName, found)
-        searching = ordered.join(found[-1], "id", "left").selectExpr(
-            "id", "tokens", "partner_id IS NULL AS searching"
-        )
-        paths = paths.where("crowded").join(searching, "id")
-        paths = paths.withColumn("is_probe", F.expr("is_probe AND searching"))
-
-
-def _reaches(overlap: Column, size_sum: Column, threshold: Fraction) -> Column:
-    """Whether that overlap gives a similarity of at least the threshold, in exact arithmetic."""
-    top, bottom = threshold.as_integer_ratio()
-    return overlap * (top + bottom) >= size_sum * top
-
+    ``is_probe`` and ``is_target``; it is scanned several times. A partner is another set of the
+    same scope that is a target and whose Jaccard similarity reaches the threshold. A threshold
+    below 0.7 calls for fewer hashes per band.
 
-def _may_skip(partner_skipped: str, threshold: Fraction) -> Column:
-    """How many tokens a set may skip in all, if its partner has skipped at least so many."""
-    top, bottom = threshold.as_integer_ratio()
-    return F.expr(f"int(floor((size * {bottom - top} - {partner_skipped} * {top}) / {bottom}))")
-
-
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Order each set's tokens by how many sets have them, and count those that no other has.
-
-    Tokens become 64-bit hashes, which are much quicker to shuffle, sort and intersect than texts.
-    Each flips one bit of its set's ``signature``, so two sets differ in at least as many tokens as
-    their signatures do in bits.
+    Each probe first tries two targets of each of its buckets, which settles a crowd of near copies
+    in linear time. Only the probes still without a partner then meet their buckets in full.
     """
-    hashes = F.transform("tokens", lambda token: F.xxhash64("scope", token))
-    tokens = sets.select("id", "scope", "is_probe", "is_target", F.explode(hashes).alias("token"))
-    spread = tokens.groupBy("token").agg(F.count("*").alias("n_sets"))
-    return (
-        join_on(tokens, spread, ["token"])
-        .groupBy("id", "scope", "is_probe", "is_target")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("n_sets", "token")))["token"].alias("tokens"),
-            F.count_if(F.col("n_sets") == 1).cast("int").alias("n_private"),
-            F.expr("bit_xor(shiftleft(1L, int(token & 63))) AS signature"),
-        )
-        .withColumn("size", F.size("tokens"))
+    members = materialize(_buckets(sets, n_bands, hashes_per_band))
+    probes = members.where("is_probe").select("bucket", "id")
+    targets = members.where("is_target").selectExpr("bucket", "id AS partner_id")
+    first_and_last = F.array(F.min("partner_id"), F.max("partner_id"))
+    ends = targets.groupBy("bucket").agg(first_and_last.alias("ends"))
+    tried = join_on(probes, ends, ["bucket"]).select("id", F.explode("ends").alias("partner_id"))
+    settled = materialize(_best_partner(tried, sets, threshold))
+    remaining = materialize(probes.join(settled, "id", "left_anti"))
+    met = salted_join(remaining, targets, ["bucket"])
+    return settled.union(_best_partner(met, sets, threshold))
+
+
+def _buckets(sets: DataFrame, n_bands: int, hashes_per_band: int) -> DataFrame:
+    minima = ", ".join(
+        f"array_min(transform(tokens, token -> xxhash64(token, band, {number})))"
+        for number in range(hashes_per_band)
     )
+    buckets = F.expr(f"transform(sequence(1, {n_bands}), band -> xxhash64(scope, {minima}))")
+    return sets.select("id", "is_probe", "is_target", F.explode_outer(buckets).alias("bucket"))
 
 
-def _empty_paths(ordered: DataFrame, threshold: Fraction) -> DataFrame:
-    """Small and large probes start in their own buckets; a target joins all that it may fit."""
-    top, bottom = threshold.as_integer_ratio()
-    size, grows = F.col("size"), F.col("grows")
-    fits = F.when(grows, size * top <= MAX_GROWING_SIZE * bottom).otherwise(
-        size * bottom > MAX_GROWING_SIZE * top
-    )
-    return ordered.withColumn("grows", F.explode(F.lit([True, False]))).withColumns(
-        {
-            "is_probe": F.col("is_probe") & (grows == (size <= MAX_GROWING_SIZE)),
-            "is_target": F.col("is_target") & fits,
-            "bucket": F.xxhash64("scope", grows),
-            "skipped": F.col("n_private"),
-            "may_skip": _may_skip("0", threshold),
-        }
-    )
-
-
-def _grow(paths: DataFrame, length: int) -> DataFrame:
-    """Add one token to paths of that length, in every way. Large sets get a first token only."""
-    moves = F.col("grows") | F.lit(length == 0)
-    last = F.when(moves, F.least("may_skip", F.col("size") - (length + 1)))
-    live = paths.withColumn("last", F.coalesce(last, "skipped"))
-    longer = F.xxhash64("bucket", F.get("tokens", F.col("skipped") + length))
-    return (
-        live.where("(is_probe OR is_target) AND skipped <= last")
-        .withColumn("skipped", F.explode(F.sequence("skipped", "last")))
-        .withColumn("bucket", F.when(moves, longer).otherwise(F.col("bucket")))
-        .select("bucket", "id", "size", "signature", "skipped", "is_probe", "is_target", "grows")
-    )
-
-
-def _in_buckets(paths: DataFrame, threshold: Fraction, length: int) -> DataFrame:
-    """The paths that can still meet a partner, with what their bucket looks like."""
-    n_pairs = F.count_if("is_probe").cast("double") * F.count_if("is_target")
-    n_grown = F.sum(_may_skip("0", threshold) - F.col("skipped") + 1)
-    can_wait = F.bool_and("grows") | F.lit(length == 0)
-    buckets = paths.groupBy("bucket").agg(
-        F.count("*").alias("n_paths"),
-        F.count_if("is_target").alias("n_targets"),
-        (can_wait & (n_pairs > PAIRS_PER_PATH * n_grown)).alias("crowded"),
-        F.expr("min(skipped) FILTER (WHERE is_probe) AS probe_skipped"),
-        F.expr("min(skipped) FILTER (WHERE is_target) AS target_skipped"),
-        F.expr("min((size, id, is_probe)) FILTER (WHERE is_target) AS smallest"),
-    )
-    opposite = "least(IF(is_probe, target_skipped, NULL), IF(is_target, probe_skipped, NULL))"
-    return (
-        join_on(paths, buckets.where("n_paths > 1").dropna(), ["bucket"])
-        .withColumn("may_skip", _may_skip(opposite, threshold))
-        .where("skipped <= may_skip")
-        .select(*paths.columns, "may_skip", "crowded", "n_targets", "smallest")
-    )
-
-
-def _candidates(paths: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs in small buckets, and in crowded ones the pairs with the smallest target."""
-    roomy = paths.where("NOT crowded").withColumn("left", F.expr("size - skipped"))
-    traits = ("size", "signature", "left")
-    probes = roomy.where("is_probe").select("bucket", "id", *traits)
-    targets = roomy.where("is_target").selectExpr(
-        "bucket", *(f"{name} AS partner_{name}" for name in ("id", *traits))
-    )
-    size_sum = F.expr("size + partner_size")
-    by_signature = (size_sum - F.expr("bit_count(signature ^ partner_signature)")) / 2
-    hopeful = _reaches(F.least("left", "partner_left", by_signature), size_sum, threshold)
-    crowded = paths.where("crowded")
-    return (
-        salted_join(probes, targets, ["bucket"])
-        .where(hopeful)
-        .select("id", "partner_id")
-        .union(crowded.where("is_probe").select("id", "smallest.id"))
-        .union(crowded.where("is_target AND smallest.is_probe").select("smallest.id", "id"))
-    )
-
-
-def _best_partner(candidates: DataFrame, ordered: DataFrame, threshold: Fraction) -> DataFrame:
+def _best_partner(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Compare candidate pairs in full and keep each probe's most similar partner."""
-    pairs = candidates.where("id != partner_id").distinct()
-    partners = ordered.selectExpr("id AS partner_id", "tokens AS partner_tokens")
-    compared = join_on(join_on(pairs, ordered, ["id"]), partners, ["partner_id"]).selectExpr(
+    pairs = candidates.where("id != partner_id").select("id", "partner_id").distinct()
+    partners = sets.selectExpr("id AS partner_id", "tokens AS partner_tokens")
+    compared = join_on(join_on(pairs, sets, ["id"]), partners, ["partner_id"]).selectExpr(
         "id",
         "partner_id",
-        "size(array_intersect(tokens, partner_tokens)) AS overlap",
-        "size + size(partner_tokens) AS size_sum",
+        "bigint(size(array_intersect(tokens, partner_tokens))) AS overlap",
+        "size(tokens) + size(partner_tokens) - overlap AS either",
     )
-    similar = compared.where(_reaches(F.col("overlap"), F.col("size_sum"), threshold)).selectExpr(
-        "id", "partner_id", "overlap / (size_sum - overlap) AS similarity"
+    top, bottom = threshold.as_integer_ratio()
+    similar = compared.where(f"overlap > 0 AND overlap * {bottom} >= either * {top}").selectExpr(
+        "id", "partner_id", "overlap / either AS similarity"
     )
     return first_per_key(similar, ["id"], [F.desc("similarity"), "partner_id"])

@@ -65,6 +65,7 @@ def trusted_answers(dataset: DataFrame, min_users: int = 2) -> DataFrame:
     """Per prompt, the SQL that the most users liked and nobody disliked, if enough of them did.
 
     Authors can ask these questions again before a release, to see that tuning broke none of them.
+    Give it the dataset with its whole SQL, so that long statements can be run.
     """
     approved = (
         with_prompt(dataset.where(is_decided() & present("lsql_hash")))
@@ -88,10 +89,9 @@ def similar_liked_prompts(dataset: DataFrame, threshold: Fraction = Fraction(7,
         judged.groupBy(*PROMPT_KEY)
         .agg(F.max(is_negative()).alias("is_probe"), F.max(is_positive()).alias("is_target"))
         .withColumn("id", F.monotonically_increasing_id())
+        .withColumn("tokens", F.array_distinct(F.split("prompt", " ")))
     )
-    word_sets = prompts.withColumns(
-        {"scope": F.col("datamodel_name"), "tokens": F.array_distinct(F.split("prompt", " "))}
-    )
+    word_sets = prompts.withColumnRenamed("datamodel_name", "scope")
     found = similar_partner(word_sets, threshold).join(prompts, "id")
     liked = prompts.selectExpr("id AS partner_id", "prompt AS liked_prompt")
     return found.join(liked, "partner_id").select(*PROMPT_KEY, "liked_prompt", "similarity")
