@@ -5,15 +5,17 @@ import inspect
 import os
 import subprocess
 import sys
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pytest
 
-from tests.builders import line, sql_message, stamp
+from tests.builders import ecid, event, line, sql_message, stamp, write_tables
 from tests.compare import assert_rows
 from votetrail.cli import main
 from votetrail.jobs import all_jobs
 from votetrail.reports import REPORTS
+from votetrail.streaming.runner import running_job
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -38,8 +40,56 @@ def test_install_then_ingest_then_query(spark, tmp_path, capsys):
     late = line(event_time=stamp(1), user_id="ann", message=sql_message("late_hash"))
     (logs / "b.log").write_bytes(gzip.compress(late.encode()))
     main(["ingest", "--once", *places])
-    main(["sql", *places[2:], "SELECT lsql_hash FROM feedback_with_lsql"])
+    query = ["sql", *places[2:], "SELECT lsql_hash FROM feedback_with_lsql"]
+    before = set(tmp_path.rglob("*"))
+    main(query)
+    assert "late_hash" not in capsys.readouterr().out and set(tmp_path.rglob("*")) == before
+    main(["refresh", "--once", *places[2:]])
+    main(["compact", *places[2:]])
+    main(query)
     assert "late_hash" in capsys.readouterr().out
+    main(["obsolete", *places[2:]])
+    obsolete = capsys.readouterr().out.splitlines()
+    assert sum("/raw_logs/commit=" in folder for folder in obsolete) == 2
+    assert all(Path(folder).is_dir() for folder in obsolete)
+
+
+def test_record_paths_are_kept_with_the_store(spark, tmp_path):
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    places = ["--source", f"{logs}/", "--store", f"{tmp_path}/store"]
+    (logs / "a").write_text('{"host": {"tenant": "old"}, "cloud": {"tenantid": "unused"}}')
+    main(["install", *places, "--path", "tenant_id=host.tenant"])
+    (logs / "b").write_text('{"host": {"tenant": "new"}}')
+    main(["install", *places])
+    main(["sql", *places[2:], "--output", f"{tmp_path}/out", "SELECT tenant_id FROM log_details"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [("old",), ("new",)])
+
+
+def test_a_standing_capture_feeds_the_published_drill_down(spark, tmp_path):
+    events = [
+        event("asked", ecid=ecid("r"), event_time=stamp(0)),
+        event("answered", ecid=ecid("r", 1), event_time=stamp(1), message=sql_message("h")),
+        event("voted", ecid="v", parent_ecid=ecid("r"), feedback="negative"),
+    ]
+    setting = {"log_id": 1, "category": "diagnostic", "is_enabled": True, "object_prefix": "a/"}
+    data = write_tables(tmp_path / "data", service_log=events, log_sources=[setting])
+    store = ["--store", f"{tmp_path}/store"]
+    command = ["capture", *store, "--data", data, "--archive", f"{tmp_path}/logs", "--every", "0.2"]
+    with ThreadPoolExecutor() as pool:
+        capturing = pool.submit(main, command)
+        while not (job := running_job(spark, f"{tmp_path}/store/outbox")):
+            assert not wait([capturing], timeout=0.1).done, capturing.exception()
+        try:
+            job.processAllAvailable()
+            assert not capturing.done()
+        finally:
+            job.stop()
+    main(["ingest", "--once", "--source", f"{tmp_path}/logs/", *store])
+    main(["publish", *store, "--reports", "trace_negative_feedback"])
+    statement = "SELECT step, next_message FROM trace_negative_feedback"
+    main(["sql", *store, "--output", f"{tmp_path}/out", statement])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(1, sql_message("h")), (2, None)])
 
 
 def test_install_starts_its_own_session(tmp_path):
@@ -77,8 +127,9 @@ def test_published_reports_follow_the_store_and_answer_by_name(spark, awkward_di
 
 def test_each_report_is_a_job_and_is_given_the_tables_that_it_takes():
     for name, (plan, inputs) in REPORTS.items():
-        assert plan.__name__ == name and name in all_jobs()
-        inspect.signature(plan).bind("dataset", *inputs)
+        assert plan.__name__ == name and {name, f"publish_{name}"} & all_jobs().keys()
+        given = inspect.signature(plan).bind(*inputs).arguments
+        assert all((table == "records") == (role == "records") for role, table in given.items())
 
 
 def test_a_report_without_its_further_tables_is_refused(capsys):

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import json
+
 from tests.builders import at, ecid, line, raw_frame, records, sql_message, stamp
 from tests.compare import assert_rows
 from votetrail.plans import datasets
@@ -57,6 +59,21 @@ def test_only_scalars_become_text(spark):
     )
 
 
+def test_numbers_keep_their_spelling(spark):
+    numbers = "12345678.5 0.0001 12345678901234567890.5 1e400 -1E+400 1.50 -0 0".split()
+    strings = ["1.0E-4", '"Infinity"']
+    values = [*numbers, *map(json.dumps, strings)]
+    raw = raw_frame(spark, *(r'{"a\"1": [2e0], "data": {"message": %s }}' % v for v in values))
+    assert_rows(datasets.log_details(raw).select("message"), zip(numbers + strings))
+
+
+def test_no_line_can_forge_its_own_end(spark):
+    # The forgery is made up for the test.
+    forged = '{"data":{"message":"x"}},{"end_of_line_5f0c9e":true}]} junk'
+    raw = raw_frame(spark, forged, '{"end_of_line_5f0c9e":1,"data":{"message":"m"}}')
+    assert_rows(datasets.log_details(raw).select("message"), [("m",)])
+
+
 def test_payload_column_and_paths_can_be_renamed(spark):
     raw = raw_frame(spark, '{"host": {"tenantid": "t"}}').selectExpr("json_document AS message")
     paths = {**datasets.RECORD_PATHS, "tenant_id": "host.tenantid"}
@@ -117,6 +134,20 @@ def test_votes_that_share_an_id_collapse_by_a_fixed_order(spark):
     )
 
 
+def test_counted_votes_read_the_sql_only_to_part_tied_users(spark):
+    users = {"ann": "a", "bo": "c", "cy": "b"}
+    log = records(
+        spark,
+        *(sql(0, pattern, user) for user, pattern in users.items()),
+        *(vote(9, "tied", user) for user in users),
+        *(vote(900, "without sql", user) for user in users),
+    )
+    counted = datasets.counted_votes(log)
+    voters = counted.select("feedback_ecid", "user_id")
+    assert_rows(voters, [("tied", "bo"), ("without sql", "ann")])
+    assert_rows(counted, datasets.vote_dataset(log).drop("lsql", "lsql_hash").collect())
+
+
 def test_dataset_ignores_order_partitioning_and_repeats(spark, awkward_dir):
     log = materialize(datasets.log_records(read_input(spark, awkward_dir, "raw_logs")))
     jumbled = materialize(log.union(log).repartition(5))

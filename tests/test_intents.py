@@ -39,7 +39,7 @@ def test_wordings_synonyms_and_languages_share_an_intent(spark, terms):
         vote("positive", "show sales by town Oslo", *right, where=" WHERE c = 'Oslo'"),
         vote("negative", "show gizmos by town", "City"),
     ]
-    shared = ("[City] [Net Revenue]", 4, 0.75)
+    shared = ("[T.City] [T.Net Revenue]", 4, 0.75)
     clusters = prompt_intent_clusters(dataset(spark, votes), terms)
     assert_rows(
         clusters.select("prompt", "intent", "n_prompts", "satisfaction_rate"),
@@ -48,13 +48,51 @@ def test_wordings_synonyms_and_languages_share_an_intent(spark, terms):
             ("покажи sales по town", *shared),
             ("show takings by city", *shared),
             ("покажи takings по town", *shared),
-            ("show revenue by city", "[City] [Revenue]", 1, 1.0),
-            ("show sales by town oslo", "[City] [Net Revenue] oslo", 1, 1.0),
-            ("show gizmos by town", "[City] gizmos", 1, 0.0),
+            ("show revenue by city", "[T.City] [T.Revenue]", 1, 1.0),
+            ("show sales by town oslo", "[T.City] [T.Net Revenue] {=} {WHERE} oslo", 1, 1.0),
+            ("show gizmos by town", "[T.City] gizmos", 1, 0.0),
         ],
     )
 
 
+def test_opposite_questions_and_columns_of_one_name_stay_apart(spark, terms):
+    names = [
+        {"datamodel_name": "Shop", "model_table": table, "model_column": "Name", "synonyms": [word]}
+        for table, word in {"Customer": "client", "Product": "item"}.items()
+    ]
+    both = ("Revenue", "City")
+    votes = [
+        vote("positive", "highest revenue by city", *both, where=" ORDER BY 1 DESC"),
+        vote("positive", "lowest revenue by city", *both, where=" ORDER BY 1"),
+        vote("positive", "revenue by city in Oslo", *both, where=" WHERE c = 'Oslo'"),
+        vote("positive", "revenue by city except Oslo", *both, where=" WHERE c <> 'Oslo'"),
+        vote("positive", "revenue by client", "Revenue", where=', "Shop"."Customer"."Name"'),
+        vote("positive", "revenue by item", "Revenue", where=', "Shop"."Product"."Name"'),
+        vote("positive", "höchste revenue by town", *both, where=" ORDER BY 1 DESC"),
+    ]
+    more_terms = terms.union(frame(spark, "model_terms", names))
+    clusters = prompt_intent_clusters(dataset(spark, votes), more_terms).collect()
+    assert len({row.intent for row in clusters}) == 6
+    merged = {row.prompt.split()[0] for row in clusters if row.n_prompts > 1}
+    assert merged == {"highest", "höchste"}
+
+
+def test_votes_without_evidence_pick_no_layer_and_long_sql_is_read_whole(spark, terms):
+    far_out = ", 0" * 2_000 + ', "Shop"."T"."City"'
+    votes = [
+        vote("negative", "sales", "Net Revenue", feedback_reason="too_slow"),
+        vote("negative", "sales", lsql=None, lsql_hash=None),
+        *3 * [vote("negative", "margin by city", "Margin", feedback_reason="TOO_SLOW")],
+        vote("negative", "margin by city", "Margin", where=far_out),
+    ]
+    releases = frame(spark, "model_releases", [])
+    advice = recommend_tuning_layer(dataset(spark, votes), terms, releases)
+    assert_rows(
+        advice.select("intent", "recommended_layer", "confidence", "n_negative", "n_with_evidence"),
+        [("[T.Net Revenue]", None, None, 2, 0), ("[T.City] [T.Margin] by", "knowledge", 1.0, 4, 1)],
+    )
+
+
 def test_each_kind_of_failure_gets_its_layer(spark, terms):
     votes = [
         *6 * [vote("positive", "sales by city", "Net Revenue", "City")],
@@ -72,9 +110,9 @@ def test_each_kind_of_failure_gets_its_layer(spark, terms):
     assert_rows(
         advice.select(*shown.split()),
         [
-            ("[City] [Net Revenue]", "synonym", "takings", "Net Revenue", at(-1), 1),
-            ("[City] [Margin]", "instruction", None, None, None, 2),
-            ("[City] [Revenue]", "knowledge", None, None, None, 2),
+            ("[T.City] [T.Net Revenue]", "synonym", "takings", "T.Net Revenue", at(-1), 1),
+            ("[T.City] [T.Margin]", "instruction", None, None, None, 2),
+            ("[T.City] [T.Revenue]", "knowledge", None, None, None, 2),
         ],
     )
 
@@ -98,7 +136,8 @@ def test_intents_gather_the_wordings_that_got_the_same_liked_sql(spark, sample_d
 def test_advice_is_given_for_recurring_failures_only(spark, data_dir):
     advice = tuning.recommend_tuning_layer(spark, data_dir).toPandas()
     assert len(advice) and not advice.duplicated(["datamodel_name", "intent"]).any()
-    assert (advice.n_negative >= 2).all() and advice.confidence.between(1 / 3, 1).all()
+    assert (advice.n_negative >= 2).all() and advice.confidence.dropna().between(1 / 3, 1).all()
+    assert (advice.recommended_layer.isna() == (advice.n_with_evidence == 0)).all()
     assert advice[advice.recommended_layer == "synonym"].unknown_word.notna().all()
 
 
@@ -106,4 +145,4 @@ def test_a_very_long_question_is_read_to_its_end(spark, terms):
     question = "net revenue by " * 30_000 + "town"
     votes = [vote("positive", text, "Net Revenue", "City") for text in (question, "sales by city")]
     clusters = prompt_intent_clusters(dataset(spark, votes), terms)
-    assert_rows(clusters.select("intent", "n_prompts"), 2 * [("[City] [Net Revenue]", 2)])
+    assert_rows(clusters.select("intent", "n_prompts"), 2 * [("[T.City] [T.Net Revenue]", 2)])

@@ -13,6 +13,7 @@ from tests.builders import read_rows, write_tables
 from tests.compare import assert_matches_sql, assert_rows, connect
 from votetrail.jobs import delivery, loading, plain_sql, stages, upkeep
 from votetrail.jobs.common import adopt_raw_logs
+from votetrail.sources.table import StoredTable
 
 
 def lines_of(log_object: dict) -> list[str]:
@@ -188,6 +189,27 @@ def test_refresh_equals_working_everything_out_again(spark, data_dir, history, t
     assert_rows(again, [(*row, "same") for row in after.values()])
 
 
+def test_evidence_is_published_over_old_and_new_lines(spark, data_dir, history, tmp_path):
+    database = database_of(history.landed + history.new_lines, tmp_path / "after")
+    evidence = upkeep.publish_tuning_evidence(spark, data_dir, str(tmp_path))
+    assert_matches_sql(evidence, database, plain_sql("tuning_evidence"))
+    trace = StoredTable(spark, f"{tmp_path}/reports/trace_negative_feedback").read()
+    assert_matches_sql(trace, database, plain_sql("trace_negative_feedback"))
+
+
+def test_changed_paths_hold_for_old_and_new_lines(spark, data_dir, history, tmp_path):
+    def moved(text):
+        record = json.loads(text)
+        cloud = record.get("cloud") if isinstance(record.get("cloud"), dict) else {}
+        ids = {"tenantid": cloud.get("compartmentid"), "compartmentid": record.get("source")}
+        return json.dumps({**record, "cloud": ids})
+
+    landed = history.landed + history.new_lines
+    lines = [(name, moved(text)) for name, text in landed if is_valid(text)]
+    remapped = upkeep.remap_record_paths(spark, data_dir, str(tmp_path))
+    assert_matches_sql(remapped, database_of(lines, tmp_path / "moved"), plain_sql("log_details"))
+
+
 def test_daily_counts_are_restated_by_a_load(spark, data_dir, history, tmp_path):
     def summary(lines, folder):
         counts = "count(*), count(*) FILTER (liked), count(*) FILTER (disliked)"

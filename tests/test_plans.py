@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from votetrail.jobs import datasets, delivery
+from votetrail.jobs import datasets, delivery, health
 from votetrail.operators.joins import join_on, key_filter, keys_first, salted_join
 from votetrail.session import default_settings
 
@@ -41,6 +41,16 @@ def test_the_dataset_is_built_from_pruned_scans_and_equi_joins(spark, awkward_di
     assert re.search(r"WindowGroupLimit \[feedback_ecid.*Partial", plan)
 
 
+def test_no_sql_text_goes_through_the_match_by_time(spark, awkward_dir, plan_of):
+    plan = plan_of(datasets.feedback_with_lsql(spark, awkward_dir))
+    carried = re.findall(r"struct\((.*?)\) AS _row", plan)
+    assert carried and not any("message" in fields for fields in carried)
+
+
+def test_counts_are_made_without_the_sql_text(spark, sample_dir, plan_of):
+    assert "message" not in plan_of(health.sentiment_counts(spark, sample_dir))
+
+
 def test_finding_gaps_does_not_read_the_documents(spark, awkward_dir, plan_of):
     assert "json_document" not in plan_of(delivery.log_silence_gaps(spark, awkward_dir))
 

@@ -4,20 +4,28 @@ from __future__ import annotations
 
 import gzip
 import json
+import os
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
 
-from tests.builders import at, ecid, event, frame, line, log_object, sql_message, stamp
+from tests.builders import at, ecid, event, frame, line, log_object, records, sql_message, stamp
 from tests.compare import assert_rows
+from votetrail.functions.times import EPOCH
+from votetrail.plans.datasets import log_details, log_records, vote_dataset
+from votetrail.sources import file_tasks
 from votetrail.sources.bucket import Bucket, list_new_files, object_lines
 from votetrail.sources.file_tasks import BLOCK_BYTES
 from votetrail.sources.raw_table import RawTable
+from votetrail.sources.scratch import materialize
 from votetrail.streaming import ingest
 from votetrail.streaming.archive import Archiver
 from votetrail.streaming.counts import DailySentiment
 from votetrail.streaming.feedback import FeedbackStore, refresh_feedback
+from votetrail.streaming.restate import change_report
+from votetrail.streaming.runner import await_next_run
 
 
 class PlannedFailure(Exception):
@@ -37,17 +45,38 @@ def texts(raw):
 
 
 def test_files_are_laid_out_unchanged_and_inside_the_root(spark, tmp_path):
-    rows = [log_object("a/b/c.log", "x\n", zipped=True), log_object("../out.log", "y")]
+    rows = [log_object("a/b/c.log", "x\n", zipped=True), log_object("_d/.x%41", "y")]
     assert Bucket(spark, str(tmp_path / "root")).write(objects(spark, *rows)) == 2
     assert (tmp_path / "root/a/b/c.log").read_bytes() == rows[0]["file_bytes"]
+    assert (tmp_path / "root/_d/.x%41").read_bytes() == b"y"
+    with pytest.raises(PythonException, match="must not lead out"):
+        Bucket(spark, str(tmp_path / "root")).write(objects(spark, log_object("../out.log", "y")))
     assert [path.name for path in tmp_path.iterdir()] == ["root"]
 
 
 def test_only_files_strictly_after_a_time_are_listed(spark, tmp_path):
     bucket = Bucket(spark, str(tmp_path / "with space"))
     times = {"before": -1, "at": 0, "later": 9, "after": 0.001}
-    bucket.write(objects(spark, *(log_object(name, "x", time) for name, time in times.items())))
-    assert_rows(list_new_files(bucket, at(0)), [("after", at(0.001), 1, 1), ("later", at(9), 1, 2)])
+    known = objects(spark, *(log_object(name, "x", time) for name, time in times.items()))
+    bucket.write(known)
+    expected = [("after", at(0.001), 1, 1), ("later", at(9), 1, 2)]
+    assert_rows(list_new_files(bucket, at(0), known), expected)
+    for name, time in times.items():
+        nanos = (at(time) - EPOCH) // timedelta(microseconds=1) * 1000
+        os.utime(tmp_path / "with space" / name, ns=(nanos, nanos))
+    assert_rows(list_new_files(bucket, at(0)), expected)
+
+
+def test_files_of_any_name_land_once_under_that_name_across_a_restart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tasks, "FOLDERS_PER_TASK", 1)
+    names = ["a.log", "_b.log", ".c.log", "_d/e.log", "x%41.log", "f/g/h/i/10:30 [j]*.log"]
+    for arrived in (names[:2], names):
+        for name in arrived:
+            (tmp_path / "logs" / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / "logs" / name).write_text(name)
+        raw = RawTable(spark, f"{tmp_path}/raw")
+        ingest.ingest_once(Bucket(spark, f"{tmp_path}/logs/"), raw)
+    assert_rows(raw.read().select("source_file", "json_document"), zip(names, names))
 
 
 def test_a_large_file_is_split_at_line_ends(spark):
@@ -71,7 +100,7 @@ def test_starting_the_load_again_replaces_it_and_takes_old_files(spark, tmp_path
     assert not ingest.is_ingesting(raw)
     first = ingest.ingest_continuously(bucket, raw, often)
     bucket.write(objects(spark, log_object("new.log", "new")))
-    first.processAllAvailable()
+    await_next_run(first)
 
     second = ingest.ingest_continuously(bucket, raw, often)
     assert ingest.is_ingesting(raw) and not first.isActive
@@ -110,13 +139,15 @@ def test_archive_keeps_files_small_and_survives_a_failed_copy(spark, tmp_path, m
     bucket = Bucket(spark, f"{tmp_path}/bucket")
     archiver = Archiver(bucket, frame(spark, "log_sources", [setting]), f"{tmp_path}/outbox", 1000)
 
-    write = Bucket.write
+    publish = Bucket.publish
     with monkeypatch.context() as patch, pytest.raises(PlannedFailure):
-        patch.setattr(Bucket, "write", lambda self, files: fail(write(self, files.limit(3))))
+        patch.setattr(Bucket, "publish", lambda self, files: fail(publish(self, files.limit(3))))
         archiver.apply(events, "batch-0")
     archiver.apply(events.repartition(3), "batch-0")
 
-    contents = [gzip.decompress(path.read_bytes()) for path in tmp_path.glob("bucket/a/b/*.log.gz")]
+    files = [path for path in tmp_path.glob("bucket/**/*") if path.is_file()]
+    assert all(path.match("bucket/a/b/*/*.log.gz") for path in files)
+    contents = [gzip.decompress(path.read_bytes()) for path in files]
     assert max(map(len, contents)) <= 1000
     archived = [json.loads(text)["id"] for content in contents for text in content.splitlines()]
     assert sorted(archived) == sorted(ids)
@@ -144,7 +175,7 @@ def test_late_records_revise_a_published_vote_and_its_day(spark, tmp_path):
     summary.catch_up(store.dataset)
 
     assert_rows(load("changed", midnight, feedback="up", **vote), [("up", 1e7, "h")])
-    report = summary.counts.change_report(*summary.catch_up(store.dataset))
+    report = change_report(summary.counts, summary.catch_up(store.dataset))
     assert_rows(
         report.select("feedback_day", "change_kind"),
         [(at(0).date(), "deleted"), (at(midnight).date(), "inserted")],
@@ -174,3 +205,55 @@ def test_a_backlog_and_a_failed_refresh_are_made_up_by_one_write(spark, tmp_path
     elapsed = store.read().select("feedback_ecid", "elapsed_time")
     assert_rows(elapsed, [("vote", 7.0), ("other vote", None)])
     assert_rows(store.records.read().select("ecid"), [("vote",), ("request",), ("other vote",)])
+
+
+def test_a_load_in_the_middle_of_a_refresh_is_taken_in_once(spark, tmp_path, monkeypatch):
+    raw, store = RawTable(spark, f"{tmp_path}/raw"), FeedbackStore(spark, f"{tmp_path}/store")
+    tags_new_to = RawTable.tags_new_to
+
+    def load(name):
+        text = line(ecid=name, parent_ecid=name, event_time=stamp(0), feedback="up")
+        RawTable(spark, raw.path).load_new_objects(objects(spark, log_object(name, text)))
+
+    def refresh_while_loading(name):
+        def overtaken(table, follower):
+            tags = tags_new_to(table, follower)
+            load(name)
+            return tags
+
+        with monkeypatch.context() as patch:
+            patch.setattr(RawTable, "tags_new_to", overtaken)
+            store.catch_up(raw)
+
+    def assert_equals_a_rebuild():
+        refresh_feedback(raw, store)
+        assert_rows(spark.table("log_details"), log_details(raw.read()).collect())
+        assert_rows(store.read(), vote_dataset(materialize(log_records(raw.read()))).collect())
+
+    load("first")
+    refresh_while_loading("during the first build")
+    refresh_while_loading("during an addition")
+    assert_equals_a_rebuild()
+    wrongly_landed = raw.read().where("source_file = 'first'")
+    raw.repair(wrongly_landed.limit(0), wrongly_landed.select("doc_id"))
+    refresh_while_loading("during the rebuild")
+    assert_equals_a_rebuild()
+
+
+def test_a_batch_opens_only_the_days_that_it_touches(spark, tmp_path):
+    store, day = FeedbackStore(spark, str(tmp_path)), 86_400
+
+    def vote(number, seconds, feedback="down"):
+        ids = {"ecid": f"v{number}", "parent_ecid": ecid(number), "user_id": "ann"}
+        return line(event_time=stamp(number * day + seconds), feedback=feedback, **ids)
+
+    store.add_records(records(spark, *(vote(number, 9) for number in range(6))), "history")
+    # The damage is made up for the test: reading any of these files would fail.
+    for table in (store.records, store.starts, store.dataset):
+        for folder in sorted(Path(table.path).rglob("day=*"))[2:]:
+            for file in folder.glob("part-*"):
+                file.write_bytes(b"unreadable")
+    late = records(spark, line(ecid=ecid(0), event_time=stamp(2)), vote(1, 20, "up"), vote(9, 0))
+    store.add_records(late, "batch")
+    revised = store.dataset.added("batch").select("feedback_ecid", "feedback", "elapsed_time")
+    assert_rows(revised, [("v0", "down", 7.0), ("v1", "up", None), ("v9", "down", None)])

@@ -55,7 +55,7 @@ def test_three_deliveries_and_a_crash_equal_one_batch(
         if number == 1:
             with monkeypatch.context() as patch:
                 patch.setattr(StoredTable, "_mark", mark_all_but_last)
-                with pytest.raises(StreamingQueryException, match="planned failure"):
+                with pytest.raises((StreamingQueryException, OSError), match="planned failure"):
                     run()
         result = run()
     assert_matches_sql(result, connect(awkward_dir), plain_sql(name))

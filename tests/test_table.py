@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tests.compare import assert_rows
 from votetrail.sources import table as table_module
 from votetrail.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
 from votetrail.sources.table import StoredTable
+from votetrail.streaming.restate import change_report
 
 
 def pairs(spark, rows):
@@ -66,7 +68,7 @@ def test_merge_reports_what_became_of_each_row(spark, tmp_path):
     table.merge(pairs(spark, [("same", 1), (None, 2), ("inserted", 1)]), old, "load")
     assert_rows(table.removed("load"), [(None, 1), ("deleted", 1)])
     assert_rows(
-        table.change_report("load"),
+        change_report(table, ["load"]),
         [
             ("same", 1, "same"),
             ("untouched", 1, "same"),
@@ -78,7 +80,6 @@ def test_merge_reports_what_became_of_each_row(spark, tmp_path):
 
 
 def test_compaction_keeps_the_rows_and_few_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "COMMITS_PER_COMPACTION", 3)
     monkeypatch.setattr(table_module, "_MARKERS_PER_FOLDER", 4)
     rng = random.Random(1)
     current = {"a": 0, "b": 0}
@@ -90,12 +91,28 @@ def test_compaction_keeps_the_rows_and_few_folders(spark, tmp_path, monkeypatch)
         new = {key: rng.randrange(3) for key in touched if rng.random() < 0.7}
         current |= new
         table.merge(pairs(spark, new.items()), pairs(spark, old), f"batch-{number}")
+        if number % 4 == 2:
+            table.compact()
         assert_rows(table.read(), current.items())
     reopened = StoredTable(spark, str(tmp_path), key=["key"])
     assert reopened.tags() == [f"batch-{number}" for number in range(13)]
     assert len(reopened.commits()) - len(reopened.obsolete_folders()) == 4
 
 
+def test_rows_are_stored_once_and_compaction_leaves_large_writes_alone(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    for number, n_rows in enumerate([20_000, *[10] * 16]):
+        table.append(spark.range(n_rows, numPartitions=1), f"batch-{number}")
+
+    def n_on_disk():
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*.parquet"))
+
+    assert n_on_disk() == 20_160
+    table.compact(small_bytes=10_000)
+    assert table.read().count() == 20_160 and n_on_disk() == 20_320
+    assert len(table.obsolete_folders()) == 16
+
+
 def test_scratch_tables_go_to_the_configured_shared_folder(spark, tmp_path, override):
     override({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     override({CHECKPOINT_SETTING: str(tmp_path)})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import re
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
@@ -12,14 +13,17 @@ from pyspark.sql import DataFrame
 from votetrail.functions.times import timestamp
 from votetrail.jobs import all_jobs
 from votetrail.plans.charts import WORKBOOK
-from votetrail.reports import REPORTS, publish_reports, register_reports
+from votetrail.plans.datasets import RECORD_PATHS
+from votetrail.reports import REPORTS, STORE_TABLES, publish_reports, register_reports
 from votetrail.session import get_session
-from votetrail.sources.bucket import Bucket, many_small_files
+from votetrail.sources.bucket import Bucket
 from votetrail.sources.filesystem import Folder
-from votetrail.sources.inputs import read_input
+from votetrail.sources.inputs import read_input, stream_input
 from votetrail.sources.raw_table import RawTable
+from votetrail.sources.table import StoredTable
 from votetrail.streaming import ingest
-from votetrail.streaming.feedback import FeedbackStore, refresh_feedback
+from votetrail.streaming.archive import Archiver
+from votetrail.streaming.feedback import FeedbackStore, refresh_continuously
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -46,8 +50,21 @@ def _run(args: argparse.Namespace) -> None:
 
 def _install(args: argparse.Namespace) -> None:
     raw = _raw_table(args)
+    ingest.ingest_once(Bucket(raw.spark, args.source), raw)
+    _refreshed_store(args).register_views()
     now = timestamp(datetime.now(timezone.utc).replace(tzinfo=None))
-    ingest.install(Bucket(raw.spark, args.source), raw, now).show(truncate=False, vertical=True)
+    ingest.verify_datasets(raw, now).show(truncate=False, vertical=True)
+
+
+def _capture(args: argparse.Namespace) -> None:
+    spark = get_session()
+    log_sources = read_input(spark, args.data, "log_sources")
+    archiver = Archiver(Bucket(spark, args.archive).create(), log_sources, f"{args.store}/outbox")
+    events = stream_input(spark, args.data, "service_log")
+    if args.once:
+        archiver.run_once(events)
+    else:
+        archiver.start(events, timedelta(seconds=args.every)).awaitTermination()
 
 
 def _ingest(args: argparse.Namespace) -> None:
@@ -55,34 +72,60 @@ def _ingest(args: argparse.Namespace) -> None:
     bucket = Bucket(raw.spark, args.source)
     if args.once:
         ingest.ingest_once(bucket, raw)
-        return
-    with many_small_files(raw.spark):
+    else:
         ingest.ingest_continuously(bucket, raw, timedelta(seconds=args.every)).awaitTermination()
 
 
+def _refresh(args: argparse.Namespace) -> None:
+    store = _refreshed_store(args)
+    if not args.once:
+        every = timedelta(seconds=args.every)
+        refresh_continuously(_raw_table(args), store, every).awaitTermination()
+
+
 def _publish(args: argparse.Namespace) -> None:
     inputs = {name: read_input(get_session(), args.data, name) for name in _inputs_of(args.reports)}
-    publish_reports(_refreshed_store(args).read(), f"{args.store}/reports", args.reports, inputs)
+    publish_reports(_refreshed_store(args), f"{args.store}/reports", args.reports, inputs)
 
 
 def _sql(args: argparse.Namespace) -> None:
     spark = get_session()
-    _refreshed_store(args)
+    store = FeedbackStore(spark, f"{args.store}/feedback")
+    if not store.dataset.commits():
+        raise SystemExit(f"nothing is published at {args.store}; run install or refresh first")
+    store.register_views()
     register_reports(spark, f"{args.store}/reports")
     _deliver(spark.sql(args.statement), args)
 
 
+def _compact(args: argparse.Namespace) -> None:
+    # Refreshing first makes sure that the store needs none of the raw writes that are merged.
+    store, raw = _refreshed_store(args), _raw_table(args)
+    for part in (store, raw, raw.loaded_objects):
+        part.compact()
+
+
+def _obsolete(args: argparse.Namespace) -> None:
+    raw = _raw_table(args)
+    reports = Folder(raw.spark, f"{args.store}/reports").names()
+    others = ["outbox", *(f"reports/{name}" for name in reports)]
+    parts = [FeedbackStore(raw.spark, f"{args.store}/feedback"), raw, raw.loaded_objects]
+    for part in parts + [StoredTable(raw.spark, f"{args.store}/{name}") for name in others]:
+        for folder in part.obsolete_folders():
+            print(folder)
+
+
 def _refreshed_store(args: argparse.Namespace) -> FeedbackStore:
     raw = _raw_table(args)
-    if not Folder(raw.spark, raw.path).names():
+    if not Folder(raw.spark, raw.path).has("."):
         raise SystemExit(f"there is no store at {args.store}; run install first")
-    store = FeedbackStore(raw.spark, f"{args.store}/feedback")
-    refresh_feedback(raw, store)
+    store = FeedbackStore(raw.spark, f"{args.store}/feedback", paths=dict(args.path))
+    store.catch_up(raw)
     return store
 
 
 def _inputs_of(reports: Sequence[str]) -> list[str]:
-    return sorted({table for name in reports for table in REPORTS[name].inputs})
+    return sorted({table for name in reports for table in REPORTS[name].tables} - {*STORE_TABLES})
 
 
 def _raw_table(args: argparse.Namespace) -> RawTable:
@@ -106,11 +149,31 @@ def _source_location(text: str) -> str:
     return text
 
 
+def _record_path(text: str) -> tuple[str, str]:
+    column, _, path = text.partition("=")
+    if column not in RECORD_PATHS or not re.fullmatch(r"[\w@$-]+(\.[\w@$-]+)*", path):
+        columns = ", ".join(RECORD_PATHS)
+        raise argparse.ArgumentTypeError(f"give COLUMN=key.key, where COLUMN is one of: {columns}")
+    return column, path
+
+
 def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--source", required=True, type=_source_location, help="log file folder")
     store = argparse.ArgumentParser(add_help=False)
     store.add_argument("--store", required=True, help="folder of the stored tables")
+    layout = argparse.ArgumentParser(add_help=False)
+    layout.add_argument(
+        "--path",
+        action="append",
+        default=[],
+        type=_record_path,
+        metavar="COLUMN=key.key",
+        help="where a column lies in a JSON record; the store keeps the setting",
+    )
+    standing = argparse.ArgumentParser(add_help=False)
+    standing.add_argument("--every", type=float, default=60, help="seconds between runs")
+    standing.add_argument("--once", action="store_true", help="work off what is new, then end")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="new folder to write the result to, instead of showing it")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -128,11 +191,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--work-dir", help="folder in which the job keeps its tables and progress")
-    add("install", _install, "backfill a store from log files and check it", source, store)
-    load = add("ingest", _ingest, "keep landing new log files in a store", source, store)
-    load.add_argument("--every", type=float, default=60, help="seconds between looks for new files")
-    load.add_argument("--once", action="store_true", help="land what is new, then end")
-    publish = add("publish", _publish, "refresh a store and replace its report tables", store)
+    add("install", _install, "backfill a store from log files and check it", source, store, layout)
+    capture = add("capture", _capture, "keep archiving the service log as files", store, standing)
+    capture.add_argument("--data", required=True, help="folder of service_log and log_sources")
+    capture.add_argument("--archive", required=True, help="folder to write the log files to")
+    add("ingest", _ingest, "keep landing new log files in a store", source, store, standing)
+    add("refresh", _refresh, "keep a store's datasets up to date", store, layout, standing)
+    publish = add("publish", _publish, "refresh a store and replace its reports", store, layout)
     publish.add_argument(
         "--reports",
         nargs="+",
@@ -142,6 +207,8 @@ def _parser() -> argparse.ArgumentParser:
         help="the workbook's four charts by default; any of: %(choices)s",
     )
     publish.add_argument("--data", help="folder of model_terms and model_releases, if needed")
-    query = add("sql", _sql, "refresh a store and query its datasets and reports", store, result)
+    query = add("sql", _sql, "query a store's datasets and reports, read-only", store, result)
     query.add_argument("statement")
+    add("compact", _compact, "merge a stopped store's small writes", store).set_defaults(path=[])
+    add("obsolete", _obsolete, "list the folders that a store no longer needs", store)
     return parser

@@ -15,6 +15,7 @@ MAX_LSQL_CHARS = 3000
 
 _HASH = rf"(?i:{HASH_MARKER})\p{{IsWhite_Space}}*+([\p{{L}}\p{{Nd}}_]+)"
 _QUALIFIED_COLUMN = r'"[^"]++"\."[^"]++"\."[^"]++"'
+_KEYWORD = r"\b[A-Z][A-Z_]++\b|[<>=!]++"
 
 # Everything up to the next literal (quoted names, words, digits that lead into a word, and
 # punctuation), then the literal itself: quoted text or a run of digits.
@@ -24,10 +25,15 @@ _NEXT_LITERAL = (
 )
 
 
-def extract_lsql(message: ColumnOrName, max_chars: int = MAX_LSQL_CHARS) -> Column:
-    """The message from its first ``SELECT`` on, cut to ``max_chars``; null if it has none."""
+def whole_lsql(message: ColumnOrName) -> Column:
+    """The message from its first ``SELECT`` on; null if it has none."""
     start = F.instr(message, SQL_START)
-    return F.when(start > 0, F.substring(message, start, max_chars))
+    return F.when(start > 0, F.substr(message, start))
+
+
+def extract_lsql(message: ColumnOrName, max_chars: int = MAX_LSQL_CHARS) -> Column:
+    """The :func:`whole_lsql`, cut to ``max_chars``."""
+    return F.substring(whole_lsql(message), 1, max_chars)
 
 
 def is_lsql_cut(message: ColumnOrName, max_chars: int = MAX_LSQL_CHARS) -> Column:
@@ -61,6 +67,12 @@ def literals(lsql: ColumnOrName) -> Column:
     return F.regexp_extract_all(lsql, F.lit(_NEXT_LITERAL), 2)
 
 
+def keywords(lsql: ColumnOrName) -> Column:
+    """The different keywords, function names and comparisons of a statement, in upper case."""
+    unquoted = F.regexp_replace(lsql, "\"[^\"]*+\"?+|'[^']*+'?+", " ")
+    return F.array_distinct(F.regexp_extract_all(F.upper(unquoted), F.lit(_KEYWORD), 0))
+
+
 def lsql_shape(lsql: ColumnOrName) -> Column:
     """The statement with ``?`` for each literal or list of literals, and single spaces."""
     masked = F.regexp_replace(lsql, _NEXT_LITERAL, "$1?")

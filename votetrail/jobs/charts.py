@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votetrail.jobs.common import read_dataset, work_folder
+from votetrail.jobs.common import read_dataset, read_votes, work_folder
 from votetrail.plans import charts
 from votetrail.sources.scratch import materialize
 from votetrail.sources.table import StoredTable
@@ -15,7 +15,7 @@ from votetrail.sources.table import StoredTable
 
 def sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count votes and satisfaction per day."""
-    return charts.sentiment_trend(read_dataset(spark, data_dir))
+    return charts.sentiment_trend(read_votes(spark, data_dir))
 
 
 def top_negative_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,12 +25,12 @@ def top_negative_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feedback_by_datamodel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count votes and satisfaction per data model."""
-    return charts.feedback_by_datamodel(read_dataset(spark, data_dir))
+    return charts.feedback_by_datamodel(read_votes(spark, data_dir))
 
 
 def elapsed_vs_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count votes and satisfaction by the time from request to vote."""
-    return charts.elapsed_vs_satisfaction(read_dataset(spark, data_dir))
+    return charts.elapsed_vs_satisfaction(read_votes(spark, data_dir))
 
 
 def tuning_workbook(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -52,24 +52,24 @@ def tuning_workbook(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 def feedback_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count votes for every mix of week, data model and reason."""
-    return charts.feedback_cube(read_dataset(spark, data_dir))
+    return charts.feedback_cube(read_votes(spark, data_dir))
 
 
 def rolling_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each model's seven-day satisfaction beside that of the seven days before."""
-    return charts.rolling_satisfaction(read_dataset(spark, data_dir))
+    return charts.rolling_satisfaction(read_votes(spark, data_dir))
 
 
 def negative_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which a model drew far more thumbs-down than in the two weeks before."""
-    return charts.negative_spike_alerts(read_dataset(spark, data_dir))
+    return charts.negative_spike_alerts(read_votes(spark, data_dir))
 
 
 def negative_reasons_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the reasons given for thumbs-down within each data model."""
-    return charts.negative_reasons_by_model(read_dataset(spark, data_dir))
+    return charts.negative_reasons_by_model(read_votes(spark, data_dir))
 
 
 def approx_elapsed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of the time from request to vote per data model and sentiment."""
-    return charts.approx_elapsed_quantiles(read_dataset(spark, data_dir))
+    return charts.approx_elapsed_quantiles(read_votes(spark, data_dir))

@@ -11,6 +11,7 @@ from votetrail.functions.lsql import SQL_MARKER
 from votetrail.plans.datasets import (
     EVIDENCE_COLUMNS,
     RECORD_COLUMNS,
+    counted_votes,
     log_records,
     vote_dataset,
     vote_evidence,
@@ -82,9 +83,14 @@ def store_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(vote_evidence(read_records(spark, data_dir, EVIDENCE_COLUMNS)))
 
 
-def read_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_dataset(spark: SparkSession, data_dir: str, whole_sql: bool = False) -> DataFrame:
     """The vote dataset with its vote id."""
-    return vote_dataset(store_evidence(spark, data_dir))
+    return vote_dataset(store_evidence(spark, data_dir), whole_sql=whole_sql)
+
+
+def read_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vote dataset without its SQL, which is cheaper where only the votes are counted."""
+    return counted_votes(store_evidence(spark, data_dir))
 
 
 def read_objects(spark: SparkSession, data_dir: str, prefix: str = ASSISTANT_PREFIX) -> DataFrame:

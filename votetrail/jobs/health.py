@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from votetrail.functions.times import timestamp
 from votetrail.jobs.common import (
-    read_dataset,
     read_raw,
     read_vote_records,
+    read_votes,
     store_evidence,
     work_folder,
 )
 from votetrail.plans import health
-from votetrail.plans.datasets import vote_dataset
+from votetrail.plans.datasets import counted_votes
 from votetrail.sources.inputs import read_cursor
 from votetrail.sources.scratch import materialize
 from votetrail.sources.table import StoredTable
@@ -22,12 +22,12 @@ from votetrail.sources.table import StoredTable
 def recent_feedback_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the votes since an hour before the latest load, to see that data is fresh."""
     as_of = timestamp(read_cursor(spark, data_dir))
-    return health.recent_feedback_count(read_dataset(spark, data_dir), as_of)
+    return health.recent_feedback_count(read_votes(spark, data_dir), as_of)
 
 
 def sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count votes per sentiment, where an ``unknown`` row signals trouble."""
-    return health.sentiment_counts(read_dataset(spark, data_dir))
+    return health.sentiment_counts(read_votes(spark, data_dir))
 
 
 def raw_log_count(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -67,4 +67,4 @@ def collapsed_votes_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find votes that the dataset still counts although the voter has changed their mind."""
     records = store_evidence(spark, data_dir)
-    return health.stale_votes(vote_dataset(records), records)
+    return health.stale_votes(counted_votes(records), records)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from votetrail.functions.times import timestamp
 from votetrail.jobs.common import (
@@ -18,13 +20,18 @@ from votetrail.jobs.common import (
 )
 from votetrail.operators.json_fields import read_paths
 from votetrail.plans.datasets import RECORD_PATHS
-from votetrail.plans.service_log import forwarded_logs
-from votetrail.sources.bucket import ASSISTANT_PREFIX, Bucket, many_small_files, read_log_files
-from votetrail.sources.inputs import read_cursor, read_input
+from votetrail.plans.health import rows_per_user
+from votetrail.sources.bucket import ASSISTANT_PREFIX, Bucket, read_log_files
+from votetrail.sources.filesystem import Folder
+from votetrail.sources.inputs import read_cursor, read_input, stream_input
 from votetrail.sources.raw_table import RawTable
 from votetrail.streaming import ingest
+from votetrail.streaming.archive import Archiver, archive_folders, log_folder
+from votetrail.streaming.feedback import FeedbackStore, refresh_continuously
+from votetrail.streaming.runner import await_next_run
 
-REPLAY_POLL = timedelta(milliseconds=100)
+REPLAY_POLL = timedelta(milliseconds=500)
+REPLAY_GROUPS = 3
 
 _log = logging.getLogger(__name__)
 
@@ -36,8 +43,7 @@ def archive_service_log(
     lines = read_log_files(archive_forwarded_logs(spark, data_dir, work_folder(spark, work_dir)))
     shown = ("tenant_id", "ecid", "user_id", "feedback", "message")
     paths = {"event_id": "id", "time_text": "time", **{name: RECORD_PATHS[name] for name in shown}}
-    folder = F.regexp_replace("source_file", r"/[^/]*\z", "").alias("folder")
-    return read_paths(lines, paths).select(folder, *paths)
+    return read_paths(lines, paths).select(log_folder("source_file").alias("folder"), *paths)
 
 
 def backfill_raw_logs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -86,13 +92,12 @@ def ingest_continuously(
     is_newer = F.col("created") > objects.agg(F.percentile_approx("created", 0.5)).scalar()
     for delivery in (objects.where(is_newer), objects.where(~is_newer)):
         bucket.write(delivery)
-        with many_small_files(spark):
-            job = ingest.ingest_continuously(bucket, raw, every=REPLAY_POLL)
-            try:
-                job.processAllAvailable()
-                _log.info("caught up with %s; running: %s", raw.path, ingest.is_ingesting(raw))
-            finally:
-                job.stop()
+        job = ingest.ingest_continuously(bucket, raw, every=REPLAY_POLL)
+        try:
+            await_next_run(job)
+            _log.info("caught up with %s; running: %s", raw.path, ingest.is_ingesting(raw))
+        finally:
+            job.stop()
     return (
         raw.read()
         .groupBy("source_file")
@@ -119,8 +124,53 @@ def capture_to_dataset(
 ) -> DataFrame:
     """Run the whole chain: service log to files, files to the raw table, and on to the dataset."""
     work_dir = work_folder(spark, work_dir)
-    folders = forwarded_logs(read_input(spark, data_dir, "log_sources"))
+    folders = archive_folders(read_input(spark, data_dir, "log_sources"))
     raw = RawTable(spark, f"{work_dir}/captured", log_folders=folders)
     ingest.ingest_once(archive_forwarded_logs(spark, data_dir, work_dir), raw)
     ingest.publish_datasets(raw)
     return spark.table("feedback_with_lsql")
+
+
+def capture_continuously(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Replay the service log through standing capture, load and refresh, and count rows per user.
+
+    The events arrive in groups, in no order of time. Capture is down while the second one comes.
+    """
+    work_dir = work_folder(spark, work_dir)
+    log_sources = read_input(spark, data_dir, "log_sources")
+    archive = Bucket(spark, f"{work_dir}/live/archive").create()
+    archiver = Archiver(archive, log_sources, f"{work_dir}/live/outbox")
+    raw = RawTable(spark, f"{work_dir}/live/raw_logs", log_folders=archive_folders(log_sources))
+    store = FeedbackStore(spark, f"{work_dir}/live/feedback")
+    feed = Folder(spark, f"{work_dir}/live/feed")
+
+    def deliver(group: int) -> None:
+        own = F.pmod(F.xxhash64("event_id", "received_at"), F.lit(REPLAY_GROUPS)) == group
+        events = read_input(spark, data_dir, "service_log").where(own)
+        if not feed.has(f"{group}/service_log.parquet/_SUCCESS"):
+            events.write.parquet(f"{feed.uri}/{group}/service_log.parquet")
+
+    with ExitStack() as running:
+
+        def keep(job: StreamingQuery) -> StreamingQuery:
+            running.callback(job.stop)
+            return job
+
+        deliver(0)
+        events = stream_input(spark, f"{feed.uri}/*", "service_log")
+        capture = keep(archiver.start(events, REPLAY_POLL))
+        load = keep(ingest.ingest_continuously(archive, raw, REPLAY_POLL))
+        capture.processAllAvailable()
+        capture.stop()
+        deliver(1)
+        refresh = keep(refresh_continuously(raw, store, REPLAY_POLL))
+        capture = keep(archiver.start(events, REPLAY_POLL))
+        deliver(2)
+        capture.processAllAvailable()
+        await_next_run(load)
+        await_next_run(refresh)
+        _log.info("capture running: %s; load: %s", capture.isActive, ingest.is_ingesting(raw))
+    published = map(spark.table, ("log_details", "feedback_analysis", "feedback_with_lsql"))
+    return rows_per_user(*published)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from votetrail.jobs.common import SQL_LINES, VOTES, store_evidence, store_records
+from votetrail.jobs.common import SQL_LINES, VOTES, store_records
 from votetrail.plans import matching
-from votetrail.plans.datasets import vote_dataset
+from votetrail.plans.datasets import EVIDENCE_COLUMNS, vote_dataset
 
 _TIMELINE = ("user_id", "ecid", "event_time", "message", "feedback")
 _VERDICTS = ("ecid", "parent_ecid", "message", "feedback", "feedback_category")
@@ -31,7 +31,7 @@ def lookback_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_sql_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain why a vote has no SQL: no user or time, a late vote, wrong clocks or no answer."""
-    records = store_evidence(spark, data_dir)
+    records = store_records(spark, data_dir, EVIDENCE_COLUMNS)
     return matching.missing_sql_causes(vote_dataset(records), records)
 
 

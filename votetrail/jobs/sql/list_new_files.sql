@@ -1,3 +1 @@
-SELECT object_name, created, size_bytes, row_number() OVER (ORDER BY load_order) AS load_order
-FROM {{list_new_objects}}
-WHERE size_bytes > 0
+SELECT object_name, created, size_bytes, load_order FROM {{list_new_objects}}

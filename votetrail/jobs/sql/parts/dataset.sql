@@ -7,4 +7,4 @@ SELECT *,
        nullif(array_to_string(words, ' '), '') AS prompt,
        list_sort(list_distinct(regexp_extract_all(lsql, '"[^"]+"\."[^"]+"\."[^"]+"')))
            AS used_columns
-FROM {{chosen_votes}}
+FROM {{chosen_with_whole_sql}}

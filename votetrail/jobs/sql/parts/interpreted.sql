@@ -17,7 +17,8 @@ SELECT *,
        if(feedback IS NOT NULL,
           ['positive', 'negative', 'positive', 'negative', 'unknown'][rule_number],
           NULL) AS sentiment,
-       if(is_sql, left(regexp_extract(message, '(?s)SELECT.*'), 3000), NULL) AS lsql,
+       if(is_sql, regexp_extract(message, '(?s)SELECT.*'), NULL) AS whole_lsql,
+       left(whole_lsql, 3000) AS lsql,
        if(is_sql, nullif(regexp_extract(
            message, '(?i:logical request hash:)[\s\v\x{85}\pZ]*([\pL\p{Nd}_]+)', 1), ''),
           NULL) AS lsql_hash

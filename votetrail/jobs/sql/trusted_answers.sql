@@ -2,7 +2,7 @@ SELECT datamodel_name, prompt, lsql_hash,
        count(*) AS n_positive,
        count(DISTINCT user_id) AS n_users,
        max(feedback_time) AS last_liked,
-       min(lsql) AS lsql
+       min(whole_lsql) AS lsql
 FROM {{dataset}}
 WHERE (liked OR disliked) AND prompt IS NOT NULL AND lsql_hash IS NOT NULL
 GROUP BY 1, 2, 3

@@ -44,9 +44,9 @@ def read_log_files(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def list_new_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """List from the file system the non-empty files that appeared after the cursor."""
+    """List from the file system the files that appeared after the cursor."""
     files = restore_bucket(spark, data_dir, work_folder(spark, work_dir))
-    return bucket.list_new_files(files, read_cursor(spark, data_dir))
+    return bucket.list_new_files(files, read_cursor(spark, data_dir), read_objects(spark, data_dir))
 
 
 def append_raw_logs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -144,11 +144,8 @@ def asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_per_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which vote stands for each vote id, with the times that decided it."""
     records = store_evidence(spark, data_dir)
-    votes = datasets.classified_votes(records)
-    starts = datasets.family_starts(records)
-    timed = datasets.with_request_time(datasets.distinct_votes(votes), starts)
-    matches = datasets.latest_sql(votes, datasets.sql_messages(records))
-    return datasets.latest_per_feedback(timed, matches).select(
+    votes, lines = datasets.timed_votes(records), datasets.sql_messages(records)
+    return datasets.latest_per_feedback(votes, lines).select(
         "feedback_ecid", "user_id", "feedback", "sql_time", "feedback_time", "request_time"
     )
 

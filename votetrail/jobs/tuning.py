@@ -21,7 +21,7 @@ def unstable_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trusted_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List questions with SQL that several users liked and none disliked, to retest releases on."""
-    return prompts.trusted_answers(read_dataset(spark, data_dir))
+    return prompts.trusted_answers(read_dataset(spark, data_dir, whole_sql=True))
 
 
 def similar_liked_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,13 +67,13 @@ def model_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def prompt_intent_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group questions that mean the same, and give the satisfaction of each such intent."""
     terms = read_input(spark, data_dir, "model_terms")
-    return intents.prompt_intent_clusters(read_dataset(spark, data_dir), terms)
+    return intents.prompt_intent_clusters(read_dataset(spark, data_dir, whole_sql=True), terms)
 
 
 def recommend_tuning_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each recurring failure whether it needs a synonym, an instruction or knowledge."""
     return layers.recommend_tuning_layer(
-        read_dataset(spark, data_dir),
+        read_dataset(spark, data_dir, whole_sql=True),
         read_input(spark, data_dir, "model_terms"),
         read_input(spark, data_dir, "model_releases"),
     )

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votetrail.functions.times import day_of, timestamp
 from votetrail.jobs.common import adopt_raw_logs, read_objects, work_folder
 from votetrail.plans import delivery, service_log
+from votetrail.reports import DRILL_DOWN, publish_reports
 from votetrail.sources.inputs import read_cursor, read_input
 from votetrail.sources.table import StoredTable
 from votetrail.streaming import feedback
 from votetrail.streaming.counts import DailySentiment
+from votetrail.streaming.restate import change_report
+
+# A record layout that has the tenant where others have the compartment, and that at the top.
+OTHER_RECORD_PATHS = {"tenant_id": "cloud.compartmentid", "compartment_id": "source"}
 
 
 def refresh_feedback(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -21,7 +28,7 @@ def refresh_feedback(spark: SparkSession, data_dir: str, work_dir: str | None =
     store = feedback.FeedbackStore(spark, f"{work_dir}/feedback")
     store.catch_up(raw)
     raw.load_new_objects(read_objects(spark, data_dir), read_cursor(spark, data_dir))
-    report = store.dataset.change_report(*feedback.refresh_feedback(raw, store))
+    report = store.change_report(*feedback.refresh_feedback(raw, store))
     return report.replace({"inserted": "new", "updated": "revised"}, subset="change_kind")
 
 
@@ -38,12 +45,51 @@ def upsert_daily_sentiment(
 
     raw.load_new_objects(read_objects(spark, data_dir), read_cursor(spark, data_dir))
     store.catch_up(raw)
-    report = summary.counts.change_report(*summary.catch_up(store.dataset))
+    report = change_report(summary.counts, summary.catch_up(store.dataset))
     remains = (F.col("change_kind") != "deleted").cast("int")
     counts = ("n_feedback", "n_positive", "n_negative")
     return report.withColumns({name: F.col(name) * remains for name in counts})
 
 
+def publish_tuning_evidence(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Publish from the store each thumbs-down's request and next record, then load and repeat."""
+    work_dir = work_folder(spark, work_dir)
+    raw = adopt_raw_logs(spark, data_dir, work_dir)
+    store = feedback.FeedbackStore(spark, f"{work_dir}/feedback")
+
+    def publish() -> None:
+        store.catch_up(raw)
+        publish_reports(store, f"{work_dir}/reports", DRILL_DOWN)
+
+    publish()
+    raw.load_new_objects(read_objects(spark, data_dir), read_cursor(spark, data_dir))
+    publish()
+    return StoredTable(spark, f"{work_dir}/reports/tuning_evidence").read()
+
+
+def remap_record_paths(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    paths: Mapping[str, str] = OTHER_RECORD_PATHS,
+) -> DataFrame:
+    """Fit a store to another record layout, so that its history and later loads are read by it."""
+    work_dir = work_folder(spark, work_dir)
+    raw = adopt_raw_logs(spark, data_dir, work_dir)
+
+    def publish(setting: Mapping[str, str] | None = None) -> None:
+        store = feedback.FeedbackStore(spark, f"{work_dir}/feedback", paths=setting)
+        feedback.refresh_feedback(raw, store)
+
+    publish()
+    publish(paths)
+    raw.load_new_objects(read_objects(spark, data_dir), read_cursor(spark, data_dir))
+    publish()
+    return spark.table("log_details")
+
+
 def repair_raw_logs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Add the lines of missed files to the raw table and remove those of double loads."""
     raw = adopt_raw_logs(spark, data_dir, work_folder(spark, work_dir))

@@ -10,18 +10,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from votetrail.functions.columns import ColumnOrName, row_digest
-from votetrail.functions.lsql import extract_lsql, extract_lsql_hash
+from votetrail.functions.columns import ColumnOrName, present, row_digest
+from votetrail.functions.lsql import MAX_LSQL_CHARS, extract_lsql, extract_lsql_hash, whole_lsql
 from votetrail.functions.records import FAMILY_LENGTH, family, is_sql_line, is_vote
 from votetrail.functions.sentiment import sentiment
 from votetrail.functions.times import elapsed_seconds, parse_event_time
 from votetrail.operators.asof import asof_matches
-from votetrail.operators.joins import join_on, prefix_join
+from votetrail.operators.joins import join_on, key_filter, prefix_join
 from votetrail.operators.json_fields import LINE, extract_fields
 from votetrail.operators.ranking import first_per_key
+from votetrail.sources.scratch import materialize_measured
 
 LOOKBACK = timedelta(minutes=10)
 
@@ -63,6 +64,7 @@ _BALLOT = (
     "feedback_details",
     "datamodel_name",
 )
+_SQL_LINE_KEY = ("sql_time", "user_id")
 DATASET_COLUMNS = (*_BALLOT, "elapsed_time", "request_time", "feedback_time", "lsql", "lsql_hash")
 
 
@@ -77,10 +79,13 @@ def parse_records(
 
 
 def log_records(
-    raw: DataFrame, columns: Sequence[str] = RECORD_COLUMNS, keep: Sequence[str] = ("doc_id",)
+    raw: DataFrame,
+    columns: Sequence[str] = RECORD_COLUMNS,
+    keep: Sequence[str] = ("doc_id",),
+    paths: Mapping[str, str] = RECORD_PATHS,
 ) -> DataFrame:
     """The flat log without malformed lines: the raw columns in ``keep``, then ``columns``."""
-    return parse_records(raw, columns).where("is_record").select(*keep, *columns)
+    return parse_records(raw, columns, paths).where("is_record").select(*keep, *columns)
 
 
 def log_details(
@@ -201,37 +206,92 @@ def latest_sql(votes: DataFrame, lines: DataFrame, lookback: timedelta = LOOKBAC
     return asof_matches(votes, lines, "user_id", "feedback_time", "sql_time", tolerance=lookback)
 
 
-def latest_per_feedback(timed_votes: DataFrame, matches: DataFrame) -> DataFrame:
+def latest_per_feedback(
+    votes: DataFrame, lines: DataFrame, lookback: timedelta = LOOKBACK
+) -> DataFrame:
     """Give votes their :func:`latest_sql`, and keep for each vote id the one with the newest.
 
     Votes without an id count as one. Ties are settled on every column that the dataset shows, so
-    the choice never depends on the input order.
+    the choice never depends on the input order. The match is made on users and times alone, and
+    only then is the text fetched.
     """
-    matched = join_on(timed_votes, matches, ["feedback_time", "user_id"], "left")
-    descending = map(F.desc_nulls_last, ("sql_time", "sql_message", "feedback_time"))
-    ascending = map(F.asc_nulls_last, ("request_time", *_BALLOT))
-    return first_per_key(matched, ["feedback_ecid"], [*descending, *ascending])
+    return _best_with_text(_with_sql_time(votes, lines, lookback), lines)
+
+
+def _with_sql_time(votes: DataFrame, lines: DataFrame, lookback: timedelta) -> DataFrame:
+    matches = latest_sql(votes, lines.select("user_id", "sql_time"), lookback)
+    return join_on(votes, matches, ["feedback_time", "user_id"], "left")
+
+
+def _best_with_text(matched: DataFrame, lines: DataFrame) -> DataFrame:
+    texts = lines.where(present(*_SQL_LINE_KEY)).groupBy(*_SQL_LINE_KEY)
+    texts = texts.agg(F.max("sql_message").alias("sql_message"))
+    shown = join_on(matched, texts, _SQL_LINE_KEY, "left")
+    return first_per_key(shown, ["feedback_ecid"], _precedence("sql_time", "sql_message"))
+
+
+def _precedence(*sql_columns: str) -> list[Column]:
+    descending = map(F.desc_nulls_last, (*sql_columns, "feedback_time"))
+    return [*descending, *map(F.asc_nulls_last, ("request_time", *_BALLOT))]
 
 
 def dataset_rows(chosen: DataFrame) -> DataFrame:
-    """The dataset's columns for the votes that :func:`latest_per_feedback` has chosen."""
+    """The dataset's columns, with the whole ``lsql``, for votes of :func:`latest_per_feedback`."""
     derived = {
         "elapsed_time": elapsed_seconds("request_time", "feedback_time"),
-        "lsql": extract_lsql("sql_message"),
+        "lsql": whole_lsql("sql_message"),
         "lsql_hash": extract_lsql_hash("sql_message"),
     }
     return chosen.withColumns(derived).select("feedback_ecid", *DATASET_COLUMNS)
 
 
-def vote_dataset(records: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
+def cut_lsql(dataset: DataFrame) -> DataFrame:
+    """The dataset as analysts see it, with long statements cut short."""
+    return dataset.withColumn("lsql", F.substring("lsql", 1, MAX_LSQL_CHARS))
+
+
+def vote_dataset(
+    records: DataFrame, lookback: timedelta = LOOKBACK, whole_sql: bool = False
+) -> DataFrame:
     """:func:`feedback_with_lsql` with the vote id ``feedback_ecid`` in front.
 
     Each vote looks up one request time and one SQL line; it is never paired with all candidates.
+    Plans that read what a statement does ask for the ``whole_sql``.
     """
-    votes = classified_votes(records)
-    timed = with_request_time(distinct_votes(votes), family_starts(records))
-    matches = latest_sql(votes, sql_messages(records), lookback)
-    return dataset_rows(latest_per_feedback(timed, matches))
+    rows = dataset_rows(latest_per_feedback(timed_votes(records), sql_messages(records), lookback))
+    return rows if whole_sql else cut_lsql(rows)
+
+
+def counted_votes(records: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
+    """The rows of :func:`vote_dataset` without ``lsql`` and ``lsql_hash``, for reports of counts.
+
+    The SQL's text matters here only if different users share a vote id and have SQL at the same
+    instant, so it is read for those votes alone.
+    """
+    lines = sql_messages(records)
+    vote_id = Window.partitionBy("feedback_ecid")
+    by_sql = map(F.desc_nulls_last, ("sql_time", F.coalesce("sql_time", "feedback_time")))
+    several_users = F.min("user_id").over(vote_id) != F.max("user_id").over(vote_id)
+    newest = (
+        _with_sql_time(timed_votes(records), lines, lookback)
+        .withColumn("_age", F.rank().over(vote_id.orderBy(*by_sql)))
+        .where("_age = 1")
+        .withColumn("_tied", several_users & present("sql_time"))
+        .withColumn("_place", F.row_number().over(vote_id.orderBy(*_precedence())))
+        .where("_tied OR _place = 1")
+    )
+    chosen, seen = materialize_measured(newest, tied=F.count_if("_tied"))
+    if seen["tied"]:
+        tied = chosen.where("_tied")
+        settled = _best_with_text(tied, key_filter(tied.select(*_SQL_LINE_KEY))(lines))
+        chosen = chosen.where("_tied IS NOT TRUE").unionByName(settled.drop("sql_message"))
+    timed = chosen.withColumn("elapsed_time", elapsed_seconds("request_time", "feedback_time"))
+    return timed.select("feedback_ecid", *DATASET_COLUMNS[:-2])
+
+
+def timed_votes(records: DataFrame) -> DataFrame:
+    """The distinct votes with their sentiment and request time."""
+    return with_request_time(distinct_votes(classified_votes(records)), family_starts(records))
 
 
 def feedback_with_lsql(records: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:

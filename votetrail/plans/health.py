@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +66,15 @@ def install_report(
     return report.withColumn("healthy", F.expr("n_recent > 0 AND n_unknown = 0"))
 
 
+def rows_per_user(details: DataFrame, analysis: DataFrame, dataset: DataFrame) -> DataFrame:
+    """Each user's rows in the three named datasets, and the time of their last event."""
+    named = {"n_records": details, "n_analysis": analysis, "n_feedback": dataset}
+    marked = (rows.withColumn("counted_as", F.lit(name)) for name, rows in named.items())
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
+    counts = (F.count_if(F.col("counted_as") == name).alias(name) for name in named)
+    return rows.groupBy("user_id").agg(*counts, F.max("event_time").alias("last_event_time"))
+
+
 def rejected_lines(raw: DataFrame) -> DataFrame:
     """The lines that are not one JSON object, with what is needed to trace them."""
     malformed = raw.where(~is_json_object("json_document"))

@@ -5,9 +5,13 @@ A question is read in three steps:
 1. Phrases of the model's vocabulary are replaced by the columns that they name.
 2. The other words are explained by the liked answers. A word is a *value* if the SQL quotes it,
    *filler* if the SQL needs no column beyond the named ones, and an *alias* of a column that the
-   SQL keeps using unasked. No stop word list or dictionary is involved, so any language works.
-3. The columns and values make up the question's *reading*. Questions with one reading share an
-   intent. A reading with unexplained words joins a clearer one that has the same best liked SQL.
+   SQL keeps using unasked. A value or filler also *implies* the keywords, such as ``DESC`` or
+   ``NOT``, that its SQL has and other SQL lacks. No stop word list or dictionary is involved, so
+   any language works.
+3. Columns, implied keywords and values make up the question's *reading*. Questions with one reading
+   share an intent. One with unexplained words joins a clearer one with the same best liked SQL.
+
+Columns are named ``table.column``. The dataset should hold its whole SQL, so that none is missed.
 
 Rows for single words carry the short ``prompt_id`` rather than the prompt, so the work stays linear
 in the length of a question.
@@ -19,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from votetrail.functions.columns import present, row_digest
-from votetrail.functions.lsql import column_parts, literals, used_columns
+from votetrail.functions.lsql import column_parts, keywords, literals, used_columns
 from votetrail.functions.sentiment import is_positive, satisfaction_rate, vote_counts
 from votetrail.functions.text import words
 from votetrail.operators.joins import join_on
@@ -33,6 +37,9 @@ VALUE_SHARE = 0.5
 FILLER_SHARE = 0.15
 ALIAS_SHARE = 0.6
 
+# By how much a keyword's share among a word's liked answers must exceed that among all others.
+IMPLYING_LEAD = 0.5
+
 INTENT_KEY = ("datamodel_name", "intent")
 _READING_KEY = ("datamodel_name", "reading")
 
@@ -62,11 +69,12 @@ def interpret_votes(dataset: DataFrame, terms: DataFrame) -> DataFrame:
     # SQL is matched to votes by time, so a liked statement counts only if it fits the question.
     fits = F.expr("size(asked) > 0 AND size(array_except(asked, used)) = 0")
     answers = votes.where(is_positive() & present("lsql_hash"))
-    answers = answers.select("prompt_id", "lsql_hash", "used", "quoted")
+    answers = answers.select("prompt_id", "lsql_hash", "used", "quoted", "keywords")
     liked = materialize(join_on(answers, prompts, ["prompt_id"]).where(fits))
     readings = materialize(_read_prompts(prompts, _word_roles(liked)))
     intents = join_on(readings, _merge_readings(readings, liked), _READING_KEY, "left")
-    read = join_on(votes.drop("quoted"), intents.drop("datamodel_name", "is_clear"), ["prompt_id"])
+    votes = votes.drop("quoted", "keywords")
+    read = join_on(votes, intents.drop("datamodel_name", "is_clear"), ["prompt_id"])
     return read.withColumn("intent", F.coalesce("intent", "reading", "prompt")).drop("reading")
 
 
@@ -82,7 +90,8 @@ def _questions_and_answers(dataset: DataFrame, terms: DataFrame) -> DataFrame:
         "feedback_category",
         "feedback_reason",
         "lsql_hash",
-        F.transform(columns, lambda column: column_parts(column)[-1]).alias("used"),
+        F.transform(columns, lambda name: F.concat_ws(".", *column_parts(name)[1:])).alias("used"),
+        F.when(is_positive(), keywords("lsql")).alias("keywords"),
         F.when(is_positive(), words(F.array_join(literals("lsql"), " "))).alias("quoted"),
     ).withColumn("prompt_id", row_digest(*PROMPT_KEY))
 
@@ -93,11 +102,12 @@ def _match_vocabulary(prompts: DataFrame, terms: DataFrame) -> DataFrame:
     A phrase that lies inside a longer one does not count.
     """
     names = F.array_prepend(F.coalesce("synonyms", F.array()), F.col("model_column"))
-    own_name_first = F.expr("(name != model_column, model_column)")
+    own_name_first = F.expr("(name != model_column, model_column, model_table)")
+    column = F.concat_ws(".", "model_table", "model_column")
     phrases = (
         terms.withColumn("name", F.explode(names))
         .groupBy(F.col("datamodel_name").alias("model"), words("name").alias("phrase"))
-        .agg(F.min_by("model_column", own_name_first).alias("column"))
+        .agg(F.min_by(column, own_name_first).alias("column"))
     )
     longest_phrase = phrases.agg(F.max(F.size("phrase"))).first()[0] or 1
     ahead = F.transform("words", lambda _, index: F.slice("words", index + 1, longest_phrase))
@@ -125,7 +135,7 @@ def _match_vocabulary(prompts: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _word_roles(liked: DataFrame) -> DataFrame:
-    """Each leftover ``word``, its ``role``, and the ``column`` of an alias, over all models."""
+    """Each leftover ``word``, its ``role``, an alias's ``column``, and what it ``implies``."""
     unasked = F.array_except("used", "asked").alias("unasked")
     uses = liked.select(F.explode("leftover").alias("word"), "quoted", unasked)
     totals = uses.groupBy("word").agg(
@@ -143,13 +153,28 @@ def _word_roles(liked: DataFrame) -> DataFrame:
         .when(F.col("n_needless") >= FILLER_SHARE * F.col("n"), "filler")
         .when(F.col("count") >= ALIAS_SHARE * F.col("n"), "alias")
     )
-    return totals.join(likeliest, "word", "left").select(
-        "word", role.alias("role"), F.when(role == "alias", F.col("column")).alias("column")
+    known = totals.join(likeliest, "word", "left").join(_implied(liked, totals), "word", "left")
+    return known.select(
+        "word",
+        role.alias("role"),
+        F.when(role == "alias", F.col("column")).alias("column"),
+        F.when(role.isin("value", "filler"), F.col("implies")).alias("implies"),
     )
 
 
+def _implied(liked: DataFrame, totals: DataFrame) -> DataFrame:
+    """The keywords that each word ``implies``, given the number ``n`` of its liked answers."""
+    uses = liked.select("leftover", F.explode("keywords").alias("keyword"))
+    overall = uses.groupBy("keyword").agg(F.count("*").alias("n_overall"))
+    pairs = uses.withColumn("word", F.explode("leftover")).groupBy("word", "keyword").count()
+    compared = join_on(pairs.join(totals, "word"), overall, ["keyword"])
+    elsewhere = F.try_divide(F.col("n_overall") - F.col("count"), liked.count() - F.col("n"))
+    leading = compared.where(F.col("count") / F.col("n") - elsewhere > IMPLYING_LEAD)
+    return leading.groupBy("word").agg(F.collect_list("keyword").alias("implies"))
+
+
 def _read_prompts(prompts: DataFrame, roles: DataFrame) -> DataFrame:
-    """Each prompt's ``reading``: its columns in brackets, then its values and unexplained words.
+    """Each prompt's ``reading``: [columns], {keywords}, then its values and unexplained words.
 
     It is null for mere filler. The lists that are collected hold at most the words of one prompt.
     """
@@ -160,18 +185,20 @@ def _read_prompts(prompts: DataFrame, roles: DataFrame) -> DataFrame:
     parts = (
         join_on(typed, roles, ["word"], "left")
         .withColumn("role", F.coalesce(role, by_default))
-        .where(role != "filler")
+        .where((role != "filler") | present("implies"))
         .groupBy("prompt_id")
         .agg(
             F.collect_list("column").alias("implied"),
-            F.collect_list(F.when(role != "alias", word)).alias("kept"),
+            F.array_distinct(F.flatten(F.collect_list("implies"))).alias("keywords"),
+            F.collect_list(F.when(role.isin("value", "unexplained"), word)).alias("kept"),
             F.collect_list(unknown).alias("unknown"),
             F.bool_and(role != "unexplained").alias("is_clear"),
         )
     )
     meant = F.coalesce(F.array_union("asked", "implied"), "asked")
     columns = F.transform(meant, lambda column: F.concat(F.lit("["), column, F.lit("]")))
-    reading = F.concat_ws(" ", F.sort_array(columns), F.sort_array("kept"))
+    shape = F.transform("keywords", lambda keyword: F.concat(F.lit("{"), keyword, F.lit("}")))
+    reading = F.concat_ws(" ", *map(F.sort_array, (columns, shape, "kept")))
     return prompts.join(parts, "prompt_id", "left").select(
         "prompt_id",
         "datamodel_name",

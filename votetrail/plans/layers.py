@@ -3,6 +3,8 @@
 ``synonym``      the question had a word that the model lacks and that tends to draw thumbs-down
 ``instruction``  the words were known, but the SQL or its presentation was not what was wanted
 ``knowledge``    the SQL was what was asked for, so the definitions behind it are in dispute
+
+A vote on speed, or one whose SQL is unknown, says nothing about any layer and abstains.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from votetrail.sources.scratch import materialize, materialize_measured
 LAYERS = ("synonym", "instruction", "knowledge")
 
 # Reason codes that fault how an answer was put together, not how the question was understood.
-PRESENTATION_REASONS = ("WRONG_CHART", "TOO_SLOW", "INCOMPLETE_ANSWER")
+PRESENTATION_REASONS = ("WRONG_CHART", "INCOMPLETE_ANSWER")
+SPEED_REASON = "TOO_SLOW"
 
 # How much likelier than usual a thumbs-down must be with an unknown word for it to take the blame.
 HARMFUL_LIFT = 1.15
@@ -32,6 +35,9 @@ def recommend_tuning_layer(
 ) -> DataFrame:
     """For each intent that keeps failing, the layer that most of its thumbs-down point at.
 
+    ``confidence`` is that layer's share of the ``n_with_evidence`` votes that did not abstain. Both
+    it and the layer are null if all did.
+
     ``unknown_word`` and ``suggested_column`` are the synonym to add, if any vote calls for one.
     ``last_tuned_at`` is the model's latest release of the recommended layer, and
     ``n_negative_since`` tells whether the failure has outlived that release.
@@ -49,10 +55,11 @@ def recommend_tuning_layer(
         .groupBy(*INTENT_KEY)
         .agg(
             F.count("*").alias("n_negative"),
+            F.count("blamed").alias("n_with_evidence"),
             F.count_distinct("user_id").alias("n_users"),
             F.max("feedback_time").alias("last_negative"),
             F.min("prompt").alias("sample_prompt"),
-            F.greatest(*map(_case_for, LAYERS)).alias("best"),
+            F.when(F.count("blamed") > 0, F.greatest(*map(_case_for, LAYERS))).alias("best"),
         )
         .where(F.col("n_negative") >= min_negative)
     )
@@ -62,8 +69,9 @@ def recommend_tuning_layer(
     return join_on(failures, worst_gap, INTENT_KEY, "left").selectExpr(
         *INTENT_KEY,
         "best.layer AS recommended_layer",
-        "best.n_blaming / n_negative AS confidence",
+        "best.n_blaming / nullif(n_with_evidence, 0) AS confidence",
         "n_negative",
+        "n_with_evidence",
         "n_users",
         *gap,
         "sample_prompt",
@@ -84,13 +92,14 @@ def _harmful_words(votes: DataFrame, usual_rate: float) -> DataFrame:
 
 
 def _blamed_layer() -> Column:
-    """The layer that one interpreted thumbs-down points at."""
+    """The layer that one interpreted thumbs-down points at, or null."""
     ignored_a_column = F.size(F.array_except("asked", "used")) > 0
     return (
-        F.when(F.upper("feedback_reason").isin(*PRESENTATION_REASONS), "instruction")
+        F.when(F.isnull("used") | (F.upper("feedback_reason") == SPEED_REASON), None)
+        .when(F.upper("feedback_reason").isin(*PRESENTATION_REASONS), "instruction")
         .when(F.col("lsql_hash") == F.col("liked_hash"), "knowledge")
         .when(present("unknown_word"), "synonym")
-        .when(present("liked_hash") | F.isnull("used") | ignored_a_column, "instruction")
+        .when(present("liked_hash") | ignored_a_column, "instruction")
         .otherwise("knowledge")
     )
 

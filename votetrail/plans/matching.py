@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from votetrail.functions.columns import present
+from votetrail.functions.lsql import extract_lsql
 from votetrail.functions.records import family, is_request, is_sql_line, is_vote
 from votetrail.functions.sentiment import is_negative, is_positive
-from votetrail.functions.times import elapsed_seconds
+from votetrail.functions.times import elapsed_seconds, interval
 from votetrail.operators.asof import asof_join, asof_matches, interval_join
 from votetrail.operators.joins import join_on, key_filter, salted_join
-from votetrail.operators.ranking import number_rows
+from votetrail.operators.ranking import first_per_key, number_rows
 from votetrail.plans.datasets import (
     LOOKBACK,
     classified_votes,
@@ -27,7 +28,6 @@ from votetrail.plans.datasets import (
 from votetrail.sources.scratch import materialize
 
 LOOKBACK_CHOICES_MINUTES = (1, 2, 5, 10, 30, 60)
-LATE_VOTE = timedelta(hours=1)
 
 
 def vote_sql_candidates(records: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
@@ -98,30 +98,109 @@ def lookback_sensitivity(
 def missing_sql_causes(
     dataset: DataFrame, records: DataFrame, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
-    """Each vote without SQL, how far off its user's nearest SQL lines are, and the likely cause.
+    """Each vote without SQL, when its request was asked and answered, and the cause.
 
-    A ``late_vote`` would find its SQL with a look-back of an hour, ``sql_after_vote`` hints at
-    clocks that disagree, and ``no_sql`` at a failed answer or a lost line.
+    The cause is read from the vote's own request, so the answer to another question is no evidence:
+
+    ``no_user``, ``no_time``  the vote lacks what the match needs
+    ``wrong_clock``           request, SQL and vote are in an impossible order
+    ``no_sql``                the request got no answer, or its line was lost
+    ``no_request``            neither the request nor any SQL of its family is in the log
+    ``late_vote``             the vote came more than the look-back after its SQL
+    ``unmatchable_sql``       its SQL line has no time, no user or another user
     """
-    unmatched = dataset.where(F.isnull("lsql"))
-    votes = materialize(unmatched.select("feedback_ecid", "user_id", "feedback_time"))
-    lines = sql_messages(records).drop("sql_message")
-    sides = (votes, lines, "user_id", "feedback_time", "sql_time")
-    nearest = {
-        "seconds_since_sql": asof_matches(*sides),
-        "seconds_until_sql": asof_matches(*sides, direction="forward", tolerance=lookback),
-    }
-    moment, distance = ["feedback_time", "user_id"], elapsed_seconds("sql_time", "feedback_time")
-    for name, matches in nearest.items():
-        votes = join_on(votes, matches.select(*moment, F.abs(distance).alias(name)), moment, "left")
+    unmatched = dataset.where(F.isnull("lsql")).select("feedback_ecid", "user_id", "feedback_time")
+    votes = _with_parent(unmatched, feedback_events(records))
+    requests = records.where(is_request() & present("ecid", "event_time")).select(
+        F.col("ecid").alias("parent_ecid"),
+        family("ecid").alias("family"),
+        "user_id",
+        F.col("event_time").alias("asked_time"),
+    )
+    lines = records.where(is_sql_line())
+    lines = lines.withColumns({"family": family("ecid"), "sql_time": F.col("event_time")})
+    answer = F.struct(F.min("sql_time").alias("sql_time"))
+    asked = requests.groupBy("parent_ecid").agg(F.min("asked_time").alias("asked_time"))
+    own = _with_request(lines, requests, lookback).groupBy("parent_ecid").agg(answer.alias("own"))
+    related = lines.where(present("family")).groupBy("family").agg(answer.alias("related"))
+    for facts in (asked, own, related):
+        votes = join_on(votes, facts, facts.columns[:1], "left")
+
+    voted, asked_at, answered = map(F.col, ("feedback_time", "asked_time", "answer.sql_time"))
     cause = (
         F.when(F.isnull("user_id"), "no_user")
-        .when(F.isnull("feedback_time"), "no_time")
-        .when(F.col("seconds_since_sql") <= LATE_VOTE.total_seconds(), "late_vote")
-        .when(present("seconds_until_sql"), "sql_after_vote")
-        .otherwise("no_sql")
+        .when(voted.isNull(), "no_time")
+        .when(voted < asked_at, "wrong_clock")
+        .when(F.isnull("answer"), F.when(asked_at.isNull(), "no_request").otherwise("no_sql"))
+        .when((voted < answered) | (answered < asked_at), "wrong_clock")
+        .when(answered < voted - interval(lookback), "late_vote")
+        .otherwise("unmatchable_sql")
+    )
+    return votes.withColumn("answer", F.expr("IF(asked_time IS NULL, related, own)")).select(
+        *unmatched.columns, "parent_ecid", "asked_time", answered, cause.alias("cause")
+    )
+
+
+def _with_parent(rows: DataFrame, votes: DataFrame) -> DataFrame:
+    """Give dataset rows the least ``parent_ecid`` of their id and time, and its ``family``."""
+    key = ["feedback_ecid", "feedback_time"]
+    parents = votes.groupBy(*key).agg(F.min("parent_ecid").alias("parent_ecid"))
+    return join_on(rows, parents, key, "left").withColumn("family", family("parent_ecid"))
+
+
+def _with_request(lines: DataFrame, requests: DataFrame, lookback: timedelta) -> DataFrame:
+    """Give SQL lines the id of the request that they answer, as ``parent_ecid``.
+
+    That is the last one before them in their family, or else its first. A line whose family has no
+    request answers its user's last request in the look-back.
+    """
+
+    def latest(key: str, name: str, tolerance: timedelta | None) -> DataFrame:
+        asked = requests.select(key, "asked_time", F.col("parent_ecid").alias(name))
+        matches = asof_matches(lines, asked, key, "sql_time", "asked_time", tolerance=tolerance)
+        return matches.drop("asked_time")
+
+    first = F.min(F.struct("asked_time", "parent_ecid"))["parent_ecid"].alias("opening")
+    owned = join_on(lines, latest("family", "preceding", None), ["sql_time", "family"], "left")
+    owned = join_on(owned, requests.groupBy("family").agg(first), ["family"], "left")
+    owned = join_on(owned, latest("user_id", "recent", lookback), ["sql_time", "user_id"], "left")
+    owned = owned.selectExpr("sql_time", "coalesce(preceding, opening, recent) AS parent_ecid")
+    return owned.where(present("parent_ecid"))
+
+
+def tuning_evidence(dataset: DataFrame, records: DataFrame) -> DataFrame:
+    """Each thumbs-down with its request, the next record of that family, and that record's SQL.
+
+    ``agrees`` tells whether the SQL found by following the ids is the one that was matched by time.
+    """
+    shown = ("feedback_ecid", "datamodel_name", "utterance", "feedback_time")
+    disliked = dataset.where(is_negative()).select(*shown, "lsql")
+    complaints = materialize(_with_parent(disliked, classified_votes(records).where(is_negative())))
+    log = records.where(present("ecid", "event_time")).withColumn("family", family("ecid"))
+    members = key_filter(complaints.select("family"))(log)
+    moments = first_per_key(members, ["ecid", "event_time"], [F.asc_nulls_last("message")])
+    traced = F.when(is_sql_line(), extract_lsql("message")).alias("traced_lsql")
+    moments = materialize(moments.select("family", "event_time", "ecid", traced))
+
+    # The next record is the first at the request's instant, or else ends the request's own run.
+    order, ahead = ["event_time", "ecid"], ["ecid", "traced_lsql"]
+    steps = number_rows(moments, ["family"], order, "step", ahead)
+    other = F.col("next_ecid") != F.col("ecid")
+    requests = steps.groupBy("family", F.col("ecid").alias("parent_ecid")).agg(
+        F.min("event_time").alias("event_time"),
+        F.min(F.when(other, F.struct("step", "next_ecid", "next_traced_lsql"))).alias("after"),
+    )
+    instant = ["family", "event_time"]
+    found = join_on(complaints, requests.drop("family"), ["parent_ecid"], "left")
+    found = join_on(found, first_per_key(moments, instant, ["ecid"]), instant, "left")
+    return found.selectExpr(
+        *shown,
+        "parent_ecid",
+        "event_time AS asked_time",
+        "IF(ecid = parent_ecid, after.next_ecid, ecid) AS next_ecid",
+        "IF(ecid = parent_ecid, after.next_traced_lsql, traced_lsql) AS traced_lsql",
+        "IF(ecid = parent_ecid, after.next_traced_lsql, traced_lsql) = lsql AS agrees",
     )
-    return votes.withColumn("cause", cause)
 
 
 def shared_user_ids(records: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Publishing many reports from one state of the stored vote dataset, without parsing any JSON."""
+"""Publishing many reports from one state of the stored records and votes, without parsing JSON."""
 
 from __future__ import annotations
 
@@ -13,24 +13,33 @@ from votetrail.plans import (
     intents,
     layers,
     learning,
+    matching,
     patterns,
     prompts,
     releases,
+    usage,
     vocabulary,
 )
+from votetrail.plans.datasets import cut_lsql
 from votetrail.sources.filesystem import Folder
 from votetrail.sources.scratch import materialize, scratch_scope
 from votetrail.sources.table import StoredTable
+from votetrail.streaming.feedback import FeedbackStore
+
+STORE_TABLES = ("votes", "votes_with_whole_sql", "records")
+
+_VOTES, _WHOLE_SQL, _RECORDS = ((name,) for name in STORE_TABLES)
+_TERMS, _RELEASES = ("model_terms",), ("model_releases",)
 
 
 class Report(NamedTuple):
-    """A plan, and the input tables that it takes after the vote dataset."""
+    """A plan and the tables that it takes: ``STORE_TABLES`` and input tables."""
 
     plan: Callable[..., DataFrame]
-    inputs: tuple[str, ...] = ()
+    tables: tuple[str, ...] = _VOTES
 
 
-_TERMS, _RELEASES = ("model_terms",), ("model_releases",)
+DRILL_DOWN = ("tuning_evidence", "trace_negative_feedback")
 
 REPORTS = {
     "sentiment_counts": Report(health.sentiment_counts),
@@ -51,34 +60,62 @@ REPORTS = {
     "rater_adjusted_quality": Report(patterns.rater_adjusted_quality),
     "failing_prompts": Report(prompts.failing_prompts),
     "unstable_prompts": Report(prompts.unstable_prompts),
-    "trusted_answers": Report(prompts.trusted_answers),
+    "trusted_answers": Report(prompts.trusted_answers, _WHOLE_SQL),
     "similar_liked_prompts": Report(prompts.similar_liked_prompts),
     "review_sample": Report(prompts.review_sample),
     "complaint_topics": Report(learning.complaint_topics),
-    "synonym_gaps": Report(vocabulary.synonym_gaps, _TERMS),
-    "suggest_synonyms": Report(vocabulary.suggest_synonyms, _TERMS),
-    "ambiguous_synonyms": Report(vocabulary.ambiguous_synonyms, _TERMS),
-    "model_name_variants": Report(vocabulary.model_name_variants, _TERMS),
-    "prompt_intent_clusters": Report(intents.prompt_intent_clusters, _TERMS),
-    "recommend_tuning_layer": Report(layers.recommend_tuning_layer, _TERMS + _RELEASES),
-    "release_impact": Report(releases.release_impact, _RELEASES),
-    "release_regressions": Report(releases.release_regressions, _RELEASES),
+    "synonym_gaps": Report(vocabulary.synonym_gaps, _VOTES + _TERMS),
+    "suggest_synonyms": Report(vocabulary.suggest_synonyms, _VOTES + _TERMS),
+    "ambiguous_synonyms": Report(vocabulary.ambiguous_synonyms, _VOTES + _TERMS),
+    "model_name_variants": Report(vocabulary.model_name_variants, _VOTES + _TERMS),
+    "prompt_intent_clusters": Report(intents.prompt_intent_clusters, _WHOLE_SQL + _TERMS),
+    "recommend_tuning_layer": Report(
+        layers.recommend_tuning_layer, _WHOLE_SQL + _TERMS + _RELEASES
+    ),
+    "release_impact": Report(releases.release_impact, _VOTES + _RELEASES),
+    "release_regressions": Report(releases.release_regressions, _VOTES + _RELEASES),
+    "tuning_evidence": Report(matching.tuning_evidence, _VOTES + _RECORDS),
+    "missing_sql_causes": Report(matching.missing_sql_causes, _VOTES + _RECORDS),
+    "trace_negative_feedback": Report(matching.trace_negative_feedback, _RECORDS),
+    "messages_behind_votes": Report(matching.messages_behind_votes, _RECORDS),
+    "vote_sql_candidates": Report(matching.vote_sql_candidates, _RECORDS),
+    "id_vs_time_match": Report(matching.id_vs_time_match, _RECORDS),
+    "lookback_sensitivity": Report(matching.lookback_sensitivity, _RECORDS),
+    "shared_user_ids": Report(matching.shared_user_ids, _RECORDS),
+    "requests_with_lsql": Report(matching.requests_with_lsql, _RECORDS),
+    "sentiment_rule_audit": Report(health.sentiment_rule_audit, _RECORDS),
+    "collapsed_votes_audit": Report(health.collapsed_votes_audit, _RECORDS),
+    "stale_votes": Report(health.stale_votes, _VOTES + _RECORDS),
+    "pattern_exposure": Report(patterns.pattern_exposure, _VOTES + _RECORDS),
+    "request_funnel": Report(usage.request_funnel, _RECORDS),
+    "sql_generation_latency": Report(usage.sql_generation_latency, _RECORDS),
+    "user_sessions": Report(usage.user_sessions, _RECORDS),
+    "retry_after_negative": Report(usage.retry_after_negative, _VOTES + _RECORDS),
+    "user_retention_cohorts": Report(usage.user_retention_cohorts, _VOTES + _RECORDS),
+    "tenant_scorecard": Report(usage.tenant_scorecard, _RECORDS),
+    "conversation_threads": Report(usage.conversation_threads, _RECORDS),
+    "column_coverage": Report(vocabulary.column_coverage, _RECORDS + _TERMS),
 }
 
 
 def publish_reports(
-    dataset: DataFrame, path: str, names: Iterable[str], inputs: Mapping[str, DataFrame]
+    store: FeedbackStore,
+    path: str,
+    names: Iterable[str],
+    inputs: Mapping[str, DataFrame] | None = None,
 ) -> None:
     """Replace the table of each named report under ``path``, given the ``inputs`` that they take.
 
     Every table changes at once when its report is done, so readers never see half of one.
     """
     with scratch_scope():
-        votes = materialize(dataset)
+        votes = materialize(store.read(whole_sql=True))
+        stored = zip(STORE_TABLES, (cut_lsql(votes), votes, store.read_records()))
+        tables = {**dict(stored), **(inputs or {})}
         for name in names:
             plan, needed = REPORTS[name]
             with scratch_scope():
-                rows = plan(votes, *(inputs[table] for table in needed))
+                rows = plan(*(tables[table] for table in needed))
                 StoredTable(votes.sparkSession, f"{path}/{name}").replace(rows)
 
 

@@ -1,31 +1,34 @@
 """The bucket of log files.
 
 Whether the files lie in a folder or in a table, they are handled as *objects*: rows of
-``object_name``, ``created``, ``size_bytes`` and ``file_bytes``.
+``object_name``, ``created`` and ``size_bytes``. In a table they also have their ``file_bytes``.
+
+Folders are listed and read by tasks, not by Spark's file sources. Those would keep every name in
+the application's memory, skip names that start with ``_`` or ``.``, and tell gzip by the name.
 """
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from votetrail.functions.times import timestamp, to_utc
+from votetrail.functions.times import timestamp
 from votetrail.operators.ranking import number_rows
-from votetrail.session import default_settings
-from votetrail.sources.file_tasks import unpack_blocks, write_files
+from votetrail.sources import file_tasks
 from votetrail.sources.filesystem import Folder
-from votetrail.sources.inputs import file_stream_options
+from votetrail.sources.scratch import materialize_measured
 
 ASSISTANT_PREFIX = "assistant/"
 LARGE_FILE_BYTES = 8 << 20
+BYTES_PER_TASK = 32 << 20
+OPENING_COST_BYTES = 64 << 10
 
-_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+_LISTING_SCHEMA = "object_name string, created timestamp_ntz, size_bytes bigint"
 _BLOCK_SCHEMA = "source_file string, block bigint, text binary"
 
 
@@ -50,49 +53,58 @@ class Bucket:
         """The folder that is read."""
         return f"{self.root.rstrip('/')}/{self.prefix}"
 
+    @property
+    def uri(self) -> str:
+        """The root as tasks can reach it."""
+        return Folder(self.spark, self.root).uri
+
     def create(self) -> Bucket:
         """Make sure that the folder exists, so that it can be read before any file has come."""
         Folder(self.spark, self.location).create()
         return self
 
-    def read(self) -> DataFrame:
-        """The non-empty objects at any depth. Their bytes are fetched only if they are used."""
-        return self._load(self.spark.read)
-
-    def watch(self) -> DataFrame:
-        """The objects as a stream that delivers each file once."""
-        return self._load(self.spark.readStream.options(**file_stream_options(self.spark)))
+    def list(self) -> DataFrame:
+        """The objects at any depth as they are now, dated by their last modification."""
+        if not Folder(self.spark, self.location).has("."):
+            raise FileNotFoundError(f"there is no folder {self.location}")
+        walk = partial(file_tasks.list_folders, root=self.uri)
+        folders = self.spark.range(1, numPartitions=1).select(F.lit(self.prefix).alias("folder"))
+        found = []
+        while True:
+            entries, left = materialize_measured(
+                folders.mapInArrow(walk, _LISTING_SCHEMA), n=F.count_if(F.isnull("size_bytes"))
+            )
+            found.append(entries.where("size_bytes IS NOT NULL"))
+            if not left["n"]:
+                return reduce(DataFrame.unionByName, found)
+            n_tasks = min(left["n"], 4 * self.spark.sparkContext.defaultParallelism)
+            folders = entries.where("size_bytes IS NULL").select("object_name")
+            folders = folders.repartition(n_tasks, "object_name")
+
+    def lines(self, objects: DataFrame) -> DataFrame:
+        """The :func:`object_lines` of some listed objects, read from their files."""
+        work = objects.agg(F.sum(F.col("size_bytes") + OPENING_COST_BYTES)).first()[0] or 0
+        n_tasks = max(work // BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        unpack = partial(file_tasks.unpack_files, root=self.uri)
+
+        def blocks(some: DataFrame) -> DataFrame:
+            names = some.select("object_name").repartition(n_tasks, "object_name")
+            return names.mapInArrow(unpack, _BLOCK_SCHEMA)
+
+        return _lines(objects, blocks, LARGE_FILE_BYTES)
 
     def write(self, objects: DataFrame) -> int:
-        """Store objects unchanged below the root, in parallel, and return how many were new."""
-        write = partial(write_files, root=Folder(self.spark, self.root).uri)
-        contents = objects.select("object_name", "created", "file_bytes")
-        return contents.mapInArrow(write, "n_files bigint").agg(F.sum("n_files")).first()[0] or 0
-
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        files = reader.load(self.location, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
-        name = F.substr("path", F.lit(len(Folder(self.spark, self.root).uri) + 2))
-        unescaped = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-        return files.select(
-            F.coalesce(unescaped, name).alias("object_name"),
-            to_utc("modificationTime").alias("created"),
-            F.col("length").alias("size_bytes"),
-            F.col("content").alias("file_bytes"),
-        )
-
-
-def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, tasks look up and read small files by the hundred, not by the handful.
-
-    By default a stream spends one task on each file of a batch just to look it up, which takes
-    longer than loading a backlog of log files. Settings that the session has made are kept.
-    """
-    lookups = min(10_000, 4 * spark.sparkContext.defaultParallelism)
-    suited = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(lookups),
-        "spark.sql.files.openCostInBytes": "256k",
-    }
-    return default_settings(spark, suited)
+        """Store objects under their own names below the root, and return how many were new."""
+        contents = objects.select("object_name", "file_bytes")
+        return self._count_files(contents, file_tasks.write_files)
+
+    def publish(self, drafts: DataFrame) -> int:
+        """Give each staged ``draft`` its ``object_name``, and return how many still lacked it."""
+        return self._count_files(drafts.select("draft", "object_name"), file_tasks.publish_drafts)
+
+    def _count_files(self, rows: DataFrame, task: Callable) -> int:
+        counts = rows.mapInArrow(partial(task, root=self.uri), "n_files bigint")
+        return counts.agg(F.sum("n_files")).first()[0] or 0
 
 
 def under_prefix(objects: DataFrame, prefix: str = ASSISTANT_PREFIX) -> DataFrame:
@@ -112,27 +124,42 @@ def in_load_order(objects: DataFrame) -> DataFrame:
 
 
 def object_lines(objects: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """``source_file`` and ``json_document`` for every line that is not blank.
+    """``source_file`` and ``json_document`` for every line of a table of objects that is not blank.
 
-    A file is gunzipped if its bytes say so; Spark's text source would go by its name. Gzip cannot
-    be split, so one task inflates a file, but the blocks of a large one are shared out at once.
+    A file is gunzipped if its bytes say so. Gzip cannot be split, so one task inflates a file, but
+    the blocks of a large one are shared out at once.
     """
 
     def blocks(some: DataFrame) -> DataFrame:
-        return some.select("object_name", "file_bytes").mapInArrow(unpack_blocks, _BLOCK_SCHEMA)
+        contents = some.select("object_name", "file_bytes")
+        return contents.mapInArrow(file_tasks.unpack_objects, _BLOCK_SCHEMA)
 
-    large = F.col("size_bytes") > large_file_bytes
-    shared_out = blocks(objects.where(large)).repartition("source_file", "block")
-    line = F.explode(F.split(F.col("text").cast("string"), "\n")).alias("json_document")
-    lines = blocks(objects.where(~large)).unionByName(shared_out).select("source_file", line)
-    return lines.where(F.col("json_document").rlike(r"[^ \t\r]"))
+    return _lines(objects, blocks, large_file_bytes)
 
 
 def read_log_files(bucket: Bucket) -> DataFrame:
     """The lines of all files in the bucket."""
-    return object_lines(bucket.read())
+    return bucket.lines(bucket.list())
+
+
+def list_new_files(bucket: Bucket, since: datetime, known: DataFrame | None = None) -> DataFrame:
+    """The bucket's files that appeared after ``since``, oldest first, without opening any.
+
+    A copy of a file is dated by the copying. If ``known`` lists the objects, their times count.
+    """
+    listing = bucket.list()
+    if known is not None:
+        originals = known.selectExpr("object_name", "created AS first")
+        dated = listing.join(originals, "object_name", "left")
+        listing = dated.withColumn("created", F.coalesce("first", "created"))
+    return in_load_order(created_after(listing, since))
 
 
-def list_new_files(bucket: Bucket, since: datetime) -> DataFrame:
-    """The bucket's files that appeared after ``since``, oldest first, without opening any."""
-    return in_load_order(created_after(bucket.read(), since))
+def _lines(
+    objects: DataFrame, blocks: Callable[[DataFrame], DataFrame], large_file_bytes: int
+) -> DataFrame:
+    large = F.col("size_bytes") > large_file_bytes
+    shared_out = blocks(objects.where(large)).repartition("source_file", "block")
+    line = F.explode(F.split(F.col("text").cast("string"), "\n")).alias("json_document")
+    lines = blocks(objects.where(~large)).unionByName(shared_out).select("source_file", line)
+    return lines.where(F.col("json_document").rlike(r"[^ \t\r]"))

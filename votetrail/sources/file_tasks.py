@@ -1,20 +1,22 @@
-"""The byte-level steps that Spark has no function for. They run inside tasks, on Arrow batches."""
+"""The steps on files and bytes that Spark has no function for. They run inside tasks."""
 
 from __future__ import annotations
 
 import gzip
 import io
-import os
 import posixpath
 import re
 import sys
 import zlib
 from collections.abc import Iterable, Iterator
-from datetime import datetime, timedelta
+from itertools import pairwise
+from typing import BinaryIO
 from urllib.parse import quote
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
 
@@ -24,9 +26,94 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_BYTES = 4 << 20
 GZIP_MAGIC = b"\x1f\x8b"
 GZIP_LEVEL = 3
+FOLDERS_PER_TASK = 1_000
 
-# What makes Spark's file listing skip a name, or a path leave its folder.
-_UNLISTABLE = re.compile(r"(?<![^/])[._/]|[/_]\Z|(?<=\._COPYING)_")
+# Where a file lies until it is whole. This is the only folder that a listing passes over.
+STAGING_FOLDER = "_votetrail_staging"
+
+_ENTRY_SCHEMA = pa.schema(
+    {"object_name": pa.string(), "created": pa.timestamp("us"), "size_bytes": pa.int64()}
+)
+
+
+def open_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system that serves a location as Hadoop spells it, and the path there."""
+    if uri.startswith("file:"):
+        return arrow_fs.LocalFileSystem(), uri.removeprefix("file:")
+    return arrow_fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
+
+
+def list_folders(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """Folders below the URI ``root`` to ``(object_name, created, size_bytes)`` of their files.
+
+    A task follows a limited number of subfolders. It hands the others back, without a size.
+    """
+    files, base = open_file_system(root)
+    allowance = FOLDERS_PER_TASK
+    for (folder,) in _rows(batches):
+        waiting = [f"{base}/{folder}".rstrip("/")]
+        while waiting:
+            entries = []
+            for entry in files.get_file_info(arrow_fs.FileSelector(waiting.pop(), True)):
+                name = entry.path[len(base) + 1 :]
+                if entry.is_file:
+                    entries.append((name, entry.mtime_ns // 1000, entry.size))
+                elif entry.type != arrow_fs.FileType.Directory or entry.base_name == STAGING_FOLDER:
+                    continue
+                elif allowance:
+                    allowance -= 1
+                    waiting.append(entry.path)
+                else:
+                    entries.append((name, None, None))
+            if entries:
+                yield pa.record_batch(list(zip(*entries)), _ENTRY_SCHEMA)
+
+
+def unpack_objects(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(name, bytes)`` of plain or gzip files to ``(source_file, block, text)`` of whole lines."""
+    return _unpack((name, io.BytesIO(content)) for name, content in _rows(batches))
+
+
+def unpack_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """The same for the names of files below the URI ``root``, which are read a block at a time."""
+    files, base = open_file_system(root)
+    names = (name for (name,) in _rows(batches))
+    return _unpack((name, files.open_input_stream(f"{base}/{name}", None)) for name in names)
+
+
+def write_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """Write ``(name, bytes)`` below the URI ``root`` and report ``n_files``.
+
+    A file appears whole or not at all, and one that exists is left alone, so retries are safe.
+    """
+    files, base = open_file_system(root)
+    n_files = 0
+    for name, content in _rows(batches):
+        if not files.get_file_info(_inside(base, name)).is_file:
+            _publish(files, base, _stage(files, base, content), name)
+            n_files += 1
+    yield pa.record_batch({"n_files": [n_files]})
+
+
+def stage_lines(
+    batches: Iterable[pa.RecordBatch], root: str, max_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Stage ``(folder, line)``, sorted by folder, as gzip files, and give ``(folder, draft)``."""
+    files, base = open_file_system(root)
+    for folder, text in _cut_files(batches, max_bytes):
+        draft = _stage(files, base, gzip.compress(text, GZIP_LEVEL, mtime=0))
+        yield pa.record_batch({"folder": [folder], "draft": [draft]})
+
+
+def publish_drafts(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """Give staged ``(draft, name)`` files their names unless they have them; report ``n_files``."""
+    files, base = open_file_system(root)
+    n_files = 0
+    for draft, name in _rows(batches):
+        if not files.get_file_info(_inside(base, name)).is_file:
+            _publish(files, base, draft, name)
+            n_files += 1
+    yield pa.record_batch({"n_files": [n_files]})
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -35,21 +122,21 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield tuple(cell.as_py() for cell in cells)
 
 
-def _blocks(name: str, content: bytes) -> Iterator[bytes]:
-    stream = io.BytesIO(content)
-    reader = gzip.GzipFile(fileobj=stream) if content.startswith(GZIP_MAGIC) else stream
-    try:
-        while text := reader.read(BLOCK_BYTES) + reader.readline():
-            yield text
-    except (OSError, EOFError, zlib.error) as error:
-        raise ValueError(f"damaged gzip file: {name}") from error
+def _blocks(name: str, source: BinaryIO) -> Iterator[bytes]:
+    with io.BufferedReader(source) as stream:
+        is_gzip = stream.peek(len(GZIP_MAGIC)).startswith(GZIP_MAGIC)
+        reader = gzip.GzipFile(fileobj=stream, mode="rb") if is_gzip else stream
+        try:
+            while text := reader.read(BLOCK_BYTES) + reader.readline():
+                yield text
+        except (gzip.BadGzipFile, EOFError, zlib.error) as error:
+            raise ValueError(f"damaged gzip file: {name}") from error
 
 
-def unpack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(name, bytes)`` of plain or gzip files to ``(source_file, block, text)`` of whole lines."""
+def _unpack(sources: Iterable[tuple[str, BinaryIO]]) -> Iterator[pa.RecordBatch]:
     pending, pending_bytes = [], 0
-    for name, content in _rows(batches):
-        for block, text in enumerate(_blocks(name, content)):
+    for name, source in sources:
+        for block, text in enumerate(_blocks(name, source)):
             pending.append({"source_file": name, "block": block, "text": text})
             pending_bytes += len(text)
             if pending_bytes >= BLOCK_BYTES:
@@ -59,58 +146,43 @@ def unpack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pylist(pending)
 
 
-def pack_lines(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """``(folder, line)`` sorted by folder to ``(folder, file_bytes)`` of gzip files.
-
-    A file's text stays within ``max_bytes``, except that a longer line gets a file to itself.
-    """
-
-    def packed(folder: str, text: bytearray) -> pa.RecordBatch:
-        content = gzip.compress(text, GZIP_LEVEL, mtime=0)
-        return pa.RecordBatch.from_pylist([{"folder": folder, "file_bytes": content}])
-
+def _cut_files(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[tuple[str, bytes]]:
+    """Each folder's lines as texts within ``max_bytes``; only a longer line, alone, exceeds it."""
     current, text = None, bytearray()
-    for folder, line in _rows(batches):
-        if text and (folder != current or len(text) + len(line) + 1 > max_bytes):
-            yield packed(current, text)
-            text.clear()
-        current = folder
-        text += line + b"\n"
+    for batch in batches:
+        lines = pa.concat_arrays([batch["line"].cast(pa.large_binary())])
+        ends, data = np.frombuffer(lines.buffers()[1], np.int64, len(lines) + 1), lines.buffers()[2]
+        runs = pc.run_end_encode(batch["folder"])
+        bounds = pairwise([0, *runs.run_ends.to_pylist()])
+        for folder, (at, last) in zip(runs.values.to_pylist(), bounds):
+            while at < last:
+                fitting = np.searchsorted(ends, ends[at] + max_bytes - len(text), "right") - 1
+                if text and (folder != current or fitting <= at):
+                    yield current, text
+                    text = bytearray()
+                else:
+                    stop = min(last, max(fitting, at + 1))
+                    text += data[ends[at] : ends[stop]]
+                    current, at = folder, stop
     if text:
-        yield packed(current, text)
-
+        yield current, text
 
-def escape_name(object_name: str) -> str:
-    """Percent-encode whatever keeps an object name from being a plain, visible relative path."""
-    return _UNLISTABLE.sub(lambda match: f"%{ord(match[0]):02X}", quote(object_name, safe="/="))
 
+def _inside(base: str, name: str) -> str:
+    if ".." in name.split("/"):
+        raise ValueError(f"an object name must not lead out of its folder: {name}")
+    return posixpath.normpath(f"{base}/{name}")
 
-def open_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The file system that serves a location as Hadoop spells it, and the path there."""
-    if uri.startswith("file:"):
-        return arrow_fs.LocalFileSystem(), uri.removeprefix("file:")
-    return arrow_fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
 
+def _stage(files: arrow_fs.FileSystem, base: str, content: bytes) -> str:
+    draft = uuid4().hex
+    files.create_dir(f"{base}/{STAGING_FOLDER}")
+    with files.open_output_stream(f"{base}/{STAGING_FOLDER}/{draft}", compression=None) as stream:
+        stream.write(content)
+    return draft
 
-def write_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    """Write ``(name, created, bytes)`` under the URI ``root`` and report ``n_files``.
 
-    A file appears whole or not at all, and one that exists is left alone, so retries are safe.
-    """
-    files, base = open_file_system(root)
-    n_files = 0
-    for name, created, content in _rows(batches):
-        path = f"{base}/{escape_name(name)}"
-        if files.get_file_info(path).is_file:
-            continue
-        folder = posixpath.dirname(path)
-        draft = f"{folder}/.{uuid4().hex}"
-        files.create_dir(folder)
-        with files.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
-        if files.type_name == "local":
-            nanos = (created - datetime(1970, 1, 1)) // timedelta(microseconds=1) * 1000
-            os.utime(draft, ns=(nanos, nanos))
-        files.move(draft, path)
-        n_files += 1
-    yield pa.RecordBatch.from_pylist([{"n_files": n_files}])
+def _publish(files: arrow_fs.FileSystem, base: str, draft: str, name: str) -> None:
+    path = _inside(base, name)
+    files.create_dir(posixpath.dirname(path))
+    files.move(f"{base}/{STAGING_FOLDER}/{draft}", path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from votetrail.functions.json import is_json_object
 from votetrail.functions.times import EPOCH, timestamp, to_utc
 from votetrail.operators.joins import key_filter
-from votetrail.sources.bucket import created_after, object_lines
+from votetrail.sources.bucket import Bucket, created_after, object_lines
 from votetrail.sources.inputs import SCHEMAS
 from votetrail.sources.scratch import materialize
 from votetrail.sources.table import StoredTable, no_rows
@@ -53,24 +54,19 @@ class RawTable(StoredTable):
         """Append lines as they are, malformed and repeated ones too, once per tag."""
         self.append(self.as_rows(lines), tag)
 
+    def load_new_files(self, bucket: Bucket) -> bool:
+        """Land the bucket's files that are still missing, however old; tell if there were any."""
+        return self._load_missing(bucket.list(), bucket.lines)
+
     def load_new_objects(self, objects: DataFrame, cursor: datetime = EPOCH) -> bool:
-        """Land the objects created after the cursor that are still missing; tell if there were any.
+        """The same for those of a table of objects that were created after the cursor."""
 
-        Progress is kept by name. Moving the cursor instead would lose a file that shows up late
-        with an old or equal creation time. A load's names are committed before its lines, so a
-        call that fails half way is completed by the next.
-        """
-        listing = created_after(objects, cursor).select("object_name", "created")
-        loads = self.loaded_objects.tags()
-        if loads:
-            self._land_listed(objects, loads[-1])
-            listing = listing.join(self.loaded_objects.read(), "object_name", "left_anti")
-        if listing.isEmpty():
-            return False
-        tag = f"load-{len(loads)}"
-        self.loaded_objects.append(listing, tag)
-        self._land_listed(objects, tag)
-        return True
+        def lines(listed: DataFrame) -> DataFrame:
+            oldest = listed.agg(F.min("created")).first()[0]
+            recent = objects.where(F.col("created") >= timestamp(oldest))
+            return object_lines(key_filter(listed.select("object_name"))(recent))
+
+        return self._load_missing(created_after(objects, cursor).drop("file_bytes"), lines)
 
     def repair(self, missing_lines: DataFrame, surplus_ids: DataFrame) -> str:
         """Insert lines and delete rows by ``doc_id`` in one write, and return its tag."""
@@ -91,13 +87,22 @@ class RawTable(StoredTable):
             return 1
         return (self.origin.agg(F.max("doc_id")).first()[0] or 0) + 1
 
-    def _land_listed(self, objects: DataFrame, tag: str) -> None:
-        if self.has(tag):
-            return
-        listed = self.loaded_objects.added(tag)
-        oldest = listed.agg(F.min("created")).first()[0]
-        recent = objects.where(F.col("created") >= timestamp(oldest))
-        self.land(object_lines(key_filter(listed.select("object_name"))(recent)), tag)
+    def _load_missing(self, listing: DataFrame, lines: Callable[[DataFrame], DataFrame]) -> bool:
+        """Progress is kept by name, since a cursor would lose a file that shows up late.
+
+        A load's names are committed before its lines, so one that fails is completed by the next.
+        """
+        loads = self.loaded_objects.tags()
+        if loads and not self.has(loads[-1]):
+            self.land(lines(self.loaded_objects.added(loads[-1])), loads[-1])
+        if loads:
+            listing = listing.join(self.loaded_objects.read(), "object_name", "left_anti")
+        if listing.isEmpty():
+            return False
+        tag = f"load-{len(loads)}"
+        self.loaded_objects.append(listing, tag)
+        self.land(lines(self.loaded_objects.added(tag)), tag)
+        return True
 
 
 def _with_log_id(lines: DataFrame, log_folders: DataFrame | None) -> DataFrame:

@@ -5,7 +5,7 @@ to a folder of its own, and counts only once a marker file names it::
 
     commit=0000000002-<id>/change=added/part-*.parquet
     commit=0000000002-<id>/change=removed/part-*.parquet
-    _commits/0/0000000002-<id>.batch-7.merge.0
+    _commits/0/0000000002-<id>.batch-7.merge.2
 
 A write whose tag already has a marker is skipped, so a replayed batch changes nothing. No file is
 ever changed or deleted. A table has one writer at a time; a write that another has overtaken fails.
@@ -15,28 +15,29 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from copy import copy
+from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votetrail.functions.columns import all_of
-from votetrail.operators.joins import Restriction, join_on
+from votetrail.operators.joins import Restriction
 from votetrail.sources.filesystem import Folder
-from votetrail.sources.scratch import materialize
 
-COMMITS_PER_COMPACTION = 16
+SMALL_COMMIT_BYTES = 128 << 20
 _MARKERS_PER_FOLDER = 50
 
 
 class Commit(NamedTuple):
-    """One finished ``append``, ``merge`` or ``replace``, and how often its rows were compacted."""
+    """One finished ``append``, ``merge`` or ``replace``. It stands for commits from ``since``."""
 
     id: str
     tag: str
     kind: str
-    level: int
+    since: int
 
 
 def everything(rows: DataFrame) -> DataFrame:
@@ -82,10 +83,16 @@ class StoredTable:
         known = self._commits
         while names := self._markers(len(known)).names()[len(known) % _MARKERS_PER_FOLDER :]:
             fields = (name.split(".") for name in names)
-            known = known + [Commit(*texts, int(level)) for *texts, level in fields]
+            known = known + [Commit(*texts, int(since)) for *texts, since in fields]
         self._commits = known
         return known
 
+    def snapshot(self) -> StoredTable:
+        """The table as it is now, for a reader that looks more than once."""
+        fixed, commits = copy(self), self.commits()
+        fixed.commits = lambda: commits
+        return fixed
+
     def tags(self) -> list[str]:
         """The tags of the finished writes, oldest first."""
         return [commit.tag for commit in self.commits() if commit.tag]
@@ -119,33 +126,15 @@ class StoredTable:
         """The rows that the writes with these tags put in or took out."""
         return self.added(*tags).unionByName(self.removed(*tags))
 
-    def change_report(self, *tags: str) -> DataFrame:
-        """Each row with its ``change_kind`` across the latest writes, those with these tags.
-
-        The kind is ``inserted``, ``updated`` or ``same`` for a current row, and ``deleted`` for a
-        row that they took out.
-        """
-        kind = (
-            F.when(F.count("*").over(Window.partitionBy(*self.key)) == 2, "updated")
-            .when(F.col("change") == "added", "inserted")
-            .otherwise("deleted")
-        )
-        net = net_change(self.added(*tags), self.removed(*tags)).withColumn("change_kind", kind)
-        changes = materialize(net.where("change = 'added' OR change_kind = 'deleted'"))
-        untouched = join_on(self.read(), changes.select(*self.key), self.key, "left_anti")
-        same = untouched.withColumn("change_kind", F.lit("same"))
-        return same.unionByName(changes.drop("change"))
-
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows."""
         if not self.has(tag):
             self._write(self._next_commit(tag, "append"), added=rows)
-            self._compact()
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Put rows in place of everything that the table holds."""
         if not self.has(tag):
-            self._write(self._next_commit(tag, "replace"), added=rows)
+            self._write(self._next_commit(tag, "replace")._replace(since=0), added=rows)
 
     def merge(self, new: DataFrame, old: DataFrame, tag: str = "") -> None:
         """Put ``new`` in place of the current rows ``old``. Only the difference is written."""
@@ -157,35 +146,34 @@ class StoredTable:
         folder = Folder(self.spark, path)
         folder.create("change=added")
         self._mark(commit if folder.has("change=removed") else commit._replace(kind="append"), new)
-        self._compact()
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders that later writes have superseded, for the owner of the storage to expire."""
-        live = self._live_commits()
-        return [f"{self.path}/commit={commit.id}" for commit in self._commits if commit not in live]
-
-    def _compact(self) -> None:
-        """Rewrite each full run of equally compacted commits as one, so that files stay few.
-
-        Older, larger commits are left alone, so a row is rewritten only a few times in its life.
-        """
-        while True:
-            run = self._live_commits()[-COMMITS_PER_COMPACTION:]
-            levels = [commit.level for commit in run if commit.kind != "replace"]
-            if len(levels) < COMMITS_PER_COMPACTION or len(set(levels)) > 1:
-                return
+    def compact(self, small_bytes: int = SMALL_COMMIT_BYTES) -> None:
+        """Rewrite the newest run of small commits as one. A large commit is never copied."""
+
+        def is_small(commit: Commit) -> bool:
+            folder = Folder(self.spark, f"{self.path}/commit={commit.id}")
+            return commit.kind != "replace" and folder.size() < small_bytes
+
+        run = list(takewhile(is_small, reversed(self._live_commits())))[::-1]
+        if len(run) > 1:
             parts = {"added": self._surviving_rows(run, None, everything)}
             if _merges(run):
                 parts["removed"] = self._scan(_merges(run), "removed").drop("commit")
-            kind = "merge" if "removed" in parts else "append"
-            self._write(self._next_commit("", kind, levels[0] + 1), **parts)
+            commit = self._next_commit("", "merge" if _merges(run) else "append")
+            parts = {name: df.hint("rebalance", *self.partition_by) for name, df in parts.items()}
+            self._write(commit._replace(since=run[0].since), **parts)
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders that later writes have superseded, for the owner of the storage to expire."""
+        superseded = {*self.commits()} - {*self._live_commits()}
+        names = {f"commit={commit.id}" for commit in superseded}
+        present = Folder(self.spark, self.path).names()
+        return [f"{self.path}/{name}" for name in present if name in names]
 
     def _live_commits(self) -> list[Commit]:
         live: list[Commit] = []
         for commit in self.commits():
-            if commit.kind == "replace":
-                live.clear()
-            while live and live[-1].level < commit.level and live[-1].kind != "replace":
+            while live and _number(live[-1]) >= commit.since:
                 live.pop()
             live.append(commit)
         return live
@@ -224,8 +212,9 @@ class StoredTable:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return _declaration(self.origin)
 
-    def _next_commit(self, tag: str, kind: str, level: int = 0) -> Commit:
-        return Commit(f"{len(self.commits()):010d}-{uuid4().hex[:12]}", tag, kind, level)
+    def _next_commit(self, tag: str, kind: str) -> Commit:
+        number = len(self.commits())
+        return Commit(f"{number:010d}-{uuid4().hex[:12]}", tag, kind, number)
 
     def _write(self, commit: Commit, **parts: DataFrame) -> None:
         for change, rows in parts.items():

@@ -3,55 +3,43 @@
 from __future__ import annotations
 
 from functools import partial
-from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from votetrail.functions.times import day_of, to_utc
 from votetrail.plans.service_log import event_as_json, forwarded_logs
 from votetrail.sources.bucket import Bucket
-from votetrail.sources.file_tasks import pack_lines
+from votetrail.sources.file_tasks import stage_lines
 from votetrail.sources.table import StoredTable
 from votetrail.streaming.runner import StreamJob
 
 MAX_FILE_BYTES = 5_000 * 1_000
 
-_FILE_SCHEMA = "folder string, file_bytes binary"
+# A prefix may be any text, but a path has no empty, `.` or `..` parts. These are percent-encoded.
+_UNFIT_FOR_A_PATH = {"%": "%", "/": r"(?<![^/])/|/\z", ".": r"(?<![^/])\.(?=\.?(?:/|\z))"}
 
 
-def pack_events(
-    events: DataFrame, log_sources: DataFrame, max_file_bytes: int = MAX_FILE_BYTES
-) -> DataFrame:
-    """The events of forwarded logs as gzip objects, each named into its log's folder.
+def archive_folders(log_sources: DataFrame) -> DataFrame:
+    """``log_id`` of the forwarded logs, and the ``folder`` of the archive that each goes to."""
+    folder = F.col("folder")
+    for character, unfit in _UNFIT_FOR_A_PATH.items():
+        folder = F.regexp_replace(folder, unfit, f"%{ord(character):02X}")
+    return forwarded_logs(log_sources).withColumn("folder", folder)
 
-    Every task packs the events that it reads, so nothing is shuffled and a busy log is no burden.
-    """
-    line = event_as_json().cast("binary").alias("line")
-    files = (
-        events.join(forwarded_logs(log_sources), "log_id")
-        .select("folder", line)
-        .sortWithinPartitions(F.xxhash64("folder"), "folder")
-        .mapInArrow(partial(pack_lines, max_bytes=max_file_bytes), _FILE_SCHEMA)
-    )
-    now = to_utc(F.current_timestamp())
-    pattern = f"%s/%s_{uuid4().hex[:12]}_%x.log.gz"
-    name = F.format_string(
-        pattern, "folder", day_of(now).cast("string"), F.monotonically_increasing_id()
-    )
-    return files.select(
-        name.alias("object_name"),
-        now.alias("created"),
-        F.length("file_bytes").cast("bigint").alias("size_bytes"),
-        "file_bytes",
-    )
+
+def log_folder(object_name: str) -> Column:
+    """The folder, as its log's settings spell it, that an archived file belongs to."""
+    folder = F.regexp_replace(object_name, r"/[^/]*/[^/]*\z", "")
+    return F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
 
 
 class Archiver(StreamJob):
     """Writes each event of the forwarded logs to the bucket exactly once, a batch a minute.
 
-    A batch's files are first committed to an outbox table at ``path`` and only then copied to the
-    bucket. A replay after a failure therefore completes the same files instead of cutting new ones.
+    Files go to ``<log's folder>/<date>/``. Each is written once, to a staging folder. The batch's
+    names are then committed to an outbox table at ``path``, and only then are the files moved into
+    place. A replay after a failure therefore completes the same files instead of cutting new ones.
     """
 
     def __init__(
@@ -68,5 +56,20 @@ class Archiver(StreamJob):
         self.outbox = StoredTable(bucket.spark, path)
 
     def apply(self, batch: DataFrame, tag: str) -> None:
-        self.outbox.replace(pack_events(batch, self.log_sources, self.max_file_bytes), tag)
-        self.bucket.write(self.outbox.added(tag))
+        self.outbox.replace(self._drafts(batch), tag)
+        cores = self.bucket.spark.sparkContext.defaultParallelism
+        self.bucket.publish(self.outbox.added(tag).repartition(cores, "draft"))
+
+    def _drafts(self, events: DataFrame) -> DataFrame:
+        """Every task packs the events that it reads, so a busy log is no burden."""
+        stage = partial(stage_lines, root=self.bucket.uri, max_bytes=self.max_file_bytes)
+        line = F.concat(event_as_json(), F.lit("\n")).cast("binary").alias("line")
+        drafts = (
+            events.join(archive_folders(self.log_sources), "log_id")
+            .select("folder", line)
+            .sortWithinPartitions(F.xxhash64("folder"), "folder")
+            .mapInArrow(stage, "folder string, draft string")
+        )
+        today = day_of(to_utc(F.current_timestamp())).cast("string")
+        name = F.format_string("%s/%s/%s.log.gz", "folder", today, "draft")
+        return drafts.select("draft", name.alias("object_name"))

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from votetrail.functions.columns import present
+from votetrail.functions.columns import ColumnOrName, present
 from votetrail.functions.records import family
 from votetrail.functions.times import time_slot
 from votetrail.operators.asof import SLOT
-from votetrail.operators.joins import keys_first
+from votetrail.operators.joins import Restriction, key_filter
 from votetrail.plans.datasets import (
     LOOKBACK,
+    RECORD_PATHS,
     classified_votes,
+    cut_lsql,
     dataset_rows,
     distinct_votes,
     family_starts,
     latest_per_feedback,
-    latest_sql,
     log_records,
     register_views,
     sql_messages,
@@ -27,14 +31,17 @@ from votetrail.plans.datasets import (
     with_request_time,
 )
 from votetrail.plans.service_log import event_records
+from votetrail.sources.filesystem import Folder
 from votetrail.sources.inputs import use_all_cores
 from votetrail.sources.raw_table import RawTable
 from votetrail.sources.scratch import materialize
 from votetrail.sources.table import StoredTable
-from votetrail.streaming.restate import nearby_slots, restriction
-from votetrail.streaming.runner import StreamJob
+from votetrail.streaming.restate import change_report, nearby_slots
+from votetrail.streaming.runner import EVERY_MINUTE, StreamJob, start_repeating
 
 ORIGIN_TAG = "origin"
+DAY = timedelta(days=1)
+UNDATED = -1
 
 
 class FeedbackStore(StreamJob):
@@ -44,18 +51,51 @@ class FeedbackStore(StreamJob):
     start earlier than was known. A new record can only strengthen a vote's claim to stand for its
     id, by giving it newer SQL or an earlier request. So only the votes that a batch touches are
     matched again, and they compete just with the present holders of their ids.
+
+    The three tables are partitioned by ``day``. An id says nothing about its day, so the narrow
+    table ``days`` maps the hashes of ids to the days that a lookup has to open.
+
+    ``paths`` sets where columns of the flat log lie in a JSON record, and stays in force for later
+    runs. Each change of it starts a new ``layout`` of the tables, to be built from the raw lines.
     """
 
-    def __init__(self, spark: SparkSession, path: str, lookback: timedelta = LOOKBACK):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        lookback: timedelta = LOOKBACK,
+        paths: Mapping[str, str] | None = None,
+    ):
         super().__init__(path)
         self.lookback = lookback
-        self.records = StoredTable(spark, f"{path}/records")
-        self.starts = StoredTable(spark, f"{path}/starts")
-        self.dataset = StoredTable(spark, f"{path}/dataset", key=["feedback_ecid"])
+        self.layout, self.paths = _settle_layout(Folder(spark, f"{path}/_layouts"), paths or {})
+        root = f"{path}/layout-{self.layout}"
+        self.records = StoredTable(spark, f"{root}/records", partition_by=["day"])
+        self.starts = StoredTable(spark, f"{root}/starts", partition_by=["day"])
+        self.days = StoredTable(spark, f"{root}/days", partition_by=["role"])
+        self.dataset = StoredTable(spark, f"{root}/dataset", ["feedback_ecid"], ["day"])
+
+    def read(self, whole_sql: bool = False) -> DataFrame:
+        """One row per vote id, with ``lsql`` cut as usual unless ``whole_sql`` is asked for."""
+        return self.dataset.read().drop("day") if whole_sql else _shown(self.dataset.read())
+
+    def read_records(self) -> DataFrame:
+        """The flat log."""
+        return self.records.read().drop("slot", "day")
 
-    def read(self) -> DataFrame:
-        """One row per vote id."""
-        return self.dataset.read()
+    def register_views(self) -> None:
+        """Expose the three datasets by name, as they are stored now. Nothing is written."""
+        dataset = self.read()
+        register_views(self.read_records(), dataset)
+
+    def change_report(self, *tags: str) -> DataFrame:
+        """Each vote with what the writes with these tags did to the row that is shown for it."""
+        return change_report(self.dataset, tags, _shown)
+
+    def obsolete_folders(self) -> list[str]:
+        earlier = range(self.layout) if self.dataset.commits() else ()
+        layouts = [name for number in earlier if self._has(name := f"layout-{number}")]
+        return [f"{self.path}/{name}" for name in layouts] + super().obsolete_folders()
 
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Take in one batch of the service log, keeping only what can bear on a vote."""
@@ -64,72 +104,97 @@ class FeedbackStore(StreamJob):
     def add_records(self, records: DataFrame, tag: str) -> None:
         """Take in one batch of the flat log."""
         if not self.dataset.commits():
-            self.dataset.append(self._start_over(records, tag), tag)
+            self.dataset.append(_by_day(self._start_over(records, tag)), tag)
         elif not self.dataset.has(tag):
-            self.records.append(_with_slot(records), tag)
+            self.records.append(_by_day(_with_slot(records)), tag)
             new = self._pending(self.records)
-            self.starts.append(self._earlier_starts(new), tag)
-            self._revise(materialize(self._touched_votes(new)), tag)
+            self.starts.append(_by_day(self._earlier_starts(new)), tag)
+            moved = self._pending(self.starts)
+            self.days.append(_day_entries(new, moved), tag)
+            history = self.records.read()
+            self._revise(materialize(self._touched_votes(new, moved, history)), history, tag)
 
     def catch_up(self, raw: RawTable) -> list[str]:
-        """Take in what the raw table has gained, and return the tags of the dataset's writes."""
+        """Take in what the raw table has gained, and return the tags of the dataset's writes.
+
+        A load that finishes meanwhile is left for the next call.
+        """
+        raw = raw.snapshot()
         loads = raw.tags_new_to(self.dataset)
         tag = loads[-1] if loads else ORIGIN_TAG
         if not self.dataset.commits():
-            self.add_records(_parse(raw.read()), tag)
+            self.add_records(self._parse(raw.read()), tag)
         elif not loads:
             return []
         elif raw.removed(*loads).isEmpty():
-            self.add_records(_parse(raw.added(*raw.tags_new_to(self.records))), tag)
+            self.add_records(self._parse(raw.added(*raw.tags_new_to(self.records))), tag)
         else:
             # A repair has deleted lines, and records cannot be taken back piecemeal.
-            self.dataset.merge(self._start_over(_parse(raw.read()), tag), self.read(), tag)
+            rebuilt = self._start_over(self._parse(raw.read()), tag)
+            self.dataset.merge(rebuilt, self.dataset.read(), tag)
         return [tag]
 
+    def _has(self, name: str) -> bool:
+        return Folder(self.dataset.spark, self.path).has(name)
+
+    def _parse(self, raw: DataFrame) -> DataFrame:
+        return log_records(use_all_cores(raw, "doc_id"), paths=self.paths)
+
     def _start_over(self, records: DataFrame, tag: str) -> DataFrame:
         """Put these records in place of all earlier ones, and return their dataset."""
-        self.records.replace(_with_slot(records), tag)
+        self.records.replace(_by_day(_with_slot(records)), tag)
         known = self.records.read()
-        self.starts.replace(family_starts(known), tag)
-        votes = classified_votes(known)
-        timed = with_request_time(distinct_votes(votes), self.starts.read())
-        matches = latest_sql(votes, sql_messages(known), self.lookback)
-        return dataset_rows(latest_per_feedback(timed, matches))
+        self.starts.replace(_by_day(_dated_starts(known)), tag)
+        starts = self.starts.read()
+        self.days.replace(_day_entries(known, starts), tag)
+        timed = with_request_time(distinct_votes(classified_votes(known)), starts.drop("day"))
+        return self._winners(timed, sql_messages(known))
 
     def _pending(self, table: StoredTable) -> DataFrame:
         """What the table has gained since the dataset's last write, failed attempts included."""
         return table.added(*table.tags_new_to(self.dataset))
 
+    def _lookup(self, role: str, rows: DataFrame, name: str) -> Restriction:
+        """Keep a table's rows that share the id ``name`` with ``rows``, opening only their days."""
+        entries = self.days.read().where(F.col("role") == role)
+        found = key_filter(rows.select(F.xxhash64(name).alias("id_hash")))(entries)
+        days = [day for (day,) in found.select("day").distinct().collect()]
+        restrict = key_filter(rows.select(name))
+        return lambda table: restrict(table.where(F.col("day").isin(days)))
+
     def _earlier_starts(self, new: DataFrame) -> DataFrame:
         """The families to which the new records give their first or an earlier start."""
-        timed = new.where(present("ecid", "event_time"))
-        seen = family_starts(timed)
-        known = self.starts.read(restriction(timed.select(family("ecid").alias("family"))))
+        seen = _dated_starts(new)
+        families = new.where(present("ecid", "event_time")).select(family("ecid").alias("family"))
+        known = self.starts.read(self._lookup("start", families, "family"))
         as_early = (known.family == seen.family) & (known.request_time <= seen.request_time)
         return seen.join(known, as_early, "left_anti")
 
-    def _touched_votes(self, new: DataFrame) -> DataFrame:
+    def _touched_votes(self, new: DataFrame, moved: DataFrame, history: DataFrame) -> DataFrame:
         """New votes, votes whose family now starts earlier, and votes that follow new SQL."""
-        votes, moved = classified_votes(self.records.read()), self._pending(self.starts)
-        slots = nearby_slots(sql_messages(new), "sql_time", after=self.lookback)
-        moved_votes = keys_first(restriction(moved.select("family")))(_by_parent(votes))
-        touched = classified_votes(new).unionByName(restriction(slots)(votes))
+        votes = classified_votes(history)
+        after_sql = _in_slots(nearby_slots(sql_messages(new), "sql_time", after=self.lookback))
+        moved_votes = self._lookup("parent", moved, "family")(_by_parent(votes))
+        touched = classified_votes(new).unionByName(after_sql(votes))
         return distinct_votes(touched.unionByName(moved_votes.drop("family")))
 
-    def _revise(self, votes: DataFrame, tag: str) -> None:
-        starts = self.starts.read(restriction(_by_parent(votes).select("family")))
+    def _revise(self, votes: DataFrame, history: DataFrame, tag: str) -> None:
+        starts = self.starts.read(self._lookup("start", _by_parent(votes), "family"))
         earliest = starts.groupBy("family").agg(F.min("request_time").alias("request_time"))
-        held = self.dataset.read(keys_first(restriction(votes.select("feedback_ecid"))))
+        held = self.dataset.read(self._lookup("vote", votes, "feedback_ecid"))
         contenders = materialize(
             with_request_time(votes, earliest).unionByName(
                 held.withColumn("is_holder", F.lit(True)), allowMissingColumns=True
             )
         )
         holders = contenders.where("is_holder").select(*held.columns)
-        before_vote = restriction(nearby_slots(contenders, "feedback_time", before=self.lookback))
-        lines = sql_messages(self.records.read(before_vote))
-        winners = latest_per_feedback(contenders, latest_sql(contenders, lines, self.lookback))
-        self.dataset.merge(dataset_rows(winners), holders, tag)
+        before_vote = _in_slots(nearby_slots(contenders, "feedback_time", before=self.lookback))
+        winners = self._winners(contenders, sql_messages(before_vote(history)))
+        self.dataset.merge(winners, holders, tag)
+
+    def _winners(self, timed_votes: DataFrame, lines: DataFrame) -> DataFrame:
+        rows = dataset_rows(latest_per_feedback(timed_votes, lines, self.lookback))
+        return rows.withColumn("day", _vote_day())
 
 
 def refresh_feedback(raw: RawTable, store: FeedbackStore) -> list[str]:
@@ -139,17 +204,82 @@ def refresh_feedback(raw: RawTable, store: FeedbackStore) -> list[str]:
     the views read stored columns. A view keeps its file listing, so they are registered afresh.
     """
     tags = store.catch_up(raw)
-    register_views(store.records.read().drop("slot"), store.read())
+    store.register_views()
     return tags
 
 
-def _parse(raw: DataFrame) -> DataFrame:
-    return log_records(use_all_cores(raw, "doc_id"))
+def refresh_continuously(
+    raw: RawTable, store: FeedbackStore, every: timedelta = EVERY_MINUTE
+) -> StreamingQuery:
+    """Publish the datasets now, and again whenever a look finds that a load has finished."""
+
+    def refresh() -> None:
+        if store.catch_up(raw):
+            store.register_views()
+
+    refresh_feedback(raw, store)
+    return start_repeating(raw.spark, refresh, store.path, every)
+
+
+def _settle_layout(layouts: Folder, paths: Mapping[str, str]) -> tuple[int, dict[str, str]]:
+    """The number and the record paths of the layout in force, after recording any change."""
+    if unknown := sorted(paths.keys() - RECORD_PATHS.keys()):
+        raise ValueError(f"the flat log has no column {', '.join(unknown)}")
+    changes = layouts.names()
+    current = json.loads(layouts.read_text(changes[-1])) if changes else RECORD_PATHS
+    wanted = {**current, **paths}
+    if wanted == current:
+        return len(changes), wanted
+    layouts.write_text(f"{len(changes) + 1:06d}.json", json.dumps(wanted))
+    return len(changes) + 1, wanted
+
+
+def _day(time: ColumnOrName) -> Column:
+    return F.coalesce(time_slot(time, DAY), F.lit(UNDATED))
+
+
+def _vote_day() -> Column:
+    """The one row for votes without an id changes in most batches, so it has a fixed place."""
+    return F.when(present("feedback_ecid"), _day("feedback_time")).otherwise(UNDATED)
+
+
+def _day_entries(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """On which days a family has a ``start``, is a vote's ``parent``, and a ``vote`` id may be."""
+
+    def entries(rows: DataFrame, role: str, identifier: ColumnOrName, day: Column) -> DataFrame:
+        id_hash = F.xxhash64(identifier).alias("id_hash")
+        return rows.select(id_hash, day.alias("day"), F.lit(role).alias("role"))
+
+    votes = classified_votes(records)
+    return (
+        entries(starts, "start", "family", F.col("day"))
+        .union(entries(votes, "parent", family("parent_ecid"), F.col("day")))
+        .union(entries(votes, "vote", "feedback_ecid", _vote_day()))
+        .hint("rebalance", "role")
+    )
+
+
+def _in_slots(slots: DataFrame) -> Restriction:
+    return key_filter(slots.withColumn("day", F.expr(f"slot div {DAY // SLOT}")), prune_by="day")
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Give a small day one file, and cut a large day into files of even size."""
+    return rows.hint("rebalance", "day")
 
 
 def _with_slot(records: DataFrame) -> DataFrame:
-    return records.withColumn("slot", time_slot("event_time", SLOT))
+    return records.withColumns({"slot": time_slot("event_time", SLOT), "day": _day("event_time")})
+
+
+def _dated_starts(records: DataFrame) -> DataFrame:
+    starts = family_starts(records.where(present("event_time")))
+    return starts.withColumn("day", _day("request_time"))
 
 
 def _by_parent(votes: DataFrame) -> DataFrame:
     return votes.withColumn("family", family("parent_ecid"))
+
+
+def _shown(rows: DataFrame) -> DataFrame:
+    return cut_lsql(rows.drop("day"))

@@ -9,24 +9,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from votetrail.plans.datasets import log_records, register_views
 from votetrail.plans.health import install_report
-from votetrail.sources.bucket import Bucket, many_small_files, object_lines
+from votetrail.sources.bucket import Bucket
+from votetrail.sources.filesystem import Folder
 from votetrail.sources.inputs import use_all_cores
 from votetrail.sources.raw_table import RawTable
-from votetrail.sources.scratch import materialize
-from votetrail.streaming.runner import EVERY_MINUTE, running_job, start_job
+from votetrail.sources.scratch import materialize, scratch_scope
+from votetrail.streaming.runner import EVERY_MINUTE, running_job, start_repeating
 
 
 def ingest_once(bucket: Bucket, raw: RawTable) -> None:
     """Land the files that have not been landed yet. The first call is the backfill."""
-    with many_small_files(raw.spark):
-        start_job(object_lines(bucket.watch()), raw.land, raw.path, every=None).awaitTermination()
+    Folder(raw.spark, raw.path).create()
+    with scratch_scope():
+        raw.load_new_files(bucket)
 
 
 def ingest_continuously(
     bucket: Bucket, raw: RawTable, every: timedelta = EVERY_MINUTE
 ) -> StreamingQuery:
     """Start the standing load in place of any running one. Progress is shared with single loads."""
-    return start_job(object_lines(bucket.watch()), raw.land, raw.path, every)
+    return start_repeating(raw.spark, lambda: ingest_once(bucket, raw), raw.path, every)
 
 
 def is_ingesting(raw: RawTable) -> bool:
@@ -43,5 +45,10 @@ def install(bucket: Bucket, raw: RawTable, as_of: Column) -> DataFrame:
     """Backfill, publish the datasets, and report on their health at ``as_of``. Safe to repeat."""
     ingest_once(bucket, raw)
     publish_datasets(raw)
+    return verify_datasets(raw, as_of)
+
+
+def verify_datasets(raw: RawTable, as_of: Column) -> DataFrame:
+    """The health of the raw table and of the datasets that are published by name."""
     named = raw.spark.table
     return install_report(raw.read(), named("log_details"), named("feedback_with_lsql"), as_of)

@@ -1,18 +1,19 @@
-"""Recomputing just the part of a derived table that a batch touches."""
+"""Recomputing just the part of a derived table that a batch touches, and telling what changed."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from votetrail.functions.columns import present
 from votetrail.functions.times import interval, time_slot
 from votetrail.operators.asof import SLOT
-from votetrail.operators.joins import Restriction, key_filter
-from votetrail.sources.table import StoredTable, everything
+from votetrail.operators.joins import Restriction, join_on, key_filter
+from votetrail.sources.scratch import materialize
+from votetrail.sources.table import StoredTable, everything, net_change
 
 
 def nearby_slots(
@@ -43,3 +44,24 @@ def restate(
     elif not table.has(tag):
         restrict = restriction(touched)
         table.merge(compute(restrict), table.read(restrict), tag)
+
+
+def change_report(
+    table: StoredTable, tags: Sequence[str], shown: Callable[[DataFrame], DataFrame] = everything
+) -> DataFrame:
+    """Each row, as it is ``shown``, with its ``change_kind`` across the latest writes.
+
+    The kind is ``inserted``, ``updated`` or ``same`` for a current row, and ``deleted`` for a row
+    that the writes with these tags took out.
+    """
+    kind = (
+        F.when(F.count("*").over(Window.partitionBy(*table.key)) == 2, "updated")
+        .when(F.col("change") == "added", "inserted")
+        .otherwise("deleted")
+    )
+    net = net_change(shown(table.added(*tags)), shown(table.removed(*tags)))
+    net = net.withColumn("change_kind", kind)
+    changes = net.where("change = 'added' OR change_kind = 'deleted'")
+    changes = materialize(changes.drop("change"))
+    untouched = join_on(shown(table.read()), changes.select(*table.key), table.key, "left_anti")
+    return untouched.withColumn("change_kind", F.lit("same")).unionByName(changes)

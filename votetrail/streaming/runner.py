@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from votetrail.session import default_settings, is_local
 from votetrail.sources.scratch import scratch_scope
+from votetrail.sources.table import StoredTable
 
 EVERY_MINUTE = timedelta(minutes=1)
 MIN_CLUSTER_PARTITIONS = 200
+POLL_SECONDS = 0.1
 
 # State is never evicted, so it belongs on disk, and a checkpoint should hold only what changed.
 _STATE_ON_DISK = {
@@ -61,6 +63,22 @@ def start_job(
         return writer.start()
 
 
+def start_repeating(
+    spark: SparkSession, step: Callable[[], object], path: str, every: timedelta
+) -> StreamingQuery:
+    """Run a step that keeps its own progress at each interval, in place of any job on ``path``."""
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return start_job(ticks.load(), lambda *_: step(), path, every)
+
+
+def await_next_run(job: StreamingQuery) -> None:
+    """Wait until a repeating job has finished a run that began after this call."""
+    now = datetime.now(timezone.utc).isoformat(timespec="milliseconds").replace("+00:00", "Z")
+    while not (progress := job.lastProgress) or progress["timestamp"] <= now:
+        if job.awaitTermination(POLL_SECONDS):
+            raise RuntimeError(f"{job.name} has stopped")
+
+
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """State keeps the partitions of its first start, so on a cluster it is given room to grow."""
     cores = spark.sparkContext.defaultParallelism
@@ -93,3 +111,15 @@ class StreamJob(ABC):
     def run_once(self, stream: DataFrame) -> None:
         """Work off everything that has arrived since the last run."""
         start_job(self.prepare(stream), self.apply, self.path, every=None).awaitTermination()
+
+    def compact(self) -> None:
+        """Merge the small writes of the job's tables. Call it while the job is not running."""
+        for table in self._tables():
+            table.compact()
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that the job no longer needs once it has caught up."""
+        return [folder for table in self._tables() for folder in table.obsolete_folders()]
+
+    def _tables(self) -> list[StoredTable]:
+        return [member for member in vars(self).values() if isinstance(member, StoredTable)]
