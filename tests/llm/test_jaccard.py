@@ -12,7 +12,8 @@ from votetrail.llm import jaccard, jobs
 
 def shingles(text, n_words):
     words = (text or "").encode().lower().split()
-    return {tuple(words[at : at + n_words]) for at in range(max(len(words) - n_words + 1, 1))} - {()}
+    starts = range(max(len(words) - n_words + 1, 1))
+    return {tuple(words[at : at + n_words]) for at in starts} - {()}
 
 
 def links_among(sets, percent):

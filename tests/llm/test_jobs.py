@@ -11,7 +11,7 @@ from tests.compare import assert_matches_sql
 from votetrail.llm import jobs, plain_sql
 
 TABLES = ("documents", "labels", "embeddings")
-JOBS = [job for _, job in inspect.getmembers(jobs, inspect.isfunction) if inspect.getmodule(job) is jobs]
+JOBS = [job for job in vars(jobs).values() if inspect.getmodule(job) is jobs]
 
 
 @pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run])
@@ -24,7 +24,10 @@ def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, job):
 
 @pytest.mark.parametrize(
     ("job", "statement"),
-    [(jobs.nearest_vectors, plain_sql.NEAREST_VECTORS), (jobs.rule_verdicts, plain_sql.RULE_VERDICTS)],
+    [
+        (jobs.nearest_vectors, plain_sql.NEAREST_VECTORS),
+        (jobs.rule_verdicts, plain_sql.RULE_VERDICTS),
+    ],
     ids=["nearest_vectors", "rule_verdicts"],
 )
 def test_job_matches_plain_sql(spark, sample_dir, job, statement):

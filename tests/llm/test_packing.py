@@ -47,7 +47,13 @@ def test_patterns_find_the_packing_that_greed_misses():
 
 @pytest.mark.parametrize(
     "counts",
-    [{}, {1: 10**10}, {4096: 3, 4095: 2, 1: 1}, {2049: 5, 2048: 5}, dict.fromkeys(range(1, 4097), 7)],
+    [
+        {},
+        {1: 10**10},
+        {4096: 3, 4095: 2, 1: 1},
+        {2049: 5, 2048: 5},
+        dict.fromkeys(range(1, 4097), 7),
+    ],
 )
 def test_a_plan_has_a_place_for_every_piece(counts):
     histogram = np.zeros(4097, np.int64)

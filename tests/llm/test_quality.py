@@ -106,7 +106,8 @@ def test_each_language_has_its_own_threshold(spark):
 
 def test_without_trusted_text_everything_is_kept(spark):
     verdicts = classify_quality(documents(spark, odd_rows()), documents(spark, [])).collect()
-    assert {(round(row.perplexity), row.threshold, row.kept) for row in verdicts} == {(256, None, True)}
+    outcomes = {(round(row.perplexity), row.threshold, row.kept) for row in verdicts}
+    assert outcomes == {(256, None, True)}
 
 
 def test_the_sample_corpus_is_judged_as_it_is_labelled(spark, sample_dir):

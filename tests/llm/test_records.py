@@ -38,7 +38,7 @@ def test_odd_documents_are_framed_in_id_order_and_read_in_any(spark, tmp_path, o
     rows = odd_rows()
     write(spark, rows[::-1], tmp_path)
     read = sorted(records.read_records(spark, str(tmp_path)).collect(), key=lambda row: row.start)
-    expected = [(doc_id, id_bytes([*library_ids(BYTE_TOKENIZER, text), 0])) for doc_id, text in rows]
+    expected = [(key, id_bytes([*library_ids(BYTE_TOKENIZER, text), 0])) for key, text in rows]
     assert_rows([(row.doc_id, row.ids) for row in read], expected)
     assert [row.start for row in read] == [0, *accumulate(len(row.ids) // 4 for row in read[:-1])]
 
@@ -48,7 +48,8 @@ def test_odd_documents_are_framed_in_id_order_and_read_in_any(spark, tmp_path, o
     named = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
     assert len(files) > 8 and in_files == [row.doc_id for row in read] == [None, None, *named]
 
-    first, again, other = (records.read_records(spark, str(tmp_path), n).collect() for n in (1, 1, 2))
+    shuffled = (records.read_records(spark, str(tmp_path), seed) for seed in (1, 1, 2))
+    first, again, other = (each.collect() for each in shuffled)
     assert first == again != other and sorted(first, key=lambda row: row.start) == read
 
 

@@ -89,11 +89,12 @@ def test_held_out_labels_are_predicted_and_never_read(spark, sample_dir, tmp_pat
     scored = {row.doc_id: row for row in jobs.toxicity_scores(spark, sample_dir).collect()}
     assert all(row.held_out == (zlib.crc32(b"%d" % key) % 5 == 0) for key, row in scored.items())
     labels = dict(stored_rows(sample_dir, "labels", "doc_id", "toxic"))
-    right = [scored[key].predicted == toxic for key, toxic in labels.items() if scored[key].held_out]
+    right = [scored[key].predicted == labels[key] for key in labels if scored[key].held_out]
     assert sum(right) >= 0.96 * len(right)
 
     flipped = [toxic ^ scored[key].held_out for key, toxic in labels.items()]
-    pq.write_table(pa.table({"doc_id": list(labels), "toxic": flipped}), tmp_path / "labels.parquet")
+    relabelled = pa.table({"doc_id": list(labels), "toxic": flipped})
+    pq.write_table(relabelled, tmp_path / "labels.parquet")
     shutil.copyfile(f"{sample_dir}/documents.parquet", tmp_path / "documents.parquet")
     for row in jobs.toxicity_scores(spark, str(tmp_path)).collect():
         assert row.score == pytest.approx(scored[row.doc_id].score, abs=1e-6)

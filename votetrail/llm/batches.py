@@ -35,7 +35,7 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) ->
     return built
 
 
-def bounded(batches: Batches, column: str, max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+def bounded(batches: Batches, column: str, max_bytes: int = BATCH_BYTES) -> Batches:
     """The same rows in slices that hold at most ``max_bytes`` of a column, plus one row."""
     for batch in batches:
         _, offsets = byte_view(batch[column])
@@ -60,7 +60,8 @@ def byte_view(array: pa.Array) -> Ragged:
 def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary column whose rows hold the raw bytes of their values."""
     bounds = pa.array(offsets * values.itemsize).cast(pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+    buffers = [None, bounds, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def list_view(array: pa.Array) -> Ragged:

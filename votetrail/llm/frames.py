@@ -24,12 +24,12 @@ def doc_id() -> Column:
 
 
 def text_hash() -> Column:
-    """What tells apart different texts under one ``doc_id``, when a verdict is traced to its row."""
+    """Tells apart different texts under one ``doc_id``, when a verdict is traced to its row."""
     return F.xxhash64(whole_text()).alias("text_hash")
 
 
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``doc_id`` and :func:`text_hash` are among ``keys``."""
+    """The rows of ``docs``, unchanged, whose ``doc_id`` and :func:`text_hash` are in ``keys``."""
     restrict = key_filter(materialize(keys.select("doc_id", "text_hash")))
     return restrict(docs.select(doc_id(), text_hash(), F.struct("*").alias("row"))).select("row.*")
 
@@ -65,7 +65,7 @@ def frequent(counts: DataFrame, count: str, max_rows: int) -> Column:
 
 
 def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows, chosen by the hash of a unique ``key`` and so alike in each run."""
+    """At most ``max_rows`` rows, chosen repeatably by the hash of a unique ``key``."""
     rows, seen = materialize_measured(rows, n=F.count("*"))
     draw = F.xxhash64(key)
     thinned = rows.where(F.pmod(draw, F.lit(max(1, seen["n"] // (2 * max_rows)))) == 0)

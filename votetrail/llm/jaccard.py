@@ -50,9 +50,9 @@ def similar_groups(
     """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``text_hash`` and ``leads``.
 
     Two documents link if they share at least ``percent`` of the union of their shingles.
-    ``component_id`` is the smallest id that links reach, and ``leads`` marks the one id and text that
-    stand for the component. A text that is null or has no words links with nothing. Rows with a
-    repeated id are documents of their own; a null id leads only where there is no other. Other
+    ``component_id`` is the smallest id that links reach, and ``leads`` marks the one id and text
+    that stand for the component. A text that is null or has no words links with nothing. Rows with
+    a repeated id are documents of their own; a null id leads only where there is no other. Other
     columns are ignored.
     """
     members, sets = _nodes(docs, n_words, percent)
@@ -122,7 +122,8 @@ def _nodes(docs: DataFrame, n_words: int, percent: int) -> tuple[DataFrame, Data
         .select("node", "digest")
         .distinct()
     )
-    once = key_filter(exposed.select("digest"))(texts).groupBy("digest").agg(F.expr("first(text) text"))
+    wanted = key_filter(exposed.select("digest"))(texts)
+    once = wanted.groupBy("digest").agg(F.first("text").alias("text"))
     shingle = partial(_shingle, n_words=n_words)
     sets = once.join(exposed, "digest").mapInArrow(shingle, "node bigint, shingles array<bigint>")
     sets = materialize(sets.withColumn("size", F.size("shingles").cast("bigint")))
@@ -143,7 +144,8 @@ def _index_and_probes(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFra
     # A segment less one shingle is only ever compared with whole segments.
     whole = materialize(entries(deleted=False))
     known = whole.select("signature").distinct().hint("shuffle_hash")
-    index = whole.unionByName(materialize(join_on(entries(True), known, ["signature"], "left_semi")))
+    neighbours = join_on(entries(deleted=True), known, ["signature"], "left_semi")
+    index = whole.unionByName(materialize(neighbours))
 
     lengths = index.groupBy("signature").agg(
         F.count_if(~F.col("deleted")).alias("n_whole"), F.count_if("deleted").alias("n_deleted")
@@ -264,7 +266,7 @@ def _shingle(batches: Batches, n_words: int) -> Iterator[pa.RecordBatch]:
 
 
 def _entries(batches: Batches, percent: int, deleted: bool) -> Iterator[pa.RecordBatch]:
-    """A row per segment, or per shingle if ``deleted``. Only a node's own band names ``segment``."""
+    """A row per segment, or per shingle if ``deleted``. ``segment`` is null in a visited band."""
     for batch in batches:
         for first, last in spans(list_view(batch["shingles"])[1], 1 << 19):
             some = batch.slice(first, last - first)

@@ -131,5 +131,6 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sharded = sharding.assign_shards(rows, rows["size"], rows["digest"], rows["doc_id"], N_SHARDS)
     return sharded.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        *("doc_id", "size", "text_crc32"),
+        *("'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"),
     )

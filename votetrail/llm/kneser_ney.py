@@ -31,7 +31,6 @@ from votetrail.llm.batches import (
     row_sums,
 )
 from votetrail.llm.frames import frequent, whole_text
-from votetrail.operators.joins import join_on
 from votetrail.sources.scratch import materialize, materialize_measured
 
 ORDER = 5
@@ -51,7 +50,7 @@ _COST_PER_NAT = 1 << 24
 
 @dataclass(frozen=True)
 class Model:
-    """Per ``gram`` of any order: its ``discounted`` probability, and as a context its ``backoff``."""
+    """Per ``gram`` of any order: its ``discounted`` probability and its ``backoff`` as context."""
 
     order: int
     table: DataFrame
@@ -190,7 +189,7 @@ def _suffix(gram: Column, length: int) -> Column:
 
 
 def _costs(counts: DataFrame, model: Model) -> DataFrame:
-    """Add the ``cost`` of each n-gram's last symbol after the others: its negative log-probability."""
+    """Add each n-gram's ``cost``: minus the log-probability of its last symbol after the others."""
     lengths = range(1, model.order + 1)
     suffixes = [_suffix(F.col("gram"), length) for length in lengths]
     keys = [key for suffix in suffixes for key in (suffix, F.shiftright(suffix, 8))]

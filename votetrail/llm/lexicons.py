@@ -40,7 +40,7 @@ class Hits(NamedTuple):
 
 
 class Words:
-    """The lower-cased words of some texts. Each ends in a space, so a stem can mean a whole word."""
+    """The lower-cased words of some texts. Each ends in a space, so a stem can be a whole word."""
 
     def __init__(self, texts: pa.Array):
         data, offsets = byte_view(texts)
@@ -104,7 +104,7 @@ def mine_stems(examples: DataFrame, max_stems: int) -> list[str]:
 
 
 def _stem_evidence(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Per stem, its different words in each text, a few at most. The empty stem counts all words."""
+    """Per stem, up to a few different words in each text. The empty stem counts all words."""
     for batch in bounded(batches, "text"):
         words, labels = Words(batch["text"]), batch["label"].to_numpy().astype(float)
         uses = np.sort(owners(words.offsets) << 32 | words.codes)

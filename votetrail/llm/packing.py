@@ -57,7 +57,7 @@ def pack_pieces(
 ) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
-    ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Its other columns
+    ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Other columns
     are kept, except any of the two new names. Only the histogram of lengths reaches the planner.
     The n-th piece of a length then takes the plan's n-th place of that length, so ties are settled
     by id and not by partitioning. No pieces give no rows.
@@ -100,7 +100,7 @@ def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
 
 
 def _places(spark: SparkSession, layouts: list[Layout]) -> DataFrame:
-    """One row for each run of a layout: the ranks of its length that it takes, and where they go."""
+    """A row for each run of a layout: the ranks of its length that it takes, and where they go."""
     rows, taken, sequence = [], {}, 0
     for runs, repeats in layouts:
         offset = 0

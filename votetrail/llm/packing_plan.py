@@ -114,7 +114,7 @@ def _partitions(total: int, largest: int, parts: int) -> Iterator[tuple[int, ...
 
 
 def _draw_lengths(slots: list[np.ndarray], repeats: int, left: np.ndarray) -> Iterator[Layout]:
-    """Fill up to ``repeats`` sequences from the lengths of each slot, and take them off ``left``."""
+    """Fill up to ``repeats`` sequences from each slot's lengths, and take those off ``left``."""
     while repeats and (runs := _exact_fill(slots, left)):
         used = min(repeats, *(int(left[length]) // times for length, times in runs.items()))
         for length, times in runs.items():

@@ -7,7 +7,8 @@ WITH vectors AS (
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scores AS (
     SELECT asking.vec_id AS query_id, other.vec_id,
-           coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(asking.vector, other.vector)]), 0) AS score
+           coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(asking.vector, other.vector)]), 0)
+               AS score
     FROM vectors asking JOIN vectors other ON asking.vec_id != other.vec_id
     WHERE asking.vec_id % 100 = 0
 )
@@ -21,7 +22,7 @@ RULE_VERDICTS = r"""
 WITH split AS MATERIALIZED (
     SELECT row_number() OVER () AS serial, doc_id, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           [x FOR x IN string_split(body, chr(10)) IF regexp_matches(x, '[^\x20\x09-\x0D]')] AS lines
+           [x FOR x IN split(body, chr(10)) IF regexp_matches(x, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), windows AS (
     SELECT serial, place, [word, lead(word) OVER onward, lead(word, 2) OVER onward] AS three

@@ -24,12 +24,13 @@ def classify_quality(
     percentile: int = PERCENTILE,
     margin: float = MARGIN,
 ) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``text_hash``, ``lang``, ``perplexity``, ``threshold``, ``kept``.
+    """Each row of ``docs`` with its ``perplexity``, its ``threshold`` and whether it is ``kept``.
 
-    Both inputs have ``doc_id``, ``text`` and ``lang``; other columns are ignored. Every trusted text
-    is used: three in four train the model, and the fourth shows how unseen good text scores. A
-    language's threshold is ``margin`` times the exact ``percentile`` of those scores. It does not
-    depend on ``docs``, so a clean corpus does not lose a fixed share.
+    Both inputs have ``doc_id``, ``text`` and ``lang``; other columns are ignored, and the text is
+    returned as its ``text_hash``. Every trusted text is used: three in four train the model, and
+    the fourth shows how unseen good text scores. A language's threshold is ``margin`` times the
+    exact ``percentile`` of those scores. It does not depend on ``docs``, so a clean corpus does not
+    lose a fixed share.
 
     A null language, or one with too few trusted texts, takes the threshold of all languages
     together. If there is none, it is null and everything is kept. A null text scores as the empty

@@ -121,7 +121,8 @@ def ablate(
     The ledger is first reduced to its distinct bit patterns. An empty one gives no rows.
     """
     failures = F.col("failures")
-    patterns = ledger.groupBy(failures).agg(F.count("*").alias("n"), F.sum("n_words").alias("words"))
+    totals = (F.count("*").alias("n"), F.sum("n_words").alias("words"))
+    patterns = ledger.groupBy(failures).agg(*totals)
     cases = [
         F.struct(
             F.lit(policy.version).alias("policy_version"),

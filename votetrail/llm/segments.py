@@ -53,7 +53,7 @@ def shingle_sets(texts: pa.Array, n_words: int) -> Ragged:
 
 
 def band_visits(shingles: np.ndarray, offsets: np.ndarray, percent: int) -> Iterator[Visit]:
-    """The non-empty sets in their own bands, then those that visit the next lower band, and so on."""
+    """The non-empty sets in their own bands, then those that visit the band below, and so on."""
     sizes = np.diff(offsets)
     bands, lowest = _band(sizes), _band(-(-sizes * percent // 100))
     while (present := (sizes > 0) & (bands >= lowest)).any():
@@ -121,7 +121,8 @@ def verify_tile(matches: pa.Table, sets: pa.Table, percent: int, every_link: boo
     shingles, offsets = list_view(sets["shingles"])
     sizes, bits = np.diff(offsets), _bit_sets(shingles, offsets)
     candidates = np.zeros((len(nodes), len(nodes)), bool)
-    for probing, indexed in zip(*(_places(nodes, matches[side]) for side in ("probing", "indexed"))):
+    sides = (_places(nodes, matches[side]) for side in ("probing", "indexed"))
+    for probing, indexed in zip(*sides):
         candidates[np.ix_(probing, indexed)] = True
     candidates = np.triu(candidates | candidates.T, 1)
 

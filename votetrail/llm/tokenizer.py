@@ -55,7 +55,7 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 
 def is_wordwise(definition: str) -> bool:
-    """Whether encoding the words of :func:`split_words` one by one is known to give a text's ids."""
+    """Whether a text's ids are known to be those of its :func:`split_words`, one after another."""
     settings = json.loads(definition)
     normalizer, splitter = settings["normalizer"], settings["pre_tokenizer"] or {}
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []

@@ -93,7 +93,8 @@ def top_k_inner_products(
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
     whole = typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)").distinct()
-    return whole.withColumn("norm", F.expr("sqrt(aggregate(vector, 0D, (s, x) -> s + double(x) * x))"))
+    squares = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
+    return whole.withColumn("norm", F.sqrt(squares))
 
 
 def _singular_basis(rows: DataFrame, width: int) -> tuple[np.ndarray, int]:
@@ -162,7 +163,7 @@ class _Block:
 
 
 def _search(queries: _Block, candidates: _Block, floors: np.ndarray, k: int) -> pa.Table:
-    """Each query's ``k`` best candidates that reach its floor. ``floors`` rise as they are found."""
+    """Each query's ``k`` best candidates that reach its floor, which rises as they are found."""
     best = np.empty((3, 0), np.int64)
     order = np.argsort(-candidates.norms)
     for first in range(0, len(order), CANDIDATES_PER_STEP):

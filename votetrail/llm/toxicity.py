@@ -54,7 +54,7 @@ class ToxicityModel:
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, max_docs: int = MAX_LABELLED_DOCS
 ) -> DataFrame:
-    """``text`` and ``label`` for a sample of at most ``max_docs`` of the ids with a ``toxic`` label.
+    """``text`` and ``label`` for a sample of at most ``max_docs`` ids with a ``toxic`` label.
 
     Null ids and labels are passed over, and an id that is labelled both ways counts as toxic.
     """
@@ -96,7 +96,7 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row: ``doc_id``, ``text_hash``, a ``score`` from 0 to 1, and ``predicted``: 1 from 0.5 on.
+    """Per row: ``doc_id``, ``text_hash``, a ``score`` from 0 to 1 and ``predicted``, 1 from 0.5 on.
 
     The score depends on the whole text and on nothing else. A null text scores as the empty one.
     Rows with a null or repeated id each get their own score. Other columns are ignored.

@@ -1,4 +1,4 @@
-"""Cheap, noisy signs of a toxic text. None is trusted: the label model learns what each is worth."""
+"""Cheap, noisy signs of a toxic text. The label model learns what each of them is worth."""
 
 from __future__ import annotations
 
