@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
@@ -37,9 +39,7 @@ from votetrail.sources.scratch import materialize
 MAX_COMMON_WORDS = 500_000
 MAX_COMMON_WORD_BYTES = 32
 DRAFT_BATCH_BYTES = 1 << 20
-
-# Stands in a document's draft for the ids of a word that is not common.
-_GAP = np.array([0xFFFFFFFF], ID_TYPE)
+IDS_PER_ROW = 16
 
 
 def encode(
@@ -48,8 +48,9 @@ def encode(
     """The tokenizer's ``ids`` for each row, also as ``id_bytes`` (little-endian, 32 bits each).
 
     Each distinct word of the corpus is encoded once. Up to ``max_common_words`` short, frequent
-    ones are joined by broadcast, so the hot keys are never shuffled. All others are joined by
-    shuffle and put back in the order of their positions. The bound changes the cost only.
+    ones are broadcast, so the hot keys are never shuffled. A document travels as a *draft*: the
+    numbers of its common words, with gaps for the others. Those are joined with the word table and
+    fill the gaps in the order of their positions. The bound changes the cost only.
 
     A null or empty text has no ids. The strings of special tokens become those tokens; none is
     added. Rows with a null or repeated ``doc_id`` each get their own result. Other columns are
@@ -58,30 +59,26 @@ def encode(
     definition = read_definition(tokenizer_path)
     if not is_wordwise(definition):
         raise ValueError(f"tokens of {tokenizer_path} may span words")
-    split = docs.select(doc_id(), text_hash(), whole_text()).mapInArrow(
-        _split, "doc_id bigint, text_hash bigint, words array<string>"
-    )
-    words = split.select("doc_id", "text_hash", F.posexplode_outer("words").alias("pos", "word"))
-    table = materialize(_word_table(words, definition))
+    texts = docs.select(doc_id(), text_hash(), whole_text())
+    table = materialize(_word_table(texts, definition))
     short = table.where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
-    common = F.broadcast(short.where(frequent(short, "n", max_common_words)).drop("n"))
+    ranked = short.where(frequent(short, "n", max_common_words)).toArrow()
+    ranked = ranked.sort_by([("n", "descending"), ("word", "ascending")]).drop_columns("n")
+    common = docs.sparkSession.sparkContext.broadcast(ranked)
 
-    rare = words.where("word IS NOT NULL").join(common, "word", "left_anti")
+    key = "doc_id bigint, text_hash bigint"
+    rare = texts.mapInArrow(partial(_rare_words, common=common), f"{key}, pos bigint, word string")
     in_order = F.sort_array(F.collect_list(F.struct("pos", "ids")))
     fillings = (
         rare.distinct()
-        .join(table.drop("n"), "word")
+        .join(table, "word")
         .groupBy("doc_id", "text_hash")
         .agg(in_order["ids"].alias("fillings"))
     )
-    parts = words.join(common, "word", "left").select(
-        "pos",
-        F.struct("doc_id", "text_hash").alias("row"),
-        F.when(F.isnotnull("word"), F.coalesce("ids", F.lit(_GAP.tobytes()))).alias("part"),
-    )
-    drafts = _concatenate(parts, _compress).select("row.*", F.col("joined").alias("draft"))
+    drafts = texts.mapInArrow(partial(_drafts, common=common), f"{key}, draft binary")
     gapped = join_on(drafts, materialize(fillings), ["doc_id", "text_hash"], "left")
-    return gapped.mapInArrow(_fill_gaps, "doc_id bigint, ids array<int>, id_bytes binary")
+    schema = "doc_id bigint, ids array<int>, id_bytes binary"
+    return gapped.mapInArrow(partial(_fill_gaps, common=common), schema)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -91,38 +88,44 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     no UTF-8 become U+FFFD. Other columns are kept, except one called ``text``.
     """
     pieces = encoded.sparkSession.createDataFrame(_piece_table(read_definition(tokenizer_path)))
+    pieces = materialize(pieces)
     others = [encoded[at] for at, name in enumerate(encoded.columns) if name not in ("ids", "text")]
-    # The serial number makes Spark work out the struct once per row instead of once per id.
+    # The serial number makes Spark work out the struct once per row instead of once per run.
     row = F.struct(F.monotonically_increasing_id().alias("_decoding_serial"), *others)
-    ids = encoded.select(row.alias("row"), "ids").select(
-        "row", F.posexplode_outer("ids").alias("pos", "id")
-    )
-    spelled = _concatenate(ids.join(F.broadcast(pieces), "id", "left"), bytes)
+    starts = F.expr(f"sequence(0, greatest(size(ids) - 1, 0), {IDS_PER_ROW})")
+    runs = encoded.select(row.alias("row"), "ids").select("*", F.explode_outer(starts).alias("pos"))
+
+    # A row costs far more than a lookup, so each row carries a run of ids, joined one by one.
+    lanes = range(IDS_PER_ROW)
+    runs = runs.selectExpr("row", "pos", *(f"get(ids, pos + {n}) AS id_{n}" for n in lanes))
+    for n in lanes:
+        runs = runs.join(F.broadcast(pieces).toDF(f"id_{n}", f"piece_{n}"), f"id_{n}", "left")
+    part = F.concat(*(F.coalesce(f"piece_{n}", F.lit(b"")) for n in lanes))
+    spelled = _concatenate(runs.select(F.expr("IF(pos = 0, row, NULL) AS row"), part.alias("part")))
     text = F.make_valid_utf8(F.col("joined").cast("string"))
     return spelled.select("row.*", text.alias("text")).drop("_decoding_serial")
 
 
-def _split(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, "text", 2 << 20):
-        words = list_array(*split_words(batch["text"]))
-        yield batch.drop_columns("text").append_column("words", words)
-
-
-def _word_table(words: DataFrame, definition: str) -> DataFrame:
+def _word_table(texts: DataFrame, definition: str) -> DataFrame:
     """Each distinct ``word`` with its count ``n`` and its ``ids``."""
-    tokenizer = per_worker(words.sparkSession, load_tokenizer, definition)
+    tokenizer = per_worker(texts.sparkSession, load_tokenizer, definition)
 
     def encode_words(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "word", 1 << 20):
             distinct = batch["word"].to_numpy(zero_copy_only=False)
             yield batch.append_column("ids", encode_each(tokenizer(), distinct))
 
-    counts = words.where("word IS NOT NULL").groupBy("word").agg(F.count("*").alias("n"))
+    def split(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text"):
+            yield pa.record_batch({"words": list_array(*split_words(batch["text"]))})
+
+    words = texts.select("text").mapInArrow(split, "words array<string>")
+    counts = words.selectExpr("explode(words) AS word").groupBy("word").agg(F.count("*").alias("n"))
     return counts.mapInArrow(encode_words, "word string, n bigint, ids binary")
 
 
 def _piece_table(definition: str) -> pa.Table:
-    """Each ``id`` of a byte-level vocabulary with the bytes that it stands for, as ``part``."""
+    """Each ``id`` of a byte-level vocabulary with its ``piece``: the bytes that it stands for."""
     settings = json.loads(definition)
     if (settings["decoder"] or {}).get("type") != "ByteLevel":
         raise ValueError("only byte-level vocabularies can be decoded")
@@ -132,14 +135,13 @@ def _piece_table(definition: str) -> pa.Table:
     vocabulary = settings["model"]["vocab"].items()
     pieces = {id_: piece.translate(to_byte).encode("latin-1") for piece, id_ in vocabulary}
     pieces |= {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
-    return pa.table({"id": pa.array(pieces.keys(), pa.int32()), "part": list(pieces.values())})
+    return pa.table({"id": pa.array(pieces.keys(), pa.int32()), "piece": list(pieces.values())})
 
 
-def _concatenate(parts: DataFrame, finish) -> DataFrame:
-    """Undo a ``posexplode_outer``: each ``row`` with ``finish`` of its parts, as ``joined``.
+def _concatenate(parts: DataFrame) -> DataFrame:
+    """Each ``row`` with its ``part`` and those that follow it without a row, as ``joined``.
 
-    Only broadcast joins may lie in between. They leave a row's parts together and in the order of
-    ``pos``, which spares a shuffle of every token.
+    Exploding and broadcast joins leave a row's parts together and in order, so nothing is shuffled.
     """
 
     def join_runs(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -158,44 +160,63 @@ def _concatenate(parts: DataFrame, finish) -> DataFrame:
             yield finished(row, [open_bytes])
 
     def finished(rows: pa.Array, runs: list) -> pa.RecordBatch:
-        return pa.record_batch({"row": rows, "joined": pa.array(map(finish, runs), pa.binary())})
+        return pa.record_batch({"row": rows, "joined": pa.array(map(bytes, runs), pa.binary())})
 
-    marked = parts.selectExpr("IF(pos > 0, NULL, row) AS row", "part")
-    schema = StructType([marked.schema["row"]]).add("joined", BinaryType())
-    return marked.mapInArrow(join_runs, schema)
+    schema = StructType([parts.schema["row"]]).add("joined", BinaryType())
+    return parts.mapInArrow(join_runs, schema)
 
 
-def _compress(ids: bytes) -> bytes:
-    """Shrink a draft for the shuffle. Bytes of the same significance are coded together."""
-    planes = np.frombuffer(ids, np.uint8).reshape(-1, ID_TYPE.itemsize).T
-    coder = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
-    blocks = (
-        coder.compress(plane.tobytes()) + coder.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for plane in planes
-    )
-    return b"".join(blocks) + coder.flush()
+def _numbered_words(texts: pa.Array, common: Broadcast) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words, their numbers from 1 among the common ones or else 0, and the texts' offsets."""
+    words, offsets = split_words(texts)
+    return words, pc.index_in(words, common.value["word"]).fill_null(-1).to_numpy() + 1, offsets
 
 
-def _decompress(draft: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(draft), np.uint8).reshape(ID_TYPE.itemsize, -1)
-    return np.stack(planes, axis=1).reshape(-1).view(ID_TYPE)
+def _rare_words(batches: Batches, common: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches, "text"):
+        words, numbers, offsets = _numbered_words(batch["text"], common)
+        places = np.flatnonzero(numbers == 0)
+        rows = np.searchsorted(offsets, places, "right") - 1
+        keys = batch.drop_columns("text").take(rows)
+        placed = keys.append_column("pos", pa.array(places - offsets[rows]))
+        yield placed.append_column("word", words.take(places))
 
 
-def _fill_gaps(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _drafts(batches: Batches, common: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches, "text"):
+        _, numbers, offsets = _numbered_words(batch["text"], common)
+        drafts = pa.array(map(_compress, np.split(numbers, offsets[1:-1])), pa.binary())
+        yield batch.drop_columns("text").append_column("draft", drafts)
+
+
+def _fill_gaps(batches: Batches, common: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "draft", DRAFT_BATCH_BYTES):
         drafts = [_decompress(draft) for draft in batch["draft"].to_pylist()]
-        ids, offsets = np.concatenate(drafts), offsets_of([len(draft) for draft in drafts])
-        filling, bounds = byte_view(batch["fillings"].flatten())
-        bounds //= ID_TYPE.itemsize
-        gaps = np.flatnonzero(ids == _GAP)
-        places = np.repeat(gaps - np.arange(len(gaps)), np.diff(bounds))
-        ids = np.insert(np.delete(ids, gaps), places, filling.view(ID_TYPE))
-        gaps_before = np.searchsorted(gaps, offsets)
-        offsets += bounds[gaps_before] - gaps_before
+        numbers = np.concatenate(drafts) - 1
+        gaps = np.flatnonzero(numbers < 0)
+        numbers[gaps] = len(common.value) + np.arange(len(gaps))
+        known = pa.concat_arrays([*common.value["ids"].chunks, batch["fillings"].flatten()])
+        data, bounds = byte_view(known.take(numbers))
+        bounds = bounds[offsets_of([len(draft) for draft in drafts])]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "ids": list_array(ids.view(np.int32), offsets),
-                "id_bytes": binary_array(ids, offsets),
+                "ids": list_array(data.view(np.int32), bounds // ID_TYPE.itemsize),
+                "id_bytes": binary_array(data, bounds),
             }
         )
+
+
+def _compress(numbers: np.ndarray) -> bytes:
+    """Shrink 32-bit numbers for the shuffle. Bytes of the same significance are coded together."""
+    coder = zstandard.ZstdCompressor(level=1).compressobj(numbers.nbytes)
+    blocks = (
+        coder.compress(plane.tobytes()) + coder.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for plane in numbers.view(np.uint8).reshape(-1, 4).T
+    )
+    return b"".join(blocks) + coder.flush()
+
+
+def _decompress(draft: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(draft), np.uint8).reshape(4, -1)
+    return np.stack(planes, axis=1).reshape(-1).view(np.int32)
