@@ -31,6 +31,7 @@ from votetrail.llm.segments import band_visits, shingle_sets, verify_tile
 from votetrail.operators.graphs import connected_components
 from votetrail.operators.joins import join_on, key_filter
 from votetrail.sources.scratch import materialize
+from votetrail.sources.table import no_rows
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -38,7 +39,6 @@ SHINGLES_PER_BLOCK = 1 << 18
 MIN_NODE_WEIGHT = 256
 
 _LIST = ["signature", "deleted"]
-_CROWD = ["anchor", "is_core"]
 
 
 def similar_groups(
@@ -57,9 +57,9 @@ def similar_groups(
     """
     members, sets = _nodes(docs, n_words, percent)
     index, probes = _index_and_probes(sets, percent)
-    crowds = materialize(_check_anchors(_anchors(sets, probes), sets, percent))
-    links = _verify(sets, index, probes, crowds, percent, shingles_per_block, every_link=False)
-    links = links.union(crowds.where("is_core").select("node", "anchor"))
+    cores = materialize(_cores(sets, probes, percent))
+    links = _verify(sets, index, probes, cores, percent, shingles_per_block, every_link=False)
+    links = links.union(cores)
 
     joined = join_on(members, connected_components(links), ["node"], "left")
     group = F.coalesce("component", "node", "serial")
@@ -88,8 +88,8 @@ def similar_pairs(
     """
     members, sets = _nodes(docs, n_words, percent)
     index, probes = _index_and_probes(sets, percent)
-    crowds = materialize(_anchors(sets, probes).withColumn("is_core", F.lit(False)))
-    links = _verify(sets, index, probes, crowds, percent, shingles_per_block, every_link=True)
+    cores = no_rows(docs.sparkSession, "node bigint, core bigint")
+    links = _verify(sets, index, probes, cores, percent, shingles_per_block, every_link=True)
     return links, members.select("doc_id", "node")
 
 
@@ -131,9 +131,10 @@ def _nodes(docs: DataFrame, n_words: int, percent: int) -> tuple[DataFrame, Data
 
 
 def _index_and_probes(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Which nodes each list holds, and which lists each node looks into, at what ``cost``.
+    """Which nodes each list holds, and which lists each node looks into.
 
     A list is named by a signature and by whether it holds whole segments or those less one shingle.
+    Its ``central`` node is the one with most candidates among those that look into it.
     """
 
     def entries(deleted: bool) -> DataFrame:
@@ -159,7 +160,9 @@ def _index_and_probes(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFra
             IF(deleted, 2, 1), false, coalesce(n_whole - int(NOT deleted), 0L),
             IF(deleted, NULL, 2), true, coalesce(n_deleted, 0L)) AS (unit, deleted, cost)""",
     )
-    return index, materialize(_allocate(lookups.where("unit IS NOT NULL")))
+    probes = materialize(_allocate(lookups.where("unit IS NOT NULL")))
+    centres = probes.groupBy(*_LIST).agg(F.max(F.struct("total_cost", "node")).alias("central"))
+    return index, materialize(join_on(probes.select("node", *_LIST), centres, _LIST))
 
 
 def _allocate(lookups: DataFrame) -> DataFrame:
@@ -177,60 +180,52 @@ def _allocate(lookups: DataFrame) -> DataFrame:
     )
 
 
-def _anchors(sets: DataFrame, probes: DataFrame) -> DataFrame:
-    """Each node's ``anchor``: of those that probe a list with it, the one with most candidates."""
-    central = F.max(F.struct("total_cost", "node")).alias("central")
-    met = join_on(probes, probes.groupBy("signature").agg(central), ["signature"])
-    anchors = met.groupBy("node").agg(F.max("central")["node"].alias("anchor"))
-    sizes = sets.select("node", "size")
-    return sizes.join(anchors, "node", "left").withColumn("anchor", F.coalesce("anchor", "node"))
-
-
-def _check_anchors(anchors: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Add ``is_core``: whether a node links to its anchor, or is that anchor."""
-    theirs = sets.selectExpr("node AS anchor", "shingles AS theirs")
+def _cores(sets: DataFrame, probes: DataFrame, percent: int) -> DataFrame:
+    """The nodes that link to their anchor, the most central node of their lists, as ``core``."""
+    anchors = probes.groupBy("node").agg(F.max("central")["node"].alias("core"))
+    theirs = sets.selectExpr("node AS core", "shingles AS theirs")
     shared = F.size(F.array_intersect("shingles", "theirs")).cast("bigint")
     links = (100 + percent) * shared >= percent * (F.col("size") + F.size("theirs"))
-    others = anchors.where("node != anchor").join(sets.drop("size"), "node").join(theirs, "anchor")
-    own = anchors.where("node = anchor").withColumn("is_core", F.lit(True))
-    return others.select(*anchors.columns, links.alias("is_core")).unionByName(own)
+    return anchors.join(sets, "node").join(theirs, "core").where(links).select("node", "core")
 
 
 def _verify(
     sets: DataFrame,
     index: DataFrame,
     probes: DataFrame,
-    crowds: DataFrame,
+    cores: DataFrame,
     percent: int,
     shingles_per_block: int,
     every_link: bool,
 ) -> DataFrame:
-    """The candidates that link, leaving out pairs within one anchor's core.
+    """The candidates that link, leaving out pairs within one core.
 
-    A crowd is an anchor's core, or the rest of its nodes, and is hashed to blocks. Probes meet
-    lists block by block, and each pair of blocks that meets is one tile.
+    Probes meet lists block by block, and each pair of blocks that meets is one tile.
     """
-    weight = F.sum(F.greatest("size", F.lit(MIN_NODE_WEIGHT)))
-    widths = crowds.groupBy(*_CROWD).agg(F.ceil(weight / shingles_per_block).alias("n_blocks"))
-    block = F.xxhash64(*_CROWD, F.pmod(F.xxhash64("node"), "n_blocks")).alias("block")
-    places = materialize(join_on(crowds, widths, _CROWD).select("node", *_CROWD, block))
-
-    def by_block(postings: DataFrame, nodes: str) -> DataFrame:
-        placed = postings.select("node", *_LIST).join(places, "node")
-        return placed.groupBy(*_LIST, *_CROWD, "block").agg(F.collect_list("node").alias(nodes))
-
-    probed = join_on(index, probes.select(*_LIST).distinct(), _LIST, "left_semi")
-    lists = materialize(by_block(probed, "indexed"))
-    asking = by_block(probes, "probing").selectExpr(
-        *_LIST, "IF(is_core, anchor, NULL) AS own_core", "block AS own_block", "probing"
+    probed = join_on(index, probes.drop("node").distinct(), _LIST)
+    postings = materialize(
+        probed.selectExpr(*probes.columns, "false AS probes", "segment IS NULL AS visits").union(
+            probes.selectExpr("*", "true", "false")
+        )
+    )
+    places = materialize(_blocks(postings, sets, cores, shingles_per_block))
+    # A node that found nothing to look into has no partner in its own band.
+    placed = postings.join(places, "node").where("has_probes OR visits")
+    lists = placed.groupBy(*_LIST, "probes", "core", "block")
+    lists = materialize(lists.agg(F.collect_list("node").alias("nodes")))
+    indexed = lists.where("NOT probes").selectExpr(*_LIST, "core", "block", "nodes AS indexed")
+    probing = lists.where("probes").selectExpr(
+        *_LIST, "core AS own_core", "block AS own_block", "nodes AS probing"
     )
-    # Meeting whole crowds first keeps the blocks of one core from being paired at all.
-    foreign = join_on(asking, lists.select(*_LIST, *_CROWD).distinct(), _LIST)
-    foreign = foreign.where("NOT (is_core AND anchor <=> own_core)")
+    # Meeting whole cores first keeps the blocks of one core from being paired at all.
+    foreign = join_on(probing, indexed.select(*_LIST, "core").distinct(), _LIST)
+    met = join_on(foreign.where("(core = own_core) IS NOT TRUE"), indexed, [*_LIST, "core"])
     tile = F.xxhash64(F.least("own_block", "block"), F.greatest("own_block", "block")).alias("tile")
-    matches = materialize(foreign.join(lists, _LIST + _CROWD).select(tile, "probing", "indexed"))
-    needed = matches.select("tile", F.explode(F.array_union("probing", "indexed")).alias("node"))
-    tile_sets = needed.distinct().join(sets.drop("size"), "node")
+    involved = F.array_union("probing", "indexed")
+    matches = materialize(met.where(F.size(involved) > 1).select(tile, "probing", "indexed"))
+    all_involved = F.array_distinct(F.flatten(F.collect_list(involved)))
+    needed = matches.groupBy("tile").agg(all_involved.alias("nodes"))
+    tile_sets = needed.selectExpr("tile", "explode(nodes) AS node").join(sets.drop("size"), "node")
 
     def verify(own_matches: pa.Table, own_sets: pa.Table) -> pa.Table:
         return verify_tile(own_matches, own_sets, percent, every_link)
@@ -239,6 +234,20 @@ def _verify(
     return tiles.applyInArrow(verify, "node bigint, partner bigint")
 
 
+def _blocks(
+    postings: DataFrame, sets: DataFrame, cores: DataFrame, shingles_per_block: int
+) -> DataFrame:
+    """Each node's ``core`` and ``block``. Nodes around one central node fill blocks together."""
+    region = F.max("central")["node"].alias("region")
+    nodes = postings.groupBy("node").agg(region, F.max("probes").alias("has_probes"))
+    nodes = nodes.join(sets.select("node", "size"), "node").join(cores, "node", "left")
+    nodes = nodes.withColumn("crowd", F.xxhash64("region", F.isnull("core")))
+    weight = F.sum(F.greatest("size", F.lit(MIN_NODE_WEIGHT)))
+    widths = nodes.groupBy("crowd").agg(F.ceil(weight / shingles_per_block).alias("n_blocks"))
+    block = F.xxhash64("crowd", F.pmod(F.xxhash64("node"), "n_blocks")).alias("block")
+    return join_on(nodes, widths, ["crowd"]).select("node", "has_probes", "core", block)
+
+
 def _sign(batches: Batches, n_words: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Replace each text by its number of shingles and, per band, its units and signatures."""
     for batch in bounded(batches, "text"):
