@@ -68,13 +68,8 @@ def encode(
 
     key = "doc_id bigint, text_hash bigint"
     rare = texts.mapInArrow(partial(_rare_words, common=common), f"{key}, pos bigint, word string")
-    in_order = F.sort_array(F.collect_list(F.struct("pos", "ids")))
-    fillings = (
-        rare.distinct()
-        .join(table, "word")
-        .groupBy("doc_id", "text_hash")
-        .agg(in_order["ids"].alias("fillings"))
-    )
+    in_order = F.sort_array(F.collect_set(F.struct("pos", "ids")))["ids"].alias("fillings")
+    fillings = rare.join(table, "word").groupBy("doc_id", "text_hash").agg(in_order)
     drafts = texts.mapInArrow(partial(_drafts, common=common), f"{key}, draft binary")
     gapped = join_on(drafts, materialize(fillings), ["doc_id", "text_hash"], "left")
     schema = "doc_id bigint, ids array<int>, id_bytes binary"
