@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from functools import partial
 from hashlib import sha256
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import sentencepiece
@@ -64,7 +65,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
 
     The cache is Parquet, partitioned by a digest of the tokenizer file and its library's version,
     and keyed by the SHA-256 of the text as that tokenizer normalises it. Texts that it lacks are
-    encoded once each and appended. Jobs may share it: an entry added twice does no harm.
+    encoded once each and appended. Jobs may share it: each appends a folder of its own, and an
+    entry that is added twice does no harm.
 
     A null text counts as empty, with no bytes and no tokens. Rows with a null or repeated id each
     get their own count. Other columns are ignored.
@@ -93,7 +95,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
         once = texts.groupBy("text_digest").agg(F.first("text").alias("text"))
         wanted = once.join(misses, "text_digest", "left_semi").select("text")
         entries = wanted.mapInArrow(partial(_cache_entries, counter=counter), CACHE_SCHEMA)
-        entries.hint("rebalance").write.mode("append").parquet(cache.uri)
+        entries.hint("rebalance").write.parquet(f"{cache.uri}/run={uuid4()}")
 
     counts = stored().groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
     return join_on(keys, counts, ["content_digest"], "left").select("doc_id", "n_bytes", "n_tokens")
