@@ -19,8 +19,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # for the optimizer to broadcast.
 _PLAIN_PARQUET = {"compression": "snappy", "parquet.enable.dictionary": "false"}
 
-# Once rows are stored, nothing reads the shuffle files that led to them.
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_LEAN_EXECUTION = {
+    # Once rows are stored, nothing reads the shuffle files that led to them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held several times outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _current_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -61,7 +65,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    with default_settings(spark, _DROP_SHUFFLE_FILES):
+    with default_settings(spark, _LEAN_EXECUTION):
         df.write.options(**_PLAIN_PARQUET).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
