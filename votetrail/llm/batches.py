@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 Batches = Iterable[pa.RecordBatch]
 Ragged = tuple[np.ndarray, np.ndarray]
@@ -41,6 +41,8 @@ def bounded(batches: Batches, column: str, max_bytes: int = BATCH_BYTES) -> Batc
         _, offsets = byte_view(batch[column])
         for first, last in spans(offsets, max_bytes):
             yield batch.slice(first, last - first)
+    # The worker outlives the task, and would hold on to its largest batch's memory.
+    pa.default_memory_pool().release_unused()
 
 
 def spans(offsets: np.ndarray, max_values: int) -> Iterator[tuple[int, int]]:

@@ -38,6 +38,9 @@ MAX_ORDER = 7
 MAX_COMMON_GRAMS = 500_000
 N_SYMBOLS = 256
 
+# Each byte of a batch turns into several 64-bit numbers.
+TEXT_BATCH_BYTES = 2 << 20
+
 # For counts of 1, 2 and more, where the counts of counts are too few to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -117,7 +120,7 @@ def perplexities(
 
     def sum_common(batches: Batches) -> Iterator[pa.RecordBatch]:
         index, prices = lookup()
-        for batch in bounded(batches, "text", 1 << 20):
+        for batch in bounded(batches, "text", TEXT_BATCH_BYTES):
             grams, offsets = text_grams(batch["text"], order)
             places = index.get_indexer(grams)
             yield pa.record_batch(
@@ -179,7 +182,7 @@ def _count_grams(texts: DataFrame, order: int) -> DataFrame:
 
 
 def _count_batches(batches: Batches, order: int) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, "text"):
+    for batch in bounded(batches, "text", TEXT_BATCH_BYTES):
         grams, counts = np.unique(text_grams(batch["text"], order)[0], return_counts=True)
         yield pa.record_batch({"gram": grams, "n": counts})
 

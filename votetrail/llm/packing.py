@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from votetrail.llm.batches import Batches, binary_array, bounded, offsets_of, owners
 from votetrail.llm.frames import doc_id, rank_within, whole_text
 from votetrail.llm.packing_plan import PATTERN_DEPTH, Layout, plan_layouts
-from votetrail.llm.tokenizer import shared_encoder
+from votetrail.llm.tokenizer import ENCODING_BATCH_BYTES, shared_encoder
 from votetrail.sources.scratch import materialize
 
 CAPACITY = 4_096
@@ -32,7 +32,7 @@ def cut_pieces(
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text"):
+        for batch in bounded(batches, "text", ENCODING_BATCH_BYTES):
             ids, offsets = encoder().encode(batch["text"], end_id)
             firsts = offsets_of(-(-np.diff(offsets) // capacity))
             rows = owners(firsts)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from votetrail.llm.batches import BATCH_BYTES, Batches, binary_array, bounded, offsets_of, spans
 from votetrail.llm.frames import doc_id, text_hash, whole_text
-from votetrail.llm.tokenizer import ID_TYPE, TextEncoder, shared_encoder
+from votetrail.llm.tokenizer import ENCODING_BATCH_BYTES, ID_TYPE, TextEncoder, shared_encoder
 from votetrail.sources.file_tasks import open_file_system
 from votetrail.sources.filesystem import Folder
 from votetrail.sources.scratch import materialize
@@ -132,7 +132,7 @@ def _write(
     part, attempt = TaskContext.get().partitionId(), uuid4().hex[:12]
     name, n_files, size, n_tokens = None, 0, 0, 0
     with ExitStack() as current:
-        for batch in bounded(batches, "text"):
+        for batch in bounded(batches, "text", ENCODING_BATCH_BYTES):
             ids, offsets = encoder().encode(batch["text"], end_id)
             places = []
             for identifier, own in zip(batch["doc_id"].to_pylist(), np.split(ids, offsets[1:-1])):

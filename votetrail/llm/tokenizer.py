@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,7 +20,10 @@ from votetrail.llm.batches import Ragged, binary_array, byte_view, offsets_of, p
 ID_TYPE = np.dtype("<u4")
 WORDS_PER_CALL = 4_096
 MAX_REMEMBERED_WORDS = 1_000_000
-MAX_REMEMBERED_CHARS = 40
+MAX_REMEMBERED_BYTES = 40
+
+# Each batch is held against all remembered words, so batches for encoding should not be small.
+ENCODING_BATCH_BYTES = 10 << 20
 
 # Settings of a tokenizer file under which no token spans one of the cuts of `split_words`.
 _WORDWISE_SPLIT = {
@@ -110,7 +114,7 @@ class TextEncoder:
     def __init__(self, definition: str):
         self._tokenizer = load_tokenizer(definition)
         self._wordwise = is_wordwise(definition)
-        self._known: dict[str, bytes] = {}
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, followed by ``end_id``."""
@@ -121,14 +125,18 @@ class TextEncoder:
         return np.insert(data.view(ID_TYPE), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, words), object, len(words))
-        new = np.flatnonzero(np.equal(ids, None))
-        ids[new] = encode_each(self._tokenizer, words[new]).to_numpy(zero_copy_only=False)
-        room = new[: MAX_REMEMBERED_WORDS - len(self._known)]
-        pairs = zip(words[room], ids[room])
-        self._known.update(pair for pair in pairs if len(pair[0]) <= MAX_REMEMBERED_CHARS)
-        return pa.array(ids, pa.large_binary())
+        places = pc.index_in(self._known["word"], distinct)
+        remembered = self._known["ids"].filter(places.is_valid())
+        places = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), places)
+        words = distinct.take(unknown)
+        ids = encode_each(self._tokenizer, words.to_numpy(zero_copy_only=False))
+        if room := MAX_REMEMBERED_WORDS - len(self._known):
+            new = pa.table([words, ids], schema=self._known.schema)
+            short = new.filter(pc.less_equal(pc.binary_length(words), MAX_REMEMBERED_BYTES))
+            self._known = pa.concat_tables([self._known, short[:room]]).combine_chunks()
+        order = np.argsort(np.concatenate([places, unknown]))
+        return pa.concat_arrays([*remembered.chunks, ids]).take(order)
 
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], TextEncoder]:
