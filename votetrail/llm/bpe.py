@@ -38,7 +38,7 @@ from votetrail.sources.scratch import materialize
 
 MAX_COMMON_WORDS = 500_000
 MAX_COMMON_WORD_BYTES = 32
-DRAFT_BATCH_BYTES = 1 << 20
+DRAFT_BATCH_BYTES = 1 << 19
 IDS_PER_ROW = 16
 
 
@@ -61,15 +61,18 @@ def encode(
         raise ValueError(f"tokens of {tokenizer_path} may span words")
     texts = docs.select(doc_id(), text_hash(), whole_text())
     table = materialize(_word_table(texts, definition))
-    short = table.where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
-    ranked = short.where(frequent(short, "n", max_common_words)).toArrow()
-    ranked = ranked.sort_by([("n", "descending"), ("word", "ascending")]).drop_columns("n")
-    common = docs.sparkSession.sparkContext.broadcast(ranked)
+    is_short = F.octet_length("word") <= MAX_COMMON_WORD_BYTES
+    is_common = is_short & frequent(table.where(is_short), "n", max_common_words)
+    ranked = table.where(is_common).toArrow()
+    ranked = ranked.sort_by([("n", "descending"), ("word", "ascending")])
+    columns = {name: ranked[name].combine_chunks() for name in ("word", "ids")}
+    common = docs.sparkSession.sparkContext.broadcast(columns)
 
     key = "doc_id bigint, text_hash bigint"
     rare = texts.mapInArrow(partial(_rare_words, common=common), f"{key}, pos bigint, word string")
     in_order = F.sort_array(F.collect_set(F.struct("pos", "ids")))["ids"].alias("fillings")
-    fillings = rare.join(table, "word").groupBy("doc_id", "text_hash").agg(in_order)
+    found = rare.join(table.where(~is_common), "word").repartition("doc_id", "text_hash")
+    fillings = found.groupBy("doc_id", "text_hash").agg(in_order)
     drafts = texts.mapInArrow(partial(_drafts, common=common), f"{key}, draft binary")
     gapped = join_on(drafts, materialize(fillings), ["doc_id", "text_hash"], "left")
     schema = "doc_id bigint, ids array<int>, id_bytes binary"
@@ -164,7 +167,12 @@ def _concatenate(parts: DataFrame) -> DataFrame:
 def _numbered_words(texts: pa.Array, common: Broadcast) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The words, their numbers from 1 among the common ones or else 0, and the texts' offsets."""
     words, offsets = split_words(texts)
-    return words, pc.index_in(words, common.value["word"]).fill_null(-1).to_numpy() + 1, offsets
+    coded = words.dictionary_encode()
+    # Hashing the batch's distinct words is cheaper than hashing all common ones again.
+    places = pc.index_in(common.value["word"], coded.dictionary).fill_null(-1).to_numpy()
+    numbers = np.zeros(len(coded.dictionary) + 1, np.int32)
+    numbers[places] = np.arange(1, len(places) + 1)
+    return words, numbers[coded.indices.to_numpy()], offsets
 
 
 def _rare_words(batches: Batches, common: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -188,10 +196,9 @@ def _fill_gaps(batches: Batches, common: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "draft", DRAFT_BATCH_BYTES):
         drafts = [_decompress(draft) for draft in batch["draft"].to_pylist()]
         numbers = np.concatenate(drafts) - 1
-        gaps = np.flatnonzero(numbers < 0)
-        numbers[gaps] = len(common.value) + np.arange(len(gaps))
-        known = pa.concat_arrays([*common.value["ids"].chunks, batch["fillings"].flatten()])
-        data, bounds = byte_view(known.take(numbers))
+        is_gap = numbers < 0
+        known = common.value["ids"].take(pa.array(numbers, mask=is_gap))
+        data, bounds = byte_view(pc.replace_with_mask(known, is_gap, batch["fillings"].flatten()))
         bounds = bounds[offsets_of([len(draft) for draft in drafts])]
         yield pa.record_batch(
             {
