@@ -240,17 +240,17 @@ def test_a_load_in_the_middle_of_a_refresh_is_taken_in_once(spark, tmp_path, mon
     assert_equals_a_rebuild()
 
 
-def test_a_batch_opens_only_the_days_that_it_touches(spark, tmp_path):
-    store, day = FeedbackStore(spark, str(tmp_path)), 86_400
+def test_a_batch_opens_only_the_weeks_that_it_touches(spark, tmp_path):
+    store, week = FeedbackStore(spark, str(tmp_path)), 7 * 86_400
 
     def vote(number, seconds, feedback="down"):
         ids = {"ecid": f"v{number}", "parent_ecid": ecid(number), "user_id": "ann"}
-        return line(event_time=stamp(number * day + seconds), feedback=feedback, **ids)
+        return line(event_time=stamp(number * week + seconds), feedback=feedback, **ids)
 
     store.add_records(records(spark, *(vote(number, 9) for number in range(6))), "history")
     # The damage is made up for the test: reading any of these files would fail.
     for table in (store.records, store.starts, store.dataset):
-        for folder in sorted(Path(table.path).rglob("day=*"))[2:]:
+        for folder in sorted(Path(table.path).rglob("week=*"))[2:]:
             for file in folder.glob("part-*"):
                 file.write_bytes(b"unreadable")
     late = records(spark, line(ecid=ecid(0), event_time=stamp(2)), vote(1, 20, "up"), vote(9, 0))

@@ -9,7 +9,8 @@ and the SQL that the assistant wrote for it:
 ``plans``      the datasets and reports, as functions from DataFrames to DataFrames
 ``streaming``  the jobs that keep stored tables current as data arrives
 ``jobs``       ready-made entry points that take a session and a folder of input tables
-``reports``    publishing many reports from one stored vote dataset
+``reports``    publishing many reports from one state of the stored records and votes
+``llm``        optional operators that prepare a text corpus for training
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

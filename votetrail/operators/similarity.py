@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from votetrail.operators.joins import join_on, salted_join
 from votetrail.operators.ranking import first_per_key
+from votetrail.sources.inputs import use_all_cores
 from votetrail.sources.scratch import materialize
 
 N_BANDS = 32
@@ -37,7 +38,7 @@ def similar_partner(
     Each probe first tries two targets of each of its buckets, which settles a crowd of near copies
     in linear time. Only the probes still without a partner then meet their buckets in full.
     """
-    members = materialize(_buckets(sets, n_bands, hashes_per_band))
+    members = materialize(_buckets(use_all_cores(sets, "id"), n_bands, hashes_per_band))
     probes = members.where("is_probe").select("bucket", "id")
     targets = members.where("is_target").selectExpr("bucket", "id AS partner_id")
     first_and_last = F.array(F.min("partner_id"), F.max("partner_id"))

@@ -226,7 +226,8 @@ def _with_sql_time(votes: DataFrame, lines: DataFrame, lookback: timedelta) -> D
 def _best_with_text(matched: DataFrame, lines: DataFrame) -> DataFrame:
     texts = lines.where(present(*_SQL_LINE_KEY)).groupBy(*_SQL_LINE_KEY)
     texts = texts.agg(F.max("sql_message").alias("sql_message"))
-    shown = join_on(matched, texts, _SQL_LINE_KEY, "left")
+    # Texts compress so well that their stored size would tempt the optimizer to broadcast them.
+    shown = join_on(matched, texts.hint("merge"), _SQL_LINE_KEY, "left")
     return first_per_key(shown, ["feedback_ecid"], _precedence("sql_time", "sql_message"))
 
 

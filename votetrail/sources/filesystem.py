@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple:
+    return getattr(context._jvm, _PATH_CLASS), context._jsc.hadoopConfiguration()
+
+
 class Folder:
     """A folder on HDFS, in an object store or on the local disk. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = getattr(spark._jvm, _PATH_CLASS)
+        self._path_class, configuration = _hadoop(spark.sparkContext)
         self._path = self._path_class(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._path.getFileSystem(configuration)
 
     @property
     def uri(self) -> str:

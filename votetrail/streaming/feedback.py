@@ -14,7 +14,7 @@ from votetrail.functions.columns import ColumnOrName, present
 from votetrail.functions.records import family
 from votetrail.functions.times import time_slot
 from votetrail.operators.asof import SLOT
-from votetrail.operators.joins import Restriction, key_filter
+from votetrail.operators.joins import Restriction, key_filter, keys_first
 from votetrail.plans.datasets import (
     LOOKBACK,
     RECORD_PATHS,
@@ -36,11 +36,11 @@ from votetrail.sources.inputs import use_all_cores
 from votetrail.sources.raw_table import RawTable
 from votetrail.sources.scratch import materialize
 from votetrail.sources.table import StoredTable
-from votetrail.streaming.restate import change_report, nearby_slots
+from votetrail.streaming.restate import change_report, nearby_slots, restriction
 from votetrail.streaming.runner import EVERY_MINUTE, StreamJob, start_repeating
 
 ORIGIN_TAG = "origin"
-DAY = timedelta(days=1)
+WEEK = timedelta(weeks=1)
 UNDATED = -1
 
 
@@ -52,8 +52,8 @@ class FeedbackStore(StreamJob):
     id, by giving it newer SQL or an earlier request. So only the votes that a batch touches are
     matched again, and they compete just with the present holders of their ids.
 
-    The three tables are partitioned by ``day``. An id says nothing about its day, so the narrow
-    table ``days`` maps the hashes of ids to the days that a lookup has to open.
+    The three tables are partitioned by ``week``. An id says nothing about its week, so the narrow
+    table ``weeks`` maps the hashes of ids to the weeks that a lookup has to open.
 
     ``paths`` sets where columns of the flat log lie in a JSON record, and stays in force for later
     runs. Each change of it starts a new ``layout`` of the tables, to be built from the raw lines.
@@ -70,18 +70,18 @@ class FeedbackStore(StreamJob):
         self.lookback = lookback
         self.layout, self.paths = _settle_layout(Folder(spark, f"{path}/_layouts"), paths or {})
         root = f"{path}/layout-{self.layout}"
-        self.records = StoredTable(spark, f"{root}/records", partition_by=["day"])
-        self.starts = StoredTable(spark, f"{root}/starts", partition_by=["day"])
-        self.days = StoredTable(spark, f"{root}/days", partition_by=["role"])
-        self.dataset = StoredTable(spark, f"{root}/dataset", ["feedback_ecid"], ["day"])
+        self.records = StoredTable(spark, f"{root}/records", partition_by=["week"])
+        self.starts = StoredTable(spark, f"{root}/starts", partition_by=["week"])
+        self.weeks = StoredTable(spark, f"{root}/weeks", partition_by=["role"])
+        self.dataset = StoredTable(spark, f"{root}/dataset", ["feedback_ecid"], ["week"])
 
     def read(self, whole_sql: bool = False) -> DataFrame:
         """One row per vote id, with ``lsql`` cut as usual unless ``whole_sql`` is asked for."""
-        return self.dataset.read().drop("day") if whole_sql else _shown(self.dataset.read())
+        return self.dataset.read().drop("week") if whole_sql else _shown(self.dataset.read())
 
     def read_records(self) -> DataFrame:
         """The flat log."""
-        return self.records.read().drop("slot", "day")
+        return self.records.read().drop("slot", "week")
 
     def register_views(self) -> None:
         """Expose the three datasets by name, as they are stored now. Nothing is written."""
@@ -104,13 +104,13 @@ class FeedbackStore(StreamJob):
     def add_records(self, records: DataFrame, tag: str) -> None:
         """Take in one batch of the flat log."""
         if not self.dataset.commits():
-            self.dataset.append(_by_day(self._start_over(records, tag)), tag)
+            self.dataset.append(_by_week(self._start_over(records, tag)), tag)
         elif not self.dataset.has(tag):
-            self.records.append(_by_day(_with_slot(records)), tag)
+            self.records.append(_by_week(_with_slot(records)), tag)
             new = self._pending(self.records)
-            self.starts.append(_by_day(self._earlier_starts(new)), tag)
+            self.starts.append(_by_week(self._earlier_starts(new)), tag)
             moved = self._pending(self.starts)
-            self.days.append(_day_entries(new, moved), tag)
+            self.weeks.append(_week_entries(new, moved), tag)
             history = self.records.read()
             self._revise(materialize(self._touched_votes(new, moved, history)), history, tag)
 
@@ -142,12 +142,12 @@ class FeedbackStore(StreamJob):
 
     def _start_over(self, records: DataFrame, tag: str) -> DataFrame:
         """Put these records in place of all earlier ones, and return their dataset."""
-        self.records.replace(_by_day(_with_slot(records)), tag)
+        self.records.replace(_by_week(_with_slot(records)), tag)
         known = self.records.read()
-        self.starts.replace(_by_day(_dated_starts(known)), tag)
+        self.starts.replace(_by_week(_dated_starts(known)), tag)
         starts = self.starts.read()
-        self.days.replace(_day_entries(known, starts), tag)
-        timed = with_request_time(distinct_votes(classified_votes(known)), starts.drop("day"))
+        self.weeks.replace(_week_entries(known, starts), tag)
+        timed = with_request_time(distinct_votes(classified_votes(known)), starts.drop("week"))
         return self._winners(timed, sql_messages(known))
 
     def _pending(self, table: StoredTable) -> DataFrame:
@@ -155,12 +155,11 @@ class FeedbackStore(StreamJob):
         return table.added(*table.tags_new_to(self.dataset))
 
     def _lookup(self, role: str, rows: DataFrame, name: str) -> Restriction:
-        """Keep a table's rows that share the id ``name`` with ``rows``, opening only their days."""
-        entries = self.days.read().where(F.col("role") == role)
-        found = key_filter(rows.select(F.xxhash64(name).alias("id_hash")))(entries)
-        days = [day for (day,) in found.select("day").distinct().collect()]
-        restrict = key_filter(rows.select(name))
-        return lambda table: restrict(table.where(F.col("day").isin(days)))
+        """Keep a table's rows whose id ``name`` hashes as one in ``rows``, by their weeks."""
+        id_hash = F.xxhash64(name).alias("id_hash")
+        restrict = key_filter(rows.select(id_hash))
+        wanted = _in_weeks(restrict(self.weeks.read().where(F.col("role") == role)))
+        return lambda table: restrict(table.where(wanted).select("*", id_hash)).drop("id_hash")
 
     def _earlier_starts(self, new: DataFrame) -> DataFrame:
         """The families to which the new records give their first or an earlier start."""
@@ -174,14 +173,14 @@ class FeedbackStore(StreamJob):
         """New votes, votes whose family now starts earlier, and votes that follow new SQL."""
         votes = classified_votes(history)
         after_sql = _in_slots(nearby_slots(sql_messages(new), "sql_time", after=self.lookback))
-        moved_votes = self._lookup("parent", moved, "family")(_by_parent(votes))
+        moved_votes = keys_first(self._lookup("parent", moved, "family"))(_by_parent(votes))
         touched = classified_votes(new).unionByName(after_sql(votes))
         return distinct_votes(touched.unionByName(moved_votes.drop("family")))
 
     def _revise(self, votes: DataFrame, history: DataFrame, tag: str) -> None:
         starts = self.starts.read(self._lookup("start", _by_parent(votes), "family"))
         earliest = starts.groupBy("family").agg(F.min("request_time").alias("request_time"))
-        held = self.dataset.read(self._lookup("vote", votes, "feedback_ecid"))
+        held = self.dataset.read(keys_first(self._lookup("vote", votes, "feedback_ecid")))
         contenders = materialize(
             with_request_time(votes, earliest).unionByName(
                 held.withColumn("is_holder", F.lit(True)), allowMissingColumns=True
@@ -194,7 +193,7 @@ class FeedbackStore(StreamJob):
 
     def _winners(self, timed_votes: DataFrame, lines: DataFrame) -> DataFrame:
         rows = dataset_rows(latest_per_feedback(timed_votes, lines, self.lookback))
-        return rows.withColumn("day", _vote_day())
+        return rows.withColumn("week", _vote_week())
 
 
 def refresh_feedback(raw: RawTable, store: FeedbackStore) -> list[str]:
@@ -234,47 +233,54 @@ def _settle_layout(layouts: Folder, paths: Mapping[str, str]) -> tuple[int, dict
     return len(changes) + 1, wanted
 
 
-def _day(time: ColumnOrName) -> Column:
-    return F.coalesce(time_slot(time, DAY), F.lit(UNDATED))
+def _week(time: ColumnOrName) -> Column:
+    return F.coalesce(time_slot(time, WEEK), F.lit(UNDATED))
 
 
-def _vote_day() -> Column:
+def _vote_week() -> Column:
     """The one row for votes without an id changes in most batches, so it has a fixed place."""
-    return F.when(present("feedback_ecid"), _day("feedback_time")).otherwise(UNDATED)
+    return F.when(present("feedback_ecid"), _week("feedback_time")).otherwise(UNDATED)
 
 
-def _day_entries(records: DataFrame, starts: DataFrame) -> DataFrame:
-    """On which days a family has a ``start``, is a vote's ``parent``, and a ``vote`` id may be."""
+def _week_entries(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """On which weeks a family has a ``start``, is a vote's ``parent``, and a ``vote`` id may be."""
 
-    def entries(rows: DataFrame, role: str, identifier: ColumnOrName, day: Column) -> DataFrame:
+    def entries(rows: DataFrame, role: str, identifier: ColumnOrName, week: Column) -> DataFrame:
         id_hash = F.xxhash64(identifier).alias("id_hash")
-        return rows.select(id_hash, day.alias("day"), F.lit(role).alias("role"))
+        return rows.select(id_hash, week.alias("week"), F.lit(role).alias("role"))
 
     votes = classified_votes(records)
     return (
-        entries(starts, "start", "family", F.col("day"))
-        .union(entries(votes, "parent", family("parent_ecid"), F.col("day")))
-        .union(entries(votes, "vote", "feedback_ecid", _vote_day()))
+        entries(starts, "start", "family", F.col("week"))
+        .union(entries(votes, "parent", family("parent_ecid"), F.col("week")))
+        .union(entries(votes, "vote", "feedback_ecid", _vote_week()))
         .hint("rebalance", "role")
     )
 
 
+def _in_weeks(rows: DataFrame) -> Column:
+    return F.col("week").isin([week for (week,) in rows.select("week").distinct().collect()])
+
+
 def _in_slots(slots: DataFrame) -> Restriction:
-    return key_filter(slots.withColumn("day", F.expr(f"slot div {DAY // SLOT}")), prune_by="day")
+    """Folders are skipped by their week, and the files in the others by their slots."""
+    wanted = _in_weeks(slots.selectExpr(f"slot div {WEEK // SLOT} AS week"))
+    restrict = restriction(slots)
+    return lambda table: restrict(table.where(wanted))
 
 
-def _by_day(rows: DataFrame) -> DataFrame:
-    """Give a small day one file, and cut a large day into files of even size."""
-    return rows.hint("rebalance", "day")
+def _by_week(rows: DataFrame) -> DataFrame:
+    """Give a small week one file, and cut a large week into files of even size."""
+    return rows.hint("rebalance", "week")
 
 
 def _with_slot(records: DataFrame) -> DataFrame:
-    return records.withColumns({"slot": time_slot("event_time", SLOT), "day": _day("event_time")})
+    return records.withColumns({"slot": time_slot("event_time", SLOT), "week": _week("event_time")})
 
 
 def _dated_starts(records: DataFrame) -> DataFrame:
     starts = family_starts(records.where(present("event_time")))
-    return starts.withColumn("day", _day("request_time"))
+    return starts.withColumn("week", _week("request_time"))
 
 
 def _by_parent(votes: DataFrame) -> DataFrame:
@@ -282,4 +288,4 @@ def _by_parent(votes: DataFrame) -> DataFrame:
 
 
 def _shown(rows: DataFrame) -> DataFrame:
-    return cut_lsql(rows.drop("day"))
+    return cut_lsql(rows.drop("week"))
