@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from votetrail.functions.columns import digest
-from votetrail.llm.batches import Batches, bounded, list_array, list_view, offsets_of, owners, spans
+from votetrail.llm.batches import Batches, bounded, list_array, list_view, owners, spans
 from votetrail.llm.frames import doc_id, text_hash, whole_text
 from votetrail.llm.segments import band_visits, shingle_sets, verify_tile
 from votetrail.operators.graphs import connected_components
@@ -98,36 +98,44 @@ def _nodes(docs: DataFrame, n_words: int, percent: int) -> tuple[DataFrame, Data
     if not 0 < percent <= 100:
         raise ValueError("the similarity must be from 1 to 100 percent")
     texts = docs.select(doc_id(), text_hash(), digest(whole_text()).alias("digest"), whole_text())
-    schema = """doc_id bigint, text_hash bigint, digest binary, n_shingles bigint,
-        units array<bigint>, signatures array<array<bigint>>"""
-    rows = texts.mapInArrow(partial(_sign, n_words=n_words, percent=percent), schema)
+    schema = "doc_id bigint, text_hash bigint, digest binary, n_shingles bigint, units array<int>"
+    rows = texts.mapInArrow(partial(_measure, n_words=n_words, percent=percent), schema)
     rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
-    nodes = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("serial").alias("node"))
-    nodes = materialize(nodes)
-    distinct = rows.withColumnRenamed("serial", "node").join(nodes, "node", "left_semi")
+    copies = rows.where("n_shingles > 0").groupBy("digest", "text_hash", "units")
+    nodes = materialize(copies.agg(F.min("serial").alias("node")))
+    sign = partial(_sign, n_words=n_words, percent=percent)
+    signed = texts.select("text_hash", "text").mapInArrow(sign, "signature bigint, owner bigint")
+    exposed = materialize(_exposed(nodes, signed))
+    wanted = key_filter(exposed.select("digest"))(texts)
+    once = wanted.groupBy("digest").agg(F.first("text").alias("text"))
+    shingle = partial(_shingle, n_words=n_words)
+    sets = once.join(exposed, "digest").mapInArrow(shingle, "node bigint, shingles array<bigint>")
+    sets = materialize(sets.withColumn("size", F.size("shingles").cast("bigint")))
+    return join_on(rows, nodes.select("digest", "node"), ["digest"], "left"), sets
 
+
+def _exposed(nodes: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The nodes that have fewer segments to themselves, in some band, than they have units there.
+
+    An ``owner`` stands for a text in a band, so copies do not count as sharing. Should two nodes
+    ever have the same one, both go on.
+    """
     private = (
-        distinct.select("node", F.posexplode("signatures").alias("visit", "own"))
-        .select("node", "visit", F.explode("own").alias("signature"))
-        .groupBy("signature")
-        .agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("visit").alias("visit"))
-        .where("n = 1")
-        .groupBy("node", "visit")
+        signatures.groupBy("signature")
+        .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
+        .where("owner = last_owner")
+        .groupBy("owner")
         .agg(F.count("*").alias("n_private"))
     )
-    exposed = materialize(
-        distinct.select("node", "digest", F.posexplode("units").alias("visit", "needed"))
-        .join(private, ["node", "visit"], "left")
-        .where("zeroifnull(n_private) < needed")
+    return (
+        nodes.select("*", F.posexplode("units").alias("step", "needed"))
+        .withColumn("owner", F.expr("text_hash ^ step"))
+        .withColumn("n_nodes", F.count("*").over(Window.partitionBy("owner")))
+        .join(private, "owner", "left")
+        .where("zeroifnull(n_private) < needed OR n_nodes > 1")
         .select("node", "digest")
         .distinct()
     )
-    wanted = key_filter(exposed.select("digest"))(texts)
-    once = wanted.groupBy("digest").agg(F.first("text").alias("text"))
-    shingle = partial(_shingle, n_words=n_words)
-    sets = once.join(exposed, "digest").mapInArrow(shingle, "node bigint, shingles array<bigint>")
-    sets = materialize(sets.withColumn("size", F.size("shingles").cast("bigint")))
-    return join_on(rows, nodes, ["digest"], "left"), sets
 
 
 def _index_and_probes(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -248,24 +256,23 @@ def _blocks(
     return join_on(nodes, widths, ["crowd"]).select("node", "has_probes", "core", block)
 
 
-def _sign(batches: Batches, n_words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Replace each text by its number of shingles and, per band, its units and signatures."""
+def _measure(batches: Batches, n_words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Replace each text by its number of shingles and its units in each band that it visits."""
     for batch in bounded(batches, "text"):
         shingles, offsets = shingle_sets(batch["text"], n_words)
-        visits = list(band_visits(shingles, offsets, percent))
-        nothing = np.empty(0, np.int64)
-        rows = np.concatenate([nothing, *(visit.rows for visit in visits)])
-        units = np.concatenate([nothing, *(visit.units for visit in visits)])
-        signed = (list_array(visit.signatures, visit.segment_offsets) for visit in visits)
-        signatures = pa.concat_arrays([list_array(nothing, [0]), *signed])
-        order = np.argsort(rows, kind="stable")
-        firsts = offsets_of(np.bincount(rows, minlength=len(batch)))
-        yield (
-            batch.drop_columns("text")
-            .append_column("n_shingles", pa.array(np.diff(offsets)))
-            .append_column("units", list_array(units[order], firsts))
-            .append_column("signatures", list_array(signatures.take(order), firsts))
-        )
+        units = [[] for _ in range(len(batch))]
+        for visit in band_visits(shingles, offsets, percent):
+            for row, own in zip(visit.rows.tolist(), visit.units.tolist()):
+                units[row].append(own)
+        sized = batch.drop_columns("text").append_column("n_shingles", pa.array(np.diff(offsets)))
+        yield sized.append_column("units", pa.array(units, pa.list_(pa.int32())))
+
+
+def _sign(batches: Batches, n_words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches, "text"):
+        for step, visit in enumerate(band_visits(*shingle_sets(batch["text"], n_words), percent)):
+            hashes = batch["text_hash"].to_numpy()[visit.rows[owners(visit.segment_offsets)]]
+            yield pa.record_batch({"signature": visit.signatures, "owner": hashes ^ step})
 
 
 def _shingle(batches: Batches, n_words: int) -> Iterator[pa.RecordBatch]:
