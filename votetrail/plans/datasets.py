@@ -65,6 +65,7 @@ _BALLOT = (
     "datamodel_name",
 )
 _SQL_LINE_KEY = ("sql_time", "user_id")
+_VOTE_MOMENT = ("feedback_time", "user_id")
 DATASET_COLUMNS = (*_BALLOT, "elapsed_time", "request_time", "feedback_time", "lsql", "lsql_hash")
 
 
@@ -207,28 +208,28 @@ def latest_sql(votes: DataFrame, lines: DataFrame, lookback: timedelta = LOOKBAC
 
 
 def latest_per_feedback(
-    votes: DataFrame, lines: DataFrame, lookback: timedelta = LOOKBACK
+    votes: DataFrame,
+    lines: DataFrame,
+    lookback: timedelta = LOOKBACK,
+    moments: DataFrame | None = None,
 ) -> DataFrame:
     """Give votes their :func:`latest_sql`, and keep for each vote id the one with the newest.
 
     Votes without an id count as one. Ties are settled on every column that the dataset shows, so
     the choice never depends on the input order. The match is made on users and times alone, and
-    only then is the text fetched.
+    only then is the text fetched. Those of the votes are read from ``moments``, if a cheaper source
+    of them is at hand.
     """
-    return _best_with_text(_with_sql_time(votes, lines, lookback), lines)
+    texts = lines.groupBy(*_SQL_LINE_KEY).agg(F.max("sql_message").alias("sql_message"))
+    times = _sql_times(votes if moments is None else moments, lines, lookback)
+    # Merging reuses the aggregate's shuffle. A line has at most a look-back's instants as matches.
+    matches = times.join(texts.hint("merge"), list(_SQL_LINE_KEY))
+    matched = join_on(votes, matches, _VOTE_MOMENT, "left")
+    return first_per_key(matched, ["feedback_ecid"], _precedence("sql_time", "sql_message"))
 
 
-def _with_sql_time(votes: DataFrame, lines: DataFrame, lookback: timedelta) -> DataFrame:
-    matches = latest_sql(votes, lines.select("user_id", "sql_time"), lookback)
-    return join_on(votes, matches, ["feedback_time", "user_id"], "left")
-
-
-def _best_with_text(matched: DataFrame, lines: DataFrame) -> DataFrame:
-    texts = lines.where(present(*_SQL_LINE_KEY)).groupBy(*_SQL_LINE_KEY)
-    texts = texts.agg(F.max("sql_message").alias("sql_message"))
-    # Texts compress so well that their stored size would tempt the optimizer to broadcast them.
-    shown = join_on(matched, texts.hint("merge"), _SQL_LINE_KEY, "left")
-    return first_per_key(shown, ["feedback_ecid"], _precedence("sql_time", "sql_message"))
+def _sql_times(votes: DataFrame, lines: DataFrame, lookback: timedelta) -> DataFrame:
+    return latest_sql(votes, lines.select(*_SQL_LINE_KEY), lookback)
 
 
 def _precedence(*sql_columns: str) -> list[Column]:
@@ -259,7 +260,8 @@ def vote_dataset(
     Each vote looks up one request time and one SQL line; it is never paired with all candidates.
     Plans that read what a statement does ask for the ``whole_sql``.
     """
-    rows = dataset_rows(latest_per_feedback(timed_votes(records), sql_messages(records), lookback))
+    votes, lines = timed_votes(records), sql_messages(records)
+    rows = dataset_rows(latest_per_feedback(votes, lines, lookback, feedback_events(records)))
     return rows if whole_sql else cut_lsql(rows)
 
 
@@ -270,11 +272,12 @@ def counted_votes(records: DataFrame, lookback: timedelta = LOOKBACK) -> DataFra
     instant, so it is read for those votes alone.
     """
     lines = sql_messages(records)
+    times = _sql_times(feedback_events(records), lines, lookback)
     vote_id = Window.partitionBy("feedback_ecid")
     by_sql = map(F.desc_nulls_last, ("sql_time", F.coalesce("sql_time", "feedback_time")))
     several_users = F.min("user_id").over(vote_id) != F.max("user_id").over(vote_id)
     newest = (
-        _with_sql_time(timed_votes(records), lines, lookback)
+        join_on(timed_votes(records), times, _VOTE_MOMENT, "left")
         .withColumn("_age", F.rank().over(vote_id.orderBy(*by_sql)))
         .where("_age = 1")
         .withColumn("_tied", several_users & present("sql_time"))
@@ -284,7 +287,8 @@ def counted_votes(records: DataFrame, lookback: timedelta = LOOKBACK) -> DataFra
     chosen, seen = materialize_measured(newest, tied=F.count_if("_tied"))
     if seen["tied"]:
         tied = chosen.where("_tied")
-        settled = _best_with_text(tied, key_filter(tied.select(*_SQL_LINE_KEY))(lines))
+        theirs = key_filter(tied.select(*_SQL_LINE_KEY))(lines)
+        settled = latest_per_feedback(tied.drop("sql_time"), theirs, lookback)
         chosen = chosen.where("_tied IS NOT TRUE").unionByName(settled.drop("sql_message"))
     timed = chosen.withColumn("elapsed_time", elapsed_seconds("request_time", "feedback_time"))
     return timed.select("feedback_ecid", *DATASET_COLUMNS[:-2])

@@ -147,8 +147,9 @@ class FeedbackStore(StreamJob):
         self.starts.replace(_by_week(_dated_starts(known)), tag)
         starts = self.starts.read()
         self.weeks.replace(_week_entries(known, starts), tag)
-        timed = with_request_time(distinct_votes(classified_votes(known)), starts.drop("week"))
-        return self._winners(timed, sql_messages(known))
+        votes = classified_votes(known)
+        timed = with_request_time(distinct_votes(votes), starts.drop("week"))
+        return _stored(latest_per_feedback(timed, sql_messages(known), self.lookback, votes))
 
     def _pending(self, table: StoredTable) -> DataFrame:
         """What the table has gained since the dataset's last write, failed attempts included."""
@@ -188,12 +189,8 @@ class FeedbackStore(StreamJob):
         )
         holders = contenders.where("is_holder").select(*held.columns)
         before_vote = _in_slots(nearby_slots(contenders, "feedback_time", before=self.lookback))
-        winners = self._winners(contenders, sql_messages(before_vote(history)))
-        self.dataset.merge(winners, holders, tag)
-
-    def _winners(self, timed_votes: DataFrame, lines: DataFrame) -> DataFrame:
-        rows = dataset_rows(latest_per_feedback(timed_votes, lines, self.lookback))
-        return rows.withColumn("week", _vote_week())
+        winners = latest_per_feedback(contenders, sql_messages(before_vote(history)), self.lookback)
+        self.dataset.merge(_stored(winners), holders, tag)
 
 
 def refresh_feedback(raw: RawTable, store: FeedbackStore) -> list[str]:
@@ -287,5 +284,9 @@ def _by_parent(votes: DataFrame) -> DataFrame:
     return votes.withColumn("family", family("parent_ecid"))
 
 
+def _stored(winners: DataFrame) -> DataFrame:
+    return dataset_rows(winners).withColumn("week", _vote_week())
+
+
 def _shown(rows: DataFrame) -> DataFrame:
     return cut_lsql(rows.drop("week"))
