@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 Batches = Iterable[pa.RecordBatch]
 Ragged = tuple[np.ndarray, np.ndarray]

@@ -38,6 +38,7 @@ from votetrail.sources.scratch import materialize
 
 MAX_COMMON_WORDS = 500_000
 MAX_COMMON_WORD_BYTES = 32
+TEXT_BATCH_BYTES = 4 << 20
 DRAFT_BATCH_BYTES = 1 << 19
 IDS_PER_ROW = 16
 
@@ -114,7 +115,7 @@ def _word_table(texts: DataFrame, definition: str) -> DataFrame:
             yield batch.append_column("ids", encode_each(tokenizer(), distinct))
 
     def split(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text"):
+        for batch in bounded(batches, "text", TEXT_BATCH_BYTES):
             yield pa.record_batch({"words": list_array(*split_words(batch["text"]))})
 
     words = texts.select("text").mapInArrow(split, "words array<string>")
@@ -176,7 +177,7 @@ def _numbered_words(texts: pa.Array, common: Broadcast) -> tuple[pa.Array, np.nd
 
 
 def _rare_words(batches: Batches, common: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, "text"):
+    for batch in bounded(batches, "text", TEXT_BATCH_BYTES):
         words, numbers, offsets = _numbered_words(batch["text"], common)
         places = np.flatnonzero(numbers == 0)
         rows = np.searchsorted(offsets, places, "right") - 1
@@ -186,7 +187,7 @@ def _rare_words(batches: Batches, common: Broadcast) -> Iterator[pa.RecordBatch]
 
 
 def _drafts(batches: Batches, common: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, "text"):
+    for batch in bounded(batches, "text", TEXT_BATCH_BYTES):
         _, numbers, offsets = _numbered_words(batch["text"], common)
         drafts = pa.array(map(_compress, np.split(numbers, offsets[1:-1])), pa.binary())
         yield batch.drop_columns("text").append_column("draft", drafts)

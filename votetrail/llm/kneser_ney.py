@@ -39,7 +39,7 @@ MAX_COMMON_GRAMS = 500_000
 N_SYMBOLS = 256
 
 # Each byte of a batch turns into several 64-bit numbers.
-TEXT_BATCH_BYTES = 2 << 20
+TEXT_BATCH_BYTES = 1 << 20
 
 # For counts of 1, 2 and more, where the counts of counts are too few to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
