@@ -22,9 +22,6 @@ WORDS_PER_CALL = 4_096
 MAX_REMEMBERED_WORDS = 1_000_000
 MAX_REMEMBERED_BYTES = 40
 
-# Each batch is held against all remembered words, so batches for encoding should not be small.
-ENCODING_BATCH_BYTES = 10 << 20
-
 # Settings of a tokenizer file under which no token spans one of the cuts of `split_words`.
 _WORDWISE_SPLIT = {
     "type": "Split",
@@ -134,7 +131,7 @@ class TextEncoder:
         if room := MAX_REMEMBERED_WORDS - len(self._known):
             new = pa.table([words, ids], schema=self._known.schema)
             short = new.filter(pc.less_equal(pc.binary_length(words), MAX_REMEMBERED_BYTES))
-            self._known = pa.concat_tables([self._known, short[:room]]).combine_chunks()
+            self._known = pa.concat_tables([self._known, short[:room]])
         order = np.argsort(np.concatenate([places, unknown]))
         return pa.concat_arrays([*remembered.chunks, ids]).take(order)
 
