@@ -21,7 +21,7 @@ from votetrail.operators.asof import asof_join, interval_join
 from votetrail.operators.effects import item_effects
 from votetrail.operators.graphs import connected_components, find_roots
 from votetrail.operators.itemsets import frequent_itemsets
-from votetrail.operators.joins import key_filter, salted_join
+from votetrail.operators.joins import key_filter, salted_join, without_keys
 from votetrail.operators.quantiles import exact_percentiles, histogram
 from votetrail.operators.ranking import number_rows, repeat_rows
 
@@ -108,6 +108,13 @@ def test_key_filter_keeps_the_same_rows_within_and_beyond_its_limits(spark, monk
     assert_rows(restrict(table), [("a", 1), ("a", 1), (None, 2)])
 
 
+@pytest.mark.parametrize("limit", [0, joins.MAX_BROADCAST_BYTES])
+def test_rows_with_unwanted_keys_go_whether_or_not_those_are_broadcast(spark, limit):
+    table = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3)], "key string, n int")
+    keys = spark.createDataFrame([("b",), ("b",), (None,), ("absent",)], "key string")
+    assert_rows(without_keys(table, keys, limit), [("a", 1), ("a", 1)])
+
+
 def test_rows_are_numbered_across_chunks(spark, override):
     override({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(1)

@@ -43,7 +43,7 @@ def key_filter(
     scanned; otherwise both sides are shuffled. The values of the integer key ``prune_by``, never
     null, also go to the scan, as a list or else as a range, so that it can skip files.
     """
-    size = F.sum(2 * F.octet_length(F.concat_ws("", *keys.columns)) + _HASH_ENTRY_BYTES)
+    size = _hashed_bytes(keys)
     sizes = dict(keys.groupBy(prune_by).agg(size).take(MAX_PRUNING_VALUES + 1)) if prune_by else {}
     if not sizes:
         possible, n_bytes = "true", keys.agg(size).first()[0] or 0
@@ -56,6 +56,20 @@ def key_filter(
     return lambda rows: join_on(rows.where(possible), wanted, keys.columns, "left_semi")
 
 
+def without_keys(
+    rows: DataFrame, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """The rows that :func:`key_filter` would not keep. The keys are measured in the same way."""
+    n_bytes = keys.agg(_hashed_bytes(keys)).first()[0] or 0
+    unwanted = F.broadcast(keys) if n_bytes <= max_broadcast_bytes else keys.distinct()
+    return join_on(rows, unwanted, keys.columns, "left_anti")
+
+
+def _hashed_bytes(keys: DataFrame) -> Column:
+    """An aggregate that bounds the size of a hash table of the keys."""
+    return F.sum(2 * F.octet_length(F.concat_ws("", *keys.columns)) + _HASH_ENTRY_BYTES)
+
+
 def keys_first(restrict: Restriction, max_files: int = MAX_PRUNING_FILES) -> Restriction:
     """The same restriction for a file scan of wide rows, of which it keeps only a few.
 
