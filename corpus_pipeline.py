@@ -4,6 +4,9 @@ Each stage takes a session, the documents that are left and the folder of input
 the labelled documents that the two filters learn from. All stages but the last return their input's
 rows and columns unchanged, less the rows that go. A verdict belongs to an id and a text together,
 so null and repeated ids are judged row by row. A null text counts as empty, and no rows give none.
+
+Stages apply ``LONG_TEXT_SETTINGS`` where the session has no value of its own. These stay in force,
+because the plan that a stage returns runs only later; they change no result.
 """
 
 from __future__ import annotations
@@ -16,29 +19,41 @@ from votetrail.llm.frames import keep_documents
 from votetrail.llm.jobs import PACKING_END_ID, WORD_TOKENIZER
 from votetrail.llm.tables import read_table, toxicity_examples, trusted_documents
 from votetrail.llm.tokenizer import tokenizer_file
+from votetrail.session import set_defaults
 from votetrail.sources.scratch import materialize
 
+LONG_TEXT_SETTINGS = {
+    # A batch for Python is held several times outside the heap, in the JVM and in the worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+    # A vectored read can leave a direct buffer as large as a column chunk with each I/O thread.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose perplexity is within what trusted text of their language shows."""
+    set_defaults(spark, LONG_TEXT_SETTINGS)
     verdicts = quality.classify_quality(docs, trusted_documents(spark, sf_dir))
     return keep_documents(docs, verdicts.where("kept"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the toxicity classifier does not flag."""
+    set_defaults(spark, LONG_TEXT_SETTINGS)
     model = toxicity.fit_toxicity(docs, toxicity_examples(spark, sf_dir))
     return keep_documents(docs, toxicity.score_toxicity(docs, model).where("predicted = 0"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of copies and near copies: one with the group's smallest id."""
+    set_defaults(spark, LONG_TEXT_SETTINGS)
     leaders = keep_documents(docs, jaccard.similar_groups(docs).where("leads"))
     return leaders.dropDuplicates(["doc_id", "text"])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents with their token ids and their places in the sequences."""
+    set_defaults(spark, LONG_TEXT_SETTINGS)
     pieces = packing.cut_pieces(docs, tokenizer_file(WORD_TOKENIZER), PACKING_END_ID)
     return packing.pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
