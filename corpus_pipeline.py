@@ -41,7 +41,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the toxicity classifier does not flag."""
     set_defaults(spark, LONG_TEXT_SETTINGS)
     model = toxicity.fit_toxicity(docs, toxicity_examples(spark, sf_dir))
-    return keep_documents(docs, toxicity.score_toxicity(docs, model).where("predicted = 0"))
+    return toxicity.without_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from votetrail.llm.batches import Batches, bounded, list_array, list_view, owners
@@ -27,6 +27,7 @@ MAX_TRAINING_DOCS = 10_000
 MAX_STEMS = 128
 L2_PENALTY = 0.1
 NEWTON_STEPS = 50
+TOXIC_FROM = 0.5
 
 
 @dataclass(frozen=True)
@@ -101,16 +102,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     The score depends on the whole text and on nothing else. A null text scores as the empty one.
     Rows with a null or repeated id each get their own score. Other columns are ignored.
     """
-    classifier = model.classifier
+    scored = docs.select(doc_id(), text_hash(), _score(model.classifier).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
-    def score(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text"):
-            scores = pa.array(classifier.score(batch["text"]))
-            yield batch.drop_columns("text").append_column("score", scores)
 
-    texts = docs.select(doc_id(), text_hash(), whole_text())
-    scored = texts.mapInArrow(score, "doc_id bigint, text_hash bigint, score double")
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows, unchanged, that :func:`score_toxicity` would not flag. Nothing is shuffled."""
+    return docs.where(_score(model.classifier) < TOXIC_FROM)
+
+
+def _score(classifier: Classifier) -> Column:
+    def score(texts: pa.Array) -> pa.Array:
+        slices = bounded([pa.record_batch({"text": texts})], "text")
+        return pa.array(np.concatenate([[], *(classifier.score(some["text"]) for some in slices)]))
+
+    return F.arrow_udf(score, "double")(whole_text())
 
 
 def _fit_to_votes(voted: DataFrame) -> tuple[LabelModel, np.ndarray]:
