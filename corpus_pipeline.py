@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votetrail.llm import jaccard, packing, quality, toxicity
-from votetrail.llm.frames import keep_documents
+from votetrail.llm.frames import drop_documents, keep_once
 from votetrail.llm.jobs import PACKING_END_ID, WORD_TOKENIZER
 from votetrail.llm.tables import read_table, toxicity_examples, trusted_documents
 from votetrail.llm.tokenizer import tokenizer_file
@@ -34,7 +34,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the documents whose perplexity is within what trusted text of their language shows."""
     set_defaults(spark, LONG_TEXT_SETTINGS)
     verdicts = quality.classify_quality(docs, trusted_documents(spark, sf_dir))
-    return keep_documents(docs, verdicts.where("kept"))
+    return drop_documents(docs, verdicts.where("NOT kept"), F.col("lang").cast("string"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +47,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of copies and near copies: one with the group's smallest id."""
     set_defaults(spark, LONG_TEXT_SETTINGS)
-    leaders = keep_documents(docs, jaccard.similar_groups(docs).where("leads"))
-    return leaders.dropDuplicates(["doc_id", "text"])
+    return keep_once(docs, jaccard.similar_groups(docs), "leads")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from votetrail.operators.joins import key_filter
+from votetrail.operators.joins import key_filter, without_keys
 from votetrail.sources.scratch import materialize, materialize_measured
 
 RANKING_SALTS = 1_024
@@ -28,10 +28,32 @@ def text_hash() -> Column:
     return F.xxhash64(whole_text()).alias("text_hash")
 
 
-def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``doc_id`` and :func:`text_hash` are in ``keys``."""
-    restrict = key_filter(materialize(keys.select("doc_id", "text_hash")))
-    return restrict(docs.select(doc_id(), text_hash(), F.struct("*").alias("row"))).select("row.*")
+def drop_documents(docs: DataFrame, rejected: DataFrame, *further_keys: Column) -> DataFrame:
+    """The rows of ``docs``, unchanged, less those that ``rejected`` names.
+
+    A row is named by its ``doc_id``, its :func:`text_hash` and any ``further_keys`` on which its
+    verdict depends. Texts are shuffled only if the rejected keys are too many to broadcast.
+    """
+    keyed = _keyed(docs, *further_keys)
+    return without_keys(keyed, materialize(rejected.select(keyed.columns[:-1]))).select("row.*")
+
+
+def keep_once(docs: DataFrame, verdicts: DataFrame, kept: str) -> DataFrame:
+    """One row of ``docs`` for each ``doc_id`` and :func:`text_hash` whose verdict is ``kept``.
+
+    ``verdicts`` has a row for each row of ``docs``, so it tells which rows are repeated. Only those
+    are shuffled to be told apart.
+    """
+    tally = (F.bool_or(kept).alias("kept"), F.count("*").alias("n"))
+    keys = verdicts.groupBy("doc_id", "text_hash").agg(*tally)
+    exceptions, keyed = materialize(keys.where("NOT kept OR n > 1").drop("n")), _keyed(docs)
+    single = without_keys(keyed, exceptions.drop("kept"))
+    repeated = key_filter(exceptions.where("kept").drop("kept"))(keyed)
+    return single.union(repeated.dropDuplicates(["doc_id", "text_hash"])).select("row.*")
+
+
+def _keyed(docs: DataFrame, *further_keys: Column) -> DataFrame:
+    return docs.select(doc_id(), text_hash(), *further_keys, F.struct("*").alias("row"))
 
 
 def rank_within(rows: DataFrame, key: str, identity: Sequence[str], rank: str) -> DataFrame:
