@@ -82,6 +82,7 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(spark):
     expected = [(row[0], 0) for row in rows] + [(row[0], 1) for row in toxic]
     assert_rows([(row.doc_id, row.predicted) for row in scored], expected)
     assert all(0 <= row.score <= 1 for row in scored)
+    assert_rows(toxicity.without_toxic(docs, model).select("doc_id", "text"), rows)
     assert len({(row.text_hash, row.score) for row in scored}) == len({row[1] for row in scored})
 
 
